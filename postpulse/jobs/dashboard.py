@@ -5,10 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
-from postpulse.operators.dashboard import FIGURE_COLUMNS, panels
+from postpulse.operators.dashboard import PANEL_SCHEMAS, panels
 from postpulse.operators.recent import WINDOW_POSTS, newest
 from postpulse.sources.stores import PostStore
-from postpulse.sources.tables import replace_table
+from postpulse.sources.tables import read_result, replace_table
 
 
 def refresh_dashboard(
@@ -39,5 +39,5 @@ def write_panels(window: DataFrame, output: str) -> dict[str, DataFrame]:
 
 
 def read_panels(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The tables that the last refresh left under `output`."""
-    return {name: spark.read.parquet(f"{output}/{name}") for name in (*FIGURE_COLUMNS, "feed")}
+    """The tables that the last refresh left under `output`; empty before the first."""
+    return {name: read_result(spark, f"{output}/{name}", schema) for name, schema in PANEL_SCHEMAS.items()}

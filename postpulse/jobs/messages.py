@@ -1,4 +1,4 @@
-"""Batch jobs on messages: publishing, labelling an archive, and setting faulty messages aside."""
+"""Batch jobs on messages: publishing them, labelling them, and setting faulty ones aside."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +8,11 @@ from postpulse.operators.metrics import topic_sentiment_share
 from postpulse.operators.quality import faulty_messages
 from postpulse.operators.recent import WINDOW_POSTS, recent_window
 from postpulse.operators.scoring import Scorer
-from postpulse.sources.channels import MessageDestination, MessageSource
-from postpulse.sources.stores import ParquetStore
+from postpulse.sources.channels import EARLIEST, MessageDestination, MessageSource
+from postpulse.sources.stores import PostStore
 from postpulse.sources.tables import replace_table, spread
-from postpulse.streaming.labelling import label_batch
+from postpulse.streaming.labelling import start_labelling
+from postpulse.streaming.running import UNTIL_CAUGHT_UP
 
 
 def publish(posts: DataFrame, destination: MessageDestination) -> None:
@@ -35,12 +36,23 @@ def quarantine(messages: DataFrame, output: str) -> DataFrame:
     return replace_table(faulty_messages(messages).hint("rebalance", "reason"), output, partition_by="reason")
 
 
+def label_new_messages(
+    spark: SparkSession, source: MessageSource, store: PostStore, scorer: Scorer, checkpoint: str
+) -> None:
+    """Label and store the messages that no earlier run with this checkpoint has seen, and return."""
+    query = start_labelling(spark, source, store, scorer, checkpoint, start=EARLIEST, trigger=UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+
+
 def label_and_share(
-    messages: DataFrame, scorer: Scorer, store: ParquetStore, output: str, n: int | None = WINDOW_POSTS
+    spark: SparkSession,
+    source: MessageSource,
+    store: PostStore,
+    scorer: Scorer,
+    checkpoint: str,
+    output: str,
+    n: int | None = WINDOW_POSTS,
 ) -> DataFrame:
-    """Store a message log as labelled posts, then write each topic's label shares among the newest `n`.
-
-    The log becomes the store's batch 0, so a second run finds it there and only redoes the shares.
-    """
-    label_batch(messages, 0, store, scorer)
-    return replace_table(topic_sentiment_share(recent_window(store.read(messages.sparkSession), n)), output)
+    """Bring the store up to date, then write each topic's label shares among its newest `n` posts."""
+    label_new_messages(spark, source, store, scorer, checkpoint)
+    return replace_table(topic_sentiment_share(recent_window(store.read(spark), n)), output)

@@ -10,9 +10,9 @@ from postpulse.operators.legacy import typed_posts
 from postpulse.operators.metrics import daily_counts
 from postpulse.operators.scoring import Scorer
 from postpulse.schema import STORED_POST
-from postpulse.sources import files
 from postpulse.sources.keyed import KeyedTable
 from postpulse.sources.stores import BATCH_COLUMN, ParquetStore
+from postpulse.sources.tables import read_result
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ def relabel(spark: SparkSession, store: ParquetStore, scorer: Scorer) -> int:
 
 def read_relabelled(spark: SparkSession, store: ParquetStore) -> DataFrame:
     """The store's posts with `previous_sentiment`, which is null for those that never changed."""
-    return spark.read.schema(RELABELLED_POST).parquet(store.path).select(*RELABELLED_POST.fieldNames())
+    return read_result(spark, store.path, RELABELLED_POST).select(*RELABELLED_POST.fieldNames())
 
 
 def merge_export(load: DataFrame, table: str) -> int:
@@ -74,8 +74,7 @@ def merge_export(load: DataFrame, table: str) -> int:
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The table that `merge_export` fills; empty before the first load."""
-    paths = [table] if files.exists(spark, table) else []
-    return spark.read.schema(MERGED_POST).parquet(*paths)
+    return read_result(spark, table, MERGED_POST)
 
 
 def _daily_table(path: str) -> KeyedTable:

@@ -10,6 +10,19 @@ from postpulse.operators import metrics, series
 from postpulse.operators.recent import drop_invalid_time, latest_posts
 from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE
 
+PANEL_SCHEMAS = {
+    "total": "n_posts BIGINT",
+    "kpi": "sentiment STRING, pct DOUBLE, shown DOUBLE",
+    "sentiment": "sentiment STRING, n_posts BIGINT, pct DOUBLE, position INT",
+    "topic": "topic STRING, n_posts BIGINT",
+    "topic_sentiment": "topic STRING, sentiment STRING, n_posts BIGINT",
+    "topic_share": "topic STRING, sentiment STRING, n_posts BIGINT, pct DOUBLE",
+    "matrix": "topic STRING, sentiment STRING, n_posts BIGINT",
+    "volume": "datetime TIMESTAMP, n_posts BIGINT",
+    "positive_share": "datetime TIMESTAMP, n_posts BIGINT, n_positive BIGINT, pos_pct DOUBLE",
+    "feed": "position INT, datetime TIMESTAMP, topic STRING, sentiment STRING, text STRING",
+}
+
 # The column of each panel that holds its figure. The feed lists posts and has none.
 FIGURE_COLUMNS = {
     "total": "n_posts",

@@ -48,12 +48,6 @@ class LexiconScorer:
         )
         self._words = WordTable(words, max_inline_words)
 
-    @classmethod
-    def english(cls, spark: SparkSession) -> "LexiconScorer":
-        """A scorer with the small built-in English lexicon."""
-        weights = [(word, weight) for weight, words in english.WORDS_BY_WEIGHT.items() for word in words.split()]
-        return cls(spark.createDataFrame(weights, "word STRING, weight INT"))
-
     def score(self, posts: DataFrame) -> DataFrame:
         """Add `hits`, the number of words with a weight, `polarity` in [-1, 1], and `sentiment`."""
         hits, total = F.col("_score.hits"), F.col("_score.total")
@@ -131,6 +125,12 @@ def textblob_scorer() -> FunctionScorer:
     return FunctionScorer(lambda text: TextBlob(text).sentiment.polarity)
 
 
+def english_lexicon(spark: SparkSession) -> DataFrame:
+    """The built-in opinion words as a table of `word` and `weight`."""
+    weights = [(word, weight) for weight, words in english.WORDS_BY_WEIGHT.items() for word in words.split()]
+    return spark.createDataFrame(weights, "word STRING, weight INT")
+
+
 def english_modifiers(spark: SparkSession) -> DataFrame:
     """The built-in negators and intensifiers as a table of `word` and `kind`."""
     kinds = [(word, NEGATOR) for word in english.NEGATORS] + [(word, INTENSIFIER) for word in english.INTENSIFIERS]

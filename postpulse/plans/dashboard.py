@@ -8,6 +8,7 @@ from postpulse.operators.dashboard import figures
 from postpulse.plans.inputs import stored_posts
 from postpulse.session import new_folder
 from postpulse.sources.stores import ParquetStore
+from postpulse.sources.tables import table_path
 
 
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def latest_posts_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dashboard table once; returns all their figures in one long table."""
-    store = ParquetStore(f"{data_dir}/stored_posts.parquet")
+    store = ParquetStore(table_path(data_dir, "stored_posts"))
     return figures(refresh_dashboard(spark, store, new_folder(spark, "dashboard")))
 
 

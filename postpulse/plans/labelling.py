@@ -8,9 +8,9 @@ from postpulse.operators.scoring import emoticon_scorer, estimate_label_counts,
 from postpulse.plans.inputs import lexicon_scorer, messages, stored_posts, stored_texts
 from postpulse.schema import SENT_POST
 from postpulse.session import new_folder
-from postpulse.sources.channels import JsonLines
+from postpulse.sources.channels import JsonLines, MessageLog
 from postpulse.sources.stores import ParquetStore
-from postpulse.sources.tables import read_table, spread
+from postpulse.sources.tables import read_table, spread, table_path
 
 
 def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +57,6 @@ def sampled_sentiment_share(spark: SparkSession, data_dir: str, fraction: float
 def messages_to_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw messages, through the store, to each topic's label shares among the newest posts."""
     folder = new_folder(spark, "topic-shares")
-    store = ParquetStore(f"{folder}/store")
-    return label_and_share(messages(spark, data_dir), lexicon_scorer(spark, data_dir), store, f"{folder}/shares")
+    log, store = MessageLog(table_path(data_dir, "post_messages")), ParquetStore(f"{folder}/store")
+    scorer = lexicon_scorer(spark, data_dir)
+    return label_and_share(spark, log, store, scorer, f"{folder}/checkpoint", f"{folder}/shares")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.jobs.dashboard import read_panels
-from postpulse.jobs.messages import publish
+from postpulse.jobs.messages import label_new_messages, publish
 from postpulse.learning.sentiment import SentimentModel, train_sentiment_model
 from postpulse.operators.dashboard import figures
 from postpulse.operators.messages import decode_posts, parse_messages
@@ -20,7 +20,7 @@ from postpulse.streaming import dashboard, metrics
 from postpulse.streaming.labelling import start_labelling
 from postpulse.streaming.publishing import start_publishing
 from postpulse.streaming.replay import replay
-from postpulse.streaming.running import UNTIL_CAUGHT_UP, WITHOUT_PAUSE
+from postpulse.streaming.running import WITHOUT_PAUSE
 
 
 def job_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -70,7 +70,7 @@ def stream_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = JsonLines(output)
     posts = read_table(spark, data_dir, "outgoing_posts")
     replay(posts, lambda outbox: start_publishing(outbox.stream(), destination, checkpoint), runs=2)
-    return parse_messages(spark.read.text(output), SENT_POST).select(*SENT_POST.fieldNames())
+    return parse_messages(destination.read(spark), SENT_POST).select(*SENT_POST.fieldNames())
 
 
 def publish_enrich_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,8 @@ def publish_enrich_report(spark: SparkSession, data_dir: str) -> DataFrame:
     channel = JsonLines(new_folder(spark, "messages"))
     publish(spread(read_table(spark, data_dir, "outgoing_posts")), channel)
     output, checkpoint = job_folders(spark, "labelling")
-    store, scorer = ParquetStore(output), lexicon_scorer(spark, data_dir)
-    start_labelling(spark, channel, store, scorer, checkpoint, start=EARLIEST, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    store = ParquetStore(output)
+    label_new_messages(spark, channel, store, lexicon_scorer(spark, data_dir), checkpoint)
     return sentiment_kpis(drop_null_topic(drop_invalid_time(store.read(spark))), "topic")
 
 

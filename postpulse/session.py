@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, spark-submit's choice applies.
 
-    No result depends on these settings: days and buckets are always UTC, whatever the session's
-    time zone, and the operators work with ANSI mode on or off.
+    Any other session does as well: days and buckets are always UTC, whatever its time zone, and
+    the operators work with ANSI mode on or off.
     """
-    builder = SparkSession.builder.appName("postpulse").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("postpulse")
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

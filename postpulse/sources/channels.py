@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.schema import LOGGED_MESSAGE
-from postpulse.sources.tables import stream_table
+from postpulse.sources.tables import stream_files
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -31,10 +31,7 @@ class JsonLines:
         return spark.read.option("recursiveFileLookup", True).text(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.text(self.path)
+        return stream_files(spark, self.path, "text", "value STRING", self.files_per_batch)
 
     def write(self, messages: DataFrame) -> None:
         messages.select(F.col("value").cast("string")).write.mode("append").text(self.path)
@@ -55,7 +52,7 @@ class MessageLog:
         return spark.read.schema(LOGGED_MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return stream_table(spark, self.path, LOGGED_MESSAGE, self.files_per_batch)
+        return stream_files(spark, self.path, "parquet", LOGGED_MESSAGE, self.files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -69,6 +66,7 @@ class KafkaTopic:
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
     can_seek: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -85,7 +83,8 @@ class KafkaTopic:
         return self._connect(messages.select("value").writeStream).option("topic", self.topic)
 
     def _connect(self, reader_or_writer):
-        return reader_or_writer.format("kafka").option("kafka.bootstrap.servers", self.servers).options(**self.options)
+        settings = {"kafka.bootstrap.servers": self.servers, **self.options}
+        return reader_or_writer.format(self.connector).options(**settings)
 
     def _messages(self, reader, start: str) -> DataFrame:
         # Kafka's offsets count per partition, so they cannot serve as `log_offset`.

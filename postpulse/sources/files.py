@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries directly in `folder`; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postpulse.operators.recent import with_numeric_time
 from postpulse.schema import STORED_POST, require_columns
 from postpulse.sources import files
-from postpulse.sources.tables import overwriting, stream_table
+from postpulse.sources.tables import overwriting, stream_files
 
 BATCH_COLUMN = "batch_id"
 
@@ -64,9 +64,8 @@ class ParquetStore:
             return spark.createDataFrame([], STORED_POST)
 
     def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """All posts so far, and then new ones as they are stored. The store may be yet to come."""
-        files.make_folder(spark, self.path)
-        return stream_table(spark, self.path, STORED_POST, files_per_batch)
+        """All posts so far, and then new ones as they are stored."""
+        return stream_files(spark, self.path, "parquet", STORED_POST, files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -81,6 +80,7 @@ class DocumentStore:
     database: str
     collection: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "mongodb"
 
     def append(self, posts: DataFrame, batch_id: int) -> int:
         """Save a batch and return its number of posts."""
@@ -102,7 +102,7 @@ class DocumentStore:
 
     def _connect(self, reader_or_writer):
         location = {"connection.uri": self.uri, "database": self.database, "collection": self.collection}
-        return reader_or_writer.format("mongodb").options(**{**location, **self.options})
+        return reader_or_writer.format(self.connector).options(**{**location, **self.options})
 
 
 PostStore = ParquetStore | DocumentStore

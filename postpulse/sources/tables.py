@@ -19,9 +19,14 @@ TABLE_SCHEMAS: dict[str, StructType | str] = {
 _SMALL_BYTES_PER_CORE = 16 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with the table's declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of a data folder with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def spread(table: DataFrame) -> DataFrame:
@@ -56,11 +61,22 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+def read_result(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that a job writes; empty until the job has first done so."""
+    return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
+
+
+def stream_files(
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the Parquet files below `folder` as a stream, each once, as they appear."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """Read the files below `path` as a stream, each once, as they appear. The folder may be yet to come."""
+    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if files.is_file(spark, path):
+        # Spark streams a single file only if it is named by a pattern.
+        folder, separator, name = path.rpartition("/")
+        return reader.load(f"{folder}{separator}{{{name}}}")
+    if not files.exists(spark, path):
+        files.make_folder(spark, path)
+    return reader.load(path)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions.ratios import COUNT_COLUMNS, label_percentages
 from postpulse.functions.times import is_valid_time
 from postpulse.jobs.dashboard import write_panels
+from postpulse.operators.dashboard import PANEL_SCHEMAS
 from postpulse.operators.messages import decode_posts
 from postpulse.operators.metrics import drop_null_topic
 from postpulse.operators.ordering import top_per_group
@@ -19,13 +20,12 @@ from postpulse.operators.recent import FEED_POSTS, WINDOW_POSTS, latest_posts, n
 from postpulse.operators.scoring import Scorer
 from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE
 from postpulse.sources.keyed import KeyedTable
-from postpulse.sources.tables import overwriting, replace_table
+from postpulse.sources.tables import overwriting, read_result, replace_table
 from postpulse.streaming.labelling import with_ingest_seq
 from postpulse.streaming.running import Trigger, every, for_each_batch
 
 REFRESH_SECONDS = 3
 
-_FEED = "position INT, datetime TIMESTAMP, topic STRING, sentiment STRING, text STRING"
 _TOPIC_KPIS = "topic STRING, newest_seq BIGINT, n_posts BIGINT, pos_pct DOUBLE, neg_pct DOUBLE, neu_pct DOUBLE"
 _TOPIC_WINDOWS = "topic STRING, posts ARRAY<STRUCT<ingest_seq: BIGINT, counted_as: STRING>>"
 
@@ -79,7 +79,7 @@ def start_feed(
 
 def read_feed(spark: SparkSession, output: str) -> DataFrame:
     """The feed that `start_feed` keeps."""
-    return spark.read.schema(_FEED).parquet(output)
+    return read_result(spark, output, PANEL_SCHEMAS["feed"])
 
 
 def _topic_kpi_table(path: str) -> KeyedTable:

@@ -16,6 +16,7 @@ from postpulse.operators import series, trends
 from postpulse.operators.metrics import topic_sentiment_matrix
 from postpulse.operators.recent import drop_invalid_time
 from postpulse.sources.keyed import KeyedTable
+from postpulse.sources.tables import read_result
 from postpulse.streaming.running import LARGE_STATE, WITHOUT_PAUSE, Trigger, for_each_batch, start
 
 VOLUME_SCHEMA = "datetime TIMESTAMP, n_posts BIGINT"
@@ -127,4 +128,4 @@ def start_closed_buckets(
 
 def read_closed_buckets(spark: SparkSession, output: str) -> DataFrame:
     """The counts that `start_closed_buckets` has emitted so far."""
-    return spark.read.schema(VOLUME_SCHEMA).parquet(output)
+    return read_result(spark, output, VOLUME_SCHEMA)

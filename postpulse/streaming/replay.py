@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.session import new_folder
 from postpulse.sources import files
-from postpulse.sources.tables import stream_table
+from postpulse.sources.tables import stream_files
 
 REPLAY_BATCHES = 3
 
@@ -43,7 +43,7 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The inbox as a stream."""
-        return stream_table(self._spark, self.inbox, self._schema)
+        return stream_files(self._spark, self.inbox, "parquet", self._schema)
 
     def deliver(self, batch: int) -> None:
         """Make one batch appear. It moves as a whole folder, so a stream sees all of it or none."""
