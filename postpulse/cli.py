@@ -27,6 +27,7 @@ from postpulse.streaming import dashboard as live_windows
 from postpulse.streaming import metrics as live_counts
 from postpulse.streaming.labelling import start_labelling
 from postpulse.streaming.publishing import start_publishing
+from postpulse.streaming.quarantine import start_quarantine
 from postpulse.streaming.running import UNTIL_CAUGHT_UP, Trigger, every
 
 Arguments = argparse.Namespace
@@ -49,6 +50,7 @@ _LIVE_COUNTS = {
 }
 
 _CHANNEL_HELP = "a folder of JSON lines, log:FOLDER for a Parquet message log, or kafka://HOST:PORT/TOPIC"
+_CHECKPOINT_HELP = "the folder in which this job keeps its progress"
 _STORE_HELP = "a folder, or mongodb://HOST:PORT/DATABASE.COLLECTION"
 
 
@@ -166,8 +168,10 @@ def _show(spark: SparkSession, arguments: Arguments) -> None:
 
 def _topic_shares(spark: SparkSession, arguments: Arguments) -> None:
     """Label the messages not yet stored, then write each topic's label shares among the newest posts."""
-    scorer, checkpoint = _scorer(spark, arguments), arguments.checkpoint
-    messages.label_and_share(spark, arguments.source, arguments.store, scorer, checkpoint, arguments.output, arguments.window)
+    scorer = _scorer(spark, arguments)
+    messages.label_and_share(
+        spark, arguments.source, arguments.store, scorer, arguments.checkpoint, arguments.output, arguments.window
+    )
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
@@ -176,8 +180,12 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _quarantine(spark: SparkSession, arguments: Arguments) -> None:
-    """Write the faulty messages, with their bytes and a reason, to a table."""
-    messages.quarantine(arguments.source.read(spark), arguments.output)
+    """Write the faulty messages, with their bytes and a reason, to a table. With --checkpoint, keep adding to it."""
+    if arguments.checkpoint is None:
+        messages.quarantine(arguments.source.read(spark), arguments.output)
+        return
+    stream = arguments.source.read_stream(spark)
+    start_quarantine(stream, arguments.output, arguments.checkpoint, trigger=_trigger(arguments)).awaitTermination()
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
@@ -235,7 +243,7 @@ def _scorer_options() -> argparse.ArgumentParser:
 
 
 def _pace_options(default_seconds: float) -> argparse.ArgumentParser:
-    holder = _option("--every", type=float, default=default_seconds, help="seconds between batches (default %(default)s)")
+    holder = _option("--every", type=float, default=default_seconds, help="seconds between batches (%(default)s)")
     holder.add_argument("--until-caught-up", action="store_true", help="stop once all that is there now is done")
     return holder
 
@@ -256,16 +264,16 @@ def build_parser() -> argparse.ArgumentParser:
     folder_store = _option("--store", type=ParquetStore, required=True, help="the store's folder")
     output = _option("--output", required=True, help="the folder to write to")
     table = _option("--table", required=True, help="the table's folder")
-    checkpoint = _option("--checkpoint", required=True, help="the folder in which this job keeps its progress")
+    checkpoint = _option("--checkpoint", required=True, help=_CHECKPOINT_HELP)
+    optional_checkpoint = _option("--checkpoint", help=_CHECKPOINT_HELP)
     window = _option("--window", type=_window_size, default=WINDOW_POSTS, help="newest posts to use, or 'all'")
     metric = _option("metric", choices=_LIVE_COUNTS)
     rows = _option("--rows", type=int, default=20, help="rows to print")
     scorer, at_once, paced = _scorer_options(), _pace_options(0), _pace_options(live_windows.REFRESH_SECONDS)
 
-    publish = command(_publish, at_once)
+    publish = command(_publish, optional_checkpoint, at_once)
     publish.add_argument("--posts", required=True, help="Parquet table of text, author, topic and timestamp")
     publish.add_argument("--to", type=_destination, required=True, help="a folder, or kafka://HOST:PORT/TOPIC")
-    publish.add_argument("--checkpoint", help="the folder in which this job keeps its progress")
 
     label = command(_label, source, store, checkpoint, scorer, at_once)
     label.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="where a first start begins")
@@ -283,7 +291,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_topic_shares, source, store, checkpoint, output, window, scorer)
     command(_backfill, source, output, scorer)
-    command(_quarantine, source, output)
+    command(_quarantine, source, output, optional_checkpoint, paced)
     command(_export, folder_store, output).add_argument("--label", choices=LABELS)
     command(_relabel, folder_store, scorer)
     command(_merge_export, table).add_argument("--load", required=True, help="Parquet table with times as text")

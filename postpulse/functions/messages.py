@@ -12,6 +12,8 @@ PARSE_PROBLEM = "_parse_problem"
 # Without this, the quoted word "NaN" would count as a number.
 _STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
 
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
 
 def to_text(value: ColumnOrName) -> Column:
     """Message bytes as a string. Unlike `decode`, the cast does not raise on invalid UTF-8."""
@@ -34,18 +36,11 @@ def json_fields(value: ColumnOrName) -> Column:
     return F.from_json(to_text(value), "map<string, variant>", _STRICT_NUMBERS)
 
 
-def json_type(variant: Column) -> Column:
+def json_type(variant: ColumnOrName) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    first_character = F.substring(F.to_json(variant), 1, 1)
-    return (
-        F.when(variant.isNull() | (first_character == "n"), "null")
-        .when(F.schema_of_variant(variant) == "DOUBLE", "number")
-        .when(first_character == '"', "string")
-        .when(first_character == "[", "array")
-        .when(first_character == "{", "object")
-        .when(first_character.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    sql_type = F.substring_index(F.coalesce(F.schema_of_variant(variant), F.lit("VOID")), "<", 1)
+    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+    return F.coalesce(F.try_element_at(names, sql_type), F.lit("number"))
 
 
 def encode_post(

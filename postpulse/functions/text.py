@@ -19,3 +19,8 @@ def tokens(text: ColumnOrName = "text") -> Column:
 def distinct_tokens(text: ColumnOrName = "text") -> Column:
     """The words of `text`, each once."""
     return F.array_distinct(tokens(text))
+
+
+def hashtags(text: ColumnOrName = "text") -> Column:
+    """The hashtags of `text` in lower case, each once. A "#" inside a word or link starts none."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?:^|\s)(#[\p{L}\p{M}\p{N}_]+)"), 1))

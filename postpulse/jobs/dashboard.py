@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
-from postpulse.operators.dashboard import PANEL_SCHEMAS, panels
-from postpulse.operators.recent import WINDOW_POSTS, newest
+from postpulse.operators.dashboard import PANELS
+from postpulse.operators.recent import WINDOW_POSTS, drop_invalid_time
 from postpulse.sources.stores import PostStore
 from postpulse.sources.tables import read_result, replace_table
 
@@ -19,25 +19,25 @@ def refresh_dashboard(
     The window is saved first, as the table "window", so every panel sees the same posts while the
     store goes on growing. With `n=None` the panels cover the whole store.
     """
-    posts = store.read(spark)
+    posts = store.read_newest(spark, n)
     if n is not None:
         # The window has at most n rows. In one partition, the panels need no shuffle.
-        posts = replace_table(newest(posts, n), f"{output}/window").coalesce(1)
+        posts = replace_table(posts, f"{output}/window").coalesce(1)
     return write_panels(posts, output)
 
 
-def write_panels(window: DataFrame, output: str) -> dict[str, DataFrame]:
+def write_panels(posts: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write each panel to a table of its name under `output`. The jobs are small, so they run side by side."""
-    tables = panels(window)
+    window = drop_invalid_time(posts)
 
-    @inheritable_thread_target(window.sparkSession)
+    @inheritable_thread_target(posts.sparkSession)
     def write(name: str) -> DataFrame:
-        return replace_table(tables[name], f"{output}/{name}")
+        return replace_table(PANELS[name].compute(window), f"{output}/{name}")
 
-    with ThreadPoolExecutor(len(tables)) as pool:
-        return dict(zip(tables, pool.map(write, tables)))
+    with ThreadPoolExecutor(len(PANELS)) as pool:
+        return dict(zip(PANELS, pool.map(write, PANELS)))
 
 
 def read_panels(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The tables that the last refresh left under `output`; empty before the first."""
-    return {name: read_result(spark, f"{output}/{name}", schema) for name, schema in PANEL_SCHEMAS.items()}
+    return {name: read_result(spark, f"{output}/{name}", panel.schema) for name, panel in PANELS.items()}

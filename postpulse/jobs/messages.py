@@ -6,7 +6,7 @@ from postpulse.functions.times import utc_day
 from postpulse.operators.messages import decode_posts, encode_posts
 from postpulse.operators.metrics import topic_sentiment_share
 from postpulse.operators.quality import faulty_messages
-from postpulse.operators.recent import WINDOW_POSTS, recent_window
+from postpulse.operators.recent import WINDOW_POSTS, drop_invalid_time
 from postpulse.operators.scoring import Scorer
 from postpulse.sources.channels import EARLIEST, MessageDestination, MessageSource
 from postpulse.sources.stores import PostStore
@@ -55,4 +55,4 @@ def label_and_share(
 ) -> DataFrame:
     """Bring the store up to date, then write each topic's label shares among its newest `n` posts."""
     label_new_messages(spark, source, store, scorer, checkpoint)
-    return replace_table(topic_sentiment_share(recent_window(store.read(spark), n)), output)
+    return replace_table(topic_sentiment_share(drop_invalid_time(store.read_newest(spark, n))), output)

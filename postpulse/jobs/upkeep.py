@@ -10,9 +10,10 @@ from postpulse.operators.legacy import typed_posts
 from postpulse.operators.metrics import daily_counts
 from postpulse.operators.scoring import Scorer
 from postpulse.schema import STORED_POST
+from postpulse.session import scratch_tables
 from postpulse.sources.keyed import KeyedTable
 from postpulse.sources.stores import BATCH_COLUMN, ParquetStore
-from postpulse.sources.tables import read_result
+from postpulse.sources.tables import read_result, spread
 
 logger = logging.getLogger(__name__)
 
@@ -33,15 +34,19 @@ def relabel(spark: SparkSession, store: ParquetStore, scorer: Scorer) -> int:
         if not store.read(spark).isEmpty():
             raise ValueError(f"{store.path} is not laid out in {BATCH_COLUMN}=<n> folders")
         return 0
-    stored = spark.read.schema(RELABELLED_POST).parquet(store.path)
-    rescored = scorer.label(stored.withColumn("stored_label", F.col("sentiment")))
-    differs = ~F.col("sentiment").eqNullSafe(F.col("stored_label"))
-    changes_by_batch = dict(rescored.where(differs).groupBy(BATCH_COLUMN).count().collect())
-    if changes_by_batch:
-        previous = F.when(differs, F.col("stored_label")).otherwise(F.col("previous_sentiment"))
-        updated = rescored.where(F.col(BATCH_COLUMN).isin(list(changes_by_batch))).withColumn("previous_sentiment", previous)
-        writer = updated.drop("stored_label").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(BATCH_COLUMN).parquet(store.path)
+    stored = spark.read.schema(RELABELLED_POST).parquet(store.path).withColumn("stored_label", F.col("sentiment"))
+    with scratch_tables(spark) as save:
+        # Saved first, so that each post is scored once and the store is not read while it is rewritten.
+        rescored = save(scorer.label(spread(stored)))
+        differs = ~F.col("sentiment").eqNullSafe(F.col("stored_label"))
+        # A row per batch folder, all of which Spark has already listed on this machine.
+        changes_by_batch = dict(rescored.where(differs).groupBy(BATCH_COLUMN).count().collect())
+        if changes_by_batch:
+            previous = F.when(differs, F.col("stored_label")).otherwise(F.col("previous_sentiment"))
+            changed_batches = rescored.where(F.col(BATCH_COLUMN).isin(list(changes_by_batch)))
+            updated = changed_batches.withColumn("previous_sentiment", previous).drop("stored_label")
+            writer = updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(BATCH_COLUMN).parquet(store.path)
     n_changed = sum(changes_by_batch.values())
     logger.info("relabelled %d posts in %d batches", n_changed, len(changes_by_batch))
     return n_changed

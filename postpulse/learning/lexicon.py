@@ -1,6 +1,6 @@
 """Growing a lexicon from the store: from the posts' labels, or from the words that known words keep company with."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.polarity import MAX_WEIGHT
@@ -9,7 +9,7 @@ from postpulse.functions.text import distinct_tokens
 from postpulse.operators.lookup import KeyJoin, WordTable
 from postpulse.operators.words import word_label_counts
 from postpulse.schema import NEGATIVE, POSITIVE
-from postpulse.session import materialize
+from postpulse.session import materialize, scratch_tables
 
 # A word is weighed as if it had also been in this many average posts, which tames rare words.
 _PRIOR_POSTS = 5
@@ -31,7 +31,8 @@ def learn_weights(posts: DataFrame, min_posts: int = 5) -> DataFrame:
     )
     weight = F.rint(F.log(odds_ratio) * _WEIGHT_PER_LOG_ODDS).cast("int")
     clamped = F.greatest(F.lit(-MAX_WEIGHT), F.least(F.lit(MAX_WEIGHT), weight))
-    return word_label_counts(posts).where(F.col("n_posts") >= min_posts).select("word", "n_posts", clamped.alias("weight"))
+    common_words = word_label_counts(posts).where(F.col("n_posts") >= min_posts)
+    return common_words.select("word", "n_posts", clamped.alias("weight"))
 
 
 def spread_polarity(posts: DataFrame, lexicon: DataFrame, passes: int = 10) -> DataFrame:
@@ -42,34 +43,38 @@ def spread_polarity(posts: DataFrame, lexicon: DataFrame, passes: int = 10) -> D
     """
     if passes < 1:
         raise ValueError(f"there must be at least one pass, not {passes}")
-    # Laid out by post once, so that a pass shuffles nothing but one partial sum per word and task.
-    links = _unknown_words_by_post(posts, lexicon).repartition("ingest_seq").sortWithinPartitions("ingest_seq").persist()
-    try:
-        scores = materialize(_mean_per_word(links.withColumn("post_total", F.col("known_total"))))
-        join_scores = KeyJoin(links, scores, "word")
-        for _ in range(passes - 1):
-            scored = join_scores(links, scores.select("word", "score"))
-            post_total = F.col("known_total") + F.sum("score").over(Window.partitionBy("ingest_seq"))
-            scores = _mean_per_word(scored.withColumn("post_total", post_total))
-        return materialize(scores)
-    finally:
-        links.unpersist()
+    with scratch_tables(posts.sparkSession) as save:
+        # Laid out by post once, so that a pass shuffles nothing but one partial sum per word and task.
+        by_post = save(_unknown_words_by_post(posts, lexicon)).repartition("ingest_seq").persist()
+        try:
+            scores = _mean_per_word(by_post, F.col("known_total"))
+            links, join_scores = by_post.select("ingest_seq", F.explode("unknown").alias("word")), None
+            for _ in range(passes - 1):
+                scores = save(scores)
+                join_scores = join_scores or KeyJoin(links, scores, "word")
+                totals = join_scores(links, scores).groupBy("ingest_seq").agg(F.sum("score").alias("unknown_total"))
+                rescored = by_post.join(totals.hint("merge"), "ingest_seq")
+                scores = _mean_per_word(rescored, F.col("known_total") + F.col("unknown_total"))
+            return materialize(scores)
+        finally:
+            by_post.unpersist()
 
 
 def _unknown_words_by_post(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per post and unknown word, with the post's `n_words` and the fixed `known_total` of the rest."""
+    """Each post's `unknown` words, its `n_words` in all, and the fixed `known_total` of the others."""
     with_words = posts.select("ingest_seq", distinct_tokens().alias("words"))
     looked_up = WordTable(lexicon.select("word", "weight")).look_up(with_words, F.col("words"), "entries")
-    weights = F.aggregate(F.array_compact("entries.weight"), F.lit(0).cast("long"), lambda total, weight: total + weight)
-    unknown = F.filter("words", lambda _, index: F.get("entries", index).isNull())
-    per_post = looked_up.select(
-        "ingest_seq", F.size("words").alias("n_words"), (weights / MAX_WEIGHT).alias("known_total"), unknown.alias("unknown")
+    weights = F.array_compact("entries.weight")
+    known_weight = F.aggregate(weights, F.lit(0).cast("long"), lambda total, weight: total + weight)
+    return looked_up.select(
+        "ingest_seq",
+        F.size("words").alias("n_words"),
+        (known_weight / MAX_WEIGHT).alias("known_total"),
+        F.filter("words", lambda _, index: F.get("entries", index).isNull()).alias("unknown"),
     )
-    # An outer explode keeps Spark from copying the whole lookup into a filter for empty arrays.
-    links = per_post.select("ingest_seq", "n_words", "known_total", F.explode_outer("unknown").alias("word"))
-    return links.where(F.col("word").isNotNull())
 
 
-def _mean_per_word(links: DataFrame) -> DataFrame:
-    post_score = F.col("post_total") / F.col("n_words")
-    return links.groupBy("word").agg(F.count("*").alias("n_posts"), F.avg(post_score).alias("score"))
+def _mean_per_word(by_post: DataFrame, post_total: Column) -> DataFrame:
+    """For each unknown word, its number of posts and the mean of their scores."""
+    links = by_post.select(F.explode("unknown").alias("word"), F.try_divide(post_total, "n_words").alias("score"))
+    return links.groupBy("word").agg(F.count("*").alias("n_posts"), F.avg("score").alias("score"))

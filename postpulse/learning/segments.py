@@ -1,5 +1,6 @@
 """Grouping authors by their mix of negative, neutral and positive posts, with k-means."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ Centre = tuple[float, float, float]
 # Shares of negative, neutral and positive posts: three single-minded segments and a mixed one.
 STARTING_CENTRES: tuple[Centre, ...] = ((1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (0.0, 0.0, 1.0), (1 / 3, 1 / 3, 1 / 3))
 
-_AXES = ("negative", "neutral", "positive")
+_AXES = ("n_negative", "n_neutral", "n_positive")
 _TIE_DISTANCE = 1e-9
 
 
@@ -24,28 +25,32 @@ def mood_segments(
     """The `cluster`, numbered from 1 like `centres`, of every author with at least `min_posts` posts.
 
     Starting from fixed centres keeps a segment's meaning the same from run to run, which Spark
-    ML's k-means cannot do. A pass is one aggregate over the authors and returns a row per centre.
+    ML's k-means cannot do. Authors with equal counts move as one, so a pass reads only the
+    distinct mixes, and it returns a row per centre.
     """
-    authors = drop_null_author(posts).groupBy("author").agg(*label_counts()).where(F.col("n_posts") >= min_posts)
-    shares = [(F.col(f"n_{axis}") / F.col("n_posts")).alias(axis) for axis in _AXES]
-    points = materialize(authors.select("author", "n_posts", *shares))
+    counts = drop_null_author(posts).groupBy("author").agg(*label_counts())
+    authors = materialize(counts.where(F.col("n_posts") >= min_posts))
+    point = F.array(*(F.col(name) / F.col("n_posts") for name in _AXES)).alias("point")
+    mixes = materialize(authors.groupBy("n_posts", *_AXES).count().select(point, "count"))
+    n_authors = F.col("count")
+    mean = F.array(*(F.sum(F.col("point")[axis] * n_authors) / F.sum(n_authors) for axis in range(len(_AXES))))
+    n_moved = F.count_if(F.col("cluster") != F.col("previous"))
+
     cluster, previous = _nearest(centres), F.lit(0)
     for _ in range(max_passes - 1):
-        assigned = points.select(*_AXES, cluster.alias("cluster"), previous.alias("previous"))
-        clusters = assigned.groupBy("cluster").agg(
-            F.count_if(F.col("cluster") != F.col("previous")).alias("n_moved"), *(F.avg(axis).alias(axis) for axis in _AXES)
-        ).collect()
+        assigned = mixes.select("*", cluster.alias("cluster"), previous.alias("previous"))
+        clusters = assigned.groupBy("cluster").agg(mean.alias("mean"), n_moved.alias("n_moved")).collect()
         if not any(row["n_moved"] for row in clusters):
             break
-        means = {row["cluster"]: tuple(row[axis] for axis in _AXES) for row in clusters}
+        means = {row["cluster"]: row["mean"] for row in clusters}
         centres = [means.get(number, centre) for number, centre in enumerate(centres, start=1)]
         cluster, previous = _nearest(centres), cluster
-    return points.select("author", "n_posts", cluster.alias("cluster"))
+    return authors.select("author", "n_posts", point).select("author", "n_posts", cluster.alias("cluster"))
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:
-    """The number of the nearest centre. Among centres that are about equally near, the lowest wins."""
-    distances = [" + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_AXES, centre)) for centre in centres]
-    nearest = f"array_min(array({', '.join(distances)}))"
-    choices = (f"WHEN {distance} <= {nearest} + {_TIE_DISTANCE} THEN {n}" for n, distance in enumerate(distances, start=1))
-    return F.expr(f"CASE {' '.join(choices)} END")
+    """The number of the centre nearest to `point`. Among centres that are about equally near, the lowest wins."""
+    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(_AXES)))
+    distances = f"transform(from_json('{json.dumps(centres)}', 'array<array<double>>'), centre -> {squares})"
+    is_nearest = f"transform({distances}, distance -> distance <= array_min({distances}) + {_TIE_DISTANCE})"
+    return F.expr(f"CAST(array_position({is_nearest}, true) AS INT)")

@@ -16,6 +16,9 @@ from postpulse.sources.tables import replace_table
 _MODEL_SCHEMA = ", ".join(["word STRING", *(f"{name} BIGINT" for name in COUNT_COLUMNS)])
 _LABEL_COUNTS = ("n_positive", "n_negative", "n_neutral")
 
+# Each is weighed against neutral.
+_SIDES = ("positive", "negative")
+
 # Counted once in every post, so its row holds the number of posts per label.
 _EVERY_POST = ""
 
@@ -50,24 +53,21 @@ class SentimentModel:
     def __init__(self, spark: SparkSession, path: str) -> None:
         counts = spark.read.schema(_MODEL_SCHEMA).parquet(path)
         is_word = F.col("word") != _EVERY_POST
-        n_words = F.count_if(is_word)
-        totals = counts.agg(
-            *((zero_fill(F.sum(F.when(is_word, F.col(name)))) + n_words + 1).alias(f"uses_{name}") for name in _LABEL_COUNTS),
-            *((zero_fill(F.sum(F.when(~is_word, F.col(name)))) + 1).alias(f"posts_{name}") for name in _LABEL_COUNTS),
-        ).first()
+
+        def totals(among: Column, smoothing: Column) -> Column:
+            sums = {name: zero_fill(F.sum(F.when(among, F.col(name)))) + smoothing for name in _LABEL_COUNTS}
+            return F.struct(*(total.alias(name) for name, total in sums.items()))
+
+        n_uses, n_posts = counts.agg(totals(is_word, F.count_if(is_word) + 1), totals(~is_word, F.lit(1))).first()
 
         def evidence(name: str) -> Column:
             """The log of how much likelier a word is under this label than under neutral, add-one smoothed."""
-            ratio = (F.col(name) + 1) / (F.col("n_neutral") + 1) * (totals["uses_n_neutral"] / totals[f"uses_{name}"])
+            ratio = (F.col(name) + 1) / (F.col("n_neutral") + 1) * (n_uses["n_neutral"] / n_uses[name])
             return F.rint(F.log(ratio) * _SCALE).cast("int")
 
-        def prior(name: str) -> int:
-            return round(math.log(totals[f"posts_{name}"] / totals["posts_n_neutral"]) * _SCALE)
-
-        self._priors = {"positive": prior("n_positive"), "negative": prior("n_negative")}
-        self._words = WordTable(
-            counts.where(is_word).select("word", evidence("n_positive").alias("positive"), evidence("n_negative").alias("negative"))
-        )
+        self._priors = {side: round(math.log(n_posts[f"n_{side}"] / n_posts["n_neutral"]) * _SCALE) for side in _SIDES}
+        per_side = [evidence(f"n_{side}").alias(side) for side in _SIDES]
+        self._words = WordTable(counts.where(is_word).select("word", *per_side))
 
     def label(self, posts: DataFrame) -> DataFrame:
         """Set `sentiment` to the likeliest label for `text`."""
@@ -75,7 +75,7 @@ class SentimentModel:
         with_entries = self._words.look_up(posts, _features(), "_entries")
         known = with_entries.withColumn("_known", computed_once(F.array_compact("_entries")))
         sums = {
-            f"_{side}": F.aggregate(f"_known.{side}", F.lit(prior).cast("long"), lambda total, evidence: total + evidence)
+            f"_{side}": F.aggregate(f"_known.{side}", F.lit(prior).cast("long"), lambda total, one: total + one)
             for side, prior in self._priors.items()
         }
         positive, negative = F.col("_positive"), F.col("_negative")

@@ -5,6 +5,8 @@ Every word links to the commoner word that it is most surely associated with. Th
 and a tree is a theme, named by the word at its root.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from postpulse import english
 from postpulse.functions.ratios import label_counts, label_percentages, percent, summed_label_counts
 from postpulse.functions.text import tokens
 from postpulse.operators.lookup import KeyJoin, WordTable
-from postpulse.session import materialize
+from postpulse.session import materialize, scratch_tables
 
 # Two words are together if they stand at most this far apart, not counting function words.
 _REACH = 4
@@ -35,14 +37,14 @@ def _content_words() -> Column:
 
 def theme_words(posts: DataFrame, min_words: int = 3) -> DataFrame:
     """Each `word` that belongs to a `theme` of at least `min_words` words, with its `n_texts`."""
-    # A slogan counts once, however often it was posted.
-    texts = materialize(posts.select(_content_words().alias("words")).distinct())
-    words = materialize(_word_counts(texts))
-    roots = _follow_to_roots(_strongest_links(texts, words))
-    sizes = roots.groupBy("theme").count().where(F.col("count") >= min_words - 1).select("theme")
-    linked = roots.join(sizes, "theme")
-    members = linked.unionByName(sizes.withColumn("word", F.col("theme")))
-    return members.join(words, "word").select("theme", "word", "n_texts")
+    with scratch_tables(posts.sparkSession) as save:
+        # A slogan counts once, however often it was posted.
+        texts = save(posts.select(_content_words().alias("words")).distinct())
+        words = save(_word_counts(texts))
+        roots = _follow_to_roots(_strongest_links(save(_neighbour_counts(texts)), words), save)
+        themes = roots.groupBy("theme").count().where(F.col("count") >= min_words - 1).select("theme")
+        members = roots.join(themes, "theme").unionByName(themes.withColumn("word", F.col("theme")))
+        return materialize(members.join(words, "word").select("theme", "word", "n_texts"))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -52,39 +54,48 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return places.groupBy("word").agg(F.count("*").alias("n_texts"), F.sum(n_neighbours).alias("n_neighbours"))
 
 
-def _strongest_links(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """For each word with a real association to a commoner one: the surest of them, as `theme`."""
-    with_next = F.transform("words", lambda word, index: F.struct(word.alias("one"), F.slice("words", index + 2, _REACH).alias("next")))
-    pairs = (
-        texts.select(F.inline(with_next))
-        .select("one", F.explode("next").alias("other"))
-        .groupBy(F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
+def _neighbour_counts(texts: DataFrame) -> DataFrame:
+    """How often two words, `first` and `second`, stand `together`. A text adds at most `_REACH` pairs per word."""
+    places = texts.select("words", F.posexplode("words").alias("index", "one"))
+    pairs = places.select("one", F.explode(F.slice("words", F.col("index") + 2, _REACH)).alias("other"))
+    return (
+        pairs.groupBy(F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
         .agg(F.count("*").alias("together"))
         .where(F.col("together") >= _MIN_TOGETHER)
     )
-    pairs = materialize(pairs)
+
+
+def _strongest_links(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """For each word with a real association to a commoner one: the surest of them, as `theme`."""
     for side in ("first", "second"):
         described = words.select(F.col("word").alias(side), F.struct("n_neighbours", "word").alias(f"{side}_word"))
         pairs = KeyJoin(pairs, described, side)(pairs, described)
     rarer, commoner = F.least("first_word", "second_word"), F.greatest("first_word", "second_word")
-    together, all_neighbours = F.col("together"), words.agg(F.sum("n_neighbours")).scalar()
-    expected = rarer["n_neighbours"] / all_neighbours * commoner["n_neighbours"]
-    judged = pairs.select(rarer["word"].alias("word"), commoner["word"].alias("theme"), together, expected.alias("expected"))
-    expected = F.col("expected")
+    all_neighbours = words.agg(F.sum("n_neighbours")).scalar()
+    judged = pairs.select(
+        rarer["word"].alias("word"),
+        commoner["word"].alias("theme"),
+        "together",
+        (rarer["n_neighbours"] / all_neighbours * commoner["n_neighbours"]).alias("expected"),
+    )
+    together, expected = F.col("together"), F.col("expected")
     sureness = together * F.log(together / expected) - together + expected
     real = judged.where((together >= expected * _MIN_LIFT) & (sureness >= _MIN_LOG_LIKELIHOOD_RATIO))
     return real.groupBy("word").agg(F.max(F.struct(sureness, "theme"))["theme"].alias("theme"))
 
 
-def _follow_to_roots(links: DataFrame) -> DataFrame:
-    """Point every word at the root of its tree. Each pass doubles the distance covered."""
-    links = materialize(links)
+def _follow_to_roots(links: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Point every word at the root of its tree. Each pass doubles the distance covered.
+
+    A link always leads to a commoner word, so there are no cycles and the passes come to an end.
+    """
+    links = save(links)
     while True:
         onward = links.select(F.col("word").alias("theme"), F.col("theme").alias("further"))
         followed = links.join(onward, "theme", "left")
         if followed.where(F.col("further").isNotNull()).isEmpty():
             return links
-        links = materialize(followed.select("word", F.coalesce("further", "theme").alias("theme")))
+        links = save(followed.select("word", F.coalesce("further", "theme").alias("theme")))
 
 
 def describe_themes(posts: DataFrame, n_shown_words: int = 10) -> DataFrame:
@@ -93,7 +104,7 @@ def describe_themes(posts: DataFrame, n_shown_words: int = 10) -> DataFrame:
     A post belongs to the theme of its commonest theme word; those with none make up the row with a
     null theme. A low `main_topic_pct` marks a theme that cuts across the senders' topics.
     """
-    members = materialize(theme_words(posts))
+    members = theme_words(posts)
     in_posts = WordTable(members.select("word", "n_texts", "theme")).look_up(posts, _content_words(), "members")
     per_topic = in_posts.groupBy(F.array_max("members")["theme"].alias("theme"), "topic").agg(*label_counts())
     main = F.max(F.when(F.col("topic").isNotNull(), F.struct("n_posts", "topic")))
@@ -102,7 +113,8 @@ def describe_themes(posts: DataFrame, n_shown_words: int = 10) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("n_texts"), "word"))
     shown = members.withColumn("place", place).where(F.col("place") <= n_shown_words)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return themes.join(shown.groupBy("theme").agg(F.array_join(in_order, " ").alias("words")), "theme", "left").select(
+    word_lists = shown.groupBy("theme").agg(F.array_join(in_order, " ").alias("words"))
+    return themes.join(word_lists, "theme", "left").select(
         "theme",
         "words",
         "n_posts",

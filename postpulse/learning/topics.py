@@ -25,7 +25,8 @@ class TopicModel:
 
     def __init__(self, posts: DataFrame) -> None:
         """Learn from the `text` and `topic` of the posts that have a topic."""
-        counts = drop_null_topic(posts).select("topic", F.explode(_clues()).alias("word")).groupBy("word", "topic").count()
+        words = drop_null_topic(posts).select("topic", F.explode(_clues()).alias("word"))
+        counts = words.groupBy("word", "topic").count()
         # The added 1 keeps a word that was seen once from looking certain.
         rules = counts.groupBy("word").agg(
             (F.max("count") / (F.sum("count") + 1)).alias("confidence"),

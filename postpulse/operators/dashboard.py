@@ -1,43 +1,59 @@
 """The tables behind the dashboard, all computed from one window of posts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators import metrics, series
 from postpulse.operators.recent import drop_invalid_time, latest_posts
-from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE
-
-PANEL_SCHEMAS = {
-    "total": "n_posts BIGINT",
-    "kpi": "sentiment STRING, pct DOUBLE, shown DOUBLE",
-    "sentiment": "sentiment STRING, n_posts BIGINT, pct DOUBLE, position INT",
-    "topic": "topic STRING, n_posts BIGINT",
-    "topic_sentiment": "topic STRING, sentiment STRING, n_posts BIGINT",
-    "topic_share": "topic STRING, sentiment STRING, n_posts BIGINT, pct DOUBLE",
-    "matrix": "topic STRING, sentiment STRING, n_posts BIGINT",
-    "volume": "datetime TIMESTAMP, n_posts BIGINT",
-    "positive_share": "datetime TIMESTAMP, n_posts BIGINT, n_positive BIGINT, pos_pct DOUBLE",
-    "feed": "position INT, datetime TIMESTAMP, topic STRING, sentiment STRING, text STRING",
-}
 
-# The column of each panel that holds its figure. The feed lists posts and has none.
-FIGURE_COLUMNS = {
-    "total": "n_posts",
-    "kpi": "pct",
-    "sentiment": "n_posts",
-    "topic": "n_posts",
-    "topic_sentiment": "n_posts",
-    "topic_share": "pct",
-    "matrix": "n_posts",
-    "volume": "n_posts",
-    "positive_share": "pos_pct",
-}
+_FIGURE_KEYS = {"topic": "STRING", "sentiment": "STRING", "datetime": "TIMESTAMP"}
+
+
+class Panel(NamedTuple):
+    """How a table is computed from the window, its schema, and the column that holds its figure, if any."""
+
+    compute: Callable[[DataFrame], DataFrame]
+    schema: str
+    figure: str | None
+
 
-_FIGURE_KEYS = {"topic": "string", "sentiment": "string", "datetime": "timestamp"}
-_TILES = {POSITIVE: "pos", NEGATIVE: "neg", NEUTRAL: "neu"}
+def _total(window: DataFrame) -> DataFrame:
+    return metrics.post_count(window).where(F.col("n_posts") > 0)
+
+
+def _with_time_column(window: DataFrame) -> DataFrame:
+    """A store without times gets a column of nulls, so that its series are empty."""
+    return window if "timestamp" in window.columns else window.withColumn("timestamp", F.lit(None).cast("double"))
+
+
+PANELS = {
+    "total": Panel(_total, "n_posts BIGINT", "n_posts"),
+    "kpi": Panel(metrics.label_tiles, "sentiment STRING, pct DOUBLE, shown DOUBLE", "pct"),
+    "sentiment": Panel(
+        metrics.sentiment_share, "sentiment STRING, n_posts BIGINT, pct DOUBLE, position INT", "n_posts"
+    ),
+    "topic": Panel(metrics.topic_counts, "topic STRING, n_posts BIGINT", "n_posts"),
+    "topic_sentiment": Panel(
+        metrics.topic_sentiment_counts, "topic STRING, sentiment STRING, n_posts BIGINT", "n_posts"
+    ),
+    "topic_share": Panel(
+        metrics.topic_sentiment_share, "topic STRING, sentiment STRING, n_posts BIGINT, pct DOUBLE", "pct"
+    ),
+    "matrix": Panel(metrics.heatmap_cells, "topic STRING, sentiment STRING, n_posts BIGINT", "n_posts"),
+    "volume": Panel(
+        lambda window: series.volume_series(_with_time_column(window)), "datetime TIMESTAMP, n_posts BIGINT", "n_posts"
+    ),
+    "positive_share": Panel(
+        lambda window: series.positive_share_series(_with_time_column(window)),
+        "datetime TIMESTAMP, n_posts BIGINT, n_positive BIGINT, pos_pct DOUBLE",
+        "pos_pct",
+    ),
+    "feed": Panel(latest_posts, "position INT, datetime TIMESTAMP, topic STRING, sentiment STRING, text STRING", None),
+}
 
 
 def panels(posts: DataFrame) -> dict[str, DataFrame]:
@@ -47,32 +63,15 @@ def panels(posts: DataFrame) -> dict[str, DataFrame]:
     the two series are empty.
     """
     window = drop_invalid_time(posts)
-    timed = window if "timestamp" in window.columns else window.withColumn("timestamp", F.lit(None).cast("double"))
-    kpis = metrics.with_shown_percentages(metrics.sentiment_kpis(window)).where(F.col("n_posts") > 0)
-    tiles = [
-        F.struct(F.lit(label).alias("sentiment"), F.col(f"{tile}_pct").alias("pct"), F.col(f"{tile}_shown").alias("shown"))
-        for label, tile in _TILES.items()
-    ]
-    return {
-        "total": metrics.post_count(window).where(F.col("n_posts") > 0),
-        "kpi": kpis.select(F.inline(F.array(*tiles))),
-        "sentiment": metrics.sentiment_share(window),
-        "topic": metrics.topic_counts(window),
-        "topic_sentiment": metrics.topic_sentiment_counts(window),
-        "topic_share": metrics.topic_sentiment_share(window),
-        "matrix": metrics.heatmap_cells(window),
-        "volume": series.volume_series(timed),
-        "positive_share": series.positive_share_series(timed),
-        "feed": latest_posts(window),
-    }
+    return {name: panel.compute(window) for name, panel in PANELS.items()}
 
 
 def figures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All panels in one long table: `panel`, then `topic`, `sentiment` and `datetime` or null, and `value`."""
 
-    def long_form(panel: str) -> DataFrame:
-        table = tables[panel]
-        keys = [key if key in table.columns else F.lit(None).cast(kind).alias(key) for key, kind in _FIGURE_KEYS.items()]
-        return table.select(F.lit(panel).alias("panel"), *keys, F.col(FIGURE_COLUMNS[panel]).cast("double").alias("value"))
+    def long_form(name: str, figure: str) -> DataFrame:
+        present = tables[name].columns
+        keys = (key if key in present else f"CAST(NULL AS {kind}) AS {key}" for key, kind in _FIGURE_KEYS.items())
+        return tables[name].selectExpr(f"'{name}' AS panel", *keys, f"CAST({figure} AS DOUBLE) AS value")
 
-    return reduce(DataFrame.union, map(long_form, FIGURE_COLUMNS))
+    return reduce(DataFrame.union, (long_form(name, panel.figure) for name, panel in PANELS.items() if panel.figure))

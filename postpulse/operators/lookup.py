@@ -12,7 +12,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 MAX_INLINE_WORDS = 50_000
 MAX_INLINE_ENTRY_BYTES = 1_024
 
-_HOT_SHARE = 1e-4
+_MAX_HOT_KEYS = 2_000
 _SALTS = 256
 
 
@@ -29,20 +29,24 @@ class KeyJoin:
     ) -> None:
         self._key = key
         self._broadcast = max_broadcast_bytes > 0 and _bytes_as_json(table) <= max_broadcast_bytes
-        self._hot_hashes: list[int] = []
-        if not self._broadcast:
-            hashes = rows.select(F.xxhash64(key).alias("hash"))
-            self._hot_hashes = hashes.freqItems(["hash"], _HOT_SHARE).first()[0]
+        self._salts = None if self._broadcast else F.when(_is_hot(rows, key), _SALTS).otherwise(1)
 
     def __call__(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         if self._broadcast:
             return rows.join(F.broadcast(table), self._key, how)
-        salts = F.when(F.xxhash64(self._key).isin(self._hot_hashes), _SALTS).otherwise(1)
-        dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        dealt = rows.withColumn("_salt", F.spark_partition_id() % self._salts)
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return dealt.join(copied, [self._key, "_salt"], how).drop("_salt")
 
 
+def _is_hot(rows: DataFrame, key: str) -> Column:
+    """Whether a key is among those that each hold about 1 / `_MAX_HOT_KEYS` of `rows` or more."""
+    key_hash = F.xxhash64(key)
+    top = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
+    frequent, n_rows = rows.agg(top, F.count("*")).first()
+    return key_hash.isin([item for item, n in frequent if n * _MAX_HOT_KEYS >= n_rows])
+
+
 def _bytes_as_json(table: DataFrame) -> int:
     return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 

@@ -44,6 +44,15 @@ def with_shown_percentages(kpis: DataFrame) -> DataFrame:
     return kpis.withColumns({f"{label}_shown": one_decimal(f"{label}_pct") for label in ("pos", "neg", "neu")})
 
 
+def label_tiles(posts: DataFrame) -> DataFrame:
+    """A row for each of the three labels with its `pct`, and that as `shown` to one decimal. None if empty."""
+    require_columns(posts, "sentiment")
+    counts = posts.agg(F.count("*").alias("n_posts"), *(count_label(label).alias(label) for label in LABELS))
+    tiles = counts.where(F.col("n_posts") > 0).unpivot("n_posts", list(LABELS), "sentiment", "n_labelled")
+    pct = percent("n_labelled", "n_posts")
+    return tiles.select("sentiment", pct.alias("pct"), one_decimal(pct).alias("shown"))
+
+
 def sentiment_counts(posts: DataFrame) -> DataFrame:
     """`n_posts` for each label that occurs."""
     require_columns(posts, "sentiment")

@@ -1,17 +1,21 @@
 """What goes missing, arrives late or arrives twice, in the message log and in the store."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.messages import fingerprint, json_fields, json_type
-from postpulse.functions.ratios import zero_fill
-from postpulse.functions.times import MICROS_PER_SECOND, MINUTE, epoch_micros, is_valid_time, utc_hour
+from postpulse.functions.ratios import percent, zero_fill
+from postpulse.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, epoch_micros, is_valid_time, utc_hour
 from postpulse.operators.messages import decode_posts, parse_messages
-from postpulse.operators.metrics import drop_null_topic
+from postpulse.operators.metrics import drop_null_topic, topic_counts
 from postpulse.operators.ordering import OrderedRanges, lower_median
 from postpulse.operators.recent import drop_invalid_time
 from postpulse.schema import POST
-from postpulse.session import materialize
+from postpulse.session import materialize, scratch_tables
+
+WAITING_TIMES = (MINUTE, 5 * MINUTE, 10 * MINUTE, 30 * MINUTE, HOUR, 6 * HOUR, DAY)
 
 # Gives a rank error below 0.1%, and exact quantiles for up to this many values.
 _QUANTILE_SKETCH_SIZE = 4_096
@@ -40,13 +44,9 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
     `declared` is false for the fields that labelling does not read.
     """
-    def typed(entry):
-        return F.struct(entry["key"].alias("field"), json_type(entry["value"]).alias("json_type"))
-
-    fields = F.array_distinct(F.transform(F.map_entries(json_fields("value")), typed))
     return (
-        messages.select("log_offset", F.inline(fields))
-        .groupBy("field", "json_type")
+        messages.select("log_offset", F.explode(json_fields("value")).alias("field", "content"))
+        .groupBy("field", json_type("content").alias("json_type"))
         .agg(F.count("*").alias("n_messages"), F.min("log_offset").alias("first_offset"))
         .withColumn("declared", F.col("field").isin(POST.fieldNames()))
     )
@@ -99,17 +99,17 @@ def with_lag(messages: DataFrame) -> DataFrame:
 
 def lag_by_topic(messages: DataFrame, late_after: int = MINUTE) -> DataFrame:
     """Per topic: how many posts came early or over `late_after` seconds late, and the exact median and worst lag."""
-    lags = materialize(drop_null_topic(with_lag(messages)).groupBy("topic", "lag_us").count())
     lag, count = F.col("lag_us"), F.col("count")
-    summary = lags.groupBy("topic").agg(
-        F.sum(count).alias("n_posts"),
-        zero_fill(F.sum(F.when(lag < 0, count))).alias("n_early"),
-        zero_fill(F.sum(F.when(lag > late_after * MICROS_PER_SECOND, count))).alias("n_late"),
-        F.max(lag).alias("max_lag_us"),
-    )
-    return summary.join(lower_median(lags, "topic", "lag_us", "count"), "topic").select(
-        "topic", "n_posts", "n_early", "n_late", lag.alias("median_lag_us"), "max_lag_us"
-    )
+    with scratch_tables(messages.sparkSession) as save:
+        lags = save(drop_null_topic(with_lag(messages)).groupBy("topic", "lag_us").count())
+        summary = lags.groupBy("topic").agg(
+            F.sum(count).alias("n_posts"),
+            zero_fill(F.sum(F.when(lag < 0, count))).alias("n_early"),
+            zero_fill(F.sum(F.when(lag > late_after * MICROS_PER_SECOND, count))).alias("n_late"),
+            F.max(lag).alias("max_lag_us"),
+        )
+        topics = materialize(summary.join(lower_median(lags, "topic", "lag_us", "count"), "topic"))
+    return topics.select("topic", "n_posts", "n_early", "n_late", lag.alias("median_lag_us"), "max_lag_us")
 
 
 def lag_quantiles(messages: DataFrame) -> DataFrame:
@@ -121,8 +121,27 @@ def lag_quantiles(messages: DataFrame) -> DataFrame:
     return hours.select("hour", "n_posts", *quantiles)
 
 
-def late_arrivals(posts: DataFrame, behind: int = 10 * MINUTE) -> DataFrame:
-    """The stored posts that arrived over `behind` seconds behind the latest event time before them."""
+def log_outages(messages: DataFrame, min_minutes: int = 10) -> DataFrame:
+    """The silences of over `min_minutes` between one message and the next, by the log's own clock.
+
+    No such silence fits inside a minute, so only each minute's first and last message are compared.
+    """
+    if min_minutes < 1:
+        raise ValueError(f"an outage must last at least a minute, not {min_minutes}")
+    minutes = messages.groupBy(F.floor(F.unix_seconds("log_time") / MINUTE).alias("minute")).agg(
+        F.min("log_time").alias("silent_until"), F.max("log_time").alias("last")
+    )
+    by_year = OrderedRanges.by_column(minutes, F.floor(F.col("minute") * MINUTE / (365 * DAY)), "minute")
+    silence = (F.unix_micros("silent_until") - F.unix_micros("silent_from")) / MICROS_PER_SECOND
+    return (
+        by_year.with_earlier_max("silent_from", F.col("last"))
+        .select("silent_from", "silent_until", silence.alias("seconds"))
+        .where(F.col("seconds") > min_minutes * MINUTE)
+    )
+
+
+def with_time_behind(posts: DataFrame) -> DataFrame:
+    """The posts with a valid time, and `behind_us`: how far each lags the latest event time before its arrival."""
     timed = drop_invalid_time(posts).select("ingest_seq", "topic", epoch_micros().alias("micros"))
     marked = OrderedRanges.by_sample(timed, "ingest_seq").with_earlier_max("high_mark", F.col("micros"))
     return marked.select(
@@ -130,7 +149,40 @@ def late_arrivals(posts: DataFrame, behind: int = 10 * MINUTE) -> DataFrame:
         "topic",
         F.timestamp_micros("micros").alias("datetime"),
         (F.col("high_mark") - F.col("micros")).alias("behind_us"),
-    ).where(F.col("behind_us") > behind * MICROS_PER_SECOND)
+    )
+
+
+def late_arrivals(posts: DataFrame, behind: int = 10 * MINUTE) -> DataFrame:
+    """The stored posts that arrived over `behind` seconds behind the latest event time before them."""
+    return with_time_behind(posts).where(F.col("behind_us") > behind * MICROS_PER_SECOND)
+
+
+def losses_by_wait(posts: DataFrame, waits: Sequence[int] = WAITING_TIMES) -> DataFrame:
+    """For each of `waits`, in seconds: the most posts that a stream which waits so long would drop as late."""
+    per_wait = [
+        F.struct(
+            F.lit(wait).cast("long").alias("wait_seconds"),
+            F.count_if(F.col("behind_us") > wait * MICROS_PER_SECOND).alias("n_late"),
+        )
+        for wait in waits
+    ]
+    counts = with_time_behind(posts).agg(F.array(*per_wait).alias("waits"), F.count("*").alias("n_posts"))
+    return counts.select(F.inline("waits"), "n_posts").withColumn("late_pct", percent("n_late", "n_posts"))
+
+
+def topic_spellings(posts: DataFrame) -> DataFrame:
+    """The topics that differ from a busier `usual_topic` only in case or surrounding spaces.
+
+    The metrics compare topics exactly, so these posts are missing from the usual topic's figures.
+    """
+    busiest_first = Window.partitionBy(F.lower(F.trim("topic"))).orderBy(F.desc("n_posts"), "topic")
+    spellings = topic_counts(posts).select(
+        "topic",
+        "n_posts",
+        F.first("topic").over(busiest_first).alias("usual_topic"),
+        F.first("n_posts").over(busiest_first).alias("n_usual_posts"),
+    )
+    return spellings.where(F.col("topic") != F.col("usual_topic"))
 
 
 def audit_store(posts: DataFrame) -> DataFrame:

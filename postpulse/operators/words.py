@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.ratios import label_counts
-from postpulse.functions.text import distinct_tokens, tokens
-from postpulse.operators.metrics import drop_null_topic
+from postpulse.functions.text import distinct_tokens, hashtags, tokens
+from postpulse.operators.metrics import drop_null_topic, sentiment_kpis
 from postpulse.operators.scoring import LexiconScorer
 
 
@@ -17,6 +17,12 @@ def word_label_counts(posts: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(*label_counts())
 
 
+def hashtag_kpis(posts: DataFrame) -> DataFrame:
+    """Each hashtag's number of posts and label percentages. A post counts once per hashtag."""
+    tagged = posts.where(F.col("text").contains("#")).select("sentiment", F.explode(hashtags()).alias("hashtag"))
+    return sentiment_kpis(tagged, "hashtag")
+
+
 def strongest_words(posts: DataFrame, scorer: LexiconScorer, k: int = 10) -> DataFrame:
     """For each topic, the `k` words that add most to its score in either `direction`."""
     hits = scorer.hits(drop_null_topic(posts).select("topic", "text"))

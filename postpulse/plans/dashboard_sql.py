@@ -27,7 +27,8 @@ WITH posts AS ({WINDOW_POSTS}),
 pairs AS ({topic_shares("FROM posts")}),
 labels AS (SELECT unnest(['NEGATIF', 'NEUTRE', 'POSITIF']) AS sentiment),
 cells AS (
-    SELECT topic, unnest((SELECT list(DISTINCT sentiment) FROM pairs)) AS sentiment FROM (SELECT DISTINCT topic FROM pairs)
+    SELECT topic, unnest((SELECT list(DISTINCT sentiment) FROM pairs)) AS sentiment
+    FROM (SELECT DISTINCT topic FROM pairs)
 )
 SELECT 'total' AS panel, CAST(NULL AS VARCHAR) AS topic, CAST(NULL AS VARCHAR) AS sentiment,
        CAST(NULL AS TIMESTAMP) AS datetime, CAST(count(*) AS DOUBLE) AS value

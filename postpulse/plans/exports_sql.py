@@ -18,7 +18,8 @@ FROM ({TIMED_POSTS}) WHERE sentiment = 'POSITIF'
 """
 
 LEGACY_EVENT_TIMES = f"""
-SELECT store_id, timestamp AS seconds, {EVENT_TIME} AS datetime, topic, sentiment FROM ({LEGACY_POSTS}) WHERE {VALID_TIME}
+SELECT store_id, timestamp AS seconds, {EVENT_TIME} AS datetime, topic, sentiment
+FROM ({LEGACY_POSTS}) WHERE {VALID_TIME}
 """
 
 BOTH_STORES_BY_DAY = f"""

@@ -76,7 +76,8 @@ WITH hours AS (
     SELECT topic, {bucket(3600)} AS start, count(*) AS n_posts, {label_percentages()} FROM ({_TOPIC_POSTS}) GROUP BY ALL
 ), with_history AS (
     SELECT *, (SELECT coalesce(sum(n_posts), 0) FROM hours AS earlier
-               WHERE earlier.topic = hours.topic AND earlier.start BETWEEN hours.start - 86400 AND hours.start - 1) AS n_before
+               WHERE earlier.topic = hours.topic
+                 AND earlier.start BETWEEN hours.start - 86400 AND hours.start - 1) AS n_before
     FROM hours WHERE n_posts >= 5
 )
 SELECT topic, make_timestamp(start * 1000000) AS datetime, n_posts, n_before / 24 AS baseline, pos_pct, neg_pct
@@ -84,7 +85,8 @@ FROM with_history WHERE n_posts * 24 > 3 * n_before
 """
 
 TOPIC_FEEDS = f"""
-SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY timestamp DESC, ingest_seq DESC) AS INTEGER) AS position,
+SELECT topic,
+       CAST(row_number() OVER (PARTITION BY topic ORDER BY timestamp DESC, ingest_seq DESC) AS INTEGER) AS position,
        ingest_seq, {EVENT_TIME} AS datetime, sentiment, text
 FROM ({_TOPIC_POSTS}) QUALIFY position <= 50
 """

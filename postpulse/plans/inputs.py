@@ -28,4 +28,5 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
     """A scorer with the folder's own lexicon and modifiers."""
-    return LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"), read_table(spark, data_dir, "modifier_words"))
+    lexicon, modifiers = (read_table(spark, data_dir, name) for name in ("sentiment_lexicon", "modifier_words"))
+    return LexiconScorer(lexicon, modifiers)

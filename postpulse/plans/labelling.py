@@ -39,7 +39,8 @@ def label_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_with_custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored post scored by a Python function, here its emoticons; a failure is neutral."""
-    return emoticon_scorer().score(stored_posts(spark, data_dir)).select("ingest_seq", "polarity", "failed", "sentiment")
+    scored = emoticon_scorer().score(stored_posts(spark, data_dir))
+    return scored.select("ingest_seq", "polarity", "failed", "sentiment")
 
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

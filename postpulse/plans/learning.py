@@ -22,7 +22,10 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train_sentiment_model(posts.where(~is_held_out()), f"{folder}/model")
     labelled = SentimentModel(spark, f"{folder}/model").label(posts.withColumn("stored", F.col("sentiment")))
     compared = labelled.select(
-        "ingest_seq", is_held_out().alias("held_out"), F.col("stored").alias("sentiment"), F.col("sentiment").alias("predicted")
+        "ingest_seq",
+        is_held_out().alias("held_out"),
+        F.col("stored").alias("sentiment"),
+        F.col("sentiment").alias("predicted"),
     )
     predictions = replace_table(compared, f"{folder}/predictions")
     report_accuracy(predictions, "sentiment", "predicted")

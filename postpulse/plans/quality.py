@@ -6,6 +6,7 @@ from postpulse.jobs.messages import quarantine
 from postpulse.operators import quality
 from postpulse.plans.inputs import messages, stored_posts
 from postpulse.session import new_folder
+from postpulse.sources.tables import read_table
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,21 @@ def out_of_order_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(stored_posts(spark, data_dir))
 
 
+def late_posts_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored posts a stream could have lost as late, for waiting times from a minute to a day."""
+    return quality.losses_by_wait(stored_posts(spark, data_dir))
+
+
+def message_log_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of over ten minutes in which the log took no message, which explain holes in the series."""
+    return quality.log_outages(read_table(spark, data_dir, "post_messages"))
+
+
+def topic_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics that are only another spelling of a busier one, and so split its figures."""
+    return quality.topic_spellings(stored_posts(spark, data_dir))
+
+
 def store_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, the stored posts that the dashboard loses to bad times, and those that are empty or resent."""
     return quality.audit_store(stored_posts(spark, data_dir))

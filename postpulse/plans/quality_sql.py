@@ -1,6 +1,6 @@
 """DuckDB equivalents of the reports in `quality`."""
 
-from postpulse.plans.inputs_sql import DECODED_POSTS, MICROS, PARSED_MESSAGES, TIMED_POSTS, VALID_TIME
+from postpulse.plans.inputs_sql import DECODED_POSTS, MICROS, PARSED_MESSAGES, TIMED_POSTS, VALID_TIME, percent
 
 LOG_HOUR = "date_trunc('hour', make_timestamp(epoch_us(log_time)))"
 
@@ -41,16 +41,43 @@ GROUP BY hour
 """
 
 LAG_BY_TOPIC = f"""
-SELECT topic, count(*) AS n_posts, count(*) FILTER (lag_us < 0) AS n_early, count(*) FILTER (lag_us > 60000000) AS n_late,
+SELECT topic, count(*) AS n_posts, count(*) FILTER (lag_us < 0) AS n_early,
+       count(*) FILTER (lag_us > 60000000) AS n_late,
        list_sort(list(lag_us))[(count(*) + 1) // 2] AS median_lag_us, max(lag_us) AS max_lag_us
 FROM ({POST_LAGS}) WHERE topic IS NOT NULL GROUP BY topic
 """
 
-LATE_ARRIVALS = f"""
+_TIME_BEHIND = f"""
 SELECT ingest_seq, topic, make_timestamp(micros) AS datetime,
        max(micros) OVER (ORDER BY ingest_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - micros AS behind_us
 FROM (SELECT *, {MICROS} AS micros FROM ({TIMED_POSTS}))
-QUALIFY behind_us > 600000000
+"""
+
+LATE_ARRIVALS = f"FROM ({_TIME_BEHIND}) WHERE behind_us > 600000000"
+
+LOSSES_BY_WAIT = f"""
+WITH posts AS ({_TIME_BEHIND}),
+waits AS (SELECT CAST(unnest([60, 300, 600, 1800, 3600, 21600, 86400]) AS BIGINT) AS wait_seconds)
+SELECT *, {percent("n_late", "n_posts")} AS late_pct
+FROM (SELECT wait_seconds, (SELECT count(*) FROM posts WHERE behind_us > wait_seconds * 1000000) AS n_late,
+             (SELECT count(*) FROM posts) AS n_posts
+      FROM waits)
+"""
+
+LOG_SILENCES = """
+SELECT make_timestamp(previous) AS silent_from, make_timestamp(micros) AS silent_until,
+       (micros - previous) / 1000000 AS seconds
+FROM (SELECT epoch_us(log_time) AS micros, lag(epoch_us(log_time)) OVER (ORDER BY log_time) AS previous
+      FROM post_messages)
+WHERE micros - previous > 600000000
+"""
+
+TOPIC_SPELLINGS = """
+SELECT topic, count(*) AS n_posts, first(topic) OVER busiest_first AS usual_topic,
+       first(count(*)) OVER busiest_first AS n_usual_posts
+FROM stored_posts WHERE topic IS NOT NULL GROUP BY topic
+WINDOW busiest_first AS (PARTITION BY lower(trim(topic, ' ')) ORDER BY count(*) DESC, topic)
+QUALIFY topic <> usual_topic
 """
 
 STORE_AUDIT = f"""

@@ -19,6 +19,7 @@ from postpulse.sources.tables import read_table, spread
 from postpulse.streaming import dashboard, metrics
 from postpulse.streaming.labelling import start_labelling
 from postpulse.streaming.publishing import start_publishing
+from postpulse.streaming.quarantine import read_quarantine, start_quarantine
 from postpulse.streaming.replay import replay
 from postpulse.streaming.running import WITHOUT_PAUSE
 
@@ -64,6 +65,18 @@ def stream_label_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _label_log(spark, data_dir, SentimentModel(spark, model))
 
 
+def stream_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set faulty messages aside as they arrive, over two runs; returns each one's reason."""
+    output, checkpoint = job_folders(spark, "quarantine")
+    replay(
+        messages(spark, data_dir),
+        lambda log: start_quarantine(log.stream(), output, checkpoint),
+        order="log_offset",
+        runs=2,
+    )
+    return read_quarantine(spark, output).select("log_offset", "reason", "stored")
+
+
 def stream_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outgoing posts as a stream, over two runs; returns the messages, parsed back."""
     output, checkpoint = job_folders(spark, "publishing")

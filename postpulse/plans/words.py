@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.learning.lexicon import spread_polarity
 from postpulse.operators import words
-from postpulse.plans.inputs import lexicon_scorer, stored_texts
+from postpulse.plans.inputs import lexicon_scorer, stored_posts, stored_texts
 from postpulse.sources.tables import read_table
 
 
@@ -13,6 +13,11 @@ def topic_sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.strongest_words(stored_texts(spark, data_dir), lexicon_scorer(spark, data_dir))
 
 
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume and mood of every hashtag, which are finer subjects than the senders' topics."""
+    return words.hashtag_kpis(stored_posts(spark, data_dir))
+
+
 def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the scorer does not know, with the stored labels of the posts that use them."""
     lexicon, modifiers = (read_table(spark, data_dir, name) for name in ("sentiment_lexicon", "modifier_words"))

@@ -1,6 +1,6 @@
 """DuckDB equivalents of the reports in `words`."""
 
-from postpulse.plans.inputs_sql import TOKENS, count_of, word_hits
+from postpulse.plans.inputs_sql import TOKENS, count_of, label_percentages, word_hits
 
 _POST_WORDS = f"SELECT ingest_seq, sentiment, unnest(list_distinct({TOKENS})) AS word FROM stored_posts"
 
@@ -15,6 +15,13 @@ FROM (SELECT topic, word, count(*) AS hits, sum(score) AS total,
 QUALIFY position <= 10
 """
 
+_HASHTAGS = r"regexp_extract_all(lower(text), '(?:^|[\s\v])(#[\p{L}\p{M}\p{N}_]+)', 1)"
+
+HASHTAG_KPIS = f"""
+SELECT hashtag, count(*) AS n_posts, {label_percentages()}
+FROM (SELECT sentiment, unnest(list_distinct({_HASHTAGS})) AS hashtag FROM stored_posts) GROUP BY hashtag
+"""
+
 UNKNOWN_WORDS = f"""
 SELECT word, count(*) AS n_posts, {count_of("POSITIF")} AS n_positive, {count_of("NEGATIF")} AS n_negative,
        (n_positive - n_negative) / n_posts AS lean

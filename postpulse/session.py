@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.sources import files
+
+# Recording the Python line behind every column takes a third of the time to build a micro-batch's plan.
+_DEFAULT_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, spark-submit's choice applies.
@@ -16,7 +23,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("postpulse")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,13 +34,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="postpulse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="postpulse-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -42,6 +48,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike `checkpoint()`, a Parquet table is compressed and is read column by column.
+    """
+    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `materialize` whose tables are cleared away when the block ends."""
+    folder, numbers = new_folder(spark, "scratch"), count()
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
+    finally:
+        files.remove_own(spark, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

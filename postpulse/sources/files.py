@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is on a disk or mount of this machine."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries directly in `folder`; none if it does not exist."""
     system, location = _locate(spark, folder)

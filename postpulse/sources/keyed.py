@@ -48,17 +48,16 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, version: int, removed: Column | None = None) -> None:
         """Put `changes`, one row per key, into the table. Where `removed` holds, take the key out instead."""
         spark = changes.sparkSession
-        latest = self.latest_version(spark)
-        if latest is not None and latest > version:
-            raise RuntimeError(
-                f"{self.path} is at version {latest}, ahead of {version}; was it written with another checkpoint?"
-            )
+        earlier = self._current_versions(spark)
+        if earlier and earlier[0].number > version:
+            raise RuntimeError(f"{self.path} is ahead of version {version}; was it written with another checkpoint?")
+        if earlier and earlier[0].number == version:
+            earlier = self._current_versions(spark, before=version)
         rows = changes.select(
             *self._schema.fieldNames(),
             F.lit(version).cast("long").alias("_version"),
             (F.lit(False) if removed is None else removed).alias("_removed"),
         )
-        earlier = self._current_versions(spark, before=version)
         written = _Version(version, _SNAPSHOT if len(earlier) >= self._snapshot_every else _CHANGES)
         if written.kind == _SNAPSHOT:
             rows = self._merged(self._rows_of(spark, earlier).union(rows), len(earlier) + 1)

@@ -1,13 +1,15 @@
 """Stores of labelled posts. Executors write to them directly, and a batch written twice is held once."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from postpulse.operators.recent import with_numeric_time
+from postpulse.operators.recent import newest, with_numeric_time
 from postpulse.schema import STORED_POST, require_columns
 from postpulse.sources import files
 from postpulse.sources.tables import overwriting, stream_files
@@ -15,6 +17,8 @@ from postpulse.sources.tables import overwriting, stream_files
 BATCH_COLUMN = "batch_id"
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_LAST_BATCHES = 4
+_ONE_PARTITION = "com.mongodb.spark.sql.connector.read.partitioner.SinglePartitionPartitioner"
 
 
 def _counted(posts: DataFrame) -> tuple[DataFrame, Observation]:
@@ -24,9 +28,10 @@ def _counted(posts: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def _conform(stored: DataFrame) -> DataFrame:
-    """The columns of `STORED_POST`. Only `timestamp` may be absent, and it may be stored as text."""
+    """The columns and types of `STORED_POST`. Only `timestamp` may be absent, and it may be stored as text."""
     require_columns(stored, "ingest_seq", "text", "topic", "sentiment")
-    return with_numeric_time(stored.select(*(name for name in STORED_POST.fieldNames() if name in stored.columns)))
+    present = set(stored.columns)
+    return with_numeric_time(stored).to(StructType([column for column in STORED_POST if column.name in present]))
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,7 @@ class ParquetStore:
         A batch that is already complete stays as it is, so a stream that follows the store never
         sees the same posts in new files. One that a crash left unfinished is written afresh.
         """
-        spark, folder = posts.sparkSession, f"{self.path}/{BATCH_COLUMN}={batch_id}"
+        spark, folder = posts.sparkSession, self._folder(batch_id)
         if files.is_complete(spark, folder):
             return spark.read.schema(STORED_POST).parquet(folder).count()
         counted, written = _counted(posts.select(*STORED_POST.fieldNames()))
@@ -50,12 +55,10 @@ class ParquetStore:
 
     def next_batch_id(self, spark: SparkSession) -> int:
         """A batch number above all in the store."""
-        prefix = f"{BATCH_COLUMN}="
-        used = [int(name.removeprefix(prefix)) for name in files.names_in(spark, self.path) if name.startswith(prefix)]
-        return max(used, default=-1) + 1
+        return max(self._batch_ids(spark), default=-1) + 1
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All posts. A store that nothing was written to yet is empty."""
+        """All posts, with the schema `STORED_POST`. A store that nothing was written to yet is empty."""
         try:
             return _conform(spark.read.parquet(self.path))
         except AnalysisException as error:
@@ -63,10 +66,33 @@ class ParquetStore:
                 raise
             return spark.createDataFrame([], STORED_POST)
 
+    def read_newest(self, spark: SparkSession, n: int | None) -> DataFrame:
+        """The `n` posts that arrived last; all posts if `n` is None.
+
+        Any `n` posts show how far back the window can reach at most. Those of the last batches
+        give a bound so tight that the scan skips every older file by its statistics.
+        """
+        posts, batch_ids = self.read(spark), self._batch_ids(spark)
+        n_batches = _LAST_BATCHES
+        while n is not None and n_batches < len(batch_ids):
+            last_batches = spark.read.schema(STORED_POST).parquet(*map(self._folder, batch_ids[-n_batches:]))
+            n_posts, oldest = last_batches.agg(F.count("*"), F.min("ingest_seq")).first()
+            if n_posts >= n:
+                return newest(posts.where(F.col("ingest_seq") >= oldest), n)
+            n_batches *= _LAST_BATCHES
+        return newest(posts, n)
+
     def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """All posts so far, and then new ones as they are stored."""
         return stream_files(spark, self.path, "parquet", STORED_POST, files_per_batch)
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH_COLUMN}={batch_id}"
+
+    def _batch_ids(self, spark: SparkSession) -> list[int]:
+        names = (name.partition("=") for name in files.names_in(spark, self.path))
+        return sorted(int(number) for column, _, number in names if column == BATCH_COLUMN)
+
 
 @dataclass(frozen=True)
 class DocumentStore:
@@ -84,7 +110,7 @@ class DocumentStore:
 
     def append(self, posts: DataFrame, batch_id: int) -> int:
         """Save a batch and return its number of posts."""
-        counted, written = _counted(posts.select(*STORED_POST.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id)))
+        counted, written = _counted(posts.select(*STORED_POST.fieldNames(), F.lit(batch_id).alias(BATCH_COLUMN)))
         self._connect(counted.write).options(operationType="replace", idFieldList="ingest_seq").mode("append").save()
         return written.get["n_posts"]
 
@@ -95,10 +121,20 @@ class DocumentStore:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All posts, with `_id` as their order of arrival, which also covers posts that others wrote."""
-        schema = "_id STRING, text STRING, topic STRING, timestamp STRING, sentiment STRING"
+        return self._posts(spark, {})
+
+    def read_newest(self, spark: SparkSession, n: int | None) -> DataFrame:
+        """The `n` posts that arrived last, which the database finds by its index; all posts if `n` is None."""
+        if n is None:
+            return self.read(spark)
+        last_n = json.dumps([{"$sort": {"_id": -1}}, {"$limit": n}])
+        return newest(self._posts(spark, {"aggregation.pipeline": last_n, "partitioner": _ONE_PARTITION}), n)
+
+    def _posts(self, spark: SparkSession, selection: Mapping[str, str]) -> DataFrame:
         # Read as text, a timestamp of the wrong type costs one post its time instead of failing the read.
-        documents = self._connect(spark.read).option("outputExtendedJson", "relaxed").schema(schema).load()
-        return _conform(documents.withColumnRenamed("_id", "ingest_seq"))
+        schema = "_id STRING, text STRING, topic STRING, timestamp STRING, sentiment STRING"
+        documents = self._connect(spark.read).options(outputExtendedJson="relaxed", **selection).schema(schema).load()
+        return with_numeric_time(documents.withColumnRenamed("_id", "ingest_seq"))
 
     def _connect(self, reader_or_writer):
         location = {"connection.uri": self.uri, "database": self.database, "collection": self.collection}

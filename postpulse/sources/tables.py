@@ -16,7 +16,7 @@ TABLE_SCHEMAS: dict[str, StructType | str] = {
     "documents": "doc_id BIGINT, text STRING",
 }
 
-_SMALL_BYTES_PER_CORE = 16 << 20
+_SMALL_BYTES_PER_CORE = 32 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,15 +29,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(table: DataFrame) -> DataFrame:
+def spread(table: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Deal a small table over all cores before costly work on each row. A large one is left alone.
 
     A Parquet file splits only between row groups, so a small one would be parsed or scored by a
-    single core. A large table has splits enough, and shuffling it would be a waste.
+    single core. A table that is large, or already in a piece per core, would be shuffled for
+    nothing, and so would one under `min_bytes`.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     size = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return table.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else table
+    if not min_bytes <= size < cores * _SMALL_BYTES_PER_CORE:
+        return table
+    pieces = len(table.inputFiles()) or table.rdd.getNumPartitions()
+    return table.repartition(cores) if 2 * pieces <= cores else table
 
 
 def overwriting(rows: DataFrame) -> DataFrameWriter:

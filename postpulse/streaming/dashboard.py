@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions.ratios import COUNT_COLUMNS, label_percentages
 from postpulse.functions.times import is_valid_time
 from postpulse.jobs.dashboard import write_panels
-from postpulse.operators.dashboard import PANEL_SCHEMAS
+from postpulse.operators.dashboard import PANELS
 from postpulse.operators.messages import decode_posts
 from postpulse.operators.metrics import drop_null_topic
 from postpulse.operators.ordering import top_per_group
@@ -79,7 +79,7 @@ def start_feed(
 
 def read_feed(spark: SparkSession, output: str) -> DataFrame:
     """The feed that `start_feed` keeps."""
-    return read_result(spark, output, PANEL_SCHEMAS["feed"])
+    return read_result(spark, output, PANELS["feed"].schema)
 
 
 def _topic_kpi_table(path: str) -> KeyedTable:

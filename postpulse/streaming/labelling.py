@@ -14,11 +14,13 @@ from postpulse.operators.scoring import Scorer
 from postpulse.sources import files
 from postpulse.sources.channels import EARLIEST, LATEST, MessageSource
 from postpulse.sources.stores import PostStore
+from postpulse.sources.tables import spread
 from postpulse.streaming.running import LARGE_STATE, UNTIL_CAUGHT_UP, WITHOUT_PAUSE, Trigger, for_each_batch
 
 logger = logging.getLogger(__name__)
 
 _FIRST_BATCH_PREFIX = "first-store-batch-"
+_WORTH_SPREADING_BYTES = 2 << 20
 _POSITION_BITS = 36
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
@@ -63,7 +65,7 @@ def start_labelling(
 
 def label_batch(messages: DataFrame, batch_id: int, store: PostStore, scorer: Scorer) -> int:
     """Decode, label and store one batch of messages. Returns the number of posts; none write nothing."""
-    posts = decode_posts(with_ingest_seq(messages, batch_id))
+    posts = decode_posts(spread(with_ingest_seq(messages, batch_id), _WORTH_SPREADING_BYTES))
     if posts.isEmpty():
         return 0
     n_posts = store.append(scorer.label(posts), batch_id)

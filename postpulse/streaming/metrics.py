@@ -39,7 +39,12 @@ def _alert_table(path: str) -> KeyedTable:
 
 
 def start_volume(
-    posts: DataFrame, output: str, checkpoint: str, *, width: int = series.VOLUME_WIDTH, trigger: Trigger = WITHOUT_PAUSE
+    posts: DataFrame,
+    output: str,
+    checkpoint: str,
+    *,
+    width: int = series.VOLUME_WIDTH,
+    trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
     """Keep the number of posts per bucket current. The posts need no label."""
     return for_each_batch(series.volume_counts(posts, width), _volume_table(output).upsert, checkpoint, trigger)
@@ -87,10 +92,11 @@ def start_negative_alerts(
     """Keep a table of the topics and hours that are mostly negative. Late posts raise or withdraw alerts."""
     alerts = _alert_table(output)
 
-    def update(periods: DataFrame, batch_id: int) -> None:
-        alerts.upsert(periods, batch_id, removed=~F.col("alert"))
+    def update(changed: DataFrame, batch_id: int) -> None:
+        alerts.upsert(changed, batch_id, removed=~F.col("alert"))
 
-    return for_each_batch(trends.negative_periods(posts, min_posts, min_share), update, checkpoint, trigger, LARGE_STATE)
+    periods = trends.negative_periods(posts, min_posts, min_share)
+    return for_each_batch(periods, update, checkpoint, trigger, LARGE_STATE)
 
 
 def read_negative_alerts(spark: SparkSession, output: str) -> DataFrame:

@@ -6,6 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postpulse.sources import files
+
 # The keyword argument of `DataStreamWriter.trigger`, as a mapping.
 Trigger = Mapping[str, Any]
 
@@ -20,6 +22,13 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Spark's default way of committing a checkpoint file starts several processes per file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def every(seconds: float) -> Trigger:
     """A trigger that starts a batch every so many seconds, if there is anything new."""
@@ -37,7 +46,11 @@ def start(
 
     A stream's shuffles are not resized as they run, so they default to one partition per core.
     """
-    wanted = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **(defaults or {})}
+    wanted = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        **(_LOCAL_CHECKPOINTS if files.is_local(spark, checkpoint) else {}),
+        **(defaults or {}),
+    }
     applied = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     try:
         for name, value in applied.items():
@@ -54,11 +67,10 @@ def for_each_batch(
     checkpoint: str,
     trigger: Trigger,
     defaults: Mapping[str, str] | None = None,
-    output_mode: str = "update",
 ) -> StreamingQuery:
     """Call `handle` with each micro-batch and its number. An error in it stops the query.
 
     After a crash the last batch is handed over again, under the same number.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return start(stream.sparkSession, writer, checkpoint, trigger, defaults)

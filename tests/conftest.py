@@ -46,7 +46,8 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="session")
 def word_lists(spark):
-    return frame(spark, LEXICON.items(), "word STRING, weight INT"), frame(spark, MODIFIERS.items(), "word STRING, kind STRING")
+    lexicon = frame(spark, LEXICON.items(), "word STRING, weight INT")
+    return lexicon, frame(spark, MODIFIERS.items(), "word STRING, kind STRING")
 
 
 @pytest.fixture(scope="session")

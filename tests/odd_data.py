@@ -27,11 +27,12 @@ LEXICON = {
 }
 MODIFIERS = {"not": "negator", "no": "negator", "never": "negator", "very": "intensifier", "super": "intensifier"}
 
-_WORDS = [*LEXICON, *MODIFIERS, "GOOD", "isn't", "isn’t", "ПЛОХО", "génial", "今日", "match", "vote", ":)", ":(", "🔥", "42"]
+_UNKNOWN_WORDS = ["génial", "今日", "match", "vote", ":)", ":(", "🔥", "42", "#Tag", "#tag_2"]
+_WORDS = [*LEXICON, *MODIFIERS, "GOOD", "isn't", "isn’t", "ПЛОХО", *_UNKNOWN_WORDS]
 _SEPARATORS = [" ", " ", " ", ", ", "\n", "\t", "-", " ", "\r\n", '"', "\\", " "]
 _TOPICS = ["Tech", "tech ", "", " ", "null", None, None, "音楽", "🎵", "ｔech", "a,b=c/d", "sport", "sport"]
 _BAD_TIMES = [None, float("nan"), float("inf"), float("-inf"), 1e30, -1e18, 1_704_067_200_000.0, 9_223_372_036.5]
-_LEGACY_TIMES = [None, "", " ", "NaN", "Infinity", "soon", "1970-01-01", "1,5", "1d", "0x10", "\t5", "5\n", "٥", "1e", "1e30"]
+_NO_NUMBERS = [None, "", " ", "NaN", "Infinity", "soon", "1970-01-01", "1,5", "1d", "0x10", "\t5", "5\n", "٥", "1e"]
 _BROKEN_MESSAGES = [
     None,
     b"",
@@ -69,9 +70,19 @@ def _time(draw: random.Random, progress: float) -> float | None:
     """Three days around the start of 1970, with an outage, ties on bucket edges, and late and absurd times."""
     on_time = -130_000 + 250_000 * progress + (9_000 if progress > 0.6 else 0)
     late = draw.choices([0, 599.5, 601, 90_000], weights=[90, 4, 5, 1])[0]
-    return draw.choices(
-        [round(on_time - late + draw.random(), 6), on_time // 300 * 300, 0.0, draw.choice(_BAD_TIMES)], weights=[80, 10, 3, 7]
-    )[0]
+    candidates = [round(on_time - late + draw.random(), 6), on_time // 300 * 300, 0.0, draw.choice(_BAD_TIMES)]
+    return draw.choices(candidates, weights=[80, 10, 3, 7])[0]
+
+
+def _log_time(draw: random.Random, n: int) -> datetime:
+    """A message every eleven seconds, a little out of order, with two outages."""
+    outages = timedelta(minutes=(n > 900) * 11 + (n > 2_000) * 95)
+    steady = timedelta(milliseconds=11_111 * n - draw.choice([0, 40_000]))
+    return datetime(2024, 3, 20, 20, tzinfo=UTC) + steady + outages
+
+
+def _legacy_time(draw: random.Random, n: int, time: float | None) -> str | None:
+    return draw.choice([str(time), f" {time} ", f"+{n}", f"{n}.5E2", ".5", "5.", "1e30", *_NO_NUMBERS])
 
 
 def _posts(draw: random.Random, n: int) -> list[tuple]:
@@ -96,12 +107,14 @@ def _message(draw: random.Random, post: tuple) -> bytes | None:
 def odd_tables() -> dict[str, list[tuple]]:
     draw = random.Random(7)
     sequence = sorted(draw.sample(range(-200_000, 900_000), 3_000))
-    stored = [(seq, text, topic, time, draw.choice(LABELS)) for seq, (text, _, topic, time) in zip(sequence, _posts(draw, 3_000))]
-    log_start = datetime(2024, 3, 20, 20, tzinfo=UTC)
+    stored = [
+        (seq, text, topic, time, draw.choice(LABELS))
+        for seq, (text, _, topic, time) in zip(sequence, _posts(draw, 3_000))
+    ]
     values = [*_BROKEN_MESSAGES, *(_message(draw, post) for post in _posts(draw, 2_600))]
-    log = [(3 * n, log_start + timedelta(milliseconds=11_111 * n - draw.choice([0, 40_000])), value) for n, value in enumerate(values)]
+    log = [(3 * n, _log_time(draw, n), value) for n, value in enumerate(values)]
     legacy = [
-        (f"{n:024x}", text, topic, draw.choice([str(time), f" {time} ", f"+{n}", f"{n}.5E2", ".5", "5.", *_LEGACY_TIMES]), draw.choice(LABELS))
+        (f"{n:024x}", text, topic, _legacy_time(draw, n, time), draw.choice(LABELS))
         for n, (text, _, topic, time) in enumerate(_posts(draw, 200))
     ]
     tables = {

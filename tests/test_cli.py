@@ -13,6 +13,8 @@ from postpulse.sources.channels import JsonLines, KafkaTopic, MessageLog
 from postpulse.sources.stores import DocumentStore, ParquetStore
 from tests.support import T, assert_rows, frame, rows
 
+WHOLE_LOG = "--start earliest --until-caught-up"
+
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
@@ -21,7 +23,7 @@ def folder(spark, tmp_path_factory):
     posts = [("I love it", "ann", "tech", T), ("so awful", "bob", "tech", T + 90), ("lovely", "ann", None, None)]
     frame(spark, posts, SENT_POST).write.parquet(f"{folder}/outbox")
     run(f"publish --posts {folder}/outbox --to {folder}/messages --checkpoint {folder}/publishing --until-caught-up")
-    run(f"label --from {folder}/messages --store {folder}/store --checkpoint {folder}/labelling --start earliest --until-caught-up")
+    run(f"label --from {folder}/messages --store {folder}/store --checkpoint {folder}/labelling {WHOLE_LOG}")
     return folder
 
 
@@ -29,15 +31,20 @@ def run(command: str) -> None:
     cli.main(command.split())
 
 
-@pytest.mark.parametrize("command", ["dashboard --window all", "live-dashboard --until-caught-up --checkpoint {}/checkpoint"])
+@pytest.mark.parametrize(
+    "command", ["dashboard --window all", "live-dashboard --until-caught-up --checkpoint {}/checkpoint"]
+)
 def test_the_dashboard_shows_the_published_posts(spark, folder, tmp_path, command):
     run(f"{command.format(tmp_path)} --store {folder}/store --output {tmp_path}/tables")
-    assert_rows(read_panels(spark, f"{tmp_path}/tables")["topic_sentiment"], [("tech", POSITIVE, 1), ("tech", NEGATIVE, 1)])
+    assert_rows(
+        read_panels(spark, f"{tmp_path}/tables")["topic_sentiment"], [("tech", POSITIVE, 1), ("tech", NEGATIVE, 1)]
+    )
 
 
 @pytest.mark.parametrize("posts", ["--store {}/store", "--from {}/messages"])
 def test_a_live_table_can_be_kept_and_shown(folder, tmp_path, capsys, posts):
-    run(f"live topic-matrix {posts.format(folder)} --output {tmp_path}/table --checkpoint {tmp_path}/checkpoint --until-caught-up")
+    locations = f"--output {tmp_path}/table --checkpoint {tmp_path}/checkpoint"
+    run(f"live topic-matrix {posts.format(folder)} {locations} --until-caught-up")
     run(f"show topic-matrix --table {tmp_path}/table")
     assert "|tech|1|0|1|" in capsys.readouterr().out.replace(" ", "")
 
@@ -49,6 +56,7 @@ def test_a_live_table_can_be_kept_and_shown(folder, tmp_path, capsys, posts):
         ("topic-shares --from {folder}/messages --store {tmp}/store --checkpoint {tmp}/checkpoint", 2),
         ("backfill --from {folder}/messages --function builtins:len", 3),
         ("quarantine --from {folder}/messages", 1),
+        ("quarantine --from {folder}/messages --checkpoint {tmp}/checkpoint --until-caught-up", 1),
         ("export --store {folder}/store", 2),
         ("export --store {folder}/store --label NEGATIF", 1),
         ("report history_kpis --data-dir {data}", 1),
@@ -63,11 +71,11 @@ def test_upkeep_commands(spark, folder, tmp_path, odd_dir):
     run(f"publish --posts {folder}/outbox --to {tmp_path}/messages")
     store = f"--store {tmp_path}/store"
     lexicon = f"--lexicon {odd_dir}/sentiment_lexicon.parquet --modifiers {odd_dir}/modifier_words.parquet"
-    run(f"label --from {tmp_path}/messages {store} --checkpoint {tmp_path}/c --start earliest --until-caught-up {lexicon}")
+    run(f"label --from {tmp_path}/messages {store} --checkpoint {tmp_path}/c {WHOLE_LOG} {lexicon}")
     run(f"train --store {folder}/store --output {tmp_path}/model")
     run(f"relabel {store} --model {tmp_path}/model")
     run(f"daily-counts {store} --table {tmp_path}/daily")
-    assert sorted(rows(upkeep.read_daily_counts(spark, f"{tmp_path}/daily").select("sentiment"))) == [(NEGATIVE,), (POSITIVE,)]
+    assert_rows(upkeep.read_daily_counts(spark, f"{tmp_path}/daily").select("sentiment"), [(NEGATIVE,), (POSITIVE,)])
     run(f"merge-export --load {odd_dir}/legacy_posts.parquet --table {tmp_path}/merged")
     assert upkeep.read_merged(spark, f"{tmp_path}/merged").count() == 200
 
@@ -86,7 +94,8 @@ def test_a_bad_location_is_a_usage_error(command):
         run(command)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -104,18 +104,23 @@ def stand_ins():
             def save(document):
                 file = collection / str(document[key])
                 new_id = f"{datetime.now(UTC):%Y%m%d%H%M%S%f}{uuid.uuid4().hex[:4]}"
-                file.write_text(json.dumps({**document, "_id": json.loads(file.read_text())["_id"] if file.exists() else new_id}))
+                kept_id = json.loads(file.read_text())["_id"] if file.exists() else new_id
+                file.write_text(json.dumps({**document, "_id": kept_id}))
 
             return Writer(save)
 
         def reader(self, schema):
-            collection = self._collection()
+            collection, stages = self._collection(), json.loads(self.options.get("aggregation.pipeline", "[]"))
+            assert not stages or (stages[0] == {"$sort": {"_id": -1}} and "Single" in self.options["partitioner"])
+
+            def as_field(value, field):
+                return str(value) if value is not None and field.dataType.typeName() == "string" else value
 
             def load():
-                for file in collection.glob("*"):
-                    document = json.loads(file.read_text())
-                    values = ((document.get(field.name), field.dataType.typeName()) for field in schema)
-                    yield tuple(str(value) if value is not None and kind == "string" else value for value, kind in values)
+                documents = [json.loads(file.read_text()) for file in collection.glob("*")]
+                documents.sort(key=lambda document: document["_id"], reverse=True)
+                for document in documents[: stages[1]["$limit"] if stages else None]:
+                    yield tuple(as_field(document.get(field.name), field) for field in schema)
 
             return Reader(load)
 
@@ -139,7 +144,7 @@ def store(tmp_path):
 
 
 @pytest.mark.parametrize(("start", "expected"), [(LATEST, [NEGATIVE]), (EARLIEST, [NEGATIVE, POSITIVE])])
-def test_posts_travel_from_a_broker_through_a_database_to_the_dashboard(spark, scorer, topic, store, tmp_path, start, expected):
+def test_posts_travel_from_broker_to_database_to_dashboard(spark, scorer, topic, store, tmp_path, start, expected):
     publish(frame(spark, [("good", "ann", "tech", T)], SENT_POST), topic)
     query = start_labelling(spark, topic, store, scorer, str(tmp_path / "checkpoint"), start=start)
     try:
@@ -159,3 +164,5 @@ def test_a_batch_written_twice_is_held_once(spark, store):
     assert [store.append(posts, 4), store.append(posts, 4)] == [1, 1]
     assert store.next_batch_id(spark) == 5
     assert_rows(store.read(spark).drop("ingest_seq"), [("good", "tech", T + 0.5, POSITIVE)])
+    store.append(frame(spark, [(8, "later", None, None, NEGATIVE)], STORED_POST), 5)
+    assert rows(store.read_newest(spark, 1).select("text")) == [("later",)]

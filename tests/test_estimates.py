@@ -49,7 +49,8 @@ def test_lag_quantiles(spark, data_dir):
 
 def test_lag_quantiles_of_an_hour_larger_than_the_sketch(spark):
     post = F.struct(F.lit("").alias("text"), (F.xxhash64("id") % 9_000_000_000_000_000 / 1e6).alias("timestamp"))
-    log = spark.range(100_000).select(F.timestamp_seconds(F.lit(1_710_000_000)).alias("log_time"), F.to_json(post).alias("value"))
+    log_time = F.timestamp_seconds(F.lit(1_710_000_000))
+    log = spark.range(100_000).select(log_time.alias("log_time"), F.to_json(post).alias("value"))
     assert_quantiles_close(rows(lag_quantiles(log)), rows(with_lag(log).select("log_time", "lag_us")))
 
 
@@ -66,7 +67,7 @@ def test_frequent_words_in_a_vocabulary_larger_than_the_sketch(spark):
 
 
 def test_small_numbers_of_authors_are_exact(spark, data_dir):
-    sql = f"SELECT topic, count(*), count(DISTINCT author) FROM ({DECODED_POSTS}) WHERE topic IS NOT NULL GROUP BY topic"
+    sql = f"SELECT topic, count(*), count(DISTINCT author) FROM ({DECODED_POSTS}) WHERE topic IS NOT NULL GROUP BY 1"
     assert_rows(authors.approx_topic_authors(spark, data_dir), run_sql(sql, data_dir)[1])
 
 
@@ -76,7 +77,7 @@ def test_the_empty_string_is_an_author_and_null_is_none(spark):
 
 
 def test_a_large_number_of_authors_is_close_and_unmoved_by_repeats(spark):
-    posts = spark.range(0, 300_000, 1, 1).select(F.lit("tech").alias("topic"), F.col("id").cast("string").alias("author"))
+    posts = spark.range(0, 300_000, 1, 1).selectExpr("'tech' AS topic", "CAST(id AS STRING) AS author")
     estimate = estimate_authors(posts).first()["n_authors"]
     assert abs(estimate - 300_000) <= 0.05 * 300_000
     assert estimate_authors(posts.union(posts).repartition(5)).first()["n_authors"] == estimate

@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,11 +15,12 @@ from postpulse.operators.metrics import daily_counts
 from postpulse.plans import labelling
 from postpulse.plans.inputs_sql import SENDABLE_POSTS
 from postpulse.schema import LABELS, NEGATIVE, NEUTRAL, POSITIVE, STORED_POST
+from postpulse.session import scratch_tables
 from postpulse.sources.channels import JsonLines
 from postpulse.sources.keyed import KeyedTable
 from postpulse.sources.stores import ParquetStore
 from postpulse.sources.tables import TABLE_SCHEMAS, read_table, replace_table
-from tests.support import T, assert_matches_sql, assert_rows, data_files, frame, rows
+from tests.support import T, arrow_table, assert_matches_sql, assert_rows, data_files, frame, rows
 
 
 @pytest.fixture
@@ -66,6 +68,25 @@ def test_a_store_may_hold_its_times_as_text_or_have_none(spark, tmp_path):
     assert feeds == {"text": [("a",)], "none": [("a",), ("b",)]}
 
 
+@pytest.mark.parametrize("n", [1, 5, 12, 50, None])
+def test_the_newest_posts_of_a_store_are_exact_even_if_an_old_batch_holds_one(spark, store, n):
+    batches = [[0, 1_000], *([10 * batch, 10 * batch + 1] for batch in range(1, 20))]
+    for batch_id, batch in enumerate(batches):
+        folder = Path(store.path) / f"batch_id={batch_id}"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table([(seq, "", None, T, NEUTRAL) for seq in batch], STORED_POST), folder / "part-0")
+    expected = sorted(((seq,) for batch in batches for seq in batch), reverse=True)[:n]
+    assert_rows(store.read_newest(spark, n).select("ingest_seq"), expected)
+
+
+def test_scratch_tables_are_cleared_away_even_after_an_error(spark):
+    with pytest.raises(ZeroDivisionError), scratch_tables(spark) as save:
+        saved = [Path(urlsplit(file).path) for _ in range(2) for file in save(spark.range(3)).inputFiles()]
+        assert saved and all(file.exists() for file in saved)
+        raise ZeroDivisionError
+    assert not any(file.exists() for file in saved)
+
+
 def test_a_backfill_lays_posts_out_by_day_and_a_rerun_replaces_them(spark, scorer, tmp_path, output):
     archive = tmp_path / "archive"
     archive.mkdir()
@@ -78,8 +99,8 @@ def test_a_backfill_lays_posts_out_by_day_and_a_rerun_replaces_them(spark, score
 
 
 def test_the_quarantine_keeps_the_original_bytes(spark, output):
-    log = frame(spark, [(1, b"\xff{"), (2, b'{"text":"a","timestamp":1}'), (3, None)], "log_offset BIGINT, value BINARY")
-    messages.quarantine(log, output)
+    log = [(1, b"\xff{"), (2, b'{"text":"a","timestamp":1}'), (3, None)]
+    messages.quarantine(frame(spark, log, "log_offset BIGINT, value BINARY"), output)
     assert_rows(spark.read.parquet(output), [(1, b"\xff{", False, "malformed"), (3, None, False, "empty")])
 
 
@@ -99,7 +120,9 @@ def test_export_files_read_in_name_order_hold_the_posts_in_time_order(odd_posts,
 
 
 def test_the_three_label_exports_together_hold_every_timed_post_once(odd_posts, output):
-    exported = [row for label in LABELS for row in rows(exports.export_label(odd_posts, output, label).select("ingest_seq"))]
+    exported = [
+        row for label in LABELS for row in rows(exports.export_label(odd_posts, output, label).select("ingest_seq"))
+    ]
     assert_rows(odd_posts.where("abs(timestamp) <= 9223372036").select("ingest_seq"), exported)
     assert all(name.startswith("day=") for name in folders_in(output))
 
@@ -121,7 +144,11 @@ def test_relabelling_rewrites_only_batches_with_a_change_and_a_rerun_nothing(spa
     after_first_run = data_files(store.path)
     assert upkeep.relabel(spark, store, scorer) == 0
     assert data_files(store.path) == after_first_run and set(untouched) < set(after_first_run)
-    expected = [(1, "good", "tech", T, POSITIVE, None), (2, "bad", None, nan, NEGATIVE, POSITIVE), (3, "", "", None, NEUTRAL, None)]
+    expected = [
+        (1, "good", "tech", T, POSITIVE, None),
+        (2, "bad", None, nan, NEGATIVE, POSITIVE),
+        (3, "", "", None, NEUTRAL, None),
+    ]
     assert_rows(upkeep.read_relabelled(spark, store), expected)
     assert_rows(store.read(spark), [post[:-1] for post in expected])
     assert caplog.messages == ["relabelled 1 posts in 1 batches", "relabelled 0 posts in 0 batches"]
@@ -135,12 +162,16 @@ def test_relabelling_refuses_a_table_that_is_not_laid_out_in_batches(spark, scor
 
 
 def test_loads_merge_by_id_and_a_repeated_one_changes_nothing(spark, output):
-    a, b, c = [(store_id, "same", None, time, NEUTRAL) for store_id, time in (("a", "1e30"), ("b", "NaN"), ("c", " 2 "))]
+    a, b, c = [
+        (store_id, "same", None, time, NEUTRAL) for store_id, time in (("a", "1e30"), ("b", "NaN"), ("c", " 2 "))
+    ]
     first, second, empty = (frame(spark, load, TABLE_SCHEMAS["legacy_posts"]) for load in ([a, c, c], [b, c], []))
     assert [upkeep.merge_export(load, output) for load in (empty, first, second)] == [0, 2, 1]
     before = data_files(output)
     assert upkeep.merge_export(first, output) == 0 and data_files(output) == before
-    assert_rows(upkeep.read_merged(spark, output).select("store_id", "timestamp"), [("a", 1e30), ("b", None), ("c", 2.0)])
+    assert_rows(
+        upkeep.read_merged(spark, output).select("store_id", "timestamp"), [("a", 1e30), ("b", None), ("c", 2.0)]
+    )
 
 
 def test_daily_counts_survive_repeated_and_interrupted_runs(spark, odd_posts, output):

@@ -37,7 +37,8 @@ def texts(spark, values):
 def test_the_classifier_is_accurate_on_held_out_posts_of_every_label(spark, sample_dir, caplog):
     caplog.set_level(logging.INFO, "postpulse")
     predictions = rows(learning.train_sentiment_classifier(spark, sample_dir))
-    assert_rows([row[:3] for row in predictions], run_sql("SELECT ingest_seq, ingest_seq % 5 = 0, sentiment FROM stored_posts", sample_dir)[1])
+    _, wanted = run_sql("SELECT ingest_seq, ingest_seq % 5 = 0, sentiment FROM stored_posts", sample_dir)
+    assert_rows([row[:3] for row in predictions], wanted)
     held_out = [(stored, predicted) for _, is_held_out, stored, predicted in predictions if is_held_out]
     accuracy = share(stored == predicted for stored, predicted in held_out)
     assert accuracy >= 0.78 and f"{accuracy:.4f}" in caplog.text
@@ -49,8 +50,8 @@ def test_the_classifier_is_accurate_on_held_out_posts_of_every_label(spark, samp
 def test_the_classifier_learns_negation_and_ignores_case(spark, tmp_path, max_words):
     lessons = [("nice day", POSITIVE), ("not very nice day", NEGATIVE), ("awful day", NEGATIVE), ("plain day", NEUTRAL)]
     train_sentiment_model(frame(spark, [*lessons * 9, ("rare", POSITIVE)], LABELLED_TEXT), str(tmp_path), max_words)
-    expected = {"NICE": POSITIVE, "isn't nice": NEGATIVE, "knot nice": POSITIVE, "plain": NEUTRAL, "unseen": NEUTRAL, "": NEUTRAL}
-    expected["rare"] = NEUTRAL if max_words else POSITIVE
+    expected = {"NICE": POSITIVE, "isn't nice": NEGATIVE, "knot nice": POSITIVE, "plain": NEUTRAL}
+    expected |= {"unseen": NEUTRAL, "": NEUTRAL, "rare": NEUTRAL if max_words else POSITIVE}
     assert_rows(SentimentModel(spark, str(tmp_path)).label(texts(spark, expected)), expected.items())
 
 
@@ -71,8 +72,10 @@ def test_learned_weights_give_held_out_posts_the_right_sign(spark, sample_dir):
     assert all(-100 <= weight <= 100 for weight in weights.values())
     signs = {POSITIVE: 1, NEGATIVE: -1}
     judged = [(text, signs[sentiment]) for held_out, text, sentiment in posts if held_out and sentiment in signs]
-    assert share(sign * sum(weights.get(word, 0) for word in brute_force.words_of(text)) > 0 for text, sign in judged) >= 0.8
-    assert rows(LexiconScorer(lexicon).label(texts(spark, ["great", "not great"])).select("sentiment")) == [(POSITIVE,), (NEGATIVE,)]
+    totals = [sign * sum(weights.get(word, 0) for word in brute_force.words_of(text)) for text, sign in judged]
+    assert share(total > 0 for total in totals) >= 0.8
+    expected = {"great": POSITIVE, "not great": NEGATIVE}
+    assert_rows(LexiconScorer(lexicon).label(texts(spark, expected)), expected.items())
 
 
 def test_spread_polarity_by_hand_and_with_negated_weights(spark):
@@ -85,25 +88,35 @@ def test_spread_polarity_by_hand_and_with_negated_weights(spark):
 
 def test_inferred_topics_are_mostly_right_on_held_out_posts(spark, sample_dir):
     predictions = rows(learning.infer_missing_topics(spark, sample_dir))
-    _, wanted = run_sql("SELECT ingest_seq, topic FROM stored_posts WHERE ingest_seq % 5 = 0 OR topic IS NULL", sample_dir)
+    _, wanted = run_sql(
+        "SELECT ingest_seq, topic FROM stored_posts WHERE ingest_seq % 5 = 0 OR topic IS NULL", sample_dir
+    )
     assert_rows([row[:2] for row in predictions], wanted)
     assert all(predicted is not None for _, _, predicted in predictions)
     assert share(topic == predicted for _, topic, predicted in predictions if topic is not None) >= 0.5
 
 
 def test_a_text_without_a_clue_gets_the_commonest_topic(spark):
-    lessons = frame(spark, [("goal", "sport")] * 3 + [("chip", "")] * 4 + [("goal", None)] * 9, "text STRING, topic STRING")
+    lessons = frame(
+        spark, [("goal", "sport")] * 3 + [("chip", "")] * 4 + [("goal", None)] * 9, "text STRING, topic STRING"
+    )
     expected = {"GOAL": "sport", "unseen": "", "": ""}
     assert_rows(TopicModel(lessons).predict(texts(spark, expected)), expected.items())
     assert rows(TopicModel(lessons.where("topic IS NULL")).predict(texts(spark, ["goal"]))) == [("goal", None)]
 
 
 def test_segments_equal_plain_k_means(spark, data_dir):
-    _, counted = run_sql(f"SELECT author, list(sentiment) FROM ({LABELLED_MESSAGES}) WHERE author IS NOT NULL GROUP BY ALL", data_dir)
+    sql = f"SELECT author, list(sentiment) FROM ({LABELLED_MESSAGES}) WHERE author IS NOT NULL GROUP BY ALL"
+    _, counted = run_sql(sql, data_dir)
     regulars = {author: labels for author, labels in counted if len(labels) >= 5}
-    points = {author: tuple(labels.count(label) / len(labels) for label in LABELS) for author, labels in regulars.items()}
+    points = {
+        author: tuple(labels.count(label) / len(labels) for label in LABELS) for author, labels in regulars.items()
+    }
     clusters = brute_force.k_means(points, list(STARTING_CENTRES), 20)
-    assert_rows(authors.cluster_authors_by_mood(spark, data_dir), [(name, len(regulars[name]), n) for name, n in clusters.items()])
+    assert_rows(
+        authors.cluster_authors_by_mood(spark, data_dir),
+        [(name, len(regulars[name]), n) for name, n in clusters.items()],
+    )
 
 
 @pytest.mark.parametrize("max_passes", [1, 2, 20])
@@ -121,18 +134,24 @@ def test_the_forecast_beats_repeating_the_day_before(spark, sample_dir):
     hours = [at(1_710_633_600 + 3_600 * hour) for hour in range(24)]
     topics = {topic for topic, start in counts if start < hours[0]}
     forecast = rows(learning.forecast_topic_volume(spark, sample_dir))
-    assert_rows([row[:3] for row in forecast], [(topic, hour, counts[topic, hour]) for topic in topics for hour in hours])
+    assert_rows(
+        [row[:3] for row in forecast], [(topic, hour, counts[topic, hour]) for topic in topics for hour in hours]
+    )
     error = sum((n_posts - predicted) ** 2 for _, _, n_posts, predicted in forecast)
     naive_error = sum((n_posts - counts[topic, hour.replace(day=16)]) ** 2 for topic, hour, n_posts, _ in forecast)
     assert error <= 0.6 * naive_error
 
 
 def test_the_forecast_ignores_the_day_itself_and_keeps_dormant_topics(spark):
-    history = [("daily", T - day * 86_400 + 3_600) for day in (1, 2, 3)] + [("dormant", 0.0), (None, T - 5), ("daily", None)]
+    history = [("daily", T - day * 86_400 + 3_600) for day in (1, 2, 3)]
+    history += [("dormant", 0.0), (None, T - 5), ("daily", None)]
     the_day = [("daily", T + 7_200), ("new", T), ("daily", T + 86_400)]
     forecast = forecast_day(frame(spark, history + the_day, "topic STRING, timestamp DOUBLE"), date(2024, 1, 1))
     assert forecast.count() == 48
-    assert_rows(forecast.where("n_posts > 0 OR forecast <> 0"), [("daily", at(T + 3_600), 0, 1.0), ("daily", at(T + 7_200), 1, 0.0)])
+    assert_rows(
+        forecast.where("n_posts > 0 OR forecast <> 0"),
+        [("daily", at(T + 3_600), 0, 1.0), ("daily", at(T + 7_200), 1, 0.0)],
+    )
 
 
 def test_planted_themes_are_found_and_noise_and_slogans_are_not(spark):

@@ -73,13 +73,19 @@ def test_without_a_timestamp_column_the_feed_goes_by_topic(posts):
 
 
 def test_labels_are_ranked_by_count_and_then_by_name(window):
-    assert rows(metrics.sentiment_share(window)) == [(POSITIVE, 4, 50.0, 1), (NEGATIVE, 2, 25.0, 2), (NEUTRAL, 2, 25.0, 3)]
+    ranking = [(POSITIVE, 4, 50.0, 1), (NEGATIVE, 2, 25.0, 2), (NEUTRAL, 2, 25.0, 3)]
+    assert rows(metrics.sentiment_share(window)) == ranking
 
 
 def test_posts_without_a_topic_are_left_out_per_topic(window):
     assert_rows(metrics.topic_counts(window), [("music", 1), ("sport", 2), ("tech", 4)])
     assert_rows(metrics.topic_sentiment_matrix(window), [("music", 0, 1, 0), ("sport", 0, 0, 2), ("tech", 2, 0, 2)])
-    shares = [("music", NEUTRAL, 1, 100.0), ("sport", POSITIVE, 2, 100.0), ("tech", NEGATIVE, 2, 50.0), ("tech", POSITIVE, 2, 50.0)]
+    shares = [
+        ("music", NEUTRAL, 1, 100.0),
+        ("sport", POSITIVE, 2, 100.0),
+        ("tech", NEGATIVE, 2, 50.0),
+        ("tech", POSITIVE, 2, 50.0),
+    ]
     assert_rows(metrics.topic_sentiment_share(window), shares)
 
 
@@ -97,7 +103,9 @@ def test_series_have_every_bucket_from_first_to_last(window):
 
 def test_aligning_totals_with_positives_equals_counting_both_at_once(window):
     positives = series.volume_counts(window.where(F.col("sentiment") == POSITIVE), 300)
-    aligned = series.align_buckets(series.volume_counts(window, 300), positives.withColumnRenamed("n_posts", "n_positive"))
+    aligned = series.align_buckets(
+        series.volume_counts(window, 300), positives.withColumnRenamed("n_posts", "n_positive")
+    )
     assert_rows(aligned, rows(series.positive_counts(window, 300)))
 
 
@@ -117,14 +125,16 @@ def test_the_last_replayed_tiles_are_the_current_ones(posts):
 
 def test_a_spike_must_be_strictly_above_three_times_the_baseline(spark):
     hours = {"level": {0: 40, 24: 5}, "above": {0: 39, 24: 5}, "long ago": {0: 99, 25: 5}, "small": {24: 4}}
-    records = [(topic, T + 3_600 * hour, POSITIVE) for topic in hours for hour, n in hours[topic].items() for _ in range(n)]
+    records = [
+        (topic, T + 3_600 * hour, POSITIVE) for topic in hours for hour, n in hours[topic].items() for _ in range(n)
+    ]
     spikes = trends.volume_spikes(frame(spark, records, "topic STRING, timestamp DOUBLE, sentiment STRING"))
     assert_rows(spikes.where("n_posts = 5").select("topic", "baseline"), [("above", 39 / 24), ("long ago", 0.0)])
 
 
 def test_panels_have_their_declared_schemas(spark, posts):
     for name, panel in dashboard.panels(posts).items():
-        assert panel.dtypes == frame(spark, [], dashboard.PANEL_SCHEMAS[name]).dtypes
+        assert panel.dtypes == frame(spark, [], dashboard.PANELS[name].schema).dtypes
 
 
 def test_without_a_timestamp_column_only_the_series_are_skipped(posts):

@@ -53,6 +53,9 @@ EQUIVALENTS = {
     quality.ingest_reconciliation: quality_sql.MESSAGES_BY_FATE,
     quality.arrival_lag_by_topic: quality_sql.LAG_BY_TOPIC,
     quality.out_of_order_posts: quality_sql.LATE_ARRIVALS,
+    quality.late_posts_by_wait: quality_sql.LOSSES_BY_WAIT,
+    quality.message_log_outages: quality_sql.LOG_SILENCES,
+    quality.topic_spelling_variants: quality_sql.TOPIC_SPELLINGS,
     quality.store_quality_audit: quality_sql.STORE_AUDIT,
     exports.chronological_export: exports_sql.STORE_IN_TIME_ORDER,
     exports.export_positive_posts: exports_sql.POSITIVE_POSTS,
@@ -61,10 +64,12 @@ EQUIVALENTS = {
     authors.author_sentiment_profile: authors_sql.AUTHOR_PROFILES,
     authors.author_balanced_share: authors_sql.BALANCED_POSITIVE_SHARE,
     words.topic_sentiment_drivers: words_sql.STRONGEST_WORDS,
+    words.hashtag_sentiment: words_sql.HASHTAG_KPIS,
     words.lexicon_gaps: words_sql.UNKNOWN_WORDS,
     words.expand_lexicon: words_sql.SPREAD_POLARITY,
     streams.stream_enrich_and_store: streams_sql.LABELLED_LOG,
     streams.stream_enrich_without_resends: streams_sql.LABELLED_FIRST_DELIVERIES,
+    streams.stream_quarantine_messages: quality_sql.FAULTY_MESSAGES,
     streams.stream_publish_posts: streams_sql.PUBLISHED_POSTS,
     streams.publish_enrich_report: streams_sql.OUTGOING_TOPIC_KPIS,
     streams.stream_dashboard_refresh: dashboard_sql.DASHBOARD_FIGURES,

@@ -40,7 +40,9 @@ def test_positions_run_through_balanced_partitions_in_order(table, skewed):
 
 def test_running_sums_and_maxima_carry_across_ranges(table, skewed):
     ids, _, values = zip(*sorted(skewed))
-    ranges = OrderedRanges.by_sample(table.withColumn("rising", F.col("id") + 9_000 * F.col("value")), "id", rows_per_range=100)
+    ranges = OrderedRanges.by_sample(
+        table.withColumn("rising", F.col("id") + 9_000 * F.col("value")), "id", rows_per_range=100
+    )
     assert_rows(ranges.with_running_sums({"sum": F.col("value")}).select("id", "sum"), zip(ids, accumulate(values)))
     maxima = [None, *accumulate((n + 9_000 * value for n, value in zip(ids, values)), max)]
     assert_rows(ranges.with_earlier_max("max", F.col("rising")).select("id", "max"), zip(ids, maxima))
@@ -109,6 +111,12 @@ def test_only_a_small_table_is_spread(spark):
     assert spread(large) is large
 
 
+def test_a_table_that_is_tiny_or_in_pieces_enough_is_not_spread(spark):
+    tiny, in_pieces = spark.range(100, numPartitions=1), spark.range(100)
+    assert spread(tiny, min_bytes=10_000) is tiny
+    assert spread(in_pieces) is in_pieces
+
+
 @pytest.mark.parametrize(
     "report",
     [

@@ -43,11 +43,8 @@ POLARITIES = {
     None: 0.0,
 }
 
-TEXTS = st.lists(
-    st.lists(st.sampled_from([*LEXICON, *MODIFIERS, " ", " ", " ", "n't", "N'T", "x", "İ", "Σ", "!", "\n", "7"])).map("".join),
-    min_size=40,
-    max_size=80,
-)
+PIECES = st.sampled_from([*LEXICON, *MODIFIERS, " ", " ", " ", "n't", "N'T", "x", "İ", "Σ", "!", "\n", "7"])
+TEXTS = st.lists(st.lists(PIECES).map("".join), min_size=40, max_size=80)
 
 
 def texts(spark, values):
@@ -68,7 +65,9 @@ def test_known_polarities(spark, scorer):
 def test_scores_and_hits_follow_the_rule(spark, scorer, values):
     posts = texts(spark, values)
     assert_rows(scorer.score(posts), [(text, *brute_force.polarity(text, LEXICON, MODIFIERS)) for text in values])
-    assert_rows(scorer.hits(posts), [hit for text in values for hit in brute_force.word_scores(text, LEXICON, MODIFIERS)])
+    assert_rows(
+        scorer.hits(posts), [hit for text in values for hit in brute_force.word_scores(text, LEXICON, MODIFIERS)]
+    )
 
 
 def test_a_lexicon_too_large_to_inline_gives_the_same_rows(spark, scorer, joining_scorer):

@@ -120,7 +120,9 @@ def test_a_batch_that_was_left_half_written_is_written_afresh(rig):
     with pytest.raises(StreamingQueryException):
         rig.label(store=CrashingStore(rig.output), start=EARLIEST)
     (Path(rig.output) / "batch_id=0" / "_SUCCESS").unlink()
-    pq.write_table(arrow_table([(0, "one", None, None, NEUTRAL)], STORED_POST), Path(rig.output) / "batch_id=0" / "part-x")
+    pq.write_table(
+        arrow_table([(0, "one", None, None, NEUTRAL)], STORED_POST), Path(rig.output) / "batch_id=0" / "part-x"
+    )
     rig.label()
     assert rig.stored() == ["one", "two"]
 
@@ -219,8 +221,8 @@ def test_a_closed_minute_is_emitted_once_and_leaves_the_state(rig, origin):
 def test_closed_minutes_hold_every_on_time_post_and_no_open_minute(spark, data_dir):
     _, minutes = run_sql(
         """
-        SELECT make_timestamp(CAST(start AS BIGINT) * 1000000), count(*) FILTER (high_mark - timestamp <= 600), count(*),
-               max(max(high_mark)) OVER () - start - 60
+        SELECT make_timestamp(CAST(start AS BIGINT) * 1000000), count(*) FILTER (high_mark - timestamp <= 600),
+               count(*), max(max(high_mark)) OVER () - start - 60
         FROM (SELECT *, floor(timestamp / 60) * 60 AS start, max(timestamp) OVER (ORDER BY ingest_seq) AS high_mark
               FROM stored_posts WHERE abs(timestamp) <= 9223372036)
         GROUP BY start

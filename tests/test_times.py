@@ -14,7 +14,8 @@ UNUSABLE = [None, float("nan"), float("inf"), -1e18, T * 1000, MAX_SECONDS + 0.0
 
 
 def evaluate(spark, values, kind, column):
-    return [value for (value,) in rows(frame(spark, [(value,) for value in values], f"timestamp {kind}").select(column))]
+    table = frame(spark, [(value,) for value in values], f"timestamp {kind}")
+    return [value for (value,) in rows(table.select(column))]
 
 
 def test_only_ascii_decimals_are_numbers(spark):
@@ -47,7 +48,8 @@ def test_buckets_and_days_include_their_start_but_not_their_end(spark):
     times = [T, T + 299.9999997, T + 300, T - 0.0000003, -0.5, -300.0]
     starts = [T, T, T + 300, T - 300, -300, -300]
     assert evaluate(spark, times, "DOUBLE", bucket_start("timestamp", 300)) == [at(start) for start in starts]
-    assert evaluate(spark, times, "DOUBLE", utc_day()) == [date(2024, 1, 1)] * 3 + [date(2023, 12, 31)] + [date(1969, 12, 31)] * 2
+    days = [date(2024, 1, 1)] * 3 + [date(2023, 12, 31)] + [date(1969, 12, 31)] * 2
+    assert evaluate(spark, times, "DOUBLE", utc_day()) == days
 
 
 def test_shown_percentages_have_the_digits_that_python_prints(spark):
