@@ -66,13 +66,12 @@ def merge_export(load: DataFrame, table: str) -> int:
     # Ids grow with time, so the load's range of ids lets the scan skip most of the table.
     first, last = load.agg(F.min("store_id"), F.max("store_id")).first()
     held = read_merged(load.sparkSession, table).where(F.col("store_id").between(first, last)).select("store_id")
-    new = typed_posts(load).join(held, "store_id", "left_anti").select(*StructType.fromDDL(MERGED_POST).names).persist()
-    try:
+    unknown = typed_posts(load).join(held, "store_id", "left_anti").to(StructType.fromDDL(MERGED_POST))
+    with scratch_tables(load.sparkSession) as save:
+        new = save(unknown)
         n_new = new.count()
         if n_new:
             new.write.mode("append").parquet(table)
-    finally:
-        new.unpersist()
     logger.info("merged %d new posts into %s", n_new, table)
     return n_new
 

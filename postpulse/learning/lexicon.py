@@ -1,5 +1,7 @@
 """Growing a lexicon from the store: from the posts' labels, or from the words that known words keep company with."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ _PRIOR_POSTS = 5
 # Odds twelve times better or worse than average earn the full weight.
 _WEIGHT_PER_LOG_ODDS = 40
 
+_POSTS_PER_TASK = 1_000_000
+
 
 def learn_weights(posts: DataFrame, min_posts: int = 5) -> DataFrame:
     """A `weight` from -100 to 100 for every word in at least `min_posts` posts, from their labels.
@@ -43,23 +47,30 @@ def spread_polarity(posts: DataFrame, lexicon: DataFrame, passes: int = 10) -> D
     """
     if passes < 1:
         raise ValueError(f"there must be at least one pass, not {passes}")
-    with scratch_tables(posts.sparkSession) as save:
+    spark = posts.sparkSession
+    with scratch_tables(spark) as save:
+        saved = save(_unknown_words_by_post(posts, lexicon))
+        n_tasks = max(spark.sparkContext.defaultParallelism, saved.count() // _POSTS_PER_TASK)
         # Laid out by post once, so that a pass shuffles nothing but one partial sum per word and task.
-        by_post = save(_unknown_words_by_post(posts, lexicon)).repartition("ingest_seq").persist()
+        by_post = saved.repartition(n_tasks, "ingest_seq").persist()
         try:
-            scores = _mean_per_word(by_post, F.col("known_total"))
-            links, join_scores = by_post.select("ingest_seq", F.explode("unknown").alias("word")), None
-            for _ in range(passes - 1):
-                scores = save(scores)
-                join_scores = join_scores or KeyJoin(links, scores, "word")
-                totals = join_scores(links, scores).groupBy("ingest_seq").agg(F.sum("score").alias("unknown_total"))
-                rescored = by_post.join(totals.hint("merge"), "ingest_seq")
-                scores = _mean_per_word(rescored, F.col("known_total") + F.col("unknown_total"))
-            return materialize(scores)
+            return materialize(_propagate(by_post, passes, save))
         finally:
             by_post.unpersist()
 
 
+def _propagate(by_post: DataFrame, passes: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The scores after `passes` passes. Each pass is saved, so a lost executor repeats at most one."""
+    links = by_post.select("ingest_seq", F.explode("unknown").alias("word"))
+    scores = save(_mean_per_word(by_post, F.col("known_total")))
+    join_scores = KeyJoin(links, scores, "word")
+    for _ in range(passes - 1):
+        totals = join_scores(links, scores).groupBy("ingest_seq").agg(F.sum("score").alias("unknown_total"))
+        rescored = by_post.join(totals.hint("merge"), "ingest_seq")
+        scores = save(_mean_per_word(rescored, F.col("known_total") + F.col("unknown_total")))
+    return scores
+
+
 def _unknown_words_by_post(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each post's `unknown` words, its `n_words` in all, and the fixed `known_total` of the others."""
     with_words = posts.select("ingest_seq", distinct_tokens().alias("words"))

@@ -10,7 +10,9 @@ from postpulse.functions import computed_once
 from postpulse.functions.ratios import COUNT_COLUMNS, label_counts, zero_fill
 from postpulse.functions.text import fold_case
 from postpulse.operators.lookup import MAX_INLINE_WORDS, WordTable
+from postpulse.operators.ordering import lowest_of_top
 from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE, require_columns
+from postpulse.session import scratch_tables
 from postpulse.sources.tables import replace_table
 
 _MODEL_SCHEMA = ", ".join(["word STRING", *(f"{name} BIGINT" for name in COUNT_COLUMNS)])
@@ -44,7 +46,13 @@ def train_sentiment_model(posts: DataFrame, path: str, max_words: int | None = M
     require_columns(posts, "text", "sentiment")
     words = posts.select("sentiment", F.explode(F.array_append(_features(), _EVERY_POST)).alias("word"))
     counts = words.groupBy("word").agg(*label_counts())
-    replace_table(counts if max_words is None else counts.orderBy(F.desc("n_posts"), "word").limit(max_words), path)
+    if max_words is None:
+        replace_table(counts, path)
+        return
+    with scratch_tables(posts.sparkSession) as save:
+        counts = save(counts)
+        common = counts.where(F.col("n_posts") >= lowest_of_top(counts, F.col("n_posts"), max_words))
+        replace_table(common.orderBy(F.desc("n_posts"), "word").limit(max_words), path)
 
 
 class SentimentModel:

@@ -12,11 +12,12 @@ from postpulse.functions.ratios import zero_fill
 ROWS_PER_RANGE = 2_000_000
 ROWS_PER_BLOCK = 100_000
 
-# Keeps the sample and the per-range totals small, and file numbers at five digits.
+# Keeps the cuts and the per-range totals small, and file numbers at five digits.
 MAX_RANGES = 50_000
 
 _RANGE = "_range"
-_SAMPLES_PER_RANGE = 20
+_SAMPLES_PER_RANGE = 200
+_MAX_SAMPLES = 1_000_000
 _SHARES_PER_GROUP = 256
 _BITS_PER_LEVEL = 21
 
@@ -44,9 +45,10 @@ class OrderedRanges:
         total = keys.count()
         parallelism = rows.sparkSession.sparkContext.defaultParallelism
         wanted = min(MAX_RANGES, max(parallelism, math.ceil(total / rows_per_range)))
-        sample = keys.sample(min(1.0, _SAMPLES_PER_RANGE * wanted / max(total, 1)), seed=0)
+        step = max(1, min(_SAMPLES_PER_RANGE, _MAX_SAMPLES // wanted, total // wanted))
+        sample = keys.sample(min(1.0, step * wanted / max(total, 1)), seed=0)
         ranked = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        cuts = F.filter("keys", lambda _, index: index % _SAMPLES_PER_RANGE == _SAMPLES_PER_RANGE - 1)
+        cuts = F.filter("keys", lambda _, index: index % step == step - 1)
         cuts_json, n_cuts = ranked.select(F.to_json(cuts), F.size(cuts)).first()
         sorted_cuts = F.from_json(F.lit(cuts_json), ranked.schema["keys"].dataType)
         return cls(rows.withColumn(_RANGE, _count_at_most(sorted_cuts, n_cuts, F.struct(*order))), order, n_cuts + 1)
@@ -113,6 +115,17 @@ def with_trailing_sums(
     )
 
 
+def lowest_of_top(rows: DataFrame, rank: Column, n: int) -> Column:
+    """The lowest `rank` among the `n` rows that rank highest, as a scalar subquery.
+
+    A plain top-n merges `n` rows from every task in one place. Filtered by this first, little more
+    than the result gets there. `rank` should be coarse, since its distinct values are shuffled.
+    """
+    highest = rows.groupBy(rank.alias("rank")).count().orderBy(F.desc("rank")).limit(n)
+    n_above = F.sum("count").over(Window.orderBy(F.desc("rank"))) - F.col("count")
+    return highest.withColumn("n_above", n_above).where(F.col("n_above") < n).agg(F.min("rank")).scalar()
+
+
 def top_per_group(rows: DataFrame, key: str, order: Sequence[Column], k: int) -> DataFrame:
     """The first `k` rows of each group in `order`, which must have no ties, with their `position`.
 

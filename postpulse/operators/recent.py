@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from postpulse.functions.times import is_valid_time, to_event_time, to_number
-from postpulse.operators.ordering import OrderedRanges, top_per_group
+from postpulse.operators.ordering import OrderedRanges, lowest_of_top, top_per_group
 from postpulse.schema import require_columns
 
 WINDOW_POSTS = 2_000
 FEED_POSTS = 50
 
-_CELL_BITS = 16
+_CELL_SIZE = 1 << 16
 
 
 def with_numeric_time(posts: DataFrame) -> DataFrame:
@@ -36,19 +36,16 @@ def with_event_time(posts: DataFrame) -> DataFrame:
 def newest(posts: DataFrame, n: int | None = WINDOW_POSTS) -> DataFrame:
     """The `n` posts that arrived last, whatever their event time; all posts if `n` is None.
 
-    A plain top-n would read every text in the store and merge `n` rows from each task. So a first
-    pass counts `ingest_seq` alone in coarse cells to see how far back the window reaches, and that
-    bound lets the second pass skip all older row groups.
+    A plain top-n would read every text in the store. So a first pass counts `ingest_seq` alone in
+    coarse cells to see how far back the window reaches, and that bound lets the second pass skip
+    all older row groups.
     """
     if n is None:
         return posts
     require_columns(posts, "ingest_seq")
     if isinstance(posts.schema["ingest_seq"].dataType, IntegralType):
-        cell = F.shiftright(F.col("ingest_seq").cast("long"), _CELL_BITS).alias("cell")
-        newest_cells = posts.groupBy(cell).count().orderBy(F.desc("cell")).limit(n)
-        newer_posts = F.sum("count").over(Window.orderBy(F.desc("cell"))) - F.col("count")
-        needed = newest_cells.withColumn("newer_posts", newer_posts).where(F.col("newer_posts") < n)
-        posts = posts.where(F.col("ingest_seq") >= needed.agg(F.shiftleft(F.min("cell"), _CELL_BITS)).scalar())
+        cell_start = F.col("ingest_seq").cast("long").bitwiseAND(-_CELL_SIZE)
+        posts = posts.where(F.col("ingest_seq") >= lowest_of_top(posts, cell_start, n))
     return posts.orderBy(F.desc("ingest_seq")).limit(n)
 
 

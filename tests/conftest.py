@@ -11,7 +11,7 @@ from tests.support import frame
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session whose time zone is far from UTC, which no result may depend on."""
+    """A session that retries a failed task, in a time zone far from UTC, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -20,7 +20,7 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.jobs.dashboard import read_panels
 from postpulse.operators.dashboard import figures, panels
 from postpulse.operators.recent import newest
-from postpulse.operators.scoring import LexiconScorer
+from postpulse.operators.scoring import FunctionScorer, LexiconScorer
 from postpulse.plans import streams
 from postpulse.schema import LOGGED_MESSAGE, NEGATIVE, NEUTRAL, POSITIVE, STORED_POST
 from postpulse.sources.channels import EARLIEST, JsonLines, MessageLog
@@ -115,6 +116,29 @@ def test_a_crash_after_a_write_loses_and_repeats_nothing(rig, drop_resends):
     assert set(files_at_crash) < set(data_files(rig.output))
 
 
+def test_a_task_that_dies_in_the_middle_of_a_batch_loses_and_repeats_nothing(rig, tmp_path):
+    died = tmp_path / "died"
+
+    def polarity_or_death(text):
+        if text == "25000" and not died.exists():
+            died.touch()
+            os._exit(1)
+        return 1.0
+
+    texts = [str(number) for number in range(30_000)]
+    rig.scorer = FunctionScorer(polarity_or_death)
+    rig.send(*texts)
+    rig.label(start=EARLIEST)
+    assert died.exists() and rig.stored() == texts
+
+
+def test_a_large_batch_in_one_file_is_spread_and_keeps_its_order(rig):
+    texts = [f"{number} {'filler ' * 100}" for number in range(4_000)]
+    rig.send(*texts)
+    rig.label(start=EARLIEST)
+    assert len(data_files(rig.output)) > 1 and rig.stored() == texts
+
+
 def test_a_batch_that_was_left_half_written_is_written_afresh(rig):
     rig.send("one", "two")
     with pytest.raises(StreamingQueryException):
