@@ -57,26 +57,42 @@ def fill_gaps(
     """Add a row of zeros for each empty bucket between a series' first and last bucket with a count.
 
     `start` and `end` leave out buckets that begin before the one or from the other on. Without
-    them, one post stamped 1970 implies tens of millions of minutes. The calendar is therefore made
-    in two steps, chunks and then their buckets, with the chunks spread over the cluster.
+    them, one post stamped 1970 implies tens of millions of minutes. Time is therefore cut into
+    chunks, which are spread over the cluster and make their own empty buckets with no further shuffle.
     """
     if start is not None:
         counts = counts.where(F.col("datetime") >= start)
     if end is not None:
         counts = counts.where(F.col("datetime") < end)
-    # As this reads every count, it shares the shuffle that made them instead of scanning the posts again.
-    counted = counts.where(F.array_max(F.array(*counts.drop(*by, "datetime").columns)) > 0)
-    second = F.unix_seconds("datetime")
-    spans = counted.groupBy(*by).agg(F.min(second).alias("first"), F.max(second).alias("last"))
+    names = counts.drop(*by, "datetime").columns
+    # As this reads every count, all three uses share the shuffle that made them and the posts are scanned once.
+    counted = counts.where(F.array_max(F.array(*names)) > 0)
+    buckets = counted.select(*by, F.unix_seconds("datetime").alias("second"))
+    empty = _empty_buckets(buckets, width, by).withColumns({name: F.lit(0) for name in names})
+    return counted.unionByName(empty)
+
+
+def _empty_buckets(buckets: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
+    """The `datetime` of each bucket that is missing between the first and the last `second` of a series."""
     chunk_width = width * _BUCKETS_PER_CHUNK
-    chunks = spans.withColumn("first", F.explode(F.sequence("first", "last", F.lit(chunk_width).cast("long"))))
-    chunk_end = F.least("last", F.col("first") + chunk_width - width)
-    calendar = (
-        chunks.repartition(counts.sparkSession.sparkContext.defaultParallelism, *by, "first")
-        .select(*by, F.explode(F.sequence("first", chunk_end, F.lit(width).cast("long"))).alias("second"))
-        .select(*by, F.timestamp_seconds("second").alias("datetime"))
+
+    def chunk_of(second: str) -> Column:
+        return F.floor(F.col(second) / chunk_width)
+
+    spans = buckets.groupBy(*by).agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    every_chunk = spans.withColumn("chunk", F.explode(F.sequence(chunk_of("first"), chunk_of("last"))))
+    chunks = (
+        every_chunk.unionByName(buckets.withColumn("chunk", chunk_of("second")), allowMissingColumns=True)
+        .repartition(buckets.sparkSession.sparkContext.defaultParallelism, *by, "chunk")
+        .groupBy(*by, "chunk")
+        .agg(F.max("first").alias("first"), F.max("last").alias("last"), F.collect_list("second").alias("taken"))
+    )
+    chunk_start = F.col("chunk") * chunk_width
+    calendar = F.sequence(
+        F.greatest("first", chunk_start), F.least("last", chunk_start + chunk_width - width), F.lit(width).cast("long")
     )
-    return align_buckets(calendar, counts, by=by)
+    missing = chunks.select(*by, F.explode(F.array_except(calendar, "taken")).alias("second"))
+    return missing.select(*by, F.timestamp_seconds("second").alias("datetime"))
 
 
 def with_positive_share(counts: DataFrame) -> DataFrame:
