@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.jobs import exports, messages, upkeep
 from postpulse.jobs.dashboard import refresh_dashboard
@@ -19,7 +20,7 @@ from postpulse.operators.recent import WINDOW_POSTS
 from postpulse.plans import authors, dashboard, history, labelling, learning, quality, streams, words
 from postpulse.plans import exports as export_reports
 from postpulse.schema import LABELS, SENT_POST
-from postpulse.session import build_session
+from postpulse.session import build_session, new_folder
 from postpulse.sources.channels import EARLIEST, LATEST, JsonLines, KafkaTopic, MessageLog, MessageSource
 from postpulse.sources.stores import DocumentStore, ParquetStore, PostStore
 from postpulse.sources.tables import replace_table, stream_files
@@ -28,7 +29,8 @@ from postpulse.streaming import metrics as live_counts
 from postpulse.streaming.labelling import start_labelling
 from postpulse.streaming.publishing import start_publishing
 from postpulse.streaming.quarantine import start_quarantine
-from postpulse.streaming.running import UNTIL_CAUGHT_UP, Trigger, every
+from postpulse.streaming.replay import REPLAY_BATCHES, replay
+from postpulse.streaming.running import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, Trigger, every
 
 Arguments = argparse.Namespace
 
@@ -156,8 +158,24 @@ def _live(spark: SparkSession, arguments: Arguments) -> None:
     else:
         decoded = decode_posts(arguments.source.read_stream(spark)).withColumnRenamed("log_offset", "ingest_seq")
         posts = _scorer(spark, arguments).label(decoded)
+    _start_metric(posts, arguments, arguments.checkpoint, _trigger(arguments)).awaitTermination()
+
+
+def _replay(spark: SparkSession, arguments: Arguments) -> None:
+    """Try a `live` metric out on history: feed it a store in arrival order, in batches, and write its table."""
+    checkpoint = new_folder(spark, "replay-progress")
+    replay(
+        arguments.store.read(spark),
+        lambda staged: _start_metric(staged.stream(), arguments, checkpoint, WITHOUT_PAUSE),
+        order="ingest_seq",
+        batches=arguments.batches,
+    )
+
+
+def _start_metric(posts: DataFrame, arguments: Arguments, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     start, _ = _LIVE_COUNTS[arguments.metric]
-    start(posts, arguments.output, arguments.checkpoint, trigger=_trigger(arguments)).awaitTermination()
+    options = {"wait": arguments.wait} if start is live_counts.start_closed_buckets else {}
+    return start(posts, arguments.output, checkpoint, trigger=trigger, **options)
 
 
 def _show(spark: SparkSession, arguments: Arguments) -> None:
@@ -225,6 +243,10 @@ def _report(spark: SparkSession, arguments: Arguments) -> None:
         result.show(arguments.rows, truncate=80)
 
 
+def _report_catalogue() -> str:
+    return "reports:\n" + "\n".join(f"  {name}\n      {report.__doc__}" for name, report in REPORTS.items())
+
+
 def _option(*names: str, **settings) -> argparse.ArgumentParser:
     """An option that several subcommands share."""
     holder = argparse.ArgumentParser(add_help=False)
@@ -284,9 +306,12 @@ def build_parser() -> argparse.ArgumentParser:
     live_dashboard.add_argument("--window", type=int, default=WINDOW_POSTS, help="newest posts to use")
     command(_live_feed, source, output, checkpoint, scorer, paced)
 
-    posts_from = command(_live, metric, output, checkpoint, scorer, paced).add_mutually_exclusive_group(required=True)
+    wait = _option("--wait", type=int, default=live_counts.WAIT_SECONDS, help="seconds that closed-minutes waits")
+    live = command(_live, metric, output, checkpoint, wait, scorer, paced)
+    posts_from = live.add_mutually_exclusive_group(required=True)
     posts_from.add_argument("--store", type=ParquetStore, help="the store's folder")
     posts_from.add_argument("--from", dest="source", type=parse_channel, help=_CHANNEL_HELP)
+    command(_replay, metric, folder_store, output, wait).add_argument("--batches", type=int, default=REPLAY_BATCHES)
     command(_show, metric, table, rows)
 
     command(_topic_shares, source, store, checkpoint, output, window, scorer)
@@ -299,7 +324,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_train, store, output)
 
     report = command(_report, rows)
-    report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
+    report.formatter_class, report.epilog = argparse.RawDescriptionHelpFormatter, _report_catalogue()
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
     report.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
     report.add_argument("--output", help="the folder to write the result to")
     return parser

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.ratios import label_counts, label_percentages, percent, summed_label_counts
 from postpulse.operators.metrics import drop_null_topic
+from postpulse.operators.sketches import sketch_by
 from postpulse.schema import require_columns
 
 # Exact up to 2^14 authors per topic, with a standard error of 0.8% beyond.
@@ -43,7 +44,9 @@ def estimate_authors(posts: DataFrame) -> DataFrame:
     """
     # The sketch would skip the empty string, but not its hash.
     author = F.when(F.col("author").isNotNull(), F.xxhash64("author"))
-    return drop_null_topic(posts).groupBy("topic").agg(
-        F.count("*").alias("n_posts"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(author, _AUTHOR_SKETCH_BITS)).alias("n_authors"),
+    build = F.theta_sketch_agg(author, _AUTHOR_SKETCH_BITS)
+    topics = sketch_by(
+        drop_null_topic(posts), ["topic"], build, lambda sketch: F.theta_union_agg(sketch, _AUTHOR_SKETCH_BITS)
     )
+    n_authors = F.theta_sketch_estimate("sketch")
+    return topics.select("topic", F.col("n_rows").alias("n_posts"), n_authors.alias("n_authors"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from postpulse.functions.messages import fingerprint
+from postpulse.operators.sketches import frequent_items
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_INLINE_WORDS = 50_000
 MAX_INLINE_ENTRY_BYTES = 1_024
 
-_MAX_HOT_KEYS = 2_000
+_HOT_SHARE = 0.0005
 _SALTS = 256
 
 
@@ -40,11 +41,9 @@ class KeyJoin:
 
 
 def _is_hot(rows: DataFrame, key: str) -> Column:
-    """Whether a key is among those that each hold about 1 / `_MAX_HOT_KEYS` of `rows` or more."""
-    key_hash = F.xxhash64(key)
-    top = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
-    frequent, n_rows = rows.agg(top, F.count("*")).first()
-    return key_hash.isin([item for item, n in frequent if n * _MAX_HOT_KEYS >= n_rows])
+    """Whether a key holds about `_HOT_SHARE` of `rows` or more, which only some 1 / `_HOT_SHARE` keys can."""
+    hashes = frequent_items(rows, F.xxhash64(key), _HOT_SHARE).select("item").collect()
+    return F.xxhash64(key).isin([key_hash for (key_hash,) in hashes])
 
 
 def _bytes_as_json(table: DataFrame) -> int:

@@ -12,6 +12,7 @@ from postpulse.operators.messages import decode_posts, parse_messages
 from postpulse.operators.metrics import drop_null_topic, topic_counts
 from postpulse.operators.ordering import OrderedRanges, lower_median
 from postpulse.operators.recent import drop_invalid_time
+from postpulse.operators.sketches import sketch_by
 from postpulse.schema import POST
 from postpulse.session import materialize, scratch_tables
 
@@ -114,11 +115,11 @@ def lag_by_topic(messages: DataFrame, late_after: int = MINUTE) -> DataFrame:
 
 def lag_quantiles(messages: DataFrame) -> DataFrame:
     """The estimated median, 95th and 99th percentile lag for each UTC hour of the log, from a KLL sketch."""
-    hours = with_lag(messages).groupBy(utc_hour("log_time").alias("hour")).agg(
-        F.count("*").alias("n_posts"), F.kll_sketch_agg_bigint("lag_us", _QUANTILE_SKETCH_SIZE).alias("sketch")
-    )
+    lags = with_lag(messages).withColumn("hour", utc_hour("log_time"))
+    build = F.kll_sketch_agg_bigint("lag_us", _QUANTILE_SKETCH_SIZE)
+    hours = sketch_by(lags, ["hour"], build, lambda sketch: F.kll_merge_agg_bigint(sketch, _QUANTILE_SKETCH_SIZE))
     quantiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias(f"p{p}_us") for p in (50, 95, 99)]
-    return hours.select("hour", "n_posts", *quantiles)
+    return hours.select("hour", F.col("n_rows").alias("n_posts"), *quantiles)
 
 
 def log_outages(messages: DataFrame, min_minutes: int = 10) -> DataFrame:

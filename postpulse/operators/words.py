@@ -1,7 +1,5 @@
 """Which words carry the mood, and which ones the lexicon lacks."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from postpulse.functions.ratios import label_counts
 from postpulse.functions.text import distinct_tokens, hashtags, tokens
 from postpulse.operators.metrics import drop_null_topic, sentiment_kpis
 from postpulse.operators.scoring import LexiconScorer
+from postpulse.operators.sketches import frequent_items
 
 
 def word_label_counts(posts: DataFrame) -> DataFrame:
@@ -47,16 +46,9 @@ def unknown_words(posts: DataFrame, known_words: DataFrame) -> DataFrame:
 def frequent_words(posts: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """Per label, the words that make up about `min_share` or more of its `n_tokens` words.
 
-    A frequent-items sketch stands in for a shuffle of the vocabulary. It is sized so that a count
-    is off by less than a quarter of `min_share` of all words.
+    A frequent-items sketch stands in for a shuffle of the vocabulary, so `n_uses` is an estimate.
     """
-    most_reported = math.ceil(2 / min_share)
     words = posts.select("sentiment", F.explode(tokens()).alias("word"))
-    labels = words.groupBy("sentiment").agg(
-        F.call_function("approx_top_k", F.col("word"), F.lit(most_reported), F.lit(8 * most_reported)).alias("top"),
-        F.count("*").alias("n_tokens"),
-    )
-    return (
-        labels.select("sentiment", F.inline("top").alias("word", "n_uses"), "n_tokens")
-        .where(F.col("n_uses") >= F.col("n_tokens") * min_share)
+    return frequent_items(words, F.col("word"), min_share, by=["sentiment"]).toDF(
+        "sentiment", "word", "n_uses", "n_tokens"
     )

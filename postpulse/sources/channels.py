@@ -14,6 +14,9 @@ from postpulse.sources.tables import stream_files
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# A backlog is worked off in batches of this size, each of which is saved as progress.
+_RECORDS_PER_BATCH = 1_000_000_000
+
 
 @dataclass(frozen=True)
 class JsonLines:
@@ -74,7 +77,7 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession, start: str = EARLIEST) -> DataFrame:
         """`start` applies to the first start only; a restart goes on from the saved offsets."""
-        return self._messages(spark.readStream, start)
+        return self._messages(spark.readStream.option("maxOffsetsPerTrigger", _RECORDS_PER_BATCH), start)
 
     def write(self, messages: DataFrame) -> None:
         self._connect(messages.select("value").write).option("topic", self.topic).mode("append").save()

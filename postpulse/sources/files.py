@@ -39,6 +39,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def is_unfinished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to `folder` is under way or was cut short, which leaves its working folder there."""
+    names = names_in(spark, folder)
+    return SUCCESS_MARKER not in names and (not names or any(name.startswith("_") for name in names))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)

@@ -36,7 +36,10 @@ def _conform(stored: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """A Parquet table with one folder, `batch_id=<n>`, for each batch that was appended."""
+    """A Parquet table with one folder, `batch_id=<n>`, for each batch that was appended.
+
+    A plain Parquet table with the same columns can be read as a store too.
+    """
 
     path: str
 
@@ -58,13 +61,9 @@ class ParquetStore:
         return max(self._batch_ids(spark), default=-1) + 1
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All posts, with the schema `STORED_POST`. A store that nothing was written to yet is empty."""
-        try:
-            return _conform(spark.read.parquet(self.path))
-        except AnalysisException as error:
-            if error.getCondition() not in _NOTHING_TO_READ:
-                raise
-            return spark.createDataFrame([], STORED_POST)
+        """All posts of the finished batches, with the schema `STORED_POST`. A new store is empty."""
+        posts, _ = self._finished(spark)
+        return posts
 
     def read_newest(self, spark: SparkSession, n: int | None) -> DataFrame:
         """The `n` posts that arrived last; all posts if `n` is None.
@@ -72,7 +71,7 @@ class ParquetStore:
         Any `n` posts show how far back the window can reach at most. Those of the last batches
         give a bound so tight that the scan skips every older file by its statistics.
         """
-        posts, batch_ids = self.read(spark), self._batch_ids(spark)
+        posts, batch_ids = self._finished(spark)
         n_batches = _LAST_BATCHES
         while n is not None and n_batches < len(batch_ids):
             last_batches = spark.read.schema(STORED_POST).parquet(*map(self._folder, batch_ids[-n_batches:]))
@@ -86,6 +85,20 @@ class ParquetStore:
         """All posts so far, and then new ones as they are stored."""
         return stream_files(spark, self.path, "parquet", STORED_POST, files_per_batch)
 
+    def _finished(self, spark: SparkSession) -> tuple[DataFrame, list[int]]:
+        """The posts of the finished batches, and their numbers. Only the last batch can be under way or cut short."""
+        listed = self._batch_ids(spark)
+        finished = listed[:-1] if listed and files.is_unfinished(spark, self._folder(listed[-1])) else listed
+        try:
+            stored = spark.read.parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() not in _NOTHING_TO_READ:
+                raise
+            return spark.createDataFrame([], STORED_POST), []
+        if listed:
+            stored = stored.where(F.col(BATCH_COLUMN) <= max(finished, default=-1))
+        return _conform(stored), finished
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_COLUMN}={batch_id}"
 

@@ -18,6 +18,9 @@ TABLE_SCHEMAS: dict[str, StructType | str] = {
 
 _SMALL_BYTES_PER_CORE = 32 << 20
 
+# A backlog is worked off in batches of this size, each of which is saved as progress.
+_BYTES_PER_BATCH = 256 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -74,9 +77,8 @@ def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files below `path` as a stream, each once, as they appear. The folder may be yet to come."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    reader = spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup=True, **limit)
     if files.is_file(spark, path):
         # Spark streams a single file only if it is named by a pattern.
         folder, separator, name = path.rpartition("/")

@@ -82,6 +82,8 @@ def with_ingest_seq(messages: DataFrame, batch_id: int) -> DataFrame:
     if "log_offset" in messages.columns:
         return messages.withColumnRenamed("log_offset", "ingest_seq")
     sizes = dict(messages.groupBy(F.spark_partition_id()).count().collect())
+    if sum(sizes.values()) > 1 << _POSITION_BITS:
+        raise ValueError(f"batch {batch_id} has too many messages to number; read the source in smaller batches")
     in_order = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
     firsts = F.lit(list(accumulate(in_order, initial=batch_id << _POSITION_BITS))).cast("array<long>")
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)

@@ -20,6 +20,7 @@ from postpulse.sources.tables import read_result
 from postpulse.streaming.running import LARGE_STATE, WITHOUT_PAUSE, Trigger, for_each_batch, start
 
 VOLUME_SCHEMA = "datetime TIMESTAMP, n_posts BIGINT"
+WAIT_SECONDS = 10 * MINUTE
 
 
 def _volume_table(path: str) -> KeyedTable:
@@ -109,7 +110,7 @@ def start_closed_buckets(
     output: str,
     checkpoint: str,
     *,
-    wait: int = 10 * MINUTE,
+    wait: int = WAIT_SECONDS,
     width: int = series.VOLUME_WIDTH,
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:

@@ -57,6 +57,7 @@ def test_a_live_table_can_be_kept_and_shown(folder, tmp_path, capsys, posts):
         ("backfill --from {folder}/messages --function builtins:len", 3),
         ("quarantine --from {folder}/messages", 1),
         ("quarantine --from {folder}/messages --checkpoint {tmp}/checkpoint --until-caught-up", 1),
+        ("replay closed-minutes --store {folder}/store --wait 20 --batches 2", 1),
         ("export --store {folder}/store", 2),
         ("export --store {folder}/store --label NEGATIF", 1),
         ("report history_kpis --data-dir {data}", 1),
@@ -80,6 +81,13 @@ def test_upkeep_commands(spark, folder, tmp_path, odd_dir):
     assert upkeep.read_merged(spark, f"{tmp_path}/merged").count() == 200
 
 
+def test_the_help_says_what_every_report_does(capsys):
+    with pytest.raises(SystemExit):
+        run("report --help")
+    shown = capsys.readouterr().out
+    assert all(name in shown and report.__doc__ in shown for name, report in cli.REPORTS.items())
+
+
 def test_locations_name_their_kind():
     assert cli.parse_channel("kafka://a:9092,b:9092/posts") == KafkaTopic("a:9092,b:9092", "posts")
     assert cli.parse_channel("log:s3a://bucket/log") == MessageLog("s3a://bucket/log")

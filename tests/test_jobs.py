@@ -79,6 +79,18 @@ def test_the_newest_posts_of_a_store_are_exact_even_if_an_old_batch_holds_one(sp
     assert_rows(store.read_newest(spark, n).select("ingest_seq"), expected)
 
 
+def test_a_batch_is_read_only_once_it_is_finished(spark, store):
+    for batch_id in range(2):
+        store.append(frame(spark, [(batch_id, "", None, T, NEUTRAL)], STORED_POST), batch_id)
+    last = Path(store.path) / "batch_id=1"
+    (last / "_SUCCESS").unlink()
+    (last / "_temporary").mkdir()
+    for posts in (store.read(spark), store.read_newest(spark, 1)):
+        assert rows(posts.select("ingest_seq")) == [(0,)]
+    store.append(frame(spark, [(1, "", None, T, NEUTRAL)], STORED_POST), 1)
+    assert_rows(store.read(spark).select("ingest_seq"), [(0,), (1,)])
+
+
 def test_scratch_tables_are_cleared_away_even_after_an_error(spark):
     with pytest.raises(ZeroDivisionError), scratch_tables(spark) as save:
         saved = [Path(urlsplit(file).path) for _ in range(2) for file in save(spark.range(3)).inputFiles()]
