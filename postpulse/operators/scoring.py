@@ -4,6 +4,7 @@ A scorer is any object with a `label(posts)` method that sets the `sentiment` co
 every row. The jobs accept any of them: the two here, or a learned `SentimentModel`.
 """
 
+import functools
 import math
 from collections.abc import Callable
 from typing import Protocol
@@ -76,18 +77,19 @@ class FunctionScorer:
     """Scores texts with any Python function from text to number, run on the executors in Arrow batches.
 
     A post on which the function raises, or returns NaN or something that is no number, is neutral
-    and marked as failed; the job goes on. Empty and null texts are neutral without a call.
+    and marked as failed; the job goes on. Empty and null texts are neutral without a call, and a
+    text that recurs within a batch is scored once.
     """
 
     def __init__(self, polarity_of: Callable[[str], float]) -> None:
-        def polarity_or_nan(text: str | None) -> float:
+        def polarity_or_nan(text: str) -> float:
             try:
                 return float(polarity_of(text)) if text else 0.0
             except Exception:
                 return math.nan
 
         def score_batch(texts: pd.Series) -> pd.Series:
-            return texts.map(polarity_or_nan).astype("float64")
+            return texts.fillna("").map(functools.cache(polarity_or_nan)).astype("float64")
 
         self._polarity = F.pandas_udf(score_batch, "double")
 

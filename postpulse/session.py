@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.sources import files
 
-# Recording the Python line behind every column takes a third of the time to build a micro-batch's plan.
-_DEFAULT_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# For jobs that plan the same small queries again for every micro-batch.
+_DEFAULT_SETTINGS = {
+    # Recording the Python line behind every column takes a third of the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With Spark's default of 100, one dashboard refresh pushes its own generated code out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -27,7 +27,7 @@ from postpulse.streaming.running import Trigger, every, for_each_batch
 REFRESH_SECONDS = 3
 
 _TOPIC_KPIS = "topic STRING, newest_seq BIGINT, n_posts BIGINT, pos_pct DOUBLE, neg_pct DOUBLE, neu_pct DOUBLE"
-_TOPIC_WINDOWS = "topic STRING, posts ARRAY<STRUCT<ingest_seq: BIGINT, counted_as: STRING>>"
+_TOPIC_WINDOW = "posts ARRAY<STRUCT<ingest_seq: BIGINT, counted_as: STRING>>"
 
 
 def advance_window(batch: DataFrame, batch_id: int, checkpoint: str, n: int) -> DataFrame:
@@ -83,22 +83,21 @@ def read_feed(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _topic_kpi_table(path: str) -> KeyedTable:
-    return KeyedTable(path, _TOPIC_KPIS, ["topic"])
+    return KeyedTable(path, f"{_TOPIC_KPIS}, {_TOPIC_WINDOW}", ["topic"])
 
 
 def start_topic_kpis(
     posts: DataFrame, output: str, checkpoint: str, *, n: int = WINDOW_POSTS, trigger: Trigger = every(REFRESH_SECONDS)
 ) -> StreamingQuery:
-    """Keep each topic's tiles current over its own newest `n` posts. Only topics with new posts are redone."""
-    windows, kpis = KeyedTable(f"{checkpoint}/topic-windows", _TOPIC_WINDOWS, ["topic"]), _topic_kpi_table(output)
+    """Keep each topic's tiles current over its own newest `n` posts. Only topics with new posts are redone.
+
+    A topic's row holds its window beside its tiles, so the two are always saved together.
+    """
+    table = _topic_kpi_table(output)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        changed = _changed_topic_windows(batch, windows.read(batch.sparkSession, before=batch_id), n).persist()
-        try:
-            windows.upsert(changed, batch_id)
-            kpis.upsert(_topic_kpis(changed), batch_id)
-        finally:
-            changed.unpersist()
+        windows = _changed_topic_windows(batch, table.read(batch.sparkSession, before=batch_id), n)
+        table.upsert(_with_topic_kpis(windows), batch_id)
 
     arrivals = drop_null_topic(posts).select(
         "topic", "ingest_seq", F.when(is_valid_time(), F.col("sentiment")).alias("counted_as")
@@ -110,7 +109,7 @@ def start_topic_kpis(
 
 def read_topic_kpis(spark: SparkSession, output: str) -> DataFrame:
     """The tiles that `start_topic_kpis` keeps, with each topic's highest `ingest_seq` as `newest_seq`."""
-    return _topic_kpi_table(output).read(spark)
+    return _topic_kpi_table(output).read(spark).drop("posts")
 
 
 def _changed_topic_windows(batch: DataFrame, windows: DataFrame, n: int) -> DataFrame:
@@ -120,10 +119,10 @@ def _changed_topic_windows(batch: DataFrame, windows: DataFrame, n: int) -> Data
     return newest_posts.groupBy("topic").agg(F.collect_list(F.struct("ingest_seq", "counted_as")).alias("posts"))
 
 
-def _topic_kpis(windows: DataFrame) -> DataFrame:
+def _with_topic_kpis(windows: DataFrame) -> DataFrame:
     labels = F.array_compact("posts.counted_as")
     per_label = [F.size(labels) - F.size(F.array_remove(labels, label)) for label in (POSITIVE, NEGATIVE, NEUTRAL)]
     counts = {name: count.cast("long") for name, count in zip(COUNT_COLUMNS, [F.size(labels), *per_label])}
     return windows.withColumns(counts).select(
-        "topic", F.array_max("posts.ingest_seq").alias("newest_seq"), "n_posts", *label_percentages()
+        "topic", F.array_max("posts.ingest_seq").alias("newest_seq"), "n_posts", *label_percentages(), "posts"
     )

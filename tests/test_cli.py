@@ -11,7 +11,7 @@ from postpulse.schema import NEGATIVE, POSITIVE, SENT_POST
 from postpulse.session import shared_folder
 from postpulse.sources.channels import JsonLines, KafkaTopic, MessageLog
 from postpulse.sources.stores import DocumentStore, ParquetStore
-from tests.support import T, assert_rows, frame, rows
+from tests.support import T, assert_rows, frame
 
 WHOLE_LOG = "--start earliest --until-caught-up"
 
