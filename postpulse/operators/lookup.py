@@ -95,7 +95,10 @@ class WordTable:
     def _look_up_by_join(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
         """Look each distinct text up once, then hand the entries to every row that has that text."""
         if rows.isStreaming:
-            raise ValueError("this word table is too large to apply to a stream; apply it to each micro-batch")
+            raise ValueError(
+                "this word table is too large to apply to a stream; apply it to each micro-batch, "
+                "as the labelling job does, and let other jobs follow that job's store"
+            )
         keyed = rows.withColumn("_words", words).withColumn("_text", fingerprint(F.to_json("_words")))
         occurrences = (
             keyed.select("_text", "_words")

@@ -51,7 +51,7 @@ class OrderedRanges:
         cuts = F.filter("keys", lambda _, index: index % step == step - 1)
         cuts_json, n_cuts = ranked.select(F.to_json(cuts), F.size(cuts)).first()
         sorted_cuts = F.from_json(F.lit(cuts_json), ranked.schema["keys"].dataType)
-        return cls(rows.withColumn(_RANGE, _count_at_most(sorted_cuts, n_cuts, F.struct(*order))), order, n_cuts + 1)
+        return cls(_with_range(rows, sorted_cuts, n_cuts, F.struct(*order)), order, n_cuts + 1)
 
     @classmethod
     def by_column(cls, rows: DataFrame, range_number: Column, *order: str) -> "OrderedRanges":
@@ -83,14 +83,16 @@ class OrderedRanges:
         return rows.join(F.broadcast(carry), _RANGE, "left")
 
 
-def _count_at_most(ascending: Column, length: int, key: Column) -> Column:
-    """How many elements of a sorted array are at most `key`, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(length.bit_length() or 1))))
+def _with_range(rows: DataFrame, cuts: Column, n_cuts: int, key: Column) -> DataFrame:
+    """Add each row's range: how many of the ascending `cuts` are at most its `key`, by binary search.
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= key, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    Each step is a projection of its own, which Spark compiles, unlike a loop in `aggregate`.
+    """
+    found = F.col(_RANGE)
+    rows = rows.withColumn(_RANGE, F.lit(0))
+    for step in (1 << bit for bit in reversed(range(n_cuts.bit_length()))):
+        rows = rows.withColumn(_RANGE, found + F.when(F.get(cuts, found + step - 1) <= key, step).otherwise(0))
+    return rows
 
 
 def with_trailing_sums(

@@ -12,6 +12,9 @@ from postpulse.sources.tables import stream_files
 
 REPLAY_BATCHES = 3
 
+# A file splits only between row groups, so small ones let all cores share a batch of few files.
+_ROW_GROUP_BYTES = 2 << 20
+
 
 def batch_numbers(table: DataFrame, batches: int, order: str | None = None) -> Column:
     """Numbers from 0 that cut `table` into about equal batches: consecutive in `order`, or else by hash."""
@@ -32,7 +35,8 @@ class Replay:
         self._schema = table.schema
         self._folder = new_folder(self._spark, "replay")
         self.inbox = f"{self._folder}/inbox"
-        table.withColumn("batch", batch_number).write.partitionBy("batch").parquet(f"{self._folder}/waiting")
+        writer = table.withColumn("batch", batch_number).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("batch").parquet(f"{self._folder}/waiting")
         files.make_folder(self._spark, self.inbox)
 
     def __enter__(self) -> "Replay":

@@ -1,5 +1,8 @@
 """Plain Python statements of the rules, to check Spark's results against on small inputs."""
 
+import math
+from collections import Counter
+
 import regex
 
 from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE
@@ -27,6 +30,20 @@ def polarity(text: str | None, lexicon: dict[str, int], modifiers: dict[str, str
     return len(scores), max(-1.0, min(1.0, mean)), POSITIVE if mean > 0 else NEGATIVE if mean < 0 else NEUTRAL
 
 
+def word_weights(posts: list[tuple[str, str]], min_posts: int) -> list[tuple[str, int, int]]:
+    """Each common word's posts, and 40 times its log-odds of being positive, after five average posts more."""
+    labels = Counter(sentiment for _, sentiment in posts)
+    positive_share = (labels[POSITIVE] + 1) / (labels[POSITIVE] + labels[NEGATIVE] + 2)
+    uses = Counter((word, sentiment) for text, sentiment in posts for word in set(words_of(text)))
+    weights = []
+    for word, n_posts in Counter(word for word, _ in uses.elements()).items():
+        odds = (uses[word, POSITIVE] + 5 * positive_share) / (uses[word, NEGATIVE] + 5 * (1 - positive_share))
+        weight = round(40 * math.log(odds * (1 - positive_share) / positive_share))
+        if n_posts >= min_posts:
+            weights.append((word, n_posts, max(-100, min(100, weight))))
+    return weights
+
+
 def k_means(points: dict[str, tuple], centres: list[tuple], max_passes: int) -> dict[str, int]:
     assigned: dict[str, int] = {}
     for _ in range(max_passes):

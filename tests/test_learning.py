@@ -15,11 +15,13 @@ from postpulse.learning.sentiment import SentimentModel, train_sentiment_model
 from postpulse.learning.themes import describe_themes
 from postpulse.learning.topics import TopicModel
 from postpulse.operators.scoring import LexiconScorer
-from postpulse.plans import authors, learning, streams
+from postpulse.plans import authors, labelling, learning, streams
 from postpulse.plans.inputs_sql import LABELLED_MESSAGES, TIMED_POSTS, bucket
 from postpulse.plans.streams_sql import LABELLED_LOG
 from postpulse.schema import LABELS, NEGATIVE, NEUTRAL, POSITIVE
+from postpulse.sources.tables import read_table
 from tests import brute_force
+from tests.odd_data import odd_tables, write_tables
 from tests.support import T, assert_rows, at, frame, rows, run_sql
 
 LABELLED_TEXT = "text STRING, sentiment STRING"
@@ -78,6 +80,28 @@ def test_learned_weights_give_held_out_posts_the_right_sign(spark, sample_dir):
     assert_rows(LexiconScorer(lexicon).label(texts(spark, expected)), expected.items())
 
 
+def test_learned_weights_on_odd_rows_equal_plain_log_odds(spark, odd_dir):
+    posts = [(text, sentiment) for seq, text, _, _, sentiment in odd_tables()["stored_posts"] if seq % 5]
+    assert_rows(learning.learn_lexicon_weights(spark, odd_dir), brute_force.word_weights(posts, min_posts=5))
+
+
+def test_the_stream_gives_odd_messages_the_labels_that_the_model_gives_in_batch(spark, odd_dir, tmp_path):
+    train_sentiment_model(read_table(spark, odd_dir, "stored_posts"), str(tmp_path))
+    in_batch = rows(SentimentModel(spark, str(tmp_path)).label(labelling.decode_messages(spark, odd_dir)))
+    assert_rows(streams.stream_label_with_model(spark, odd_dir), in_batch)
+    assert {sentiment for _, text, _, _, sentiment in in_batch if text == ""} == {NEUTRAL}
+
+
+def test_held_out_labels_and_topics_never_reach_a_model(spark, odd_dir, tmp_path):
+    posts = [
+        (seq, text, topic, time, sentiment) if seq % 5 else (seq, text, "planted", time, NEGATIVE)
+        for seq, text, topic, time, sentiment in odd_tables()["stored_posts"]
+    ]
+    altered_dir = write_tables(tmp_path, {"stored_posts": posts})
+    for report, truth in ((learning.train_sentiment_classifier, "sentiment"), (learning.infer_missing_topics, "topic")):
+        assert_rows(report(spark, altered_dir).drop(truth), rows(report(spark, odd_dir).drop(truth)))
+
+
 def test_spread_polarity_by_hand_and_with_negated_weights(spark):
     posts = frame(spark, enumerate(["good new NEW", "new newer", "bad", "", "alone"]), "ingest_seq BIGINT, text STRING")
     for sign in (1, -1):

@@ -1,6 +1,7 @@
 """The techniques that keep hot keys and whole tables out of single tasks, and the plans that they give."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 from statistics import median_low
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators.lookup import MAX_INLINE_ENTRY_BYTES, KeyJoin, WordTable
-from postpulse.operators.ordering import OrderedRanges, lower_median, top_per_group, with_trailing_sums
+from postpulse.operators.ordering import MAX_RANGES, OrderedRanges, lower_median, top_per_group, with_trailing_sums
 from postpulse.plans import dashboard, history, quality
 from postpulse.sources.tables import spread
 from tests.support import assert_rows, frame, physical_plan, rows
@@ -38,6 +39,13 @@ def test_positions_run_through_balanced_partitions_in_order(table, skewed):
     assert max(partition_sizes(numbered)) < 250
 
 
+def test_the_greatest_number_of_ranges_is_still_consecutive_and_even(spark):
+    ranges = OrderedRanges.by_sample(spark.range(10 * MAX_RANGES), "id", rows_per_range=1)
+    numbers = [number for (number,) in rows(ranges.rows.drop("id"))]
+    assert numbers == sorted(numbers) and numbers[-1] == ranges.n_ranges - 1 == MAX_RANGES
+    assert max(Counter(numbers).values()) == 10
+
+
 def test_running_sums_and_maxima_carry_across_ranges(table, skewed):
     ids, _, values = zip(*sorted(skewed))
     ranges = OrderedRanges.by_sample(
