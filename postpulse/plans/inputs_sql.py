@@ -60,17 +60,17 @@ def bucket(width: int) -> str:
 
 
 def word_hits(posts: str) -> str:
-    """The `word` and `score` of every lexicon hit in each distinct `text` of `posts`."""
+    """The `word` and `score` of every lexicon hit in each distinct text of `posts`, named by its `text_md5`."""
     return f"""
     WITH words AS (
-        SELECT text, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS place
-        FROM (SELECT text, {TOKENS} AS tokens FROM (SELECT DISTINCT text FROM ({posts})))
+        SELECT text_md5, unnest(tokens) AS word, unnest(range(len(tokens))) AS place
+        FROM (SELECT md5(text) AS text_md5, {TOKENS} AS tokens FROM (SELECT DISTINCT text FROM ({posts})))
     ), in_context AS (
-        SELECT text, word, lag(kind, 1) OVER in_text AS one_back, lag(kind, 2) OVER in_text AS two_back
+        SELECT text_md5, word, lag(kind, 1) OVER in_text AS one_back, lag(kind, 2) OVER in_text AS two_back
         FROM words LEFT JOIN modifier_words USING (word)
-        WINDOW in_text AS (PARTITION BY text ORDER BY place)
+        WINDOW in_text AS (PARTITION BY text_md5 ORDER BY place)
     )
-    SELECT text, word,
+    SELECT text_md5, word,
            CAST(weight AS DOUBLE)
            * CASE WHEN one_back = 'intensifier' THEN 1.5 ELSE 1 END
            * CASE WHEN one_back = 'negator' OR (one_back = 'intensifier' AND two_back = 'negator')
@@ -86,7 +86,8 @@ def scored(posts: str) -> str:
            greatest(-1, least(1, coalesce(total / (100 * hits), 0))) AS polarity,
            CASE WHEN total > 0 THEN 'POSITIF' WHEN total < 0 THEN 'NEGATIF' ELSE 'NEUTRE' END AS sentiment
     FROM ({posts}) AS posts
-    LEFT JOIN (SELECT text, count(*) AS hits, sum(score) AS total FROM ({word_hits(posts)}) GROUP BY text) USING (text)
+    LEFT JOIN (SELECT text_md5, count(*) AS hits, sum(score) AS total FROM ({word_hits(posts)}) GROUP BY text_md5)
+           ON text_md5 = md5(posts.text)
     """
 
 

@@ -10,7 +10,7 @@ SELECT topic, direction,
        word, hits, total
 FROM (SELECT topic, word, count(*) AS hits, sum(score) AS total,
              CASE WHEN sum(score) > 0 THEN 'positive' ELSE 'negative' END AS direction
-      FROM stored_posts JOIN ({word_hits("FROM stored_posts")}) USING (text)
+      FROM stored_posts JOIN ({word_hits("FROM stored_posts")}) ON text_md5 = md5(text)
       WHERE topic IS NOT NULL GROUP BY topic, word HAVING sum(score) <> 0)
 QUALIFY position <= 10
 """
