@@ -6,13 +6,15 @@ import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
-from urllib.parse import urlsplit
+from datetime import date
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.jobs import exports, messages, upkeep
 from postpulse.jobs.dashboard import refresh_dashboard
+from postpulse.learning.forecast import forecast_day
 from postpulse.learning.sentiment import SentimentModel, train_sentiment_model
 from postpulse.operators import scoring
 from postpulse.operators.messages import decode_posts
@@ -51,17 +53,18 @@ _LIVE_COUNTS = {
     "topic-kpis": (live_windows.start_topic_kpis, live_windows.read_topic_kpis),
 }
 
-_CHANNEL_HELP = "a folder of JSON lines, log:FOLDER for a Parquet message log, or kafka://HOST:PORT/TOPIC"
+_CHANNEL_HELP = "a folder of JSON lines, log:FOLDER for a Parquet log, or kafka://HOST:PORT/TOPIC[?OPTION=VALUE&...]"
 _CHECKPOINT_HELP = "the folder in which this job keeps its progress"
 _STORE_HELP = "a folder, or mongodb://HOST:PORT/DATABASE.COLLECTION"
 
 
 def parse_channel(location: str) -> MessageSource:
     if location.startswith("kafka://"):
-        servers, _, topic = location.removeprefix("kafka://").partition("/")
-        if not servers or not topic:
+        parts = urlsplit(location)
+        topic = parts.path.lstrip("/")
+        if not parts.netloc or not topic:
             raise argparse.ArgumentTypeError("expected kafka://HOST:PORT/TOPIC")
-        return KafkaTopic(servers, topic)
+        return KafkaTopic(parts.netloc, topic, dict(parse_qsl(parts.query)))
     return MessageLog(location.removeprefix("log:")) if location.startswith("log:") else JsonLines(location)
 
 
@@ -234,6 +237,11 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
     train_sentiment_model(arguments.store.read(spark), arguments.output)
 
 
+def _forecast(spark: SparkSession, arguments: Arguments) -> None:
+    """Forecast each topic's hourly volume on a UTC day from the days before it."""
+    replace_table(forecast_day(arguments.store.read(spark), arguments.day), arguments.output)
+
+
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made report over a data folder, and print its first rows or write it to --output."""
     result = REPORTS[arguments.name](spark, arguments.data_dir)
@@ -322,6 +330,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_merge_export, table).add_argument("--load", required=True, help="Parquet table with times as text")
     command(_daily_counts, folder_store, table)
     command(_train, store, output)
+    command(_forecast, store, output).add_argument("--day", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
 
     report = command(_report, rows)
     report.formatter_class, report.epilog = argparse.RawDescriptionHelpFormatter, _report_catalogue()

@@ -18,7 +18,7 @@ from postpulse.operators.metrics import drop_null_topic
 from postpulse.operators.ordering import top_per_group
 from postpulse.operators.recent import FEED_POSTS, WINDOW_POSTS, latest_posts, newest
 from postpulse.operators.scoring import Scorer
-from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE
+from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE, require_columns
 from postpulse.sources.keyed import KeyedTable
 from postpulse.sources.tables import overwriting, read_result, replace_table
 from postpulse.streaming.labelling import with_ingest_seq
@@ -93,6 +93,7 @@ def start_topic_kpis(
 
     A topic's row holds its window beside its tiles, so the two are always saved together.
     """
+    require_columns(posts, "ingest_seq", "timestamp", "sentiment")
     table = _topic_kpi_table(output)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:

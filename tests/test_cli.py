@@ -60,6 +60,7 @@ def test_a_live_table_can_be_kept_and_shown(folder, tmp_path, capsys, posts):
         ("replay closed-minutes --store {folder}/store --wait 20 --batches 2", 1),
         ("export --store {folder}/store", 2),
         ("export --store {folder}/store --label NEGATIF", 1),
+        ("forecast --store {folder}/store --day 2024-01-02", 24),
         ("report history_kpis --data-dir {data}", 1),
     ],
 )
@@ -90,6 +91,7 @@ def test_the_help_says_what_every_report_does(capsys):
 
 def test_locations_name_their_kind():
     assert cli.parse_channel("kafka://a:9092,b:9092/posts") == KafkaTopic("a:9092,b:9092", "posts")
+    assert cli.parse_channel("kafka://a:1/posts?minPartitions=9") == KafkaTopic("a:1", "posts", {"minPartitions": "9"})
     assert cli.parse_channel("log:s3a://bucket/log") == MessageLog("s3a://bucket/log")
     assert cli.parse_channel("hdfs:///messages") == JsonLines("hdfs:///messages")
     assert cli.parse_store("mongodb://host:1/mood.posts?w=1") == DocumentStore("mongodb://host:1/?w=1", "mood", "posts")
