@@ -67,6 +67,11 @@ class WordTable:
         self._max_broadcast_bytes = max_broadcast_bytes
         self._inline = self._inline_buckets(max_inline_words)
 
+    @property
+    def works_on_streams(self) -> bool:
+        """Whether the table is small enough for lookups that need no join."""
+        return self._inline is not None
+
     def _inline_buckets(self, max_words: int) -> tuple[Column, int] | None:
         """The table as a constant array of small maps, and its length; None if it is too large.
 

@@ -49,6 +49,11 @@ class LexiconScorer:
         )
         self._words = WordTable(words, max_inline_words)
 
+    @property
+    def works_on_streams(self) -> bool:
+        """False for a lexicon so large that it can only be applied to tables and micro-batches."""
+        return self._words.works_on_streams
+
     def score(self, posts: DataFrame) -> DataFrame:
         """Add `hits`, the number of words with a weight, `polarity` in [-1, 1], and `sentiment`."""
         hits, total = F.col("_score.hits"), F.col("_score.total")

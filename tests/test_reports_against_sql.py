@@ -2,6 +2,7 @@
 
 import pytest
 
+from postpulse.operators.lookup import MAX_INLINE_WORDS
 from postpulse.plans import (
     authors,
     authors_sql,
@@ -20,6 +21,7 @@ from postpulse.plans import (
     words,
     words_sql,
 )
+from tests.odd_data import odd_tables, write_tables
 from tests.support import assert_matches_sql
 
 EQUIVALENTS = {
@@ -85,3 +87,15 @@ EQUIVALENTS = {
 @pytest.mark.parametrize("report", EQUIVALENTS, ids=lambda report: report.__name__)
 def test_report_matches_its_sql(spark, report, data_dir):
     assert_matches_sql(report(spark, data_dir), EQUIVALENTS[report], data_dir)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [streams.stream_topic_matrix, streams.stream_latest_feed, words.topic_sentiment_drivers, words.expand_lexicon],
+    ids=lambda report: report.__name__,
+)
+def test_report_matches_its_sql_with_a_lexicon_too_large_to_inline(spark, report, tmp_path):
+    tables = odd_tables()
+    tables["sentiment_lexicon"] += [(f"unused {number}", 1) for number in range(MAX_INLINE_WORDS)]
+    data_dir = write_tables(tmp_path, tables)
+    assert_matches_sql(report(spark, data_dir), EQUIVALENTS[report], data_dir)
