@@ -26,6 +26,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a URI with its scheme and host, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries directly in `folder`; none if it does not exist."""
     system, location = _locate(spark, folder)
