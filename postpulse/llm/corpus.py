@@ -30,6 +30,11 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def carried_columns(rows: DataFrame, *left_out: str) -> Column:
+    """The other columns as one struct, in which they pass through an operator without clashing with its own."""
+    return F.struct(*(quoted(name) for name in rows.columns if name.lower() not in left_out))
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", *tie_break: str) -> DataFrame:
     """Make `key` identify a row: rows without one are left out, and of rows that share one a single row stays.
 

@@ -1,13 +1,38 @@
 """Each operator applied to its whole table of a data folder, as a function of `(spark, data_dir)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.llm import bpe, toxicity
 from postpulse.llm.corpus import text_or_empty
 from postpulse.llm.jaccard_join import jaccard_join
+from postpulse.llm.mixing import plan_mix
+from postpulse.llm.pre_tokens import tokenizer_file
+from postpulse.llm.quality_rules import MEASURES, judge
 from postpulse.llm.substring_dedup import remove_repeats
+from postpulse.llm.token_counts import token_counts
+from postpulse.llm.token_files import read_token_files, write_token_files
+from postpulse.llm.top_k import quantized, top_k
+from postpulse.llm.url_filter import RULE_SCHEMA, judge_urls
+from postpulse.session import new_folder
 from postpulse.sources.tables import table_path
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+CONTEXT_TOKENS = 1_024
+END_OF_DOCUMENT = 2
+MIN_TOXIC_SCORE = 0.7
+SOURCE_WEIGHTS = (5, 2, 1)
+
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -18,7 +43,67 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read(spark, data_dir))
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a context of 1,024 tokens."""
+    counts = token_counts(read(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether the rules keep it."""
+    leading = ["doc_id", *MEASURES[:6], "kept"]
+    return judge(read(spark, data_dir)).select(*leading, "character_distance", "word_distance")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 20-word windows seen earlier, and a digest of those it keeps."""
     left = remove_repeats(read(spark, data_dir).select("doc_id", "text"), keep_spacing=False)
     return left.select("doc_id", "n_words", "n_removed", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which rule."""
+    rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)).cast(f"array<struct<{RULE_SCHEMA}>>")))
+    return judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place, length and checksum."""
+    folder = new_folder(spark, "tokens")
+    write_token_files(read(spark, data_dir), folder, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    return read_token_files(spark, folder, with_ids=False)
+
+
+def is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out third."""
+    docs = read(spark, data_dir).select("doc_id", "text")
+    model = toxicity.train(docs, read(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= MIN_TOXIC_SCORE).cast("int")
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product."""
+    vectors = quantized(read(spark, data_dir, "embeddings"))
+    return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def round_trip_digests(docs: DataFrame, *more_outputs: str) -> DataFrame:
+    """Encode and decode each text, and digest both the ids and the decoded text."""
+    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER), ("id_bytes", "decoded", *more_outputs))
+    digests = F.sha2("id_bytes", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests, *more_outputs)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoding."""
+    return round_trip_digests(read(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
+    return plan_mix(read(spark, data_dir), SOURCE_WEIGHTS)

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.llm.languages import REFERENCES
 from tests.support import frame
 
 DOCUMENTS = "doc_id LONG, text STRING"
@@ -57,3 +58,11 @@ def documents(spark: SparkSession, records: list[tuple], schema: str = DOCUMENTS
 def with_clutter(docs: DataFrame, *names: str) -> DataFrame:
     """Extra columns with awkward names, and with names that an operator uses itself."""
     return docs.selectExpr("*", *(f"'clutter' AS `{name}`" for name in ("a.b", "row", "count", "key", *names)))
+
+
+def prose(rng: random.Random, n_words: int, language: str = "en") -> str:
+    """Sentences of a language's common words among invented ones, in its usual shares."""
+    shares = REFERENCES[language].word_shares
+    chosen = rng.choices([*shares, None], [*shares.values(), 1 - sum(shares.values())], k=n_words)
+    words = [word or "".join(rng.choices("aeioubcdlmnrst", k=rng.randrange(4, 9))) for word in chosen]
+    return " ".join(" ".join(words[start : start + 12]).capitalize() + "." for start in range(0, n_words, 12))
