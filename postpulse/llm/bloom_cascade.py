@@ -48,7 +48,9 @@ class BloomFilter:
         # Spark folds this into one constant array, which is far quicker to build than a literal per word.
         words = F.from_json(F.lit(json.dumps(self.words, separators=(",", ":"))), "array<long>")
         bits = F.array(*_bits(key, len(self.words), self.n_hashes, self.salt))
-        return F.forall(bits, lambda bit: F.getbit(F.get(words, F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1)
+        return F.forall(
+            bits, lambda bit: F.getbit(F.get(words, F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1
+        )
 
 
 def _bits(key: Column, n_words: int, n_hashes: int, salt: int) -> list[Column]:
@@ -70,10 +72,14 @@ class BloomCascade:
         n_held, levels = held.count(), []
         opposed, error_rate = None, min(n_held / max(universe.count(), 1) / 2, _LATER_ERROR_RATE)
         while n_held:
-            level = BloomFilter.of(held, n_held, error_rate, len(levels), max_bytes - sum(8 * len(made.words) for made in levels))
+            level = BloomFilter.of(
+                held, n_held, error_rate, len(levels), max_bytes - sum(8 * len(made.words) for made in levels)
+            )
             levels.append(level)
             if opposed is None:
-                mistaken = universe.select("key").where(level.accepts(F.col("key"))).distinct().join(held, "key", "left_anti")
+                mistaken = universe.select("key").where(level.accepts(F.col("key"))).distinct().join(
+                    held, "key", "left_anti"
+                )
             else:
                 mistaken = opposed.where(level.accepts(F.col("key")))
             opposed, held, error_rate = held, save(mistaken), _LATER_ERROR_RATE

@@ -19,7 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
-from postpulse.llm.arrays import binary_array, bounds_of, bytes_of, find, list_array, list_lengths, run_bounds, slices_of_weight, text_chunks
+from postpulse.llm.arrays import (
+    binary_array,
+    bounds_of,
+    bytes_of,
+    find,
+    list_array,
+    list_lengths,
+    run_bounds,
+    slices_of_weight,
+    text_chunks,
+)
 from postpulse.llm.corpus import carried_columns, text_or_empty
 from postpulse.llm.pre_tokens import CHARACTER_OF_BYTE, PreTokenizer, PreTokens, read_definition, unspelled
 from postpulse.sources.tables import spread
@@ -51,12 +61,14 @@ def encode(docs: DataFrame, tokenizer_path: str, outputs: Iterable[str] = ("ids"
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     carried = carried_columns(docs, "text", "n_tokens", *outputs)
     rows = spread(docs.select(carried.alias("row"), text_or_empty().alias("text")))
-    schema = StructType([rows.schema["row"], *(StructField(name, _OUTPUTS[name]) for name in outputs)]).add("n_tokens", "long")
+    schema = StructType(
+        [rows.schema["row"], *(StructField(name, _OUTPUTS[name]) for name in outputs)]
+    ).add("n_tokens", "long")
     return rows.mapInArrow(partial(_encode_rows, definition, outputs), schema).select("row.*", "n_tokens", *outputs)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Replace `ids` by the text they stand for, as `decoded`. Null lists are empty; unknown and null ids are skipped."""
+    """Replace `ids` by their text, as `decoded`. A null list is empty, and unknown and null ids are skipped."""
     definition = encoded.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     rows = encoded.select(carried_columns(encoded, "ids", "decoded").alias("row"), F.col("ids").cast("array<long>"))
 
@@ -66,7 +78,9 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
             for part in slices_of_weight(list_lengths(batch["ids"]) + 1, _IDS_PER_CHUNK):
                 yield pa.record_batch({"row": batch["row"][part], "decoded": vocabulary.decode(batch["ids"][part])})
 
-    return rows.mapInArrow(decode_rows, StructType([rows.schema["row"]]).add("decoded", "string")).select("row.*", "decoded")
+    return rows.mapInArrow(
+        decode_rows, StructType([rows.schema["row"]]).add("decoded", "string")
+    ).select("row.*", "decoded")
 
 
 class Vocabulary:
@@ -88,7 +102,9 @@ class Vocabulary:
         self._pair_keys = keys[self._ranks]
 
         self._joins_bytes = decoder == "ByteLevel"
-        tokens = {token_id: unspelled(token) if self._joins_bytes else token.encode() for token, token_id in ids.items()}
+        tokens = {
+            token_id: unspelled(token) if self._joins_bytes else token.encode() for token, token_id in ids.items()
+        }
         tokens |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._tokens = pa.array([tokens.get(token_id) for token_id in range(max(tokens) + 1)], pa.binary())
 
@@ -166,7 +182,9 @@ def _parts(splitter: PreTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterato
         # A copy, since a slice would keep the texts of its whole batch in memory.
         part.append((chunk["row"].take(np.arange(len(chunk))), splitter.split(chunk["text"])))
         text_bytes += chunk["text"].nbytes
-        if text_bytes >= _TEXT_BYTES_PER_INDEX or sum(split.distinct.nbytes for _, split in part) >= _DISTINCT_BYTES_PER_INDEX:
+        if text_bytes >= _TEXT_BYTES_PER_INDEX or sum(
+            split.distinct.nbytes for _, split in part
+        ) >= _DISTINCT_BYTES_PER_INDEX:
             yield part
             part, text_bytes = [], 0
     if part:
@@ -190,4 +208,6 @@ def _encode_rows(definition, outputs: list[str], batches: Iterator[pa.RecordBatc
                 "id_bytes": lambda ids: binary_array(ids.offsets.to_numpy(), ids.flatten().to_numpy().astype("<u4")),
                 "decoded": vocabulary.decode,
             }
-            yield pa.record_batch({"row": rows, **{name: makers[name](ids) for name in outputs}, "n_tokens": list_lengths(ids)})
+            yield pa.record_batch(
+                {"row": rows, **{name: makers[name](ids) for name in outputs}, "n_tokens": list_lengths(ids)}
+            )

@@ -38,7 +38,9 @@ class EliasFano:
             raise ValueError("Elias-Fano needs one or more values in non-decreasing order")
         offsets = (values.astype(np.int64) - values[0]).view(np.uint64)
         low_width = max((int(offsets[-1]) // len(values)).bit_length() - 1, 0)
-        low = np.unpackbits(offsets.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, count=low_width, bitorder="little")
+        low = np.unpackbits(
+            offsets.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, count=low_width, bitorder="little"
+        )
         ones = (offsets >> np.uint64(low_width)).astype(np.int64) + np.arange(len(values))
         high = np.zeros(ones[-1] + 1, bool)
         high[ones] = True
@@ -55,7 +57,9 @@ class EliasFano:
         count, first, low_width, n_high_bytes = struct.unpack_from(_HEADER, data, offset)
         offset += struct.calcsize(_HEADER)
         parts = []
-        for kind, n in (("u1", -(-count * low_width // 8)), ("u1", n_high_bytes), ("<u4", -(-count // ONES_PER_SAMPLE))):
+        for kind, n in (
+            ("u1", -(-count * low_width // 8)), ("u1", n_high_bytes), ("<u4", -(-count // ONES_PER_SAMPLE))
+        ):
             parts.append(np.frombuffer(data, kind, n, offset))
             offset += parts[-1].nbytes
         return cls(count, first, low_width, *parts), offset

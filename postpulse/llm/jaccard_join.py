@@ -54,7 +54,9 @@ def jaccard_join(
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("width must be positive, and min_percent from 1 to 100")
     with workspace(docs.sparkSession) as save:
-        sizes, sets = shared_shingle_sets(texts(one_row_per_id(docs.select("doc_id", "text"))), width, min_percent, save)
+        sizes, sets = shared_shingle_sets(
+            texts(one_row_per_id(docs.select("doc_id", "text"))), width, min_percent, save
+        )
         members = save(_under_anchors(sets, min_percent))
         rings = save(_rings(members, min_percent, sets_per_tile))
         pairs = save(_ring_pairs(members, rings, min_percent, count_links))
@@ -68,7 +70,11 @@ def jaccard_join(
         )
         components = connected_components(edges, save).toDF("set_id", "component_id")
         per_set = members.join(components, "set_id", "left")
-        columns = ["doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "set_id", "doc_id").alias("component_id")]
+        columns = [
+            "doc_id",
+            F.col("n").alias("n_shingles"),
+            F.coalesce("component_id", "set_id", "doc_id").alias("component_id"),
+        ]
         if count_links:
             per_set = per_set.join(_link_counts(members, pairs.where("settled"), answers), "set_id")
             columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
@@ -145,7 +151,9 @@ def _ring_pairs(members: DataFrame, rings: DataFrame, min_percent: int, count_li
     )
     pairs = between.union(anchors.select("anchor", "anchor", F.size("shingles"), F.lit(True)))
     for side in ("left", "right"):
-        pairs = pairs.join(rings.select(F.col("anchor").alias(f"{side}_anchor"), F.struct("*").alias(side)), f"{side}_anchor")
+        pairs = pairs.join(
+            rings.select(F.col("anchor").alias(f"{side}_anchor"), F.struct("*").alias(side)), f"{side}_anchor"
+        )
 
     def both(field: str) -> Column:
         return F.col(f"left.{field}") + F.col(f"right.{field}")
@@ -160,7 +168,9 @@ def _ring_pairs(members: DataFrame, rings: DataFrame, min_percent: int, count_li
     all_link = both("max_cost") <= F.col("overlap") * (100 + min_percent)
     connected = F.col("anchors_link") & (left_ring != _LOOSE) & (right_ring != _LOOSE)
     settled = connected & all_link if count_links else connected
-    return pairs.where(has_pairs & some_may_link).select("left", "right", "overlap", "anchors_link", settled.alias("settled"))
+    return pairs.where(has_pairs & some_may_link).select(
+        "left", "right", "overlap", "anchors_link", settled.alias("settled")
+    )
 
 
 def _work_out(pairs: DataFrame, members: DataFrame, rings: DataFrame, min_percent: int) -> DataFrame:
@@ -173,7 +183,9 @@ def _work_out(pairs: DataFrame, members: DataFrame, rings: DataFrame, min_percen
     )
     work = pairs
     for side in ("left", "right"):
-        work = work.withColumn(f"{side}_tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{side}.n_tiles") - 1)))
+        work = work.withColumn(
+            f"{side}_tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{side}.n_tiles") - 1))
+        )
     same_ring = F.col("left") == F.col("right")
     work = work.where(~same_ring | (F.col("left_tile") <= F.col("right_tile"))).select(
         "overlap",
@@ -225,7 +237,9 @@ def _compare_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Itera
         answers = []
         for row, (overlap, same_tile) in enumerate(zip(batch["overlap"].to_pylist(), batch["same_tile"].to_pylist())):
             left, right = (
-                _Tile(batch[f"{side}_anchor"][row].values, batch[f"{side}_sets"][row].values) for side in ("left", "right")
+                _Tile(
+                    batch[f"{side}_anchor"][row].values, batch[f"{side}_sets"][row].values
+                ) for side in ("left", "right")
             )
             linked = _links(_overlaps(left, right, overlap), left.sizes[:, None] + right.sizes, min_percent)
             if same_tile:

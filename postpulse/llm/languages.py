@@ -23,7 +23,7 @@ class LanguageReference:
 
 
 def zipf_shares(words: str) -> dict[str, float]:
-    """Shares for words given in order of frequency, by Zipf's law: about 6.5% for the first, and falling as 1 / rank."""
+    """Shares for words given in order of frequency, by Zipf's law: about 6.5% for the first, then less."""
     return {word: 0.1 / (rank + 0.5) for rank, word in enumerate(words.split(), 1)}
 
 
@@ -32,10 +32,16 @@ _PROSE_WITH_CAPITAL_NOUNS = (0.77, 0.14, 0.05, 0.007, 0.03, 0.003)
 
 # The twenty commonest words of each written language.
 REFERENCES = {
-    "en": LanguageReference(_PROSE, zipf_shares("the of and to a in is that it for was on with as by be at this are from")),
+    "en": LanguageReference(
+        _PROSE, zipf_shares("the of and to a in is that it for was on with as by be at this are from")
+    ),
     "de": LanguageReference(
-        _PROSE_WITH_CAPITAL_NOUNS, zipf_shares("der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als")
+        _PROSE_WITH_CAPITAL_NOUNS, zipf_shares(
+            "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als"
+        )
+    ),
+    "fr": LanguageReference(
+        _PROSE, zipf_shares("de la le et les des en un du une que est pour qui dans par plus pas au sur")
     ),
-    "fr": LanguageReference(_PROSE, zipf_shares("de la le et les des en un du une que est pour qui dans par plus pas au sur")),
     "es": LanguageReference(_PROSE, zipf_shares("de la que el en y a los del se las por un para con no una su al es")),
 }

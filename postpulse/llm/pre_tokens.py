@@ -28,7 +28,9 @@ _BYTE_OF_CHARACTER = {int(character): byte for byte, character in enumerate(CHAR
 PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-įĲ-ƿЀ-ҁ"
 
 # The settings of tokenizers that lower-case their input and drop its white space.
-_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
@@ -89,7 +91,9 @@ class PreTokenizer:
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
 
-        normalizer, splitter = (json.loads(step.__getstate__()) if step else {} for step in (self._normalizer, self._splitter))
+        normalizer, splitter = (
+            json.loads(step.__getstate__()) if step else {} for step in (self._normalizer, self._splitter)
+        )
         first, *rest = splitter.get("pretokenizers", [splitter])
         self._drops_spaces = (
             normalizer.get("normalizers") == _WORD_NORMALIZERS
@@ -98,7 +102,9 @@ class PreTokenizer:
         )
         keeps_spaces = not normalizer and not rest and first.get("use_regex") and not first.get("add_prefix_space")
         # Other tokenizers get their texts whole, which is slower and gives the same result.
-        self._may_cut = (self._drops_spaces or keeps_spaces) and all(re.fullmatch(r"<\|\w+\|>", token) for token in added)
+        self._may_cut = (self._drops_spaces or keeps_spaces) and all(
+            re.fullmatch(r"<\|\w+\|>", token) for token in added
+        )
 
     def split(self, texts: pa.Array) -> PreTokens:
         text_bounds, data = bytes_of(texts)
@@ -112,7 +118,9 @@ class PreTokenizer:
 
     def _split_segments(self, segments: pa.Array) -> pa.ListArray:
         as_text = segments.view(pa.string())
-        is_word = pc.match_substring_regex(as_text, f"^ ?[{PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False) & self._may_cut
+        is_word = pc.match_substring_regex(
+            as_text, f"^ ?[{PLAIN_LETTERS}]+$"
+        ).to_numpy(zero_copy_only=False) & self._may_cut
         words = as_text.filter(is_word)
         if self._drops_spaces:
             words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
@@ -157,7 +165,9 @@ def _sure_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         return ((byte | 0x20) >= ord("a")) & ((byte | 0x20) <= ord("z"))
 
     # White space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
-    maybe_space = (last <= 0x20) | ((last >= 0x80) & ((second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))))
+    maybe_space = (last <= 0x20) | (
+        (last >= 0x80) & ((second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3)))
+    )
     after_letter = is_letter(last) | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
     ends_before = np.where(is_space[at], ~maybe_space, after_letter)
     lone_line_break = ends_before & (data[at] == 0x0A) & is_letter(following)

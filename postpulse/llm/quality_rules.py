@@ -47,7 +47,9 @@ class QualityRules:
     allowance: float = 1.1
 
 
-def judge(docs: DataFrame, rules: QualityRules = QualityRules(), references: Mapping[str, LanguageReference] = REFERENCES) -> DataFrame:
+def judge(
+    docs: DataFrame, rules: QualityRules = QualityRules(), references: Mapping[str, LanguageReference] = REFERENCES
+) -> DataFrame:
     """Add the `MEASURES` of each `text`, replacing columns of those names. Words are split at ASCII white space.
 
     - `word_chars`: code points in words. `n_symbols`: characters among `#*$%&|<>`.
@@ -66,7 +68,9 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), references: Map
         unknown_language = F.coalesce(~F.col("lang").cast("string").isin(list(references)), F.lit(False))
     text, split = F.col("text"), F.col("words")
     rows = spread(docs).select(
-        carried_columns(docs, *MEASURES).alias("row"), text_or_empty().alias("text"), unknown_language.alias("unknown_language")
+        carried_columns(docs, *MEASURES).alias("row"), text_or_empty().alias("text"), unknown_language.alias(
+            "unknown_language"
+        )
     )
     rows = _computed_once(rows, words=words(text), marks=F.regexp_replace(text, f"[{_UNMARKED}]+", ""))
     rows = _computed_once(
@@ -80,17 +84,25 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), references: Map
         common_words=_common_word_counts(split, references),
     )
     n_words, n_chars = F.col("n_words"), F.length(text)
-    word_distances = [_word_distance(F.col("common_words"), n_words, known.word_shares) for known in references.values()]
+    word_distances = [
+        _word_distance(F.col("common_words"), n_words, known.word_shares) for known in references.values()
+    ]
     character_distances = [
-        _distance(reduce(add, (_overlap(F.col("characters")[i] / n_chars, F.lit(share)) for i, share in enumerate(shares))))
+        _distance(
+            reduce(add, (_overlap(F.col("characters")[i] / n_chars, F.lit(share)) for i, share in enumerate(shares)))
+        )
         for shares in {tuple(known.character_shares): None for known in references.values()}
     ]
     rows = _computed_once(
         rows,
         base_failed=(n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words),
-        character_distance=F.when(n_chars >= max(rules.min_chars_to_compare, 1), F.array_min(F.array(*character_distances))),
+        character_distance=F.when(
+            n_chars >= max(rules.min_chars_to_compare, 1), F.array_min(F.array(*character_distances))
+        ),
         word_distance=F.when(
-            (n_words >= max(rules.min_words_to_compare, 1)) & ~F.col("unknown_language"), F.array_min(F.array(*word_distances))
+            (
+                n_words >= max(rules.min_words_to_compare, 1)
+            ) & ~F.col("unknown_language"), F.array_min(F.array(*word_distances))
         ),
     )
     excess = F.greatest(
@@ -100,9 +112,13 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules(), references: Map
     return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strays, F.lit(False))).select("row.*", *MEASURES)
 
 
-def keep_good(docs: DataFrame, rules: QualityRules = QualityRules(), references: Mapping[str, LanguageReference] = REFERENCES) -> DataFrame:
+def keep_good(
+    docs: DataFrame, rules: QualityRules = QualityRules(), references: Mapping[str, LanguageReference] = REFERENCES
+) -> DataFrame:
     """The rows that `judge` keeps, unchanged."""
-    wrapped = docs.select(carried_columns(docs).alias("original"), *(name for name in ("text", "lang") if name in docs.columns))
+    wrapped = docs.select(
+        carried_columns(docs).alias("original"), *(name for name in ("text", "lang") if name in docs.columns)
+    )
     return judge(wrapped, rules, references).where("kept").select("original.*")
 
 
@@ -137,32 +153,43 @@ def _n_repeat_words(split: Column) -> Column:
 
     def equal_neighbours(ordered: Column, key: Callable[[Column], Column]) -> Column:
         return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (
+                key(item) == key(F.get(ordered, i + 1))
+            )
         )
 
     def covered(hashes: Column) -> Column:
         by_hash = F.sort_array(F.transform(hashes, lambda value, i: F.shiftleft(value, 32).bitwiseOR(i + 1)))
         suspects = _let(by_hash, lambda ordered: equal_neighbours(ordered, lambda item: F.shiftright(item, 32)))
         starts = F.transform(suspects, lambda item: item.bitwiseAND(0xFFFFFFFF).cast("int"))
-        windows = F.transform(starts, lambda at: F.struct(F.array_join(F.slice(split, at, _WINDOW), " ").alias("words"), at.alias("at")))
+        windows = F.transform(
+            starts, lambda at: F.struct(F.array_join(F.slice(split, at, _WINDOW), " ").alias("words"), at.alias("at"))
+        )
         repeated = _let(F.sort_array(windows), lambda ordered: equal_neighbours(ordered, lambda item: item["words"]))
         # A window adds the words up to the start of the next one, and 8 at most.
         return _let(
             F.sort_array(repeated["at"]),
             lambda starts: F.aggregate(
-                F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(_WINDOW))), F.lit(0), lambda a, b: a + b
+                F.transform(
+                    starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(_WINDOW))
+                ), F.lit(0), lambda a, b: a + b
             ),
         )
 
     window_hashes = reduce(doubled, (1, 2, 4), F.transform(split, lambda word: F.xxhash64(word)))
-    count = _let(window_hashes, lambda hashes: F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes)).otherwise(0))
+    count = _let(
+        window_hashes,
+        lambda hashes: F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes)).otherwise(0),
+    )
     return F.when(F.size(split) > _WINDOW, count).otherwise(0)
 
 
 def _character_counts(text: Column, marks: Column) -> Column:
     """The characters of each class, symbols last. `marks` is the text without lower-case letters and spaces."""
     n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    counts = {name: F.length(F.regexp_replace(marks, f"[^{members}]+", "")) for name, members in CHARACTER_CLASSES.items()}
+    counts = {
+        name: F.length(F.regexp_replace(marks, f"[^{members}]+", "")) for name, members in CHARACTER_CLASSES.items()
+    }
     counts["lower"] = F.length(text) - F.length(marks) - n_spaces
     counts["space"] += n_spaces
     symbols = F.length(F.regexp_replace(marks, f"[{''.join(CHARACTER_CLASSES.values())}]+", ""))
@@ -173,14 +200,20 @@ def _common_word_counts(split: Column, references: Mapping[str, LanguageReferenc
     """Each `word` of the references that occurs, also capitalised or before a comma or full stop, and its count `n`."""
     listed = {word for known in references.values() for word in known.word_shares}
     forms = sorted(form + end for word in listed for form in {word, word.capitalize()} for end in ("", ",", "."))
-    found = F.transform(F.filter(split, lambda word: word.isin(forms)), lambda word: F.lower(F.rtrim(word, F.lit(",."))))
+    found = F.transform(
+        F.filter(split, lambda word: word.isin(forms)), lambda word: F.lower(F.rtrim(word, F.lit(",.")))
+    )
 
     def counts(ordered: Column) -> Column:
-        ends = F.filter(F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i)), F.isnotnull)
+        ends = F.filter(
+            F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i)), F.isnotnull
+        )
         return _let(
             ends,
             lambda ends: F.transform(
-                ends, lambda end, i: F.struct(ordered[end].alias("word"), (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).alias("n"))
+                ends, lambda end, i: F.struct(
+                    ordered[end].alias("word"), (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).alias("n")
+                )
             ),
         )
 
@@ -188,7 +221,7 @@ def _common_word_counts(split: Column, references: Mapping[str, LanguageReferenc
 
 
 def _overlap(p: Column, q: Column) -> Column:
-    """By how much one bin lowers the Jensen-Shannon divergence from 1, its value for histograms with nothing in common."""
+    """By how much one bin lowers the Jensen-Shannon divergence from 1, its value for disjoint histograms."""
     return F.when((p > 0) & (q > 0), (p * F.log2((p + q) / p) + q * F.log2((p + q) / q)) / 2).otherwise(0.0)
 
 
@@ -201,7 +234,9 @@ def _word_distance(counts: Column, n_words: Column, shares: Mapping[str, float])
     share_of = F.create_map(*(F.lit(value) for entry in shares.items() for value in entry))
 
     def distance(own: Column) -> Column:
-        overlap = F.aggregate(own, F.lit(0.0), lambda total, item: total + _overlap(item["n"] / n_words, share_of[item["word"]]))
+        overlap = F.aggregate(
+            own, F.lit(0.0), lambda total, item: total + _overlap(item["n"] / n_words, share_of[item["word"]])
+        )
         n_others = n_words - F.aggregate(own, F.lit(0), lambda total, item: total + item["n"])
         return _distance(overlap + _overlap(n_others / n_words, F.lit(1 - sum(shares.values()))))
 

@@ -63,7 +63,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
-    rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)).cast(f"array<struct<{RULE_SCHEMA}>>")))
+    rules = spark.range(1).select(
+        F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)).cast(f"array<struct<{RULE_SCHEMA}>>"))
+    )
     return judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
@@ -94,7 +96,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame, *more_outputs: str) -> DataFrame:
     """Encode and decode each text, and digest both the ids and the decoded text."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER), ("id_bytes", "decoded", *more_outputs))
+    encoded = bpe.encode(
+        docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER), ("id_bytes", "decoded", *more_outputs)
+    )
     digests = F.sha2("id_bytes", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests, *more_outputs)
 

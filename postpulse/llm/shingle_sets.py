@@ -86,7 +86,9 @@ def _assemble_sets(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Itera
             "size": sizes,
             "shingles": list_array(bounds, shingles),
             "copy_key": pa.array(copy_keys, pa.binary()),
-            "family_key": np.minimum.reduceat(shingles, starts) ^ np.minimum.reduceat(mix(shingles).view(np.int64), starts),
+            "family_key": np.minimum.reduceat(shingles, starts) ^ np.minimum.reduceat(
+                mix(shingles).view(np.int64), starts
+            ),
             "typicality": (np.add.reduceat(magnitudes, starts) << 20) // sizes,
         }
     )

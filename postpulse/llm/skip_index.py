@@ -59,7 +59,9 @@ def candidate_pairs(sets: DataFrame, min_percent: int, entries_per_share: int =
         .withColumn("is_indexed", F.explode(roles))
         .withColumn("index_share", shares("n_indexed", F.col("is_indexed")))
         .withColumn("probe_share", shares("n_probes", ~F.col("is_indexed")))
-        .select(F.xxhash64("shingle", "index_share", "probe_share").alias("list"), "is_indexed", "anchor", "size", "reach")
+        .select(
+            F.xxhash64("shingle", "index_share", "probe_share").alias("list"), "is_indexed", "anchor", "size", "reach"
+        )
     )
     found = dealt.repartition("list").sortWithinPartitions("list").mapInArrow(_probe_lists, "left LONG, right LONG")
     return found.distinct()

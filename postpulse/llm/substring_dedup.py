@@ -86,7 +86,9 @@ def remove_repeats(docs: DataFrame, width: int = 20, keep_spacing: bool = True)
     schema = rows.select("row", "text").schema.add("n_words", "long").add("n_removed", "long")
     cut = spread(rows).join(cuts.hint("shuffle_hash"), "doc_id", "left").mapInArrow(partial(_cut, keep_spacing), schema)
     kept_columns = [name for name in docs.columns if name in carried or name.lower() == "text"]
-    return cut.select("row.*", "text", "n_words", "n_removed").select(*map(quoted, kept_columns), "n_words", "n_removed")
+    return cut.select("row.*", "text", "n_words", "n_removed").select(
+        *map(quoted, kept_columns), "n_words", "n_removed"
+    )
 
 
 def _edge_hashes(chunk: pa.Array, width: int, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +101,9 @@ def _deal_edges(buckets: Buckets, hasher: Hasher, batches: Iterator[pa.RecordBat
         counts, edges = hasher(chunk["text"])
         row, start = enumerate_runs(counts)
         doc_ids = chunk["doc_id"].to_numpy()[row]
-        yield pack(buckets.of_hashes(edges, doc_ids), {"edge": edges, "doc_id": doc_ids, "start": start.astype(np.int32)})
+        yield pack(
+            buckets.of_hashes(edges, doc_ids), {"edge": edges, "doc_id": doc_ids, "start": start.astype(np.int32)}
+        )
 
 
 def _repeated_edges(buckets: Buckets, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +147,9 @@ def _compact(edges: DataFrame) -> DataFrame:
     whole = edges.where(~F.col("is_salted")).select(*salted.columns).union(salted)
     leaving = whole.select("source_id", F.col("source_start").alias("at"), F.col("from_node").alias("node"), "edge")
     entering = whole.select(
-        "source_id", (F.col("source_start") + 1).alias("at"), F.col("to_node").alias("node"), F.lit(True).alias("entered")
+        "source_id", (
+            F.col("source_start") + 1
+        ).alias("at"), F.col("to_node").alias("node"), F.lit(True).alias("entered")
     )
     branches = leaving.join(entering, ["node", "source_id", "at"], "full").where(
         F.col("edge").isNull() | F.col("entered").isNull()
@@ -162,7 +168,9 @@ def _spans_along(paths: DataFrame, edges: DataFrame, width: int) -> DataFrame:
     walks = (
         edges.select("edge", "doc_ids", "starts")
         .join(paths.hint("shuffle_hash"), "edge")
-        .select(F.inline(F.arrays_zip(F.col("doc_ids").alias("doc_id"), F.col("starts").alias("start"))), *paths.columns[1:])
+        .select(
+            F.inline(F.arrays_zip(F.col("doc_ids").alias("doc_id"), F.col("starts").alias("start"))), *paths.columns[1:]
+        )
         .where((F.col("doc_id") != F.col("source_id")) | (F.col("start") != F.col("source_start")))
         .withColumn("shift", F.col("start") - F.col("source_start"))
     )
@@ -188,14 +196,21 @@ def _verified(spans: DataFrame, corpus: DataFrame, width: int, save: Save) -> Da
     digests = save(_digests(spans, corpus))
     checked = save(
         spans.join(digests, list(_PLACE))
-        .join(digests.toDF("source_id", "source_start", "length", "source_digest"), ["source_id", "source_start", "length"])
+        .join(
+            digests.toDF("source_id", "source_start", "length", "source_digest"),
+            ["source_id", "source_start", "length"],
+        )
         .select(*spans.columns, (F.col("digest") == F.col("source_digest")).alias("is_equal"))
     )
     equal, unequal = (checked.where(F.col("is_equal") == value).drop("is_equal") for value in (True, False))
     if unequal.isEmpty():
         return equal
     windows = unequal.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - width))).withColumns(
-        {"start": F.col("start") + F.col("step"), "source_start": F.col("source_start") + F.col("step"), "length": F.lit(width)}
+        {
+            "start": F.col("start") + F.col("step"),
+            "source_start": F.col("source_start") + F.col("step"),
+            "length": F.lit(width),
+        }
     )
     digests = save(_digests(windows, corpus))
     firsts = digests.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"))
@@ -216,7 +231,9 @@ def _digests(spans: DataFrame, corpus: DataFrame) -> DataFrame:
 def _spans_in(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and length of every span in the chunk's lists."""
     spans = chunk["spans"].flatten()
-    return enumerate_runs(list_lengths(chunk["spans"]))[0], spans.field("start").to_numpy(), spans.field("length").to_numpy()
+    return enumerate_runs(
+        list_lengths(chunk["spans"])
+    )[0], spans.field("start").to_numpy(), spans.field("length").to_numpy()
 
 
 def _digest_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +242,9 @@ def _digest_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first, data = words.text_bounds[row] + start, memoryview(words.data)
         byte_ranges = zip(words.word_bounds[first].tolist(), words.word_bounds[first + length].tolist())
         digests = pa.array([xxhash.xxh3_128_digest(data[begin:end]) for begin, end in byte_ranges], pa.binary())
-        yield pa.record_batch({"doc_id": chunk["doc_id"].take(row), "start": start, "length": length, "digest": digests})
+        yield pa.record_batch(
+            {"doc_id": chunk["doc_id"].take(row), "start": start, "length": length, "digest": digests}
+        )
 
 
 def _cut(keep_spacing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,11 +44,15 @@ def token_counts(docs: DataFrame, tokenizer_path: str, n_common: int = N_COMMON)
             .groupBy("pre_token")
             .agg(F.sum("n").alias("n"))
         )
-        pieces = save(distinct.mapInArrow(partial(_count_pieces, definition), "pre_token BINARY, n LONG, n_pieces LONG"))
+        pieces = save(
+            distinct.mapInArrow(partial(_count_pieces, definition), "pre_token BINARY, n LONG, n_pieces LONG")
+        )
         common = context.broadcast(_most_frequent(pieces, n_common))
         schema = "doc_id LONG, n_bytes LONG, pre_token BINARY, n LONG"
         frequencies = save(corpus.mapInArrow(partial(_document_frequencies, definition, common), schema))
-        rare = frequencies.where(F.col("pre_token").isNotNull()).join(pieces.drop("n").hint("shuffle_hash"), "pre_token")
+        rare = frequencies.where(F.col("pre_token").isNotNull()).join(
+            pieces.drop("n").hint("shuffle_hash"), "pre_token"
+        )
         terms = frequencies.where(F.col("pre_token").isNull()).select("doc_id", "n_bytes", "n")
         terms = terms.union(rare.select("doc_id", F.lit(0), F.col("n") * F.col("n_pieces")))
         return materialize(terms.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens")))
@@ -95,7 +99,9 @@ def _document_frequencies(definition, common, batches: Iterator[pa.RecordBatch])
         n_pieces = common.value["n_pieces"].take(found).fill_null(-1).to_numpy()
 
         n_distinct = max(len(split.distinct), 1)
-        cells, frequency = np.unique(enumerate_runs(np.diff(split.text_bounds))[0] * n_distinct + split.index, return_counts=True)
+        cells, frequency = np.unique(
+            enumerate_runs(np.diff(split.text_bounds))[0] * n_distinct + split.index, return_counts=True
+        )
         row, pre_token = np.divmod(cells, n_distinct)
         is_rare = n_pieces[pre_token] < 0
         yield pa.record_batch(

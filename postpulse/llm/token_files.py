@@ -62,7 +62,9 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty")
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
     files.make_folder(spark, folder)
-    corpus = one_row_per_id(docs.select("doc_id", "text")).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    corpus = one_row_per_id(docs.select("doc_id", "text")).select(
+        F.col("doc_id").cast("long"), text_or_empty().alias("text")
+    )
     write = partial(_write_shards, definition, files.qualified(spark, folder), end_id, tokens_per_shard)
     with workspace(spark) as save:
         in_order = corpus.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -143,7 +145,9 @@ class _Encoder:
         return list_lengths(ids) + 1, np.insert(flat, ids.offsets.to_numpy()[1:], self._end_id)
 
 
-def _write_shards(definition, folder: str, end_id: int, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shards(
+    definition, folder: str, end_id: int, limit: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder, task = _Encoder(definition.value, end_id), TaskContext.get().partitionId()
     chunks = text_chunks(batches, min(4 << 20, limit))
     for first_chunk in chunks:

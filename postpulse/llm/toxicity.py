@@ -84,7 +84,9 @@ class ToxicityModel:
         return rows.mapInArrow(partial(_score_rows, model), schema).select("row.*", "score")
 
 
-def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, learner: Ftrl = Ftrl()) -> ToxicityModel:
+def train(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, learner: Ftrl = Ftrl()
+) -> ToxicityModel:
     """Learn `labels.toxic` (0 or 1) from the texts of at most `max_examples` labelled documents, chosen by hash.
 
     The examples are dealt to learners of bounded size, which run in parallel, and their weights are averaged.
@@ -96,11 +98,17 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with workspace(docs.sparkSession) as save:
         examples = save(docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id"))
-        n_learners = math.ceil((examples.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / _TEXT_BYTES_PER_LEARNER)
-        dealt = examples.groupBy(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_learners)).alias("learner"), "doc_id").agg(
+        n_learners = math.ceil(
+            (examples.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / _TEXT_BYTES_PER_LEARNER
+        )
+        dealt = examples.groupBy(
+            F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_learners)).alias("learner"), "doc_id"
+        ).agg(
             F.max("text").alias("text"), F.max("toxic").alias("toxic")
         )
-        shuffled = dealt.repartitionById(n_learners, F.col("learner").cast("int")).sortWithinPartitions(F.xxhash64("doc_id", F.lit(2)))
+        shuffled = dealt.repartitionById(
+            n_learners, F.col("learner").cast("int")
+        ).sortWithinPartitions(F.xxhash64("doc_id", F.lit(2)))
         learned = shuffled.select("text", "toxic").mapInArrow(partial(_learn, learner), "coordinate INT, weight DOUBLE")
         # A decimal sum does not depend on the order of its terms, so reruns give the same model.
         mean = (F.sum(F.col("weight").cast("decimal(18, 9)")) / n_learners).cast("double")
@@ -160,7 +168,9 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             n[at] = new_n = old_n + gradient * gradient
             z[at] = old_z + gradient - (np.sqrt(new_n) - root_n) / learner.alpha * current
     kept = np.flatnonzero(np.abs(z) > learner.l1)
-    yield pa.record_batch({"coordinate": kept.astype(np.int32), "weight": weights(z[kept], np.sqrt(n[kept])).astype(float)})
+    yield pa.record_batch(
+        {"coordinate": kept.astype(np.int32), "weight": weights(z[kept], np.sqrt(n[kept])).astype(float)}
+    )
 
 
 def _score_rows(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

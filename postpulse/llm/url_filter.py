@@ -28,7 +28,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocked_host_words: Sequence[str] = BLOCKED_HOST_WORDS, max_bytes: int = MAX_BYTES
+    pages: DataFrame, rules: DataFrame, blocked_host_words: Sequence[
+        str
+    ] = BLOCKED_HOST_WORDS, max_bytes: int = MAX_BYTES
 ) -> DataFrame:
     """Add the `host`, `path`, fitting `rule` and `verdict` of each `url`, replacing columns of those names.
 
@@ -52,7 +54,10 @@ def judge_urls(
     listed = _listed(rules)
     path_lengths, max_labels = _key_shapes(listed)
     keyed = parsed.withColumns(
-        {"keys": _keys(F.col("host"), F.col("path"), path_lengths, max_labels), "host_words": F.split("host", "[^a-z]+")}
+        {
+            "keys": _keys(F.col("host"), F.col("path"), path_lengths, max_labels),
+            "host_words": F.split("host", "[^a-z]+"),
+        }
     )
     words = spark.range(1).select(F.explode(F.lit(list(blocked_host_words)).cast("array<string>")).alias("key"))
     with workspace(spark) as save:
@@ -87,7 +92,9 @@ def _key_shapes(listed: DataFrame) -> tuple[list[int], int]:
         & ~F.col("host").contains("/")
     )
     lengths, max_labels, invalid = listed.agg(
-        F.collect_set(F.when(is_valid, F.length("path"))), F.max(F.size(F.split("host", r"\."))), F.min(F.when(~is_valid, F.col("key")))
+        F.collect_set(F.when(is_valid, F.length("path"))), F.max(F.size(F.split("host", r"\."))), F.min(
+            F.when(~is_valid, F.col("key"))
+        )
     ).first()
     if invalid is not None:
         raise ValueError(f"the rule {invalid[:100]} is too long, has a slash in its host, or neither allows nor blocks")
@@ -97,4 +104,6 @@ def _key_shapes(listed: DataFrame) -> tuple[list[int], int]:
 def _keys(host: Column, path: Column, path_lengths: list[int], max_labels: int) -> Column:
     suffixes = F.array_distinct(F.array(*(F.substring_index(host, ".", -n) for n in range(1, max_labels + 1))))
     lengths = F.filter(F.lit(path_lengths).cast("array<int>"), lambda length: length <= F.length(path))
-    return F.flatten(F.transform(suffixes, lambda suffix: F.transform(lengths, lambda n: F.concat(suffix, F.left(path, n)))))
+    return F.flatten(
+        F.transform(suffixes, lambda suffix: F.transform(lengths, lambda n: F.concat(suffix, F.left(path, n))))
+    )

@@ -45,7 +45,9 @@ def tangled_corpus():
     texts += [passage + tail for tail in tails] + [tail + passage for tail in tails] + tails
     long_text = invented_words(rng, 30_000)
     texts += [long_text, edited(rng, long_text, 200)]
-    return numbered([" ".join(words) for words in texts] + ODD_TEXTS * 2 + ["ONE", "É a", "é a", "a " * 5, "a " * 9, "a a"])
+    return numbered(
+        [" ".join(words) for words in texts] + ODD_TEXTS * 2 + ["ONE", "É a", "é a", "a " * 5, "a " * 9, "a a"]
+    )
 
 
 @pytest.mark.parametrize("width, min_percent, sets_per_tile", [(5, 75, 16), (2, 50, 512)])
@@ -63,8 +65,12 @@ def test_groups_are_the_same_without_link_counts(spark):
 
 
 def test_the_threshold_itself_links_and_odd_rows_have_their_stated_result(spark):
-    records = [(1, "a b c d e f g"), (2, "A b c d e f g h"), (3, "a b c d e f"), (None, "a b c d e f g"), (4, "x"), (4, "y")]
-    docs = with_clutter(documents(spark, [*records, (5, "y"), (5, "y"), (6, None), (7, None)]), "size", "n_links", "anchor")
+    records = [
+        (1, "a b c d e f g"), (2, "A b c d e f g h"), (3, "a b c d e f"), (None, "a b c d e f g"), (4, "x"), (4, "y")
+    ]
+    docs = with_clutter(
+        documents(spark, [*records, (5, "y"), (5, "y"), (6, None), (7, None)]), "size", "n_links", "anchor"
+    )
     expected = [(1, 3, 1, 1), (2, 4, 1, 1), (3, 2, 3, 0), (4, 1, 4, 1), (5, 1, 4, 1), (6, 0, 6, 0), (7, 0, 7, 0)]
     assert_rows(jaccard_join(docs), expected)
 
@@ -76,7 +82,11 @@ def test_no_documents_give_no_rows(spark):
 def test_the_index_skips_entries_by_position_and_splits_long_lists_without_loss(spark):
     # All sets have the same ten shared shingles, so they link just if their sizes add up to 23 or less.
     sizes = {anchor: 10 + anchor % 4 for anchor in range(24)}
-    sets = frame(spark, [(anchor, size, list(range(10))) for anchor, size in sizes.items()], "anchor LONG, size LONG, shingles ARRAY<LONG>")
+    sets = frame(
+        spark,
+        [(anchor, size, list(range(10))) for anchor, size in sizes.items()],
+        "anchor LONG, size LONG, shingles ARRAY<LONG>",
+    )
     expected = [(a, b) for a, b in combinations(sizes, 2) if sizes[a] + sizes[b] <= 23]
     assert_rows(candidate_pairs(sets, 75), expected)
     assert_rows(candidate_pairs(sets, 75, entries_per_share=5), expected)

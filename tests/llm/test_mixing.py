@@ -45,7 +45,9 @@ def test_sources_get_their_targets_to_a_block_and_reruns_agree(spark, monkeypatc
     for _, text, source in records:
         sizes[source] += len((text or "").split())
     order = ["B", "a", "empty", "é", "Ａ", "🙂", None]
-    targets = dict(zip(order, capped_targets([5, 2, 1, 5, 2, 1, 5], [3 * sizes[source] for source in order], sizes.total())))
+    targets = dict(
+        zip(order, capped_targets([5, 2, 1, 5, 2, 1, 5], [3 * sizes[source] for source in order], sizes.total()))
+    )
     assert len(plan) == len(records) and targets["B"] == 3 * sizes["B"]
     for doc_id, size, source_size, target, n_taken in plan:
         assert (source_size, target) == (sizes[source_of[doc_id]], float(targets[source_of[doc_id]]))
@@ -61,12 +63,17 @@ def test_the_seed_chooses_the_documents_and_the_mix_repeats_them_whole(spark):
     first, second = (mix_documents(docs, {"big": 1, "small": 1}, share=0.5, seed=seed) for seed in (0, 1))
     assert first.columns == docs.columns
     copies, other_copies = (Counter(row[0] for row in rows(mix)) for mix in (first, second))
-    assert {copies[doc_id] for doc_id in range(900, 1_000)} == {2, 3} and max(copies[doc_id] for doc_id in range(900)) == 1
+    assert {copies[doc_id] for doc_id in range(900, 1_000)} == {2, 3} and max(
+        copies[doc_id] for doc_id in range(900)
+    ) == 1
     assert abs(copies.total() - 500) <= 15 and copies != other_copies
 
 
 def test_odd_rows_and_empty_tables(spark):
     records = [(1, "a b", None), (1, "a b", None), (None, "a", "x"), (2, None, None), (3, " ", "x")]
-    assert_rows(plan_mix(documents(spark, records, SOURCED), (5, 2, 1)), [(1, 2, 2, 2.0, 2), (2, 0, 2, 2.0, 0), (3, 0, 0, 0.0, 0)])
+    assert_rows(
+        plan_mix(documents(spark, records, SOURCED), (5, 2, 1)),
+        [(1, 2, 2, 2.0, 2), (2, 0, 2, 2.0, 0), (3, 0, 0, 0.0, 0)],
+    )
     assert_rows(plan_mix(documents(spark, records[3:4], SOURCED), (5, 2, 1)), [(2, 0, 0, 0.0, 0)])
     assert rows(mix_documents(documents(spark, [], SOURCED), (5, 2, 1))) == []

@@ -31,7 +31,10 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert {row[0] for row in results["quality_rules"]} == {None, *range(24)} - {1}
     assert_rows(results["jaccard_join"], [row for row in records if row[0] not in (1, 2)])
     own_words = texts[6].removesuffix(f"\n{passage}")
-    assert_rows(results["substring_dedup"], [(6, own_words, "en", "a", len(own_words)), *(row for row in records if row[0] not in (1, 2, 6, 7))])
+    assert_rows(
+        results["substring_dedup"],
+        [(6, own_words, "en", "a", len(own_words)), *(row for row in records if row[0] not in (1, 2, 6, 7))],
+    )
     assert set(results["source_mix"]) <= set(results["substring_dedup"])
     assert [row[0] for row in results["source_mix"]].count(0) == 3
     assert sorted(row[0] for row in results["bpe"]) == sorted(row[0] for row in results["source_mix"])

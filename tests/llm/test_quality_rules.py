@@ -29,7 +29,12 @@ def test_base_measures_equal_brute_force(spark):
     rng = random.Random(8)
     jumbles = ["".join(rng.choices(["a ", "b ", "\n", "#|é "], [9, 9, 1, 1], k=rng.randrange(150))) for _ in range(150)]
     long_words = invented_words(rng, 30_000)
-    edges = ["a " * 8, "a " * 9, " ".join(long_words[:12] * 2 + long_words[12:68]), " ".join(long_words + long_words[100:120])]
+    edges = [
+        "a " * 8,
+        "a " * 9,
+        " ".join(long_words[:12] * 2 + long_words[12:68]),
+        " ".join(long_words + long_words[100:120]),
+    ]
     records = numbered([*ODD_TEXTS, *jumbles, *edges])
     judged = judge(documents(spark, records)).select("doc_id", *MEASURES[:6])
     assert_rows(judged, [(doc_id, *base_measures(text)) for doc_id, text in records])
@@ -44,8 +49,12 @@ def test_distances_equal_the_textbook_formula(spark):
     for known in REFERENCES.values():
         own, theirs = [words[word] / words.total() for word in known.word_shares], list(known.word_shares.values())
         word_distances.append(jensen_shannon([*own, 1 - sum(own)], [*theirs, 1 - sum(theirs)]))
-    expected = min(jensen_shannon(characters, known.character_shares) for known in REFERENCES.values()), min(word_distances)
-    assert rows(judge(documents(spark, [(1, text)])).select("character_distance", "word_distance")) == [pytest.approx(expected)]
+    expected = min(
+        jensen_shannon(characters, known.character_shares) for known in REFERENCES.values()
+    ), min(word_distances)
+    assert rows(
+        judge(documents(spark, [(1, text)])).select("character_distance", "word_distance")
+    ) == [pytest.approx(expected)]
 
 
 def test_prose_stays_whatever_its_label_and_junk_goes(spark):
@@ -54,14 +63,22 @@ def test_prose_stays_whatever_its_label_and_junk_goes(spark):
     words = prose(rng, 300).split()
     # Made-up junk: shouting, symbols, a menu, numbers, word salad, one sentence over and over, and a fragment.
     junk = [" ".join(words).upper(), "$$$ ".join(words), " | ".join(words), " ".join(map(str, range(300)))]
-    junk += [" ".join(word for word in prose(rng, 900).split() if len(word) > 4), " ".join(words[:12] * 9), " ".join(words[:19])]
-    docs = documents(spark, [(n, text, "de") for n, text in enumerate(good + junk)], "doc_id LONG, text STRING, lang STRING")
+    junk += [
+        " ".join(word for word in prose(rng, 900).split() if len(word) > 4),
+        " ".join(words[:12] * 9),
+        " ".join(words[:19]),
+    ]
+    docs = documents(
+        spark, [(n, text, "de") for n, text in enumerate(good + junk)], "doc_id LONG, text STRING, lang STRING"
+    )
     assert sorted(row[0] for row in rows(keep_good(docs))) == list(range(len(good)))
 
 
 def test_a_language_without_a_reference_is_judged_by_its_characters(spark):
     text = " ".join("".join(random.Random(n).choices("абвгдежзик", k=6)) for n in range(400)).capitalize() + "."
-    docs = documents(spark, [(1, text, "ru"), (2, text, "en"), (3, text, None)], "doc_id LONG, text STRING, lang STRING")
+    docs = documents(
+        spark, [(1, text, "ru"), (2, text, "en"), (3, text, None)], "doc_id LONG, text STRING, lang STRING"
+    )
     assert_rows(judge(docs).select("doc_id", "kept"), [(1, True), (2, False), (3, False)])
 
 

@@ -23,9 +23,14 @@ def removed_positions(records, width):
 def repetitive_corpus():
     rng = random.Random(2)
     passage, original, long_text = invented_words(rng, 55), invented_words(rng, 120), invented_words(rng, 30_000)
-    texts = [invented_words(rng, rng.randrange(40)) + passage[rng.randrange(10) :] + invented_words(rng, 5) for _ in range(60)]
+    texts = [
+        invented_words(rng, rng.randrange(40)) + passage[rng.randrange(10) :] + invented_words(rng, 5)
+        for _ in range(60)
+    ]
     texts += [edited(rng, original, rng.randrange(4), 3) for _ in range(40)]
-    texts += [["same"] * 300, ["a", "b", "c"] * 40, passage * 3, passage[:19], passage[:20], invented_words(rng, 400, 2)]
+    texts += [
+        ["same"] * 300, ["a", "b", "c"] * 40, passage * 3, passage[:19], passage[:20], invented_words(rng, 400, 2)
+    ]
     texts += [long_text, edited(rng, long_text, 20)]
     return numbered([rng.choice([" ", "\n", " \t"]).join(words) for words in texts] + ODD_TEXTS * 2)
 
@@ -55,15 +60,28 @@ def test_colliding_hashes_change_nothing(spark):
 
 def test_a_repeated_passage_is_one_span_though_other_texts_branch_off_it(spark):
     passage = invented_words(random.Random(3), 100)
-    records = [(1, " ".join(["x", *passage])), (2, " ".join([*passage, "y"])), (3, " ".join(["z", "z", *passage[30:60]]))]
+    records = [
+        (1, " ".join(["x", *passage])), (2, " ".join([*passage, "y"])), (3, " ".join(["z", "z", *passage[30:60]]))
+    ]
     assert_rows(repeated_spans(documents(spark, records)), [(2, 0, 100, 1, 1), (3, 2, 30, 1, 31)])
 
 
 def test_spacing_and_other_columns_stay_and_odd_rows_have_their_stated_result(spark):
-    records = [(1, " a b  c\n"), (2, "x\ta b c\n\ny "), (3, "a b c"), (3, "a b c"), (4, None), (5, ""), (None, "a b c"), (6, "é")]
+    records = [
+        (1, " a b  c\n"),
+        (2, "x\ta b c\n\ny "),
+        (3, "a b c"),
+        (3, "a b c"),
+        (4, None),
+        (5, ""),
+        (None, "a b c"),
+        (6, "é"),
+    ]
     result = remove_repeats(with_clutter(documents(spark, records), "spans", "n_removed"), width=3)
     assert result.columns == ["doc_id", "text", "a.b", "row", "count", "key", "spans", "n_words", "n_removed"]
-    expected = [(1, " a b  c\n", 3, 0), (2, "x\n\ny ", 5, 3), (3, "", 3, 3), (4, None, 0, 0), (5, "", 0, 0), (6, "é", 1, 0)]
+    expected = [
+        (1, " a b  c\n", 3, 0), (2, "x\n\ny ", 5, 3), (3, "", 3, 3), (4, None, 0, 0), (5, "", 0, 0), (6, "é", 1, 0)
+    ]
     assert_rows(result, [(*row[:2], *["clutter"] * 5, *row[2:]) for row in expected])
 
 

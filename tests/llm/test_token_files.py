@@ -23,7 +23,9 @@ from tests.support import assert_rows, rows
 
 def expected_rows(records, end_id):
     library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
-    encoded = {doc_id: library.encode(text or "", add_special_tokens=False).ids + [end_id] for doc_id, text in sorted(records)}
+    encoded = {
+        doc_id: library.encode(text or "", add_special_tokens=False).ids + [end_id] for doc_id, text in sorted(records)
+    }
     starts = accumulate(map(len, encoded.values()), initial=0)
     return [
         (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), ids)
@@ -85,7 +87,9 @@ def test_a_worker_that_dies_after_writing_a_shard_doubles_no_document(spark, mon
 
 
 def test_odd_rows_have_their_stated_result_and_a_used_folder_is_refused(spark, tmp_path):
-    docs = with_clutter(documents(spark, [(2, "a"), (2, "a"), (1, "a"), (1, "b"), (None, "c"), (3, None)]), "start", "name")
+    docs = with_clutter(
+        documents(spark, [(2, "a"), (2, "a"), (1, "a"), (1, "b"), (None, "c"), (3, None)]), "start", "name"
+    )
     write_token_files(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2)
     assert_rows(read_token_files(spark, str(tmp_path)), expected_rows([(1, "b"), (2, "a"), (3, None)], 2))
     with pytest.raises(FileExistsError):

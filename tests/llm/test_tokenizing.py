@@ -53,7 +53,11 @@ def corpus() -> list[tuple]:
 
 
 @settings(max_examples=400, deadline=None)
-@given(texts=st.lists(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=20).map("".join), max_size=4))
+@given(
+    texts=st.lists(
+        st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=20).map("".join), max_size=4
+    )
+)
 def test_cutting_texts_into_segments_changes_no_id(library, splitter, texts):
     assert ids_through(splitter, texts) == [ids_of(library, text) for text in texts]
 
@@ -91,7 +95,9 @@ def test_encoding_and_decoding_equal_the_librarys(spark, monkeypatch, path, libr
     records, expected = corpus(), []
     for doc_id, text in records:
         ids = ids_of(library, text)
-        expected.append((doc_id, len(ids), ids, struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False)))
+        expected.append(
+            (doc_id, len(ids), ids, struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False))
+        )
     encoded = bpe.encode(documents(spark, records), path, ("ids", "id_bytes", "decoded"))
     assert_rows(encoded, expected)
     assert_rows(bpe.decode(encoded.select("doc_id", "ids"), path), [(row[0], row[-1]) for row in expected])

@@ -26,7 +26,9 @@ def labelled(n: int, toxic_phrase, clean_phrase=lambda rng: []):
 
 def held_out_accuracy(spark, records, **options):
     docs = documents(spark, [record[:2] for record in records])
-    model = train(docs, frame(spark, [(doc_id, toxic) for doc_id, _, toxic in records if doc_id % 3], LABELS), **options)
+    model = train(
+        docs, frame(spark, [(doc_id, toxic) for doc_id, _, toxic in records if doc_id % 3], LABELS), **options
+    )
     scores = dict(rows(model.score(docs)))
     return model, np.mean([(scores[doc_id] >= 0.7) == toxic for doc_id, _, toxic in records if doc_id % 3 == 0])
 

@@ -48,7 +48,9 @@ def test_hand_worked_verdicts(spark):
     pages = frame(spark, [(None, url) for url in expected] * 2, PAGES)
     judged = judge_urls(with_clutter(pages, "host", "keys", "rule"), frame(spark, URL_RULES, RULE_SCHEMA))
     assert judged.columns == ["page_id", "url", "a.b", "row", "count", "key", "keys", "host", "path", "rule", "verdict"]
-    assert_rows(judged.select("url", "host", "path", "rule", "verdict"), [(url, *row) for url, row in expected.items()] * 2)
+    assert_rows(
+        judged.select("url", "host", "path", "rule", "verdict"), [(url, *row) for url, row in expected.items()] * 2
+    )
     assert not re.search("Join|Python|Arrow|Exchange", physical_plan(judged))
 
 
@@ -56,12 +58,16 @@ def test_many_rules_equal_brute_force(spark):
     rng = random.Random(12)
 
     def address():
-        return ".".join(rng.choices("abcdef", k=rng.randrange(1, 5))), "/" + "".join(rng.choices("xy/", k=rng.randrange(5)))
+        return ".".join(rng.choices("abcdef", k=rng.randrange(1, 5))), "/" + "".join(
+            rng.choices("xy/", k=rng.randrange(5))
+        )
 
     rules = [(rng.choice(["allow", "block"]), *address()) for _ in range(400)]
     addresses, expected = [address() for _ in range(3_000)], []
     for page_id, (host, path) in enumerate(addresses):
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         *_, verdict, rule = max(fitting, default=("allow", None))
         expected.append((page_id, rule, verdict))
     pages = frame(spark, [(page_id, f"http://{host}{path}") for page_id, (host, path) in enumerate(addresses)], PAGES)
