@@ -6,17 +6,18 @@ import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.jobs import exports, messages, upkeep
-from postpulse.jobs.dashboard import refresh_dashboard
+from postpulse.jobs.dashboard import read_panels, refresh_dashboard
 from postpulse.learning.forecast import forecast_day
 from postpulse.learning.sentiment import SentimentModel, train_sentiment_model
 from postpulse.operators import scoring
+from postpulse.operators.dashboard import PANELS, SPARSE_PANELS
 from postpulse.operators.messages import decode_posts
 from postpulse.operators.recent import WINDOW_POSTS
 from postpulse.plans import authors, dashboard, history, labelling, learning, quality, streams, words
@@ -24,7 +25,7 @@ from postpulse.plans import exports as export_reports
 from postpulse.schema import LABELS, SENT_POST
 from postpulse.session import build_session, new_folder
 from postpulse.sources.channels import EARLIEST, LATEST, JsonLines, KafkaTopic, MessageLog, MessageSource
-from postpulse.sources.stores import DocumentStore, ParquetStore, PostStore
+from postpulse.sources.stores import FILE_BYTES, DocumentStore, ExportedStore, ParquetStore, PostStore
 from postpulse.sources.tables import replace_table, stream_files
 from postpulse.streaming import dashboard as live_windows
 from postpulse.streaming import metrics as live_counts
@@ -89,6 +90,11 @@ def _window_size(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _scorer(spark: SparkSession, arguments: Arguments) -> scoring.Scorer:
     if arguments.model:
         return SentimentModel(spark, arguments.model)
@@ -133,6 +139,17 @@ def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
     refresh_dashboard(spark, arguments.store, arguments.output, arguments.window)
 
 
+def _export_dashboard(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the dashboard's tables for an older store's export, raw or merged. Series leave empty buckets out."""
+    refresh_dashboard(spark, arguments.export, arguments.output, arguments.window, SPARSE_PANELS)
+
+
+def _panel(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the first rows of one table of the newest complete dashboard refresh or feed."""
+    layout = {arguments.name: PANELS[arguments.name]}
+    read_panels(spark, arguments.table, layout)[arguments.name].show(arguments.rows, truncate=80)
+
+
 def _live_dashboard(spark: SparkSession, arguments: Arguments) -> None:
     """Keep the dashboard's tables current as posts reach a store, until stopped."""
     store, output, n = arguments.store, arguments.output, arguments.window
@@ -157,11 +174,11 @@ def _live_feed(spark: SparkSession, arguments: Arguments) -> None:
 def _live(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a metric table current from a store or straight from the messages, until stopped."""
     if arguments.store:
-        posts = arguments.store.read_stream(spark)
+        posts, scorer = arguments.store.read_stream(spark), None
     else:
-        decoded = decode_posts(arguments.source.read_stream(spark)).withColumnRenamed("log_offset", "ingest_seq")
-        posts = _scorer(spark, arguments).label(decoded)
-    _start_metric(posts, arguments, arguments.checkpoint, _trigger(arguments)).awaitTermination()
+        posts = decode_posts(arguments.source.read_stream(spark)).withColumnRenamed("log_offset", "ingest_seq")
+        scorer = _scorer(spark, arguments)
+    _start_metric(posts, arguments, arguments.checkpoint, _trigger(arguments), scorer).awaitTermination()
 
 
 def _replay(spark: SparkSession, arguments: Arguments) -> None:
@@ -175,9 +192,11 @@ def _replay(spark: SparkSession, arguments: Arguments) -> None:
     )
 
 
-def _start_metric(posts: DataFrame, arguments: Arguments, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+def _start_metric(
+    posts: DataFrame, arguments: Arguments, checkpoint: str, trigger: Trigger, scorer: scoring.Scorer | None = None
+) -> StreamingQuery:
     start, _ = _LIVE_COUNTS[arguments.metric]
-    options = {"wait": arguments.wait} if start is live_counts.start_closed_buckets else {}
+    options = {"volume": {}, "closed-minutes": {"wait": arguments.wait}}.get(arguments.metric, {"scorer": scorer})
     return start(posts, arguments.output, checkpoint, trigger=trigger, **options)
 
 
@@ -218,10 +237,31 @@ def _export(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _relabel(spark: SparkSession, arguments: Arguments) -> None:
-    """Rescore a store and update the labels that differ, in place."""
+    """Rescore a store and update the labels that differ."""
     upkeep.relabel(spark, arguments.store, _scorer(spark, arguments))
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Copy a store's small batches into large files in arrival order."""
+    upkeep.compact(spark, arguments.store, arguments.file_bytes)
+
+
+def _expire(spark: SparkSession, arguments: Arguments) -> None:
+    """Take the posts from before a moment out of a store, and keep their daily counts."""
+    upkeep.expire(spark, arguments.store, arguments.before)
+
+
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """List the folders of a store that compact, expire or relabel have made dispensable."""
+    for folder in arguments.store.superseded_folders(spark):
+        print(folder)
+
+
+def _recover(spark: SparkSession, arguments: Arguments) -> None:
+    """Label the logged posts that a plain table of posts has lost, and append them to it."""
+    upkeep.recover_posts(arguments.source.read(spark), arguments.table, _scorer(spark, arguments))
+
+
 def _merge_export(spark: SparkSession, arguments: Arguments) -> None:
     """Merge one load of an older store's export into a table that holds each post once."""
     upkeep.merge_export(spark.read.parquet(arguments.load), arguments.table)
@@ -310,6 +350,9 @@ def build_parser() -> argparse.ArgumentParser:
     label.add_argument("--drop-resends", action="store_true", help="drop messages whose bytes came before")
 
     command(_dashboard, store, output, window)
+    export_dashboard = command(_export_dashboard, output, window)
+    export_dashboard.add_argument("--export", type=ExportedStore, required=True, help="Parquet table with store_id")
+    command(_panel, table, rows).add_argument("name", choices=PANELS)
     live_dashboard = command(_live_dashboard, store, output, checkpoint, paced)
     live_dashboard.add_argument("--window", type=int, default=WINDOW_POSTS, help="newest posts to use")
     command(_live_feed, source, output, checkpoint, scorer, paced)
@@ -327,6 +370,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(_quarantine, source, output, optional_checkpoint, paced)
     command(_export, folder_store, output).add_argument("--label", choices=LABELS)
     command(_relabel, folder_store, scorer)
+    command(_compact, folder_store).add_argument("--file-bytes", type=int, default=FILE_BYTES, help="target file size")
+    command(_expire, folder_store).add_argument(
+        "--before", type=_moment, required=True, help="ISO time, UTC by default"
+    )
+    command(_superseded, folder_store)
+    command(_recover, source, table, scorer)
     command(_merge_export, table).add_argument("--load", required=True, help="Parquet table with times as text")
     command(_daily_counts, folder_store, table)
     command(_train, store, output)

@@ -1,8 +1,7 @@
 """The scoring rule: word weights, modified by the words before them, then averaged.
 
 The method follows Taboada et al., "Lexicon-Based Methods for Sentiment Analysis", Computational
-Linguistics 37(2), 2011. A text arrives here as an array with one entry per word: null for an
-unknown word, otherwise a struct of `weight` and `kind`, either of which may be null.
+Linguistics 37(2), 2011.
 
 Weights are integers and the factors are multiples of a quarter, so sums are exact in floating
 point. That matters, because only a sum of exactly zero is neutral.
@@ -18,52 +17,17 @@ NEGATOR = "negator"
 INTENSIFIER = "intensifier"
 MAX_WEIGHT = 100
 
-_PLAIN = 1.0
 _INTENSIFIED = 1.5
 _NEGATED = -0.5
 
 
-def _factor_after(kind: Column, factor: Column) -> Column:
-    """The factor for the next word, given this word's kind and the factor that applied to it.
+def word_score(weight: Column, one_back: Column, two_back: Column) -> Column:
+    """A word's score, given the kinds of the two words before it; null without a weight.
 
     A negator reaches across one intensifier, as in "not very good", but not across two.
     """
-    intensified = F.when(factor == _NEGATED, _NEGATED * _INTENSIFIED).otherwise(_INTENSIFIED)
-    return F.when(kind == NEGATOR, _NEGATED).when(kind == INTENSIFIER, intensified).otherwise(_PLAIN)
-
-
-def text_score(entries: ColumnOrName) -> Column:
-    """A struct of `hits`, the number of words with a weight, and `total`, the sum of their scores."""
-
-    def tally(hits: Column, total: Column, factor: Column) -> Column:
-        return F.struct(hits.alias("hits"), total.alias("total"), factor.alias("factor"))
-
-    def add_word(so_far: Column, entry: Column) -> Column:
-        weight, factor = entry["weight"], so_far["factor"]
-        counted = tally(
-            so_far["hits"] + weight.isNotNull().cast("long"),
-            so_far["total"] + F.coalesce(weight * factor, F.lit(0.0)),
-            _factor_after(entry["kind"], factor),
-        )
-        # Most words are unknown and change nothing; passing them by saves a third of the time.
-        return F.when(entry.isNull() & (factor == _PLAIN), so_far).otherwise(counted)
-
-    return F.aggregate(entries, tally(F.lit(0).cast("long"), F.lit(0.0), F.lit(_PLAIN)), add_word)
-
-
-def word_scores(entries: str) -> Column:
-    """The score of each word in a text, null where it has no weight.
-
-    `entries` must be a stored column, since it is consulted again for every word.
-    """
-
-    def score(entry: Column, index: Column) -> Column:
-        factor = F.lit(_PLAIN)
-        for distance in (2, 1):
-            factor = _factor_after(F.get(entries, index - distance)["kind"], factor)
-        return entry["weight"] * factor
-
-    return F.transform(entries, score)
+    intensified = F.when(two_back == NEGATOR, _NEGATED * _INTENSIFIED).otherwise(_INTENSIFIED)
+    return weight * F.when(one_back == NEGATOR, _NEGATED).when(one_back == INTENSIFIER, intensified).otherwise(1.0)
 
 
 def mean_polarity(total: Column, hits: Column) -> Column:

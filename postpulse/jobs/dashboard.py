@@ -1,43 +1,77 @@
-"""One refresh of the dashboard's tables."""
+"""One refresh of the dashboard's tables, published as a whole."""
 
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
-from postpulse.operators.dashboard import PANELS
-from postpulse.operators.recent import WINDOW_POSTS, drop_invalid_time
-from postpulse.sources.stores import PostStore
-from postpulse.sources.tables import read_result, replace_table
+from postpulse.operators.dashboard import PANELS, Panel, panels
+from postpulse.operators.recent import WINDOW_POSTS
+from postpulse.sources.slots import Slots, Version
+from postpulse.sources.stores import ExportedStore, PostStore
+from postpulse.sources.tables import replace_table
+
+# A reader has until the fourth refresh after its own before that one's folder is used again.
+_N_SLOTS = 4
+
+
+def _slots(output: str) -> Slots:
+    return Slots(output, _N_SLOTS, "feed")
+
+
+@contextmanager
+def new_refresh(spark: SparkSession, output: str) -> Iterator[str]:
+    """Gives a folder for the tables of a refresh, the feed among them. Readers get them once the block ends well."""
+    slots = _slots(output)
+    versions = slots.versions(spark)
+    version = Version(versions[0].number + 1 if versions else 0, "refresh", slots.free_slot(versions))
+    yield slots.folder(version.slot)
+    slots.mark(spark, version)
+
+
+def current_refresh(spark: SparkSession, output: str) -> str | None:
+    """The folder of the newest complete refresh, with a table per panel; None before the first."""
+    versions = _slots(output).versions(spark)
+    return _slots(output).folder(versions[0].slot) if versions else None
 
 
 def refresh_dashboard(
-    spark: SparkSession, store: PostStore, output: str, n: int | None = WINDOW_POSTS
+    spark: SparkSession,
+    store: PostStore | ExportedStore,
+    output: str,
+    n: int | None = WINDOW_POSTS,
+    layout: Mapping[str, Panel] = PANELS,
 ) -> dict[str, DataFrame]:
-    """Replace the tables under `output` with those for the store's newest `n` posts, and return them.
+    """Publish the tables for the store's newest `n` posts under `output`, and return them.
 
     The window is saved first, as the table "window", so every panel sees the same posts while the
     store goes on growing. With `n=None` the panels cover the whole store.
     """
     posts = store.read_newest(spark, n)
-    if n is not None:
-        # The window has at most n rows. In one partition, the panels need no shuffle.
-        posts = replace_table(posts, f"{output}/window").coalesce(1)
-    return write_panels(posts, output)
+    with new_refresh(spark, output) as folder:
+        if n is not None:
+            # The window has at most n rows. In one partition, the panels need no shuffle.
+            posts = replace_table(posts, f"{folder}/window").coalesce(1)
+        return write_panels(posts, folder, layout)
 
 
-def write_panels(posts: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write each panel to a table of its name under `output`. The jobs are small, so they run side by side."""
-    window = drop_invalid_time(posts)
+def write_panels(posts: DataFrame, folder: str, layout: Mapping[str, Panel] = PANELS) -> dict[str, DataFrame]:
+    """Write each panel to a table of its name in `folder`. The jobs are small, so they run side by side."""
 
     @inheritable_thread_target(posts.sparkSession)
     def write(name: str) -> DataFrame:
-        return replace_table(PANELS[name].compute(window), f"{output}/{name}")
+        return replace_table(panels(posts, {name: layout[name]})[name], f"{folder}/{name}")
 
-    with ThreadPoolExecutor(len(PANELS)) as pool:
-        return dict(zip(PANELS, pool.map(write, PANELS)))
+    with ThreadPoolExecutor(len(layout)) as pool:
+        return dict(zip(layout, pool.map(write, layout)))
 
 
-def read_panels(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The tables that the last refresh left under `output`; empty before the first."""
-    return {name: read_result(spark, f"{output}/{name}", panel.schema) for name, panel in PANELS.items()}
+def read_panels(spark: SparkSession, output: str, layout: Mapping[str, Panel] = PANELS) -> dict[str, DataFrame]:
+    """The tables of the newest complete refresh under `output`, all from one window; empty before the first."""
+    folder = current_refresh(spark, output)
+    return {
+        name: spark.read.schema(panel.schema).parquet(*([f"{folder}/{name}"] if folder else []))
+        for name, panel in layout.items()
+    }

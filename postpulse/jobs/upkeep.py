@@ -1,60 +1,123 @@
-"""Jobs that change a lasting table in steps: new labels, new loads of an export, new daily counts."""
+"""Jobs that change a lasting table in steps: compaction, expiry, new labels, lost posts, loads, daily counts."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from postpulse.functions.times import is_valid_time, utc_day
 from postpulse.operators.legacy import typed_posts
+from postpulse.operators.messages import decode_posts
 from postpulse.operators.metrics import daily_counts
 from postpulse.operators.scoring import Scorer
-from postpulse.schema import STORED_POST
+from postpulse.schema import POST
 from postpulse.session import scratch_tables
+from postpulse.sources import files
 from postpulse.sources.keyed import KeyedTable
-from postpulse.sources.stores import BATCH_COLUMN, ParquetStore
+from postpulse.sources.stores import FILE_BYTES, RELABELLED_POST, ParquetStore
 from postpulse.sources.tables import read_result, spread
 
 logger = logging.getLogger(__name__)
 
-RELABELLED_POST = StructType([*STORED_POST.fields, StructField("previous_sentiment", StringType())])
+RECOVERED_POST = "text STRING, topic STRING, timestamp DOUBLE, sentiment STRING, recovered BOOLEAN"
 MERGED_POST = "store_id STRING, text STRING, topic STRING, timestamp DOUBLE, sentiment STRING"
 
 _DAILY_KEY = ("day", "topic", "sentiment")
 
 
+def compact(spark: SparkSession, store: ParquetStore, file_bytes: int = FILE_BYTES) -> None:
+    """Copy the small batches into files of about `file_bytes`, in order of arrival. Full files are not copied again.
+
+    Readers switch to the copy once it is whole, streams that follow the store do not notice it, and
+    the labelling job may go on appending.
+    """
+    store.rewrite(spark, lambda posts: (posts, None), file_bytes, keep_full_files=True)
+
+
+def expire(spark: SparkSession, store: ParquetStore, cutoff: datetime) -> None:
+    """Take the posts with a valid time before `cutoff` out of the store, and keep their daily counts.
+
+    The remaining posts and the counts appear together, so a run that is repeated or interrupted neither
+    loses a post's count nor counts it twice.
+    """
+    if cutoff.tzinfo is None:
+        raise ValueError("the cutoff needs a time zone")
+    is_old = F.coalesce(is_valid_time() & (F.col("timestamp") < cutoff.timestamp()), F.lit(False))
+
+    def without_old(posts: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        old = posts.where(is_old)
+        return None if old.isEmpty() else (posts.where(~is_old), _counts_by_day(old))
+
+    store.rewrite(spark, without_old)
+
+
+def retention_counts(spark: SparkSession, store: ParquetStore) -> DataFrame:
+    """Per UTC day, topic and label, nulls included: the posts that have expired and those still stored."""
+    expired = store.read_expired(spark).withColumn("is_kept", F.lit(False))
+    both = expired.unionByName(_counts_by_day(store.read(spark)).withColumn("is_kept", F.lit(True)))
+    sums = {"n_expired": ~F.col("is_kept"), "n_kept": F.col("is_kept")}
+    return both.groupBy(*_DAILY_KEY).agg(
+        *(F.sum(F.when(holds, F.col("n_posts")).otherwise(0)).alias(name) for name, holds in sums.items())
+    )
+
+
+def _counts_by_day(posts: DataFrame) -> DataFrame:
+    return posts.groupBy(utc_day().alias("day"), "topic", "sentiment").agg(F.count("*").alias("n_posts"))
+
+
 def relabel(spark: SparkSession, store: ParquetStore, scorer: Scorer) -> int:
     """Rescore the store and update the labels that differ. Returns how many posts changed.
 
-    A changed post keeps its old label as `previous_sentiment`. Only batches with a change are
-    rewritten, and Spark swaps them in after every task has succeeded. Stop any stream that follows
-    the store first: it would take the rewritten files for new posts.
+    A changed post keeps its old label as `previous_sentiment`. The new labels are written beside the old
+    ones and take their place at once, so a failure loses nothing. Without a change nothing is written.
     """
-    if not store.next_batch_id(spark):
-        if not store.read(spark).isEmpty():
-            raise ValueError(f"{store.path} is not laid out in {BATCH_COLUMN}=<n> folders")
-        return 0
-    stored = spark.read.schema(RELABELLED_POST).parquet(store.path).withColumn("stored_label", F.col("sentiment"))
+    n_changed = 0
+    differs = ~F.col("sentiment").eqNullSafe(F.col("stored_label"))
     with scratch_tables(spark) as save:
-        # Saved first, so that each post is scored once and the store is not read while it is rewritten.
-        rescored = save(scorer.label(spread(stored)))
-        differs = ~F.col("sentiment").eqNullSafe(F.col("stored_label"))
-        # A row per batch folder, all of which Spark has already listed on this machine.
-        changes_by_batch = dict(rescored.where(differs).groupBy(BATCH_COLUMN).count().collect())
-        if changes_by_batch:
+
+        def with_new_labels(posts: DataFrame) -> tuple[DataFrame, None] | None:
+            nonlocal n_changed
+            rescored = save(scorer.label(spread(posts).withColumn("stored_label", F.col("sentiment"))))
+            n_changed = rescored.where(differs).count()
             previous = F.when(differs, F.col("stored_label")).otherwise(F.col("previous_sentiment"))
-            changed_batches = rescored.where(F.col(BATCH_COLUMN).isin(list(changes_by_batch)))
-            updated = changed_batches.withColumn("previous_sentiment", previous).drop("stored_label")
-            writer = updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(BATCH_COLUMN).parquet(store.path)
-    n_changed = sum(changes_by_batch.values())
-    logger.info("relabelled %d posts in %d batches", n_changed, len(changes_by_batch))
+            return (rescored.withColumn("previous_sentiment", previous), None) if n_changed else None
+
+        store.rewrite(spark, with_new_labels)
+    logger.info("relabelled %d posts", n_changed)
     return n_changed
 
 
 def read_relabelled(spark: SparkSession, store: ParquetStore) -> DataFrame:
     """The store's posts with `previous_sentiment`, which is null for those that never changed."""
-    return read_result(spark, store.path, RELABELLED_POST).select(*RELABELLED_POST.fieldNames())
+    return store.read(spark, RELABELLED_POST)
+
+
+def recover_posts(messages: DataFrame, table: str, scorer: Scorer) -> int:
+    """Label the posts of a message log that `table` has lost, and append them as `recovered`. Returns how many.
+
+    The table is a plain one of text, topic, timestamp and sentiment, as a job without checkpoints leaves
+    it. Posts match by content, and one logged n times and stored m times is added n - m times. So a run
+    that is repeated, or that was cut short, adds just what is still missing.
+    """
+    spark = messages.sparkSession
+    if any("=" in name for name in files.names_in(spark, table)):
+        raise ValueError(f"{table} is laid out in partition folders, not as a plain table")
+    content = POST.fieldNames()
+    lost = decode_posts(messages).select(*content).exceptAll(read_recovered(spark, table).select(*content))
+    with scratch_tables(spark) as save:
+        lost = save(lost)
+        n_lost = lost.count()
+        if n_lost:
+            scorer.label(lost).withColumn("recovered", F.lit(True)).write.mode("append").parquet(table)
+    logger.info("recovered %d posts into %s", n_lost, table)
+    return n_lost
+
+
+def read_recovered(spark: SparkSession, table: str) -> DataFrame:
+    """The table that `recover_posts` repairs, with `recovered` false for the posts that it always held."""
+    return read_result(spark, table, RECOVERED_POST).fillna({"recovered": False})
 
 
 def merge_export(load: DataFrame, table: str) -> int:
@@ -97,10 +160,7 @@ def update_daily_counts(posts: DataFrame, table: str) -> int | None:
     reached = fresh.agg(F.max("ingest_seq")).first()[0]
     if reached is None:
         return counted_up_to
-    added = daily_counts(fresh.where(F.col("ingest_seq") <= reached))
-    so_far = counts.read(spark).withColumnRenamed("n_posts", "n_before")
-    changed = added.join(so_far, list(_DAILY_KEY), "left")
-    counts.upsert(changed.withColumn("n_posts", F.col("n_posts") + F.coalesce("n_before", F.lit(0))), reached)
+    counts.add(daily_counts(fresh.where(F.col("ingest_seq") <= reached)), reached)
     logger.info("daily counts now cover the store up to ingest_seq %d", reached)
     return reached
 

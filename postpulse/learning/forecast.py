@@ -13,13 +13,17 @@ from postpulse.session import materialize
 
 _HOURS_PER_DAY = 24
 
+# The median takes its weights as whole numbers.
+_WEIGHT_SCALE = 1_000_000
 
-def forecast_day(posts: DataFrame, day: date, lookback_days: int = 14) -> DataFrame:
+
+def forecast_day(posts: DataFrame, day: date, half_life_days: float = 14) -> DataFrame:
     """For each topic with a post before the UTC `day`: a `forecast` per hour of it, beside the true `n_posts`.
 
     One topic has too few posts to show a daily cycle of its own, so all share one: the median
-    volume of each hour of the day over the last `lookback_days`, which an outage or a burst on
-    single days leaves alone. A topic gets the part of it that it had of those days' posts.
+    volume of each hour of the day, which an outage or a burst on single days leaves alone. A topic
+    gets the part of it that it had of the posts. All earlier days count, and their weight halves
+    with every `half_life_days` of age.
     """
     midnight = (day - date(1970, 1, 1)).days * DAY
     until_day_end = drop_null_topic(posts).where(F.col("timestamp") < midnight + DAY)
@@ -27,22 +31,27 @@ def forecast_day(posts: DataFrame, day: date, lookback_days: int = 14) -> DataFr
     # Hours count from the start of the day, so those to learn from are negative.
     hour, n_posts = F.col("hour"), F.col("n_posts")
     hours = materialize(counts.withColumn("hour", F.floor((F.unix_seconds("datetime") - midnight) / HOUR)))
-    in_lookback = hour.between(-lookback_days * _HOURS_PER_DAY, -1)
-
-    all_topics = hours.where(in_lookback).groupBy("hour").agg(F.sum(n_posts).alias("n_posts"))
-    cycle = all_topics.groupBy(F.pmod(hour, F.lit(_HOURS_PER_DAY))).agg(F.median(n_posts), F.sum(n_posts)).collect()
-    n_recent = sum(total for _, _, total in cycle)
-    per_recent_post = {hour_of_day: typical / n_recent for hour_of_day, typical, _ in cycle}
+    earlier = hour < 0
+    age = (F.lit(hours.where(earlier).agg(F.max(hour)).first()[0]) - hour) / _HOURS_PER_DAY
+    weight = F.pow(0.5, age / half_life_days)
+    # Summed as decimals, so that the result does not depend on the order of addition.
+    weighted_posts = F.sum(F.when(earlier, (n_posts * weight).cast("decimal(28, 15)"))).cast("double")
+
+    all_topics = hours.where(earlier).groupBy("hour").agg(F.sum(n_posts).alias("n_posts"))
+    typical = F.percentile(n_posts, 0.5, F.ceil(weight * _WEIGHT_SCALE))
+    cycle = all_topics.groupBy(F.pmod(hour, F.lit(_HOURS_PER_DAY))).agg(typical, weighted_posts).collect()
+    all_weighted = sum(total for _, _, total in sorted(cycle))
+    per_weighted_post = {hour_of_day: (median or 0.0) / all_weighted for hour_of_day, median, _ in cycle}
 
     topics = hours.groupBy("topic").agg(
         F.min(hour).alias("first_hour"),
-        zero_fill(F.sum(F.when(in_lookback, n_posts))).alias("n_recent"),
+        weighted_posts.alias("n_weighted"),
         F.map_from_entries(F.collect_list(F.when(hour >= 0, F.struct(hour, n_posts)))).alias("actual"),
     )
-    rates = F.lit([per_recent_post.get(hour_of_day, 0.0) for hour_of_day in range(_HOURS_PER_DAY)])
+    rates = F.lit([per_weighted_post.get(hour_of_day, 0.0) for hour_of_day in range(_HOURS_PER_DAY)])
     return topics.where(F.col("first_hour") < 0).select("*", F.posexplode(rates).alias("hour", "rate")).select(
         "topic",
         F.timestamp_seconds(hour.cast("long") * HOUR + midnight).alias("datetime"),
         zero_fill(F.try_element_at("actual", hour.cast("long"))).alias("n_posts"),
-        (F.col("n_recent") * F.col("rate")).alias("forecast"),
+        (F.col("n_weighted") * F.col("rate")).alias("forecast"),
     )

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.polarity import MAX_WEIGHT
-from postpulse.functions.ratios import count_label
+from postpulse.functions.ratios import count_label, zero_fill
 from postpulse.functions.text import distinct_tokens
-from postpulse.operators.lookup import KeyJoin, WordTable
+from postpulse.operators.lookup import KeyJoin
 from postpulse.operators.words import word_label_counts
 from postpulse.schema import NEGATIVE, POSITIVE
 from postpulse.session import materialize, scratch_tables
@@ -19,7 +19,7 @@ _PRIOR_POSTS = 5
 # Odds twelve times better or worse than average earn the full weight.
 _WEIGHT_PER_LOG_ODDS = 40
 
-_POSTS_PER_TASK = 1_000_000
+_LINKS_PER_TASK = 5_000_000
 
 
 def learn_weights(posts: DataFrame, min_posts: int = 5) -> DataFrame:
@@ -49,43 +49,48 @@ def spread_polarity(posts: DataFrame, lexicon: DataFrame, passes: int = 10) -> D
         raise ValueError(f"there must be at least one pass, not {passes}")
     spark = posts.sparkSession
     with scratch_tables(spark) as save:
-        saved = save(_unknown_words_by_post(posts, lexicon))
-        n_tasks = max(spark.sparkContext.defaultParallelism, saved.count() // _POSTS_PER_TASK)
-        # Laid out by post once, so that a pass shuffles nothing but one partial sum per word and task.
-        by_post = saved.repartition(n_tasks, "ingest_seq").persist()
+        # Posts with the same words always have the same score, so they are one post with several `copies`.
+        word_sets = posts.groupBy(F.sort_array(distinct_tokens()).alias("words")).agg(F.count("*").alias("copies"))
+        word_sets = save(word_sets.withColumn("post", F.monotonically_increasing_id()))
+        uses = word_sets.select("post", "copies", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+        counted = uses.groupBy("word").agg(F.sum("copies").alias("n_posts"), F.count("*").alias("n_links"))
+        vocabulary = counted.join(lexicon.select("word", "weight"), "word", "left")
+        vocabulary = save(vocabulary.withColumn("word_id", F.monotonically_increasing_id()))
+        n_links = vocabulary.agg(zero_fill(F.sum("n_links"))).first()[0]
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_links // _LINKS_PER_TASK)
+        links = _unknown_words_by_post(uses, vocabulary.select("word", "word_id", "weight"), n_tasks).persist()
         try:
-            return materialize(_propagate(by_post, passes, save))
+            scores = _propagate(links, passes, save)
+            return materialize(vocabulary.join(scores, "word_id").select("word", "n_posts", "score"))
         finally:
-            by_post.unpersist()
+            links.unpersist()
 
 
-def _propagate(by_post: DataFrame, passes: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _unknown_words_by_post(uses: DataFrame, vocabulary: DataFrame, n_tasks: int) -> DataFrame:
+    """A link per post and unknown word, with the fixed `known_total` of the post's other words.
+
+    The links are laid out by post once. While the scores are small enough to broadcast, a pass then
+    shuffles nothing but one partial sum per word and task.
+    """
+    by_post = KeyJoin(uses, vocabulary, "word")(uses, vocabulary).repartition(n_tasks, "post")
+    known_total = zero_fill(F.sum("weight").over(Window.partitionBy("post"))) / MAX_WEIGHT
+    links = by_post.select("post", "copies", "n_words", "word_id", "weight", known_total.alias("known_total"))
+    return links.where(F.col("weight").isNull()).drop("weight")
+
+
+def _propagate(links: DataFrame, passes: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The scores after `passes` passes. Each pass is saved, so a lost executor repeats at most one."""
-    links = by_post.select("ingest_seq", F.explode("unknown").alias("word"))
-    scores = save(_mean_per_word(by_post, F.col("known_total")))
-    join_scores = KeyJoin(links, scores, "word")
+    scores = save(_mean_per_word(links, F.col("known_total")))
+    join_scores = KeyJoin(links, scores, "word_id")
+    post_total = F.col("known_total") + F.sum("score").over(Window.partitionBy("post"))
     for _ in range(passes - 1):
-        totals = join_scores(links, scores).groupBy("ingest_seq").agg(F.sum("score").alias("unknown_total"))
-        rescored = by_post.join(totals.hint("merge"), "ingest_seq")
-        scores = save(_mean_per_word(rescored, F.col("known_total") + F.col("unknown_total")))
+        scores = save(_mean_per_word(join_scores(links, scores), post_total))
     return scores
 
 
-def _unknown_words_by_post(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each post's `unknown` words, its `n_words` in all, and the fixed `known_total` of the others."""
-    with_words = posts.select("ingest_seq", distinct_tokens().alias("words"))
-    looked_up = WordTable(lexicon.select("word", "weight")).look_up(with_words, F.col("words"), "entries")
-    weights = F.array_compact("entries.weight")
-    known_weight = F.aggregate(weights, F.lit(0).cast("long"), lambda total, weight: total + weight)
-    return looked_up.select(
-        "ingest_seq",
-        F.size("words").alias("n_words"),
-        (known_weight / MAX_WEIGHT).alias("known_total"),
-        F.filter("words", lambda _, index: F.get("entries", index).isNull()).alias("unknown"),
+def _mean_per_word(links: DataFrame, post_total: Column) -> DataFrame:
+    """For each unknown word, the mean score of its posts."""
+    scored = links.select("word_id", "copies", (post_total / F.col("n_words")).alias("post_score"))
+    return scored.groupBy("word_id").agg(
+        (F.sum(F.col("post_score") * F.col("copies")) / F.sum("copies")).alias("score")
     )
-
-
-def _mean_per_word(by_post: DataFrame, post_total: Column) -> DataFrame:
-    """For each unknown word, its number of posts and the mean of their scores."""
-    links = by_post.select(F.explode("unknown").alias("word"), F.try_divide(post_total, "n_words").alias("score"))
-    return links.groupBy("word").agg(F.count("*").alias("n_posts"), F.avg("score").alias("score"))

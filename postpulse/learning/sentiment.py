@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import english
-from postpulse.functions import computed_once
 from postpulse.functions.ratios import COUNT_COLUMNS, label_counts, zero_fill
 from postpulse.functions.text import fold_case
-from postpulse.operators.lookup import MAX_INLINE_WORDS, WordTable
-from postpulse.operators.ordering import lowest_of_top
+from postpulse.operators.lookup import MAX_BROADCAST_BYTES, RowsByWord, WordTable
 from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE, require_columns
-from postpulse.session import scratch_tables
 from postpulse.sources.tables import replace_table
 
 _MODEL_SCHEMA = ", ".join(["word STRING", *(f"{name} BIGINT" for name in COUNT_COLUMNS)])
@@ -37,28 +34,20 @@ def _features() -> Column:
     return F.array_distinct(F.regexp_extract_all(marked, F.lit(rf"{_NEGATED}?\p{{L}}+"), 0))
 
 
-def train_sentiment_model(posts: DataFrame, path: str, max_words: int | None = MAX_INLINE_WORDS) -> None:
+def train_sentiment_model(posts: DataFrame, path: str) -> None:
     """Learn from the `text` and `sentiment` of `posts` in one pass, and save the model at `path`.
 
-    The model is a table of word counts per label. Its vocabulary is the `max_words` commonest
-    words; at the default size, labelling with it needs no shuffle. None keeps every word.
+    The model is a table of word counts per label, and keeps every word.
     """
     require_columns(posts, "text", "sentiment")
     words = posts.select("sentiment", F.explode(F.array_append(_features(), _EVERY_POST)).alias("word"))
-    counts = words.groupBy("word").agg(*label_counts())
-    if max_words is None:
-        replace_table(counts, path)
-        return
-    with scratch_tables(posts.sparkSession) as save:
-        counts = save(counts)
-        common = counts.where(F.col("n_posts") >= lowest_of_top(counts, F.col("n_posts"), max_words))
-        replace_table(common.orderBy(F.desc("n_posts"), "word").limit(max_words), path)
+    replace_table(words.groupBy("word").agg(*label_counts()), path)
 
 
 class SentimentModel:
     """A saved model, loaded as a scorer. A text with no word that it knows, the empty one included, is neutral."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         counts = spark.read.schema(_MODEL_SCHEMA).parquet(path)
         is_word = F.col("word") != _EVERY_POST
 
@@ -75,21 +64,18 @@ class SentimentModel:
 
         self._priors = {side: round(math.log(n_posts[f"n_{side}"] / n_posts["n_neutral"]) * _SCALE) for side in _SIDES}
         per_side = [evidence(f"n_{side}").alias(side) for side in _SIDES]
-        self._words = WordTable(counts.where(is_word).select("word", *per_side))
+        self._words = WordTable(counts.where(is_word).select("word", *per_side), max_broadcast_bytes)
 
     def label(self, posts: DataFrame) -> DataFrame:
         """Set `sentiment` to the likeliest label for `text`."""
         require_columns(posts, "text")
-        with_entries = self._words.look_up(posts, _features(), "_entries")
-        known = with_entries.withColumn("_known", computed_once(F.array_compact("_entries")))
-        sums = {
-            f"_{side}": F.aggregate(f"_known.{side}", F.lit(prior).cast("long"), lambda total, one: total + one)
-            for side, prior in self._priors.items()
-        }
-        positive, negative = F.col("_positive"), F.col("_negative")
+        by_word = RowsByWord(posts, _features())
+        known = by_word.keep(self._words.look_up(by_word.words, "_entry"), F.col("_entry").isNotNull())
+        sums = {f"_{side}": F.col(f"_entry.{side}") for side in _SIDES}
+        positive, negative = (F.col(f"_{side}") + self._priors[side] for side in _SIDES)
         sentiment = (
-            F.when((F.size("_known") == 0) | (F.greatest(positive, negative) <= 0), NEUTRAL)
+            F.when(positive.isNull() | (F.greatest(positive, negative) <= 0), NEUTRAL)
             .when(positive >= negative, POSITIVE)
             .otherwise(NEGATIVE)
         )
-        return known.withColumns(sums).withColumn("sentiment", sentiment).drop("_entries", "_known", *sums)
+        return by_word.gather(known, sums).withColumn("sentiment", sentiment).drop(*sums)

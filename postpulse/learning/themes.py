@@ -1,4 +1,4 @@
-"""Finding themes in the texts alone: groups of words that turn up together far more often than by chance.
+"""Finding themes beyond the senders' topics: groups of words that meet far more often than their topics explain.
 
 Posts are too short for topic models that infer a mixture per document, so this works on the words.
 Every word links to the commoner word that it is most surely associated with. The links form trees,
@@ -7,13 +7,14 @@ and a tree is a theme, named by the word at its root.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postpulse import english
 from postpulse.functions.ratios import label_counts, label_percentages, percent, summed_label_counts
 from postpulse.functions.text import tokens
-from postpulse.operators.lookup import KeyJoin, WordTable
+from postpulse.operators.lookup import KeyJoin, RowsByWord, WordTable
+from postpulse.operators.ordering import top_per_group
 from postpulse.session import materialize, scratch_tables
 
 # Two words are together if they stand at most this far apart, not counting function words.
@@ -35,33 +36,76 @@ def _content_words() -> Column:
     return F.filter(words, lambda word: ~word.isin(ignored))
 
 
-def theme_words(posts: DataFrame, min_words: int = 3) -> DataFrame:
-    """Each `word` that belongs to a `theme` of at least `min_words` words, with its `n_texts`."""
+def describe_themes(posts: DataFrame, min_words: int = 3, n_shown_words: int = 10) -> DataFrame:
+    """Per `theme` of at least `min_words` words: its commonest `words`, its posts and their label percentages.
+
+    A post belongs to the theme of its commonest theme word; those with none make up the row with a
+    null theme. `main_topic_pct` is the share of a theme's posts that lie in its `main_topic`.
+    """
     with scratch_tables(posts.sparkSession) as save:
-        # A slogan counts once, however often it was posted.
-        texts = save(posts.select(_content_words().alias("words")).distinct())
-        words = save(_word_counts(texts))
-        roots = _follow_to_roots(_strongest_links(save(_neighbour_counts(texts)), words), save)
-        themes = roots.groupBy("theme").count().where(F.col("count") >= min_words - 1).select("theme")
-        members = roots.join(themes, "theme").unionByName(themes.withColumn("word", F.col("theme")))
-        return materialize(members.join(words, "word").select("theme", "word", "n_texts"))
-
-
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """Per word, the texts that hold it and the number of neighbours that it has in them."""
-    places = texts.select(F.size("words").alias("length"), F.posexplode("words").alias("index", "word"))
-    n_neighbours = F.least("index", F.lit(_REACH)) + F.least(F.col("length") - F.col("index") - 1, F.lit(_REACH))
-    return places.groupBy("word").agg(F.count("*").alias("n_texts"), F.sum(n_neighbours).alias("n_neighbours"))
-
-
-def _neighbour_counts(texts: DataFrame) -> DataFrame:
-    """How often two words, `first` and `second`, stand `together`. A text adds at most `_REACH` pairs per word."""
-    places = texts.select("words", F.posexplode("words").alias("index", "one"))
-    pairs = places.select("one", F.explode(F.slice("words", F.col("index") + 2, _REACH)).alias("other"))
+        # Each text is split once, and a slogan counts once per topic however often it was posted.
+        texts = save(posts.groupBy(_content_words().alias("words"), "topic").agg(*label_counts()))
+        members = save(_theme_words(texts, min_words, save))
+        by_word = RowsByWord(texts, F.col("words"))
+        in_themes = WordTable(members.select("word", "n_texts", "theme")).look_up(by_word.words, "member")
+        placed = by_word.gather(by_word.keep(in_themes, F.col("member").isNotNull()), maxima={"top": F.col("member")})
+        per_topic = placed.groupBy(F.col("top.theme").alias("theme"), "topic").agg(*summed_label_counts())
+        main = F.max(F.when(F.col("topic").isNotNull(), F.struct("n_posts", "topic")))
+        themes = per_topic.groupBy("theme").agg(*summed_label_counts(), main.alias("main"))
+
+        shown = top_per_group(members, "theme", [F.desc("n_texts"), F.col("word")], n_shown_words)
+        in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+        word_lists = shown.groupBy("theme").agg(F.array_join(in_order, " ").alias("words"))
+        described = themes.join(word_lists, "theme", "left").select(
+            "theme",
+            "words",
+            "n_posts",
+            *label_percentages(),
+            F.col("main.topic").alias("main_topic"),
+            percent("main.n_posts", "n_posts").alias("main_topic_pct"),
+        )
+        return materialize(described)
+
+
+def _theme_words(texts: DataFrame, min_words: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each `word` that belongs to a `theme`, with its `n_texts`."""
+    # A hash stands for the topic in the joins, which also gives the posts without one a key.
+    places = texts.select(F.xxhash64("topic").alias("topic"), "words", F.posexplode("words").alias("index", "word"))
+    in_topics = save(_word_counts(places))
+    words = save(in_topics.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n_texts", "n_neighbours"))))
+    pairs = save(_pairs_beyond_topics(places, in_topics, save))
+    roots = _follow_to_roots(_strongest_links(pairs, words), save)
+    themes = roots.groupBy("theme").count().where(F.col("count") >= min_words - 1).select("theme")
+    members = KeyJoin(roots, themes, "theme")(roots, themes).unionByName(themes.withColumn("word", F.col("theme")))
+    return members.join(words, "word").select("theme", "word", "n_texts")
+
+
+def _word_counts(places: DataFrame) -> DataFrame:
+    """Per topic and word, the texts that hold it and the number of neighbours that it has in them."""
+    n_neighbours = F.least("index", F.lit(_REACH)) + F.least(F.size("words") - F.col("index") - 1, F.lit(_REACH))
+    return places.groupBy("topic", "word").agg(F.count("*").alias("n_texts"), F.sum(n_neighbours).alias("n_neighbours"))
+
+
+def _pairs_beyond_topics(places: DataFrame, in_topics: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """How often two words, `first` and `second`, stand `together`, and how often they would `by_topic` alone.
+
+    A text adds at most `_REACH` pairs per word. Two words of one topic's vocabulary meet often in the
+    whole store, but no more often than chance has it within that topic.
+    """
+    near = places.select("topic", "word", F.explode(F.slice("words", F.col("index") + 2, _REACH)).alias("other"))
+    pairs = near.groupBy("topic", F.least("word", "other").alias("first"), F.greatest("word", "other").alias("second"))
+    pairs = save(pairs.agg(F.count("*").alias("together")))
+    for side in ("first", "second"):
+        pairs = pairs.withColumn("key", F.xxhash64("topic", side))
+        counts = in_topics.select(F.xxhash64("topic", "word").alias("key"), F.col("n_neighbours").alias(f"n_{side}"))
+        pairs = KeyJoin(pairs, counts, "key")(pairs, counts)
+    sizes = in_topics.groupBy("topic").agg(F.sum("n_neighbours").alias("n_all"))
+    by_topic = F.sum(F.col("n_first") / F.col("n_all") * F.col("n_second"))
     return (
-        pairs.groupBy(F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= _MIN_TOGETHER)
+        KeyJoin(pairs, sizes, "topic")(pairs, sizes)
+        .groupBy("first", "second")
+        .agg(F.sum("together").alias("together"), by_topic.alias("by_topic"))
+        .where((F.col("together") >= _MIN_TOGETHER) & (F.col("together") >= F.col("by_topic") * _MIN_LIFT))
     )
 
 
@@ -72,11 +116,13 @@ def _strongest_links(pairs: DataFrame, words: DataFrame) -> DataFrame:
         pairs = KeyJoin(pairs, described, side)(pairs, described)
     rarer, commoner = F.least("first_word", "second_word"), F.greatest("first_word", "second_word")
     all_neighbours = words.agg(F.sum("n_neighbours")).scalar()
+    # `by_topic` covers only the topics in which the two did meet, so it is too low for words used in all.
+    by_chance = rarer["n_neighbours"] / all_neighbours * commoner["n_neighbours"]
     judged = pairs.select(
         rarer["word"].alias("word"),
         commoner["word"].alias("theme"),
         "together",
-        (rarer["n_neighbours"] / all_neighbours * commoner["n_neighbours"]).alias("expected"),
+        F.greatest("by_topic", by_chance).alias("expected"),
     )
     together, expected = F.col("together"), F.col("expected")
     sureness = together * F.log(together / expected) - together + expected
@@ -91,34 +137,8 @@ def _follow_to_roots(links: DataFrame, save: Callable[[DataFrame], DataFrame]) -
     """
     links = save(links)
     while True:
-        onward = links.select(F.col("word").alias("theme"), F.col("theme").alias("further"))
-        followed = links.join(onward, "theme", "left")
-        if followed.where(F.col("further").isNotNull()).isEmpty():
-            return links
+        onward, jumps = links.select(F.col("word").alias("theme"), F.col("theme").alias("further")), Observation()
+        followed = KeyJoin(links, onward, "theme")(links, onward, "left").observe(jumps, F.count("further").alias("n"))
         links = save(followed.select("word", F.coalesce("further", "theme").alias("theme")))
-
-
-def describe_themes(posts: DataFrame, n_shown_words: int = 10) -> DataFrame:
-    """Per `theme`: its commonest `words`, its posts and their label percentages, and its `main_topic`.
-
-    A post belongs to the theme of its commonest theme word; those with none make up the row with a
-    null theme. A low `main_topic_pct` marks a theme that cuts across the senders' topics.
-    """
-    members = theme_words(posts)
-    in_posts = WordTable(members.select("word", "n_texts", "theme")).look_up(posts, _content_words(), "members")
-    per_topic = in_posts.groupBy(F.array_max("members")["theme"].alias("theme"), "topic").agg(*label_counts())
-    main = F.max(F.when(F.col("topic").isNotNull(), F.struct("n_posts", "topic")))
-    themes = per_topic.groupBy("theme").agg(*summed_label_counts(), main.alias("main"))
-
-    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("n_texts"), "word"))
-    shown = members.withColumn("place", place).where(F.col("place") <= n_shown_words)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    word_lists = shown.groupBy("theme").agg(F.array_join(in_order, " ").alias("words"))
-    return themes.join(word_lists, "theme", "left").select(
-        "theme",
-        "words",
-        "n_posts",
-        *label_percentages(),
-        F.col("main.topic").alias("main_topic"),
-        percent("main.n_posts", "n_posts").alias("main_topic_pct"),
-    )
+        if not jumps.get["n"]:
+            return links

@@ -56,14 +56,23 @@ PANELS = {
 }
 
 
-def panels(posts: DataFrame) -> dict[str, DataFrame]:
+# The two series without their empty buckets, for a store in which stray times stretch them over decades.
+SPARSE_PANELS = PANELS | {
+    "volume": PANELS["volume"]._replace(compute=series.volume_counts),
+    "positive_share": PANELS["positive_share"]._replace(
+        compute=lambda window: series.with_positive_share(series.positive_counts(window))
+    ),
+}
+
+
+def panels(posts: DataFrame, layout: Mapping[str, Panel] = PANELS) -> dict[str, DataFrame]:
     """Every dashboard table by name, over those of `posts` that have a valid time.
 
     Without such posts every table is empty. Without a `timestamp` column all posts count and only
     the two series are empty.
     """
     window = drop_invalid_time(posts)
-    return {name: panel.compute(window) for name, panel in PANELS.items()}
+    return {name: panel.compute(window) for name, panel in layout.items()}
 
 
 def figures(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,3 +84,9 @@ def figures(tables: Mapping[str, DataFrame]) -> DataFrame:
         return tables[name].selectExpr(f"'{name}' AS panel", *keys, f"CAST({figure} AS DOUBLE) AS value")
 
     return reduce(DataFrame.union, (long_form(name, panel.figure) for name, panel in PANELS.items() if panel.figure))
+
+
+def figures_and_feed(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `figures`, and as panel "feed" the feed's rows, with their `position` and `text` and no `value`."""
+    both = figures(tables).unionByName(tables["feed"].withColumn("panel", F.lit("feed")), allowMissingColumns=True)
+    return both.select("panel", *_FIGURE_KEYS, "position", "text", "value")

@@ -1,21 +1,20 @@
 """Looking rows and words up in a table whose size is not known in advance."""
 
-import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
 
-from postpulse.functions.messages import fingerprint
 from postpulse.operators.sketches import frequent_items
 
 MAX_BROADCAST_BYTES = 64 << 20
-MAX_INLINE_WORDS = 50_000
-MAX_INLINE_ENTRY_BYTES = 1_024
 
 _HOT_SHARE = 0.0005
 _SALTS = 256
 
+# The two halves of a row's fingerprint, and the task that read it.
+_ROW_KEY = ("_key", "_other_key", "_task")
+
 
 class KeyJoin:
     """A many-to-one join on `key` that no hot key can stall.
@@ -26,10 +25,15 @@ class KeyJoin:
     """
 
     def __init__(
-        self, rows: DataFrame, table: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        key: str,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        table_bytes: int | None = None,
     ) -> None:
         self._key = key
-        self._broadcast = max_broadcast_bytes > 0 and _bytes_as_json(table) <= max_broadcast_bytes
+        self._broadcast = (_bytes_as_json(table) if table_bytes is None else table_bytes) < max_broadcast_bytes
         self._salts = None if self._broadcast else F.when(_is_hot(rows, key), _SALTS).otherwise(1)
 
     def __call__(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -51,68 +55,58 @@ def _bytes_as_json(table: DataFrame) -> int:
 
 
 class WordTable:
-    """A table with one row per `word`, in which whole texts can be looked up word by word.
+    """A table of any size with one row per `word`. Its size decides only between a broadcast and a shuffle."""
+
+    def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+        self._table = table.select("word", F.struct(*table.drop("word").columns).alias("entry"))
+        self._sizes = max_broadcast_bytes, _bytes_as_json(table)
+
+    def look_up(self, words: DataFrame, name: str, column: str = "_word") -> DataFrame:
+        """Add `name`: a struct of the table's row for the word in `column`, or null."""
+        table = self._table.toDF(column, name)
+        return KeyJoin(words, table, column, *self._sizes)(words, table, "left")
+
 
-    A small table travels with the query as a hash table, so a lookup needs no shuffle and also
-    works on streams. A table too large for that is joined instead, with equal results.
+class RowsByWord:
+    """Rows taken apart into one row per word, to be joined with word tables and then put together again.
+
+    A row travels only with its first word, and is found again by a fingerprint of its content. Unlike a
+    running number, that is the same when a task is retried. The rows are scanned once and shuffled once.
     """
 
-    def __init__(
-        self,
-        table: DataFrame,
-        max_inline_words: int = MAX_INLINE_WORDS,
-        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    ) -> None:
-        self._table = table.select("word", F.struct(*table.drop("word").columns).alias("_entry"))
-        self._max_broadcast_bytes = max_broadcast_bytes
-        self._inline = self._inline_buckets(max_inline_words)
-
-    @property
-    def works_on_streams(self) -> bool:
-        """Whether the table is small enough for lookups that need no join."""
-        return self._inline is not None
-
-    def _inline_buckets(self, max_words: int) -> tuple[Column, int] | None:
-        """The table as a constant array of small maps, and its length; None if it is too large.
-
-        Spark searches a map entry by entry, so one map of all words would make each lookup slow.
-        """
-        as_json = F.to_json(F.create_map("word", "_entry"))
-        bounded = F.when(F.octet_length(as_json) <= MAX_INLINE_ENTRY_BYTES, as_json)
-        entries = self._table.select(F.hash("word"), bounded).limit(max_words + 1).collect()
-        if len(entries) > max_words or any(entry is None for _, entry in entries):
-            return None
-        buckets: list[dict] = [{} for _ in range(len(entries) // 2 + 1)]
-        for word_hash, entry in entries:
-            buckets[word_hash % len(buckets)].update(json.loads(entry))
-        shape = ArrayType(MapType(StringType(), self._table.schema["_entry"].dataType))
-        return F.from_json(F.lit(json.dumps(buckets)), shape), len(buckets)
-
-    def look_up(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
-        """Add `name`: for each element of the array `words`, a struct of its table row, or null."""
-        if self._inline is None:
-            return self._look_up_by_join(rows, words, name)
-        buckets, size = self._inline
-        return rows.withColumn(
-            name, F.transform(words, lambda word: F.get(buckets, F.pmod(F.hash(word), F.lit(size)))[word])
+    def __init__(self, rows: DataFrame, words: Column, n_earlier: int = 0) -> None:
+        """`self.words` has each `_word`, and the `n_earlier` words before it as `_back_1` and so on."""
+        self._columns = rows.columns
+        content = [part for name in self._columns for part in (rows[name].isNull(), rows[name])]
+        keys = [F.xxhash64(F.lit(0), *content), F.xxhash64(F.lit(1), *content), F.spark_partition_id()]
+        keyed = rows.select("*", words.alias("_words"), *(key.alias(name) for key, name in zip(keys, _ROW_KEY)))
+        placed = keyed.select("*", F.posexplode_outer("_words").alias("_place", "_word"))
+        is_first = F.coalesce("_place", F.lit(0)) == 0
+        self.words = placed.select(
+            *_ROW_KEY,
+            is_first.alias("_is_first"),
+            *(F.when(is_first, placed[name]).alias(name) for name in self._columns),
+            "_word",
+            *(F.get("_words", F.col("_place") - back).alias(f"_back_{back}") for back in range(1, n_earlier + 1)),
         )
 
-    def _look_up_by_join(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
-        """Look each distinct text up once, then hand the entries to every row that has that text."""
-        if rows.isStreaming:
-            raise ValueError(
-                "this word table is too large to apply to a stream; apply it to each micro-batch, "
-                "as the labelling job does, and let other jobs follow that job's store"
-            )
-        keyed = rows.withColumn("_words", words).withColumn("_text", fingerprint(F.to_json("_words")))
-        occurrences = (
-            keyed.select("_text", "_words")
-            .distinct()
-            .select("_text", F.posexplode_outer("_words").alias("_index", "word"))
+    @staticmethod
+    def keep(words: DataFrame, condition: Column) -> DataFrame:
+        """Drop the words that do not matter, without losing the row of any text."""
+        return words.where(condition | F.col("_is_first"))
+
+    def gather(
+        self, words: DataFrame, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """The original rows with sums and maxima over their words. Sums are doubles; both are null without values."""
+        sums, maxima = sums or {}, maxima or {}
+        # Equal rows of one task share a key, so each sum is divided among them.
+        copies = F.count_if("_is_first")
+        gathered = words.groupBy(*_ROW_KEY).agg(
+            *(F.first(name, ignorenulls=True).alias(name) for name in self._columns),
+            *((F.sum(value) / copies).alias(name) for name, value in sums.items()),
+            *(F.max(value).alias(name) for name, value in maxima.items()),
+            copies.cast("int").alias("_copies"),
         )
-        join_words = KeyJoin(occurrences, self._table, "word", self._max_broadcast_bytes)
-        in_order = F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("_index", "_entry"))))
-        entries = join_words(occurrences, self._table, "left").groupBy("_text").agg(in_order["_entry"].alias(name))
-        # There is an entry per distinct text, so this side grows with the data and is never broadcast.
-        join_texts = KeyJoin(keyed, entries, "_text", max_broadcast_bytes=0)
-        return join_texts(keyed.drop("_words"), entries).select(*rows.columns, name)
+        repeated = gathered.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), "_copies")))
+        return repeated.select(*self._columns, *sums, *maxima)

@@ -10,15 +10,16 @@ from collections.abc import Callable
 from typing import Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse import english
 from postpulse.functions import computed_once
-from postpulse.functions.polarity import INTENSIFIER, NEGATOR, label, mean_polarity, text_score, word_scores
-from postpulse.functions.ratios import count_label, percent
+from postpulse.functions.polarity import INTENSIFIER, NEGATOR, label, mean_polarity, word_score
+from postpulse.functions.ratios import count_label, percent, zero_fill
 from postpulse.functions.text import tokens
-from postpulse.operators.lookup import MAX_INLINE_WORDS, WordTable
+from postpulse.operators.lookup import MAX_BROADCAST_BYTES, RowsByWord, WordTable
 from postpulse.schema import LABELS, require_columns, require_label
 
 
@@ -27,55 +28,62 @@ class Scorer(Protocol):
         """Set `sentiment` from `text`, keeping every row and every other column."""
 
 
+def label_source(scorer: Scorer | None) -> str:
+    """The column from which a job gets its labels: the text if it has a scorer, and else the stored label."""
+    return "text" if scorer else "sentiment"
+
+
 class LexiconScorer:
     """Scores texts with a lexicon of `word` and `weight`, and modifiers of `word` and `kind`.
 
-    Weights are integers from -100 to 100, and a kind is "negator" or "intensifier". With up to
-    `max_inline_words` words, scoring is a plain projection: no shuffle and no Python.
+    Weights are integers from -100 to 100, and a kind is "negator" or "intensifier". The words of the
+    texts are joined with both tables, in the JVM. A stream is scored one micro-batch at a time.
     """
 
     def __init__(
-        self, lexicon: DataFrame, modifiers: DataFrame | None = None, max_inline_words: int = MAX_INLINE_WORDS
+        self, lexicon: DataFrame, modifiers: DataFrame | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
     ) -> None:
         require_columns(lexicon, "word", "weight")
         modifiers = english_modifiers(lexicon.sparkSession) if modifiers is None else modifiers
         require_columns(modifiers, "word", "kind")
-        words = (
-            lexicon.select("word", "weight")
-            .unionByName(modifiers.select("word", "kind"), allowMissingColumns=True)
-            .where(F.col("word").isNotNull())
-            .groupBy("word")
-            .agg(F.max("weight").alias("weight"), F.max("kind").alias("kind"))
-        )
-        self._words = WordTable(words, max_inline_words)
 
-    @property
-    def works_on_streams(self) -> bool:
-        """False for a lexicon so large that it can only be applied to tables and micro-batches."""
-        return self._words.works_on_streams
+        def by_word(table: DataFrame, value: str) -> WordTable:
+            entries = table.dropna(subset=["word", value]).groupBy("word").agg(F.max(value).alias(value))
+            return WordTable(entries, max_broadcast_bytes)
+
+        self._weights, self._kinds = by_word(lexicon, "weight"), by_word(modifiers, "kind")
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Add `hits`, the number of words with a weight, `polarity` in [-1, 1], and `sentiment`."""
-        hits, total = F.col("_score.hits"), F.col("_score.total")
+        hits, total = zero_fill("_hits").cast("long"), F.col("_total")
         scores = {"hits": hits, "polarity": mean_polarity(total, hits), "sentiment": label(total)}
-        return self._with_score(posts).withColumns(scores).drop("_score")
+        return self._with_totals(posts).withColumns(scores).drop("_hits", "_total")
 
     def label(self, posts: DataFrame) -> DataFrame:
-        return self._with_score(posts).withColumn("sentiment", label("_score.total")).drop("_score")
+        return self._with_totals(posts).withColumn("sentiment", label("_total")).drop("_hits", "_total")
 
     def hits(self, posts: DataFrame) -> DataFrame:
         """Replace `text` with one row per weighted word in it: the `word` and its `score` there."""
         require_columns(posts, "text")
-        with_words = posts.withColumn("_tokens", tokens()).drop("text")
-        with_entries = self._words.look_up(with_words, F.col("_tokens"), "_entries")
-        scored = F.arrays_zip(F.col("_tokens").alias("word"), word_scores("_entries").alias("score"))
-        only_hits = F.filter(scored, lambda word: word["score"].isNotNull())
-        return with_entries.select(*posts.drop("text").columns, F.inline(only_hits))
-
-    def _with_score(self, posts: DataFrame) -> DataFrame:
+        others = posts.drop("text").columns
+        placed = posts.withColumn("_words", tokens()).select("*", F.posexplode("_words").alias("_place", "_word"))
+        earlier = (F.get("_words", F.col("_place") - back).alias(f"_back_{back}") for back in (1, 2))
+        weighted = self._weights.look_up(placed.select(*others, "_word", *earlier), "_entry")
+        scored = self._with_score(weighted.where(F.col("_entry").isNotNull()))
+        return scored.select(*others, F.col("_word").alias("word"), F.col("_score").alias("score"))
+
+    def _with_totals(self, posts: DataFrame) -> DataFrame:
         require_columns(posts, "text")
-        with_entries = self._words.look_up(posts, tokens(), "_entries")
-        return with_entries.withColumn("_score", computed_once(text_score("_entries"))).drop("_entries")
+        by_word = RowsByWord(posts, tokens(), n_earlier=2)
+        is_hit = F.col("_entry").isNotNull()
+        scored = self._with_score(by_word.keep(self._weights.look_up(by_word.words, "_entry"), is_hit))
+        return by_word.gather(scored, sums={"_hits": is_hit.cast("int"), "_total": F.col("_score")})
+
+    def _with_score(self, weighted: DataFrame) -> DataFrame:
+        for back in (1, 2):
+            weighted = self._kinds.look_up(weighted, f"_modifier_{back}", f"_back_{back}")
+        score = word_score(F.col("_entry.weight"), F.col("_modifier_1.kind"), F.col("_modifier_2.kind"))
+        return weighted.withColumn("_score", score)
 
 
 class FunctionScorer:
@@ -134,14 +142,14 @@ def textblob_scorer() -> FunctionScorer:
 
 def english_lexicon(spark: SparkSession) -> DataFrame:
     """The built-in opinion words as a table of `word` and `weight`."""
-    weights = [(word, weight) for weight, words in english.WORDS_BY_WEIGHT.items() for word in words.split()]
-    return spark.createDataFrame(weights, "word STRING, weight INT")
+    weights = {word: weight for weight, words in english.WORDS_BY_WEIGHT.items() for word in words.split()}
+    return spark.createDataFrame(pa.table({"word": list(weights), "weight": pa.array(weights.values(), pa.int32())}))
 
 
 def english_modifiers(spark: SparkSession) -> DataFrame:
     """The built-in negators and intensifiers as a table of `word` and `kind`."""
-    kinds = [(word, NEGATOR) for word in english.NEGATORS] + [(word, INTENSIFIER) for word in english.INTENSIFIERS]
-    return spark.createDataFrame(kinds, "word STRING, kind STRING")
+    kinds = dict.fromkeys(english.INTENSIFIERS, INTENSIFIER) | dict.fromkeys(english.NEGATORS, NEGATOR)
+    return spark.createDataFrame(pa.table({"word": list(kinds), "kind": list(kinds.values())}))
 
 
 def filter_label(posts: DataFrame, sentiment: str) -> DataFrame:

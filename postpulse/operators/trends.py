@@ -71,26 +71,24 @@ def volume_spikes(posts: DataFrame, min_posts: int = 5, factor: int = 3, baselin
     )
 
 
-def negative_periods(
-    posts: DataFrame,
-    min_posts: int = ALERT_MIN_POSTS,
-    min_share: Fraction = ALERT_NEGATIVE_SHARE,
-    length: int = HOUR,
-    slide: int = 15 * MINUTE,
-) -> DataFrame:
-    """Each topic's overlapping periods with at least `min_posts` posts. Also works on a stream.
-
-    `alert` says whether at least `min_share` of a period's posts are negative.
-    """
+def period_counts(posts: DataFrame, length: int = HOUR, slide: int = 15 * MINUTE) -> DataFrame:
+    """`n_posts` and `n_negative` for each topic's overlapping periods, named by their start in `datetime`."""
     period = F.window(F.timestamp_seconds(whole_seconds()), f"{length} seconds", f"{slide} seconds")
     counts = (
         drop_null_topic(drop_invalid_time(posts))
         .groupBy("topic", period)
         .agg(F.count("*").alias("n_posts"), count_label(NEGATIVE).alias("n_negative"))
     )
+    return counts.select("topic", F.col("window.start").alias("datetime"), "n_posts", "n_negative")
+
+
+def negative_periods(
+    counts: DataFrame, min_posts: int = ALERT_MIN_POSTS, min_share: Fraction = ALERT_NEGATIVE_SHARE
+) -> DataFrame:
+    """Of the `period_counts`, those with at least `min_posts` posts. `alert` says whether `min_share` are negative."""
     return counts.where(F.col("n_posts") >= min_posts).select(
         "topic",
-        F.col("window.start").alias("datetime"),
+        "datetime",
         "n_posts",
         percent("n_negative", "n_posts").alias("neg_pct"),
         (F.col("n_negative") * min_share.denominator >= F.col("n_posts") * min_share.numerator).alias("alert"),

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.jobs.dashboard import refresh_dashboard
 from postpulse.operators import metrics, recent, trends
-from postpulse.operators.dashboard import figures
+from postpulse.operators.dashboard import SPARSE_PANELS, figures, figures_and_feed
 from postpulse.plans.inputs import stored_posts
 from postpulse.session import new_folder
-from postpulse.sources.stores import ParquetStore
+from postpulse.sources.stores import ExportedStore, ParquetStore
 from postpulse.sources.tables import table_path
 
 
@@ -38,6 +38,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures(refresh_dashboard(spark, store, new_folder(spark, "dashboard")))
 
 
+def legacy_export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard over an export of the older store; returns its figures and its feed in one long table."""
+    export = ExportedStore(table_path(data_dir, "legacy_posts"))
+    return figures_and_feed(refresh_dashboard(spark, export, new_folder(spark, "dashboard"), layout=SPARSE_PANELS))
+
+
 def window_kpi_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline tiles as they stood after each arrival in the store's history."""
     return trends.replay_kpis(stored_posts(spark, data_dir))

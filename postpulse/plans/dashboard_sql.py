@@ -1,12 +1,14 @@
 """DuckDB equivalents of the reports in `dashboard`."""
 
 from postpulse.plans.inputs_sql import (
+    LEGACY_POSTS,
     VALID_TIME,
     WINDOW_POSTS,
     feed,
     gap_free_series,
     in_time_order,
     label_percentages,
+    sparse_series,
     topic_shares,
 )
 
@@ -22,8 +24,10 @@ WINDOW_TOPIC_SHARES = topic_shares(WINDOW_POSTS)
 
 WINDOW_FEED = feed(WINDOW_POSTS)
 
-DASHBOARD_FIGURES = f"""
-WITH posts AS ({WINDOW_POSTS}),
+
+def figures(window: str, series=gap_free_series) -> str:
+    return f"""
+WITH posts AS ({window}),
 pairs AS ({topic_shares("FROM posts")}),
 labels AS (SELECT unnest(['NEGATIF', 'NEUTRE', 'POSITIF']) AS sentiment),
 cells AS (
@@ -47,11 +51,30 @@ SELECT 'topic_share', topic, sentiment, NULL, pct FROM pairs
 UNION ALL
 SELECT 'matrix', topic, sentiment, NULL, coalesce(n_posts, 0) FROM cells LEFT JOIN pairs USING (topic, sentiment)
 UNION ALL
-SELECT 'volume', NULL, NULL, datetime, n_posts FROM ({gap_free_series("FROM posts", 60)})
+SELECT 'volume', NULL, NULL, datetime, n_posts FROM ({series("FROM posts", 60)})
+UNION ALL
+SELECT 'positive_share', NULL, NULL, datetime, pos_pct FROM ({series("FROM posts", 300)})
+"""
+
+
+def figures_and_feed(window: str, series=gap_free_series) -> str:
+    return f"""
+SELECT panel, topic, sentiment, datetime, CAST(NULL AS INTEGER) AS position, CAST(NULL AS VARCHAR) AS text, value
+FROM ({figures(window, series)})
 UNION ALL
-SELECT 'positive_share', NULL, NULL, datetime, pos_pct FROM ({gap_free_series("FROM posts", 300)})
+SELECT 'feed', topic, sentiment, datetime, position, text, NULL FROM ({feed(window)})
 """
 
+
+DASHBOARD_FIGURES = figures(WINDOW_POSTS)
+
+LEGACY_DASHBOARD = figures_and_feed(
+    f"""
+    SELECT *, store_id AS ingest_seq FROM (FROM ({LEGACY_POSTS}) ORDER BY store_id DESC LIMIT 2000) WHERE {VALID_TIME}
+    """,
+    sparse_series,
+)
+
 KPIS_AFTER_EACH_ARRIVAL = f"""
 SELECT ingest_seq, count(sentiment) OVER newest AS n_posts, {label_percentages("OVER newest")}
 FROM (SELECT ingest_seq, CASE WHEN {VALID_TIME} THEN sentiment END AS sentiment FROM stored_posts)

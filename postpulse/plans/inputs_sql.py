@@ -124,6 +124,15 @@ def gap_free_series(posts: str, width: int) -> str:
     """
 
 
+def sparse_series(posts: str, width: int) -> str:
+    """`datetime`, `n_posts` and `pos_pct` for the buckets that have posts."""
+    return f"""
+    SELECT make_timestamp({bucket(width)} * 1000000) AS datetime, count(*) AS n_posts,
+           {percent(count_of("POSITIF"), "count(*)")} AS pos_pct
+    FROM ({posts}) WHERE {VALID_TIME} GROUP BY ALL
+    """
+
+
 def feed(window: str) -> str:
     return f"""
     SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, ingest_seq DESC) AS INTEGER) AS position,

@@ -13,7 +13,7 @@ from postpulse.learning.themes import describe_themes
 from postpulse.learning.topics import TopicModel
 from postpulse.plans.inputs import stored_posts, stored_texts
 from postpulse.session import new_folder
-from postpulse.sources.tables import replace_table
+from postpulse.sources.tables import read_table, replace_table, spread
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +53,10 @@ def forecast_topic_volume(spark: SparkSession, data_dir: str, day: date = date(2
 
 
 def discover_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes found in the texts alone, with their typical words, volume and label percentages."""
+    """Themes that the senders' topics do not explain, with their typical words, volume and label percentages."""
     return describe_themes(stored_texts(spark, data_dir))
+
+
+def discover_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stories that run across topics in the later store, with their words, volume and label percentages."""
+    return describe_themes(spread(read_table(spark, data_dir, "story_posts")))

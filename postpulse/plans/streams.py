@@ -1,9 +1,6 @@
 """Reports that replay a table through a streaming job and return what the job has written by the end."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.jobs.dashboard import read_panels
 from postpulse.jobs.messages import label_new_messages, publish
@@ -51,18 +48,6 @@ def _label_log(spark: SparkSession, data_dir: str, scorer: Scorer, drop_resends:
     return posts_by_offset(spark, store)
 
 
-def _replay_labelled(
-    spark: SparkSession, data_dir: str, start_job: Callable[[DataFrame], StreamingQuery], runs: int = 1
-) -> None:
-    """Feed a job the labelled message log: labelled inside its stream, or through a store if the lexicon is huge."""
-    scorer = lexicon_scorer(spark, data_dir)
-    if scorer.works_on_streams:
-        log = messages(spark, data_dir)
-        replay(log, lambda staged: start_job(scorer.label(decode_posts(staged.stream()))), "log_offset", runs=runs)
-    else:
-        replay(_label_log(spark, data_dir, scorer), lambda staged: start_job(staged.stream()), "log_offset", runs=runs)
-
-
 def stream_enrich_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the message log as a stream; returns the store."""
     return _label_log(spark, data_dir, lexicon_scorer(spark, data_dir))
@@ -161,14 +146,25 @@ def stream_volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_positive_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the message stream and keep the five-minute positive share current."""
     output, checkpoint = job_folders(spark, "positive-share")
-    _replay_labelled(spark, data_dir, lambda posts: metrics.start_positive_share(posts, output, checkpoint))
+    scorer = lexicon_scorer(spark, data_dir)
+    replay(
+        messages(spark, data_dir),
+        lambda log: metrics.start_positive_share(decode_posts(log.stream()), output, checkpoint, scorer=scorer),
+        order="log_offset",
+    )
     return metrics.read_positive_share(spark, output).drop("n_positive")
 
 
 def stream_topic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the message stream and keep the topic by label counts current, over two runs."""
     output, checkpoint = job_folders(spark, "topic-matrix")
-    _replay_labelled(spark, data_dir, lambda posts: metrics.start_topic_matrix(posts, output, checkpoint), runs=2)
+    scorer = lexicon_scorer(spark, data_dir)
+    replay(
+        messages(spark, data_dir),
+        lambda log: metrics.start_topic_matrix(decode_posts(log.stream()), output, checkpoint, scorer=scorer),
+        order="log_offset",
+        runs=2,
+    )
     return metrics.read_topic_matrix(spark, output)
 
 

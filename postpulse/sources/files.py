@@ -1,5 +1,7 @@
 """File operations through Hadoop's file system API, so that any path Spark can write to will do."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -37,18 +39,33 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    return [path.rpartition("/")[2] for path in _paths(spark, system.listStatus(location))]
+
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+    """The entries below `folder` that match a glob such as "*/_SUCCESS", each as its names from there down."""
+    system, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    depth = pattern.count("/") + 1
+    return [path.split("/")[-depth:] for path in _paths(spark, system.globStatus(location))]
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to `folder` ran to its end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """Fetched from the JVM as one string, since a call per entry would take seconds for a long listing."""
+    if not statuses:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
-def is_unfinished(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to `folder` is under way or was cut short, which leaves its working folder there."""
-    names = names_in(spark, folder)
-    return SUCCESS_MARKER not in names and (not names or any(name.startswith("_") for name in names))
+def is_unfinished(names: list[str]) -> bool:
+    """Whether a folder with these entries is being written or was cut short, which leaves a working folder there."""
+    return SUCCESS_MARKER not in names and any(name.startswith("_") for name in names)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,13 +1,13 @@
 """A Parquet table whose rows can be upserted and withdrawn by key."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from postpulse.sources import files
+from postpulse.functions.ratios import zero_fill
+from postpulse.sources.slots import Slots, Version
 from postpulse.sources.tables import overwriting
 
 _CHANGES = "changes"
@@ -15,17 +15,13 @@ _SNAPSHOT = "snapshot"
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-
-
 class KeyedTable:
-    """Each upsert writes only its changed rows, into a folder named by its version number.
+    """Each upsert writes only its changed rows, as a numbered version.
 
     A reader takes every key's newest row. A version counts once its write is complete, so a crash
     leaves the table as it was, and writing the same version again changes nothing. Now and then a
-    version holds the whole table instead, which bounds the folders that a reader opens.
+    version holds the whole table instead, which bounds the versions that a reader opens. There are
+    slots for twice that many, so a version is overwritten only long after it was superseded.
     """
 
     def __init__(self, path: str, schema: StructType | str, key: Sequence[str], snapshot_every: int = 20) -> None:
@@ -33,55 +29,56 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
         self._snapshot_every = snapshot_every
-        self._written: set[_Version] = set()
+        self._slots = Slots(path, 2 * snapshot_every + 1, "rows")
 
     def latest_version(self, spark: SparkSession) -> int | None:
         """The number of the newest complete version; None for a new table."""
-        versions = self._current_versions(spark)
+        versions = self._slots.versions(spark)
         return versions[0].number if versions else None
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the version `before`."""
-        versions = self._current_versions(spark, before)
-        return self._merged(self._rows_of(spark, versions), len(versions)).select(*self._schema.fieldNames())
+    def read(self, spark: SparkSession, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the version `before`. `keys` picks rows before they merge."""
+        versions = _since_snapshot(self._slots.versions(spark), before)
+        rows = self._rows_of(spark, versions)
+        if keys is not None:
+            rows = rows.join(keys, self._key, "left_semi")
+        return self._merged(rows, len(versions)).select(*self._schema.fieldNames())
 
     def upsert(self, changes: DataFrame, version: int, removed: Column | None = None) -> None:
         """Put `changes`, one row per key, into the table. Where `removed` holds, take the key out instead."""
         spark = changes.sparkSession
-        earlier = self._current_versions(spark)
-        if earlier and earlier[0].number > version:
+        versions = self._slots.versions(spark)
+        if versions and versions[0].number > version:
             raise RuntimeError(f"{self.path} is ahead of version {version}; was it written with another checkpoint?")
-        if earlier and earlier[0].number == version:
-            earlier = self._current_versions(spark, before=version)
+        is_repeat = versions and versions[0].number == version
+        earlier = _since_snapshot(versions, before=version)
         rows = changes.select(
             *self._schema.fieldNames(),
             F.lit(version).cast("long").alias("_version"),
             (F.lit(False) if removed is None else removed).alias("_removed"),
         )
-        written = _Version(version, _SNAPSHOT if len(earlier) >= self._snapshot_every else _CHANGES)
-        if written.kind == _SNAPSHOT:
+        kind = _SNAPSHOT if len(earlier) >= self._snapshot_every else _CHANGES
+        if kind == _SNAPSHOT:
             rows = self._merged(self._rows_of(spark, earlier).union(rows), len(earlier) + 1)
+        written = Version(version, kind, versions[0].slot if is_repeat else self._slots.free_slot(versions))
         overwriting(rows).parquet(self._folder(written))
-        self._written.add(written)
-        if written.kind == _SNAPSHOT:
-            self._remove_own_versions(spark, before=earlier[-1].number)
-
-    def _folder(self, version: _Version) -> str:
-        return f"{self.path}/{version.number:012d}.{version.kind}"
-
-    def _current_versions(self, spark: SparkSession, before: int | None = None) -> list[_Version]:
-        """The complete versions from the newest back to the last snapshot."""
-        names = (name.partition(".") for name in files.names_in(spark, self.path))
-        listed = [_Version(int(number), kind) for number, _, kind in names if kind in (_CHANGES, _SNAPSHOT)]
-        current = []
-        for version in sorted(listed, reverse=True):
-            if (before is None or version.number < before) and files.is_complete(spark, self._folder(version)):
-                current.append(version)
-                if version.kind == _SNAPSHOT:
-                    break
-        return current
-
-    def _rows_of(self, spark: SparkSession, versions: Sequence[_Version]) -> DataFrame:
+        self._slots.mark(spark, written)
+
+    def add(self, counts: DataFrame, version: int) -> None:
+        """Add `counts`, one row per non-null key, to what the table held before `version`. A repeat adds nothing."""
+        names = [name for name in self._schema.fieldNames() if name not in self._key]
+        held = self.read(counts.sparkSession, before=version).select(*self._key, F.struct(*names).alias("_held"))
+        sums = {name: F.col(name) + zero_fill(f"_held.{name}") for name in names}
+        self.upsert(counts.join(held, self._key, "left").withColumns(sums), version)
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """The rows that the newest version wrote: all that it changed, and at times the others too."""
+        return self._merged(self._rows_of(spark, self._slots.versions(spark)[:1]), 1).select(*self._schema.fieldNames())
+
+    def _folder(self, version: Version) -> str:
+        return f"{self._slots.folder(version.slot)}/{self._slots.table}"
+
+    def _rows_of(self, spark: SparkSession, versions: Sequence[Version]) -> DataFrame:
         schema = StructType([*self._schema.fields, *_BOOKKEEPING])
         return spark.read.schema(schema).parquet(*map(self._folder, versions))
 
@@ -91,8 +88,13 @@ class KeyedTable:
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return rows.where(~F.col("_removed"))
 
-    def _remove_own_versions(self, spark: SparkSession, before: int) -> None:
-        """Drop superseded folders that this object wrote. Those that a reader may still be using stay."""
-        for version in [version for version in self._written if version.number < before]:
-            files.remove_own(spark, self._folder(version))
-            self._written.remove(version)
+
+def _since_snapshot(versions: Sequence[Version], before: int | None) -> list[Version]:
+    """The versions from the newest one below `before` back to the last snapshot."""
+    current = []
+    for version in versions:
+        if before is None or version.number < before:
+            current.append(version)
+            if version.kind == _SNAPSHOT:
+                break
+    return current

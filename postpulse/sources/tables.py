@@ -8,6 +8,7 @@ from postpulse.sources import files
 
 TABLE_SCHEMAS: dict[str, StructType | str] = {
     "stored_posts": STORED_POST,
+    "story_posts": STORED_POST,
     "post_messages": LOGGED_MESSAGE,
     "outgoing_posts": SENT_POST,
     "legacy_posts": "store_id STRING, text STRING, topic STRING, timestamp STRING, sentiment STRING",
@@ -21,6 +22,9 @@ _SMALL_BYTES_PER_CORE = 32 << 20
 # A backlog is worked off in batches of this size, each of which is saved as progress.
 _BYTES_PER_BATCH = 256 << 30
 
+# By default a stream skips files that are a week older than the newest, as restored or moved ones often are.
+_ANY_AGE = "365000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -78,7 +82,8 @@ def stream_files(
 ) -> DataFrame:
     """Read the files below `path` as a stream, each once, as they appear. The folder may be yet to come."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
-    reader = spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup=True, **limit)
+    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_AGE, **limit}
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
     if files.is_file(spark, path):
         # Spark streams a single file only if it is named by a pattern.
         folder, separator, name = path.rpartition("/")

@@ -11,16 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.ratios import COUNT_COLUMNS, label_percentages
 from postpulse.functions.times import is_valid_time
-from postpulse.jobs.dashboard import write_panels
+from postpulse.jobs.dashboard import new_refresh, read_panels, write_panels
 from postpulse.operators.dashboard import PANELS
 from postpulse.operators.messages import decode_posts
 from postpulse.operators.metrics import drop_null_topic
 from postpulse.operators.ordering import top_per_group
 from postpulse.operators.recent import FEED_POSTS, WINDOW_POSTS, latest_posts, newest
-from postpulse.operators.scoring import Scorer
+from postpulse.operators.scoring import Scorer, label_source
 from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE, require_columns
 from postpulse.sources.keyed import KeyedTable
-from postpulse.sources.tables import overwriting, read_result, replace_table
+from postpulse.sources.tables import overwriting, replace_table
 from postpulse.streaming.labelling import with_ingest_seq
 from postpulse.streaming.running import Trigger, every, for_each_batch
 
@@ -46,10 +46,11 @@ def advance_window(batch: DataFrame, batch_id: int, checkpoint: str, n: int) ->
 def start_dashboard(
     posts: DataFrame, output: str, checkpoint: str, *, n: int = WINDOW_POSTS, trigger: Trigger = every(REFRESH_SECONDS)
 ) -> StreamingQuery:
-    """Replace every dashboard table under `output` whenever stored posts arrive, until stopped."""
+    """Publish a whole refresh under `output` whenever stored posts arrive, until stopped."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_panels(advance_window(batch, batch_id, checkpoint, n), output)
+        with new_refresh(batch.sparkSession, output) as folder:
+            write_panels(advance_window(batch, batch_id, checkpoint, n), folder)
 
     return for_each_batch(posts, refresh, checkpoint, trigger)
 
@@ -64,7 +65,7 @@ def start_feed(
     k: int = FEED_POSTS,
     trigger: Trigger = every(REFRESH_SECONDS),
 ) -> StreamingQuery:
-    """Keep the feed table at `output` current straight from the messages, with no store in between.
+    """Keep the feed under `output` current straight from the messages, with no store in between.
 
     Only the `k` posts on show are scored.
     """
@@ -72,14 +73,16 @@ def start_feed(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         posts = decode_posts(with_ingest_seq(batch, batch_id)).select("ingest_seq", "text", "topic", "timestamp")
         window = advance_window(posts, batch_id, checkpoint, n)
-        replace_table(scorer.label(latest_posts(window.withColumn("sentiment", F.lit(None)), k)), output)
+        feed = scorer.label(latest_posts(window.withColumn("sentiment", F.lit("")), k))
+        with new_refresh(batch.sparkSession, output) as folder:
+            replace_table(feed.coalesce(1).sortWithinPartitions("position"), f"{folder}/feed")
 
     return for_each_batch(messages, refresh, checkpoint, trigger)
 
 
 def read_feed(spark: SparkSession, output: str) -> DataFrame:
     """The feed that `start_feed` keeps."""
-    return read_result(spark, output, PANELS["feed"].schema)
+    return read_panels(spark, output, {"feed": PANELS["feed"]})["feed"]
 
 
 def _topic_kpi_table(path: str) -> KeyedTable:
@@ -87,22 +90,29 @@ def _topic_kpi_table(path: str) -> KeyedTable:
 
 
 def start_topic_kpis(
-    posts: DataFrame, output: str, checkpoint: str, *, n: int = WINDOW_POSTS, trigger: Trigger = every(REFRESH_SECONDS)
+    posts: DataFrame,
+    output: str,
+    checkpoint: str,
+    *,
+    scorer: Scorer | None = None,
+    n: int = WINDOW_POSTS,
+    trigger: Trigger = every(REFRESH_SECONDS),
 ) -> StreamingQuery:
     """Keep each topic's tiles current over its own newest `n` posts. Only topics with new posts are redone.
 
-    A topic's row holds its window beside its tiles, so the two are always saved together.
+    A topic's row holds its window beside its tiles, so the two are always saved together. Posts
+    without labels get them from `scorer`.
     """
-    require_columns(posts, "ingest_seq", "timestamp", "sentiment")
+    require_columns(posts, "ingest_seq", "timestamp", label_source(scorer))
     table = _topic_kpi_table(output)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        windows = _changed_topic_windows(batch, table.read(batch.sparkSession, before=batch_id), n)
-        table.upsert(_with_topic_kpis(windows), batch_id)
+        counted_as = F.when(is_valid_time(), F.col("sentiment")).alias("counted_as")
+        labelled = (scorer.label(batch) if scorer else batch).select("topic", "ingest_seq", counted_as)
+        windows = table.read(batch.sparkSession, before=batch_id, keys=batch.select("topic").distinct())
+        table.upsert(_with_topic_kpis(_advance_topic_windows(labelled, windows, n)), batch_id)
 
-    arrivals = drop_null_topic(posts).select(
-        "topic", "ingest_seq", F.when(is_valid_time(), F.col("sentiment")).alias("counted_as")
-    )
+    arrivals = drop_null_topic(posts).select("topic", "ingest_seq", "timestamp", label_source(scorer))
     # Lets Spark cut each topic to n posts before the shuffle, which by default it does up to 1,000 only.
     early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(n)}
     return for_each_batch(arrivals, refresh, checkpoint, trigger, early_cut)
@@ -113,9 +123,9 @@ def read_topic_kpis(spark: SparkSession, output: str) -> DataFrame:
     return _topic_kpi_table(output).read(spark).drop("posts")
 
 
-def _changed_topic_windows(batch: DataFrame, windows: DataFrame, n: int) -> DataFrame:
+def _advance_topic_windows(batch: DataFrame, windows: DataFrame, n: int) -> DataFrame:
     """The new window, as an array of at most `n` posts, of each topic in the batch."""
-    kept = windows.join(batch.select("topic").distinct(), "topic", "left_semi").select("topic", F.inline("posts"))
+    kept = windows.select("topic", F.inline("posts"))
     newest_posts = top_per_group(batch.unionByName(kept), "topic", [F.desc("ingest_seq")], n)
     return newest_posts.groupBy("topic").agg(F.collect_list(F.struct("ingest_seq", "counted_as")).alias("posts"))
 

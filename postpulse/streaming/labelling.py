@@ -1,6 +1,7 @@
 """The labelling job: read messages as they arrive, label each post and append it to the store."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from itertools import accumulate
 
@@ -11,15 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions.messages import fingerprint
 from postpulse.operators.messages import decode_posts
 from postpulse.operators.scoring import Scorer
+from postpulse.schema import POST
 from postpulse.sources import files
 from postpulse.sources.channels import EARLIEST, LATEST, MessageSource
-from postpulse.sources.stores import PostStore
+from postpulse.sources.stores import Origin, PostStore
 from postpulse.sources.tables import spread
 from postpulse.streaming.running import LARGE_STATE, UNTIL_CAUGHT_UP, WITHOUT_PAUSE, Trigger, for_each_batch
 
 logger = logging.getLogger(__name__)
 
-_FIRST_BATCH_PREFIX = "first-store-batch-"
+_WRITER_PREFIX = "writer-"
 _WORTH_SPREADING_BYTES = 2 << 20
 _POSITION_BITS = 36
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
@@ -40,7 +42,8 @@ def start_labelling(
 
     `start` says whether the very first start skips the messages already there ("latest") or labels
     them ("earliest"). Every later start goes on where the last one stopped, so no message is lost
-    or stored twice. With `drop_resends`, a message is dropped if the same bytes ever came before.
+    or stored twice, even if other jobs write to the store in between. With `drop_resends`, a
+    message is dropped if the same bytes ever came before.
     """
     if start not in (EARLIEST, LATEST):
         raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")
@@ -52,23 +55,24 @@ def start_labelling(
             return for_each_batch(stream, _on_first_deliveries(handle), checkpoint, when, LARGE_STATE)
         return for_each_batch(stream, handle, checkpoint, when)
 
-    first_batch = _recorded_first_batch(spark, checkpoint)
-    if first_batch is None:
+    writer = _recorded_writer(spark, checkpoint)
+    if writer is None:
         if start == LATEST and not source.can_seek:
             # A file source has no "latest", but a run that ignores its batches marks the backlog as done.
             run(lambda batch, batch_id: None, UNTIL_CAUGHT_UP).awaitTermination()
-        # A new checkpoint counts from 0 again, which must not collide with batches that the store has.
-        first_batch = store.next_batch_id(spark)
-        files.touch(spark, f"{checkpoint}/{_FIRST_BATCH_PREFIX}{first_batch}")
-    return run(lambda batch, batch_id: label_batch(batch, first_batch + batch_id, store, scorer), trigger)
+        # Every checkpoint counts its batches from 0, so the store tells them apart by this name.
+        writer = uuid.uuid4().hex
+        files.touch(spark, f"{checkpoint}/{_WRITER_PREFIX}{writer}")
+    return run(lambda batch, batch_id: label_batch(batch, Origin(writer, batch_id), store, scorer), trigger)
 
 
-def label_batch(messages: DataFrame, batch_id: int, store: PostStore, scorer: Scorer) -> int:
+def label_batch(messages: DataFrame, origin: Origin, store: PostStore, scorer: Scorer) -> int:
     """Decode, label and store one batch of messages. Returns the number of posts; none write nothing."""
-    posts = decode_posts(spread(with_ingest_seq(messages, batch_id), _WORTH_SPREADING_BYTES))
-    if posts.isEmpty():
+    if decode_posts(messages).isEmpty():
         return 0
-    n_posts = store.append(scorer.label(posts), batch_id)
+    batch_id = store.batch_id_for(messages.sparkSession, origin)
+    posts = decode_posts(spread(with_ingest_seq(messages, batch_id), _WORTH_SPREADING_BYTES))
+    n_posts = store.append(scorer.label(posts.select("ingest_seq", *POST.fieldNames())), batch_id, origin)
     logger.info("batch %d: %d posts saved", batch_id, n_posts)
     return n_posts
 
@@ -90,10 +94,10 @@ def with_ingest_seq(messages: DataFrame, batch_id: int) -> DataFrame:
     return messages.withColumn("ingest_seq", F.get(firsts, F.spark_partition_id()) + place)
 
 
-def _recorded_first_batch(spark: SparkSession, checkpoint: str) -> int | None:
-    """The store's number for this checkpoint's batch 0; None before the first start."""
-    records = [name for name in files.names_in(spark, checkpoint) if name.startswith(_FIRST_BATCH_PREFIX)]
-    return int(records[0].removeprefix(_FIRST_BATCH_PREFIX)) if records else None
+def _recorded_writer(spark: SparkSession, checkpoint: str) -> str | None:
+    """The name under which this checkpoint's job writes; None before the first start."""
+    records = [name for name in files.names_in(spark, checkpoint) if name.startswith(_WRITER_PREFIX)]
+    return records[0].removeprefix(_WRITER_PREFIX) if records else None
 
 
 def _with_delivery_counts(messages: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Jobs that keep running counts over all history: series, the topic matrix and alerts.
 
-Spark holds the counts as state and hands over only those that a batch changed, which are upserted
-into a keyed table. Except for `start_closed_buckets` there is no watermark, so a post counts
-however late it is, and the state grows by a row per bucket or topic, not per post.
+Each micro-batch is counted on its own, and its counts are added to a keyed table under its number,
+so a replayed batch counts once. Except for `start_closed_buckets` there is no watermark, and a post
+counts however late it is. A job that needs labels takes labelled posts, or any `scorer` to give them.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from postpulse.functions.times import MAX_SECONDS, MICROS_PER_SECOND, MINUTE
 from postpulse.operators import series, trends
 from postpulse.operators.metrics import topic_sentiment_matrix
 from postpulse.operators.recent import drop_invalid_time
+from postpulse.operators.scoring import Scorer, label_source
 from postpulse.sources.keyed import KeyedTable
 from postpulse.sources.tables import read_result
-from postpulse.streaming.running import LARGE_STATE, WITHOUT_PAUSE, Trigger, for_each_batch, start
+from postpulse.streaming.running import WITHOUT_PAUSE, Trigger, for_each_batch, start
 
 VOLUME_SCHEMA = "datetime TIMESTAMP, n_posts BIGINT"
 WAIT_SECONDS = 10 * MINUTE
@@ -39,6 +41,21 @@ def _alert_table(path: str) -> KeyedTable:
     return KeyedTable(path, "topic STRING, datetime TIMESTAMP, n_posts BIGINT, neg_pct DOUBLE", ["topic", "datetime"])
 
 
+def _period_table(path: str) -> KeyedTable:
+    schema = "topic STRING, datetime TIMESTAMP, n_posts BIGINT, n_negative BIGINT"
+    return KeyedTable(path, schema, ["topic", "datetime"])
+
+
+def _adding_to(
+    table: KeyedTable, count: Callable[[DataFrame], DataFrame], scorer: Scorer | None = None
+) -> Callable[[DataFrame, int], None]:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        timed = drop_invalid_time(batch)
+        table.add(count(scorer.label(timed) if scorer else timed), batch_id)
+
+    return add
+
+
 def start_volume(
     posts: DataFrame,
     output: str,
@@ -48,7 +65,8 @@ def start_volume(
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
     """Keep the number of posts per bucket current. The posts need no label."""
-    return for_each_batch(series.volume_counts(posts, width), _volume_table(output).upsert, checkpoint, trigger)
+    add = _adding_to(_volume_table(output), lambda batch: series.volume_counts(batch, width))
+    return for_each_batch(posts.select("timestamp"), add, checkpoint, trigger)
 
 
 def read_volume(spark: SparkSession, output: str, width: int = series.VOLUME_WIDTH) -> DataFrame:
@@ -57,10 +75,17 @@ def read_volume(spark: SparkSession, output: str, width: int = series.VOLUME_WID
 
 
 def start_positive_share(
-    posts: DataFrame, output: str, checkpoint: str, *, width: int = series.SHARE_WIDTH, trigger: Trigger = WITHOUT_PAUSE
+    posts: DataFrame,
+    output: str,
+    checkpoint: str,
+    *,
+    scorer: Scorer | None = None,
+    width: int = series.SHARE_WIDTH,
+    trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
     """Keep the number of posts and of positive posts per bucket current."""
-    return for_each_batch(series.positive_counts(posts, width), _positive_table(output).upsert, checkpoint, trigger)
+    add = _adding_to(_positive_table(output), lambda batch: series.positive_counts(batch, width), scorer)
+    return for_each_batch(posts.select("timestamp", label_source(scorer)), add, checkpoint, trigger)
 
 
 def read_positive_share(spark: SparkSession, output: str, width: int = series.SHARE_WIDTH) -> DataFrame:
@@ -69,11 +94,11 @@ def read_positive_share(spark: SparkSession, output: str, width: int = series.SH
 
 
 def start_topic_matrix(
-    posts: DataFrame, output: str, checkpoint: str, *, trigger: Trigger = WITHOUT_PAUSE
+    posts: DataFrame, output: str, checkpoint: str, *, scorer: Scorer | None = None, trigger: Trigger = WITHOUT_PAUSE
 ) -> StreamingQuery:
     """Keep the topic by label counts of the posts with a valid time current."""
-    matrix = topic_sentiment_matrix(drop_invalid_time(posts))
-    return for_each_batch(matrix, _matrix_table(output).upsert, checkpoint, trigger)
+    add = _adding_to(_matrix_table(output), topic_sentiment_matrix, scorer)
+    return for_each_batch(posts.select("topic", "timestamp", label_source(scorer)), add, checkpoint, trigger)
 
 
 def read_topic_matrix(spark: SparkSession, output: str) -> DataFrame:
@@ -86,18 +111,21 @@ def start_negative_alerts(
     output: str,
     checkpoint: str,
     *,
+    scorer: Scorer | None = None,
     min_posts: int = trends.ALERT_MIN_POSTS,
     min_share: Fraction = trends.ALERT_NEGATIVE_SHARE,
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
     """Keep a table of the topics and hours that are mostly negative. Late posts raise or withdraw alerts."""
-    alerts = _alert_table(output)
+    alerts, periods = _alert_table(output), _period_table(f"{checkpoint}/periods")
+    add = _adding_to(periods, trends.period_counts, scorer)
 
-    def update(changed: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        add(batch, batch_id)
+        changed = trends.negative_periods(periods.changes(batch.sparkSession), min_posts, min_share)
         alerts.upsert(changed, batch_id, removed=~F.col("alert"))
 
-    periods = trends.negative_periods(posts, min_posts, min_share)
-    return for_each_batch(periods, update, checkpoint, trigger, LARGE_STATE)
+    return for_each_batch(posts.select("topic", "timestamp", label_source(scorer)), update, checkpoint, trigger)
 
 
 def read_negative_alerts(spark: SparkSession, output: str) -> DataFrame:

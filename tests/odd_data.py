@@ -119,6 +119,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     ]
     tables = {
         "stored_posts": stored,
+        "story_posts": stored[:300],
         "post_messages": log,
         "outgoing_posts": [*_posts(draw, 200), *[(None, None, None, None)] * 2, (None, "Ann", "tech", 5.0)],
         "legacy_posts": legacy + legacy[::7],

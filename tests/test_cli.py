@@ -49,10 +49,32 @@ def test_a_live_table_can_be_kept_and_shown(folder, tmp_path, capsys, posts):
     assert "|tech|1|0|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.parametrize("extra_words", [[f"unused {n}" for n in range(60_000)], ["x" * 2_000]], ids=["many", "long"])
+def test_a_live_table_takes_any_lexicon(spark, folder, tmp_path, capsys, extra_words):
+    lexicon = frame(spark, [(word, 50) for word in ["love", "awful", *extra_words]], "word STRING, weight INT")
+    lexicon.write.parquet(f"{tmp_path}/lexicon")
+    locations = f"--output {tmp_path}/table --checkpoint {tmp_path}/checkpoint --lexicon {tmp_path}/lexicon"
+    run(f"live topic-matrix --from {folder}/messages {locations} --until-caught-up")
+    run(f"show topic-matrix --table {tmp_path}/table")
+    assert "|tech|0|0|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [
+        ("live-feed --from {folder}/messages --checkpoint {tmp}/checkpoint --until-caught-up", "so awful"),
+        ("export-dashboard --export {data}/legacy_posts.parquet", "tech"),
+    ],
+)
+def test_a_feed_can_be_written_and_shown(folder, tmp_path, odd_dir, capsys, command, shown):
+    run(f"{command.format(folder=folder, tmp=tmp_path, data=odd_dir)} --output {tmp_path}/table")
+    run(f"panel feed --table {tmp_path}/table")
+    assert shown in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("command", "n_rows"),
     [
-        ("live-feed --from {folder}/messages --checkpoint {tmp}/checkpoint --until-caught-up", 2),
         ("topic-shares --from {folder}/messages --store {tmp}/store --checkpoint {tmp}/checkpoint", 2),
         ("backfill --from {folder}/messages --function builtins:len", 3),
         ("quarantine --from {folder}/messages", 1),
@@ -69,7 +91,7 @@ def test_commands_write_their_table(spark, folder, tmp_path, odd_dir, command, n
     assert spark.read.parquet(f"{tmp_path}/table").count() == n_rows
 
 
-def test_upkeep_commands(spark, folder, tmp_path, odd_dir):
+def test_upkeep_commands(spark, folder, tmp_path, odd_dir, capsys):
     run(f"publish --posts {folder}/outbox --to {tmp_path}/messages")
     store = f"--store {tmp_path}/store"
     lexicon = f"--lexicon {odd_dir}/sentiment_lexicon.parquet --modifiers {odd_dir}/modifier_words.parquet"
@@ -80,6 +102,11 @@ def test_upkeep_commands(spark, folder, tmp_path, odd_dir):
     assert_rows(upkeep.read_daily_counts(spark, f"{tmp_path}/daily").select("sentiment"), [(NEGATIVE,), (POSITIVE,)])
     run(f"merge-export --load {odd_dir}/legacy_posts.parquet --table {tmp_path}/merged")
     assert upkeep.read_merged(spark, f"{tmp_path}/merged").count() == 200
+    for command in ("compact", "expire --before 2024-01-01T00:01", "superseded"):
+        run(f"{command} {store}")
+    assert ParquetStore(f"{tmp_path}/store").read(spark).count() == 2 and "batch_id=0" in capsys.readouterr().out
+    run(f"recover --from {tmp_path}/messages --table {tmp_path}/plain")
+    assert upkeep.read_recovered(spark, f"{tmp_path}/plain").count() == 3
 
 
 def test_the_help_says_what_every_report_does(capsys):

@@ -16,7 +16,7 @@ from postpulse.jobs.dashboard import refresh_dashboard
 from postpulse.jobs.messages import publish
 from postpulse.schema import NEGATIVE, POSITIVE, SENT_POST, STORED_POST
 from postpulse.sources.channels import EARLIEST, LATEST, KafkaTopic
-from postpulse.sources.stores import DocumentStore
+from postpulse.sources.stores import DocumentStore, Origin
 from postpulse.streaming.labelling import start_labelling
 from tests.support import T, assert_rows, frame, rows
 
@@ -98,11 +98,11 @@ def stand_ins():
 
         def writer(self, schema, overwrite):
             assert self.options["operationType"] == "replace" and "_id" not in schema.names and not overwrite
-            collection, key = self._collection(), self.options["idFieldList"]
+            collection, keys = self._collection(), self.options["idFieldList"].split(",")
             collection.mkdir(exist_ok=True)
 
             def save(document):
-                file = collection / str(document[key])
+                file = collection / "-".join(str(document[key]) for key in keys)
                 new_id = f"{datetime.now(UTC):%Y%m%d%H%M%S%f}{uuid.uuid4().hex[:4]}"
                 kept_id = json.loads(file.read_text())["_id"] if file.exists() else new_id
                 file.write_text(json.dumps({**document, "_id": kept_id}))
@@ -160,9 +160,16 @@ def test_posts_travel_from_broker_to_database_to_dashboard(spark, scorer, topic,
 
 def test_a_batch_written_twice_is_held_once(spark, store):
     posts = frame(spark, [(7, "good", "tech", T + 0.5, POSITIVE)], STORED_POST)
-    assert store.next_batch_id(spark) == 0
     assert [store.append(posts, 4), store.append(posts, 4)] == [1, 1]
-    assert store.next_batch_id(spark) == 5
     assert_rows(store.read(spark).drop("ingest_seq"), [("good", "tech", T + 0.5, POSITIVE)])
     store.append(frame(spark, [(8, "later", None, None, NEGATIVE)], STORED_POST), 5)
     assert rows(store.read_newest(spark, 1).select("text")) == [("later",)]
+
+
+def test_two_jobs_with_the_same_numbers_do_not_replace_each_others_posts(spark, store):
+    for writer, batch in (("a", 0), ("b", 0), ("a", 1), ("b", 0)):
+        origin, posts = Origin(writer, batch), frame(
+            spark, [(batch, f"{writer}{batch}", None, T, POSITIVE)], STORED_POST
+        )
+        store.append(posts, store.batch_id_for(spark, origin), origin)
+    assert_rows(store.read(spark).select("text"), [("a0",), ("b0",), ("a1",)])

@@ -1,7 +1,7 @@
 """The batch jobs: what they write, and that running them again is safe. All posts are made up for the tests."""
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from postpulse.jobs import exports, messages, upkeep
 from postpulse.jobs.dashboard import read_panels, refresh_dashboard
+from postpulse.operators.dashboard import PANELS, SPARSE_PANELS, figures_and_feed
 from postpulse.operators.metrics import daily_counts
 from postpulse.plans import labelling
 from postpulse.plans.inputs_sql import SENDABLE_POSTS
 from postpulse.schema import LABELS, NEGATIVE, NEUTRAL, POSITIVE, STORED_POST
 from postpulse.session import scratch_tables
+from postpulse.sources import files
 from postpulse.sources.channels import JsonLines
 from postpulse.sources.keyed import KeyedTable
-from postpulse.sources.stores import ParquetStore
+from postpulse.sources.stores import ExportedStore, Origin, ParquetStore
 from postpulse.sources.tables import TABLE_SCHEMAS, read_table, replace_table
-from tests.support import T, arrow_table, assert_matches_sql, assert_rows, data_files, frame, rows
+from tests.support import T, arrow_table, assert_matches_sql, assert_rows, at, data_files, frame, rows
 
 
 @pytest.fixture
@@ -42,6 +44,14 @@ def folders_in(path):
     return sorted(entry.name for entry in Path(path).iterdir() if entry.is_dir())
 
 
+def fail(*arguments):
+    raise OSError("the disk is on fire")
+
+
+def append(spark, store, *posts):
+    store.append(frame(spark, posts, STORED_POST), store.next_batch_id(spark))
+
+
 def test_published_posts_read_back_exactly(spark, data_dir):
     assert_matches_sql(labelling.publish_posts(spark, data_dir).drop("value"), SENDABLE_POSTS, data_dir)
 
@@ -57,6 +67,37 @@ def test_a_refresh_replaces_the_last_one(spark, store, output):
     assert_rows(tables["kpi"], [(POSITIVE, 0.0, 0.0), (NEGATIVE, 100.0, 100.0), (NEUTRAL, 0.0, 0.0)])
 
 
+def test_a_failed_refresh_leaves_the_whole_last_one_and_refreshes_do_not_pile_up(spark, store, output):
+    layout = {name: PANELS[name] for name in ("total", "feed")}
+    for seq in range(1, 7):
+        append(spark, store, (seq, "", "tech", T, POSITIVE))
+        if seq in (2, 6):
+            with pytest.raises(OSError, match="on fire"):
+                refresh_dashboard(spark, store, output, layout=layout | {"kpi": PANELS["kpi"]._replace(compute=fail)})
+            tables = read_panels(spark, output, layout)
+            assert rows(tables["total"]) == [(seq - 1,)] and tables["feed"].count() == seq - 1
+        refresh_dashboard(spark, store, output, layout=layout)
+    assert rows(read_panels(spark, output, layout)["total"]) == [(6,)] and len(folders_in(output)) == 4
+
+
+def test_the_dashboard_over_an_export_takes_the_highest_ids_once_and_then_drops_bad_times(spark, tmp_path, output):
+    posts = [
+        ("0a", "too old", "tech", "5", NEGATIVE),
+        ("0b", "epoch", None, "0", NEUTRAL),
+        ("10", "bad time", "tech", "soon", NEGATIVE),
+        ("9f", "tied", "tech", " 6.0e2 ", POSITIVE),
+        ("a0", "tied, later", "tech", "+600", POSITIVE),
+    ]
+    export = frame(spark, posts + posts[3:] * 2, TABLE_SCHEMAS["legacy_posts"])
+    export.write.parquet(str(tmp_path / "raw"))
+    upkeep.merge_export(export, str(tmp_path / "merged"))
+    for name in ("raw", "merged"):
+        tables = refresh_dashboard(spark, ExportedStore(str(tmp_path / name)), output, 4, SPARSE_PANELS)
+        assert rows(tables["feed"].select("position", "text")) == [(1, "tied, later"), (2, "tied"), (3, "epoch")]
+        assert_rows(tables["volume"], [(at(0), 1), (at(600), 2)])
+        assert rows(figures_and_feed(tables).where("panel = 'total'").select("value")) == [(3.0,)]
+
+
 def test_a_store_may_hold_its_times_as_text_or_have_none(spark, tmp_path):
     schema = "ingest_seq BIGINT, text STRING, topic STRING, timestamp STRING, sentiment STRING"
     posts = frame(spark, [(1, "a", "tech", " 60.5", POSITIVE), (2, "b", "sport", "soon", NEGATIVE)], schema)
@@ -87,10 +128,90 @@ def test_a_batch_is_read_only_once_it_is_finished(spark, store):
     (last / "_temporary").mkdir()
     for posts in (store.read(spark), store.read_newest(spark, 1)):
         assert rows(posts.select("ingest_seq")) == [(0,)]
-    store.append(frame(spark, [(1, "", None, T, NEUTRAL)], STORED_POST), 1)
+    append(spark, store, (1, "", None, T, NEUTRAL))
     assert_rows(store.read(spark).select("ingest_seq"), [(0,), (1,)])
 
 
+def test_a_batch_number_that_another_writer_has_used_is_refused(spark, store):
+    posts = frame(spark, [(1, "", None, T, NEUTRAL)], STORED_POST)
+    assert [store.append(posts, 0, Origin("a", 0)) for _ in range(2)] == [1, 1]
+    for origin in (Origin("b", 0), Origin("a", 1), None):
+        with pytest.raises(FileExistsError):
+            store.append(posts, 0, origin)
+    assert store.read(spark).count() == 1
+
+
+def test_the_window_opens_only_the_newest_of_many_batches(spark, store):
+    append(spark, store, (0, "", None, T, NEUTRAL))
+    for batch_id in range(1, 1_200):
+        folder = Path(store.path) / f"batch_id={batch_id}"
+        folder.mkdir()
+        posts = [(10 * batch_id + place, "", None, T, NEUTRAL) for place in range(10)]
+        pq.write_table(arrow_table(posts, STORED_POST), folder / "part-0")
+        # The markers that `append` leaves, which would take minutes to make 1,200 batches with.
+        for marker in ("_SUCCESS", f"_reach.{posts[-1][0]}"):
+            (folder / marker).touch()
+    window = store.read_newest(spark, 25)
+    assert len(window.inputFiles()) == 4
+    assert_rows(window.select("ingest_seq"), [(seq,) for seq in range(11_975, 12_000)])
+
+
+def test_the_window_is_exact_when_appended_batches_are_out_of_order(spark, store):
+    for seq in (100, 1, 2, 3, 4, 5, 6):
+        append(spark, store, (seq, "", None, T, NEUTRAL))
+    assert_rows(store.read_newest(spark, 2).select("ingest_seq"), [(100,), (6,)])
+
+
+def test_compaction_survives_a_failure_keeps_every_row_and_leaves_full_files_alone(
+    spark, store, odd_posts, monkeypatch
+):
+    for batch_id in range(3):
+        store.append(odd_posts.where(F.pmod("ingest_seq", F.lit(3)) == batch_id), batch_id)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on fire"):
+        patch.setattr(files, "move", fail)
+        upkeep.compact(spark, store)
+    assert_rows(store.read(spark), rows(odd_posts))
+    assert store.superseded_folders(spark) == []
+
+    upkeep.compact(spark, store, file_bytes=8_000)
+    compacted = sorted(store.read(spark).inputFiles())
+    in_files = [seq for file in compacted for seq in pq.read_table(urlsplit(file).path)["ingest_seq"].to_pylist()]
+    assert len(compacted) > 8 and in_files == sorted(seq for (seq,) in rows(odd_posts.select("ingest_seq")))
+
+    later = [(10**6 + n, "later", None, None, NEUTRAL) for n in range(2)]
+    for post in later:
+        append(spark, store, post)
+        upkeep.compact(spark, store, file_bytes=8_000)
+    assert set(compacted) < set(store.read(spark).inputFiles()) and len(store.superseded_folders(spark)) == 6
+    assert_rows(store.read(spark), rows(odd_posts) + later)
+    window = store.read_newest(spark, 30)
+    assert len(window.inputFiles()) == 4
+    assert_rows(window.select("ingest_seq"), [(seq,) for seq in [*in_files[-28:], 10**6, 10**6 + 1]])
+
+
+def test_expiry_keeps_each_posts_count_once_through_failures_repeats_and_compaction(spark, store, monkeypatch):
+    times = (T - 1, T, T + 86_400, None, float("nan"), -1e18)
+    append(spark, store, *((seq, "", None, time, NEUTRAL) for seq, time in enumerate(times)))
+    upkeep.expire(spark, store, datetime(2024, 1, 1, tzinfo=UTC))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on fire"):
+        patch.setattr(files, "move", fail)
+        upkeep.expire(spark, store, datetime(2024, 1, 2, tzinfo=UTC))
+    append(spark, store, (9, "late", None, T - 2, NEUTRAL))
+    for _ in range(2):
+        upkeep.expire(spark, store, datetime(2024, 1, 2, tzinfo=UTC))
+    upkeep.compact(spark, store)
+    expected = [(date(2023, 12, 31), 2, 0), (date(2024, 1, 1), 1, 0), (date(2024, 1, 2), 0, 1), (None, 0, 3)]
+    assert_rows(upkeep.retention_counts(spark, store).select("day", "n_expired", "n_kept"), expected)
+
+
+def test_recovery_adds_the_missing_copies_and_a_rerun_nothing(spark, scorer, output):
+    frame(spark, [("good", None, None, NEUTRAL)], STORED_POST[1:]).write.parquet(output)
+    log = frame(spark, [(b'{"text":"good"}',)] * 3 + [(b'{"text":"good","topic":""}',), (b"junk",)], "value BINARY")
+    assert [upkeep.recover_posts(log, output, scorer) for _ in range(2)] == [3, 0]
+    expected = [(None, NEUTRAL, False), (None, POSITIVE, True), (None, POSITIVE, True), ("", POSITIVE, True)]
+    assert_rows(upkeep.read_recovered(spark, output).select("topic", "sentiment", "recovered"), expected)
+
+
 def test_scratch_tables_are_cleared_away_even_after_an_error(spark):
     with pytest.raises(ZeroDivisionError), scratch_tables(spark) as save:
         saved = [Path(urlsplit(file).path) for _ in range(2) for file in save(spark.range(3)).inputFiles()]
@@ -146,12 +267,16 @@ def test_a_folder_with_foreign_content_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_relabelling_rewrites_only_batches_with_a_change_and_a_rerun_nothing(spark, scorer, store, caplog):
+def test_relabelling_survives_a_failed_commit_and_a_rerun_writes_nothing(spark, scorer, store, caplog, monkeypatch):
     caplog.set_level(logging.INFO, "postpulse")
     nan = float("nan")
     store.append(frame(spark, [(1, "good", "tech", T, POSITIVE)], STORED_POST), 0)
     store.append(frame(spark, [(2, "bad", None, nan, POSITIVE), (3, "", "", None, NEUTRAL)], STORED_POST), 1)
-    untouched = data_files(f"{store.path}/batch_id=0")
+    untouched, before = data_files(store.path), rows(store.read(spark))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on fire"):
+        patch.setattr(files, "move", fail)
+        upkeep.relabel(spark, store, scorer)
+    assert_rows(store.read(spark), before)
     assert upkeep.relabel(spark, store, scorer) == 1
     after_first_run = data_files(store.path)
     assert upkeep.relabel(spark, store, scorer) == 0
@@ -163,7 +288,7 @@ def test_relabelling_rewrites_only_batches_with_a_change_and_a_rerun_nothing(spa
     ]
     assert_rows(upkeep.read_relabelled(spark, store), expected)
     assert_rows(store.read(spark), [post[:-1] for post in expected])
-    assert caplog.messages == ["relabelled 1 posts in 1 batches", "relabelled 0 posts in 0 batches"]
+    assert caplog.messages == ["relabelled 1 posts", "relabelled 0 posts"]
 
 
 def test_relabelling_refuses_a_table_that_is_not_laid_out_in_batches(spark, scorer, store, odd_posts):
@@ -193,11 +318,18 @@ def test_daily_counts_survive_repeated_and_interrupted_runs(spark, odd_posts, ou
     assert run(-(10**9)) is None
     assert run(-100_000) == run(-100_000)
     reached = run(400_000)
-    (next(Path(output).glob(f"*{reached}.*")) / "_SUCCESS").unlink()
+    next(Path(output).rglob(f"_version.{reached}.*")).unlink()
     run(10**9)
     assert_rows(upkeep.read_daily_counts(spark, output), rows(daily_counts(odd_posts)))
 
 
+def test_separate_runs_leave_a_bounded_number_of_folders(spark, output):
+    for version in range(12):
+        table = KeyedTable(output, "key STRING, n BIGINT", ["key"], snapshot_every=2)
+        table.add(frame(spark, [("a", 1)], "key STRING, n BIGINT"), version)
+    assert rows(table.read(spark)) == [("a", 12)] and len(folders_in(output)) == 5
+
+
 def test_a_keyed_table_follows_upserts_and_removals_through_its_snapshots(spark, output):
     def upsert(table, version, changes):
         table.upsert(frame(spark, changes.items(), "key STRING, n INT"), version, removed=F.col("n") < 0)
@@ -214,6 +346,6 @@ def test_a_keyed_table_follows_upserts_and_removals_through_its_snapshots(spark,
             upsert(table, version, changes)
         assert_rows(table.read(spark), expected.items())
     assert_rows(table.read(spark, before=7), before.items())
-    assert [int(name.split(".")[0]) for name in folders_in(output)] == [0, 4, 5, 6, 7]
+    assert sorted(int(marker.name.split(".")[1]) for marker in Path(output).rglob("_version.*")) == [3, 4, 5, 6, 7]
     with pytest.raises(RuntimeError, match="another checkpoint"):
         upsert(table, 0, {})

@@ -4,6 +4,7 @@ import logging
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,12 +49,20 @@ def test_the_classifier_is_accurate_on_held_out_posts_of_every_label(spark, samp
         assert share(predicted == label for stored, predicted in held_out if stored == label) >= 0.7
 
 
-@pytest.mark.parametrize("max_words", [None, 6])
-def test_the_classifier_learns_negation_and_ignores_case(spark, tmp_path, max_words):
+def test_the_classifier_learns_negation_and_ignores_case(spark, tmp_path):
     lessons = [("nice day", POSITIVE), ("not very nice day", NEGATIVE), ("awful day", NEGATIVE), ("plain day", NEUTRAL)]
-    train_sentiment_model(frame(spark, [*lessons * 9, ("rare", POSITIVE)], LABELLED_TEXT), str(tmp_path), max_words)
+    train_sentiment_model(frame(spark, [*lessons * 9, ("rare", POSITIVE)], LABELLED_TEXT), str(tmp_path))
     expected = {"NICE": POSITIVE, "isn't nice": NEGATIVE, "knot nice": POSITIVE, "plain": NEUTRAL}
-    expected |= {"unseen": NEUTRAL, "": NEUTRAL, "rare": NEUTRAL if max_words else POSITIVE}
+    expected |= {"unseen": NEUTRAL, "": NEUTRAL, "rare": POSITIVE}
+    assert_rows(SentimentModel(spark, str(tmp_path)).label(texts(spark, expected)), expected.items())
+
+
+def test_the_rarest_of_many_words_decides_a_label(spark, tmp_path):
+    common = " ".join(map("".join, product("abcdefghijklmnop", repeat=4)))
+    lessons = [*((common, label) for label in LABELS), ("zebra", POSITIVE), ("zombie", NEGATIVE), ("zero", NEUTRAL)]
+    train_sentiment_model(frame(spark, lessons, LABELLED_TEXT), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() > 65_000
+    expected = {"abcd zebra": POSITIVE, "abcd zombie": NEGATIVE}
     assert_rows(SentimentModel(spark, str(tmp_path)).label(texts(spark, expected)), expected.items())
 
 
@@ -178,6 +187,32 @@ def test_the_forecast_ignores_the_day_itself_and_keeps_dormant_topics(spark):
     )
 
 
+def test_posts_from_a_month_back_move_the_forecast(spark):
+    history = [("recent", T - 86_400), ("earlier", T - 29 * 86_400)]
+    forecast = forecast_day(frame(spark, history, "topic STRING, timestamp DOUBLE"), date(2024, 1, 1))
+    # Two half-lives older, the earlier post weighs a quarter as much.
+    assert_rows(forecast.where("forecast > 0"), [("recent", at(T), 0, 0.8), ("earlier", at(T), 0, 0.2)])
+
+
+def test_a_theme_across_topics_is_found_and_the_topics_own_vocabularies_are_not(spark):
+    draw = random.Random(12)
+    vocabularies = {topic: [topic + "".join(draw.choices("bcdfg", k=5)) for _ in range(12)] for topic in "hijklmpq"}
+    story, posts = "comet orbit telescope crater".split(), []
+    for number in range(4_000):
+        topic = draw.choice(list(vocabularies))
+        words = [*draw.sample(vocabularies[topic], 4), *(draw.sample(story, 3) if number % 20 == 0 else [])]
+        draw.shuffle(words)
+        posts.append((" ".join(words), topic, NEUTRAL))
+    found = describe_themes(frame(spark, posts, "text STRING, topic STRING, sentiment STRING"))
+    summary = found.select(F.sort_array(F.split("words", " ")), "n_posts", F.col("main_topic_pct") < 25)
+    assert_rows(summary, [(sorted(story), 200, True), (None, 3_800, True)])
+
+
+def test_the_stories_of_the_sample_run_across_topics(spark, sample_dir):
+    stories = rows(learning.discover_stories(spark, sample_dir).where("theme IS NOT NULL").select("main_topic_pct"))
+    assert len(stories) >= 10 and share(pct < 50 for (pct,) in stories) >= 0.8
+
+
 def test_planted_themes_are_found_and_noise_and_slogans_are_not(spark):
     draw = random.Random(11)
     noise = ["".join(draw.choices("bcdfg", k=6)) for _ in range(150)]

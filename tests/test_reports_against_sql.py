@@ -2,7 +2,6 @@
 
 import pytest
 
-from postpulse.operators.lookup import MAX_INLINE_WORDS
 from postpulse.plans import (
     authors,
     authors_sql,
@@ -36,6 +35,7 @@ EQUIVALENTS = {
     dashboard.window_topic_shares: dashboard_sql.WINDOW_TOPIC_SHARES,
     dashboard.latest_posts_feed: dashboard_sql.WINDOW_FEED,
     dashboard.dashboard_refresh: dashboard_sql.DASHBOARD_FIGURES,
+    dashboard.legacy_export_dashboard: dashboard_sql.LEGACY_DASHBOARD,
     dashboard.window_kpi_replay: dashboard_sql.KPIS_AFTER_EACH_ARRIVAL,
     history.history_kpis: history_sql.KPIS,
     history.history_sentiment_counts: history_sql.SENTIMENT_RANKING,
@@ -94,8 +94,8 @@ def test_report_matches_its_sql(spark, report, data_dir):
     [streams.stream_topic_matrix, streams.stream_latest_feed, words.topic_sentiment_drivers, words.expand_lexicon],
     ids=lambda report: report.__name__,
 )
-def test_report_matches_its_sql_with_a_lexicon_too_large_to_inline(spark, report, tmp_path):
+def test_report_matches_its_sql_with_a_large_lexicon(spark, report, tmp_path):
     tables = odd_tables()
-    tables["sentiment_lexicon"] += [(f"unused {number}", 1) for number in range(MAX_INLINE_WORDS)]
+    tables["sentiment_lexicon"] += [(f"unused {number}", 1) for number in range(60_000)]
     data_dir = write_tables(tmp_path, tables)
     assert_matches_sql(report(spark, data_dir), EQUIVALENTS[report], data_dir)

@@ -8,10 +8,12 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.operators.lookup import MAX_INLINE_ENTRY_BYTES, KeyJoin, WordTable
+from postpulse.learning.sentiment import SentimentModel, train_sentiment_model
+from postpulse.learning.topics import TopicModel
+from postpulse.operators.lookup import MAX_BROADCAST_BYTES, KeyJoin
 from postpulse.operators.ordering import MAX_RANGES, OrderedRanges, lower_median, top_per_group, with_trailing_sums
 from postpulse.plans import dashboard, history, quality
-from postpulse.sources.tables import spread
+from postpulse.sources.tables import read_table, spread
 from tests.support import assert_rows, frame, physical_plan, rows
 
 
@@ -104,13 +106,18 @@ def test_a_salted_join_spreads_identical_rows_over_tasks(spark):
     assert max(partition_sizes(KeyJoin(copies, keys, "id", max_broadcast_bytes=0)(copies, keys))) <= 10_000
 
 
-def test_a_word_table_with_an_outsized_entry_is_joined_instead_of_inlined(spark):
-    long_word = "x" * MAX_INLINE_ENTRY_BYTES
-    words = WordTable(frame(spark, [("a", 1), (long_word, 2)], "word STRING, n INT"), max_broadcast_bytes=0)
-    texts = frame(spark, [(["a", "b", long_word, "a"],), ([],)], "words ARRAY<STRING>")
-    looked_up = words.look_up(texts, F.col("words"), "entries").select("entries.n")
-    assert "Join" in physical_plan(looked_up)
-    assert_rows(looked_up, [([1, None, 2, 1],), ([],)])
+def test_the_models_scan_the_posts_once_and_gather_no_words_however_large_they_are(spark, odd_dir, tmp_path):
+    posts, results = read_table(spark, odd_dir, "stored_posts"), []
+    train_sentiment_model(posts, str(tmp_path))
+    for max_bytes in (MAX_BROADCAST_BYTES, 0):
+        labelled = SentimentModel(spark, str(tmp_path), max_bytes).label(posts)
+        for result in (labelled, TopicModel(posts, max_bytes).predict(posts)):
+            plan = physical_plan(result)
+            assert sum("FileScan" in line and "ingest_seq" in line for line in plan.splitlines()) == 1
+            assert "collect_list" not in plan and ("_salt" in plan) == (max_bytes == 0)
+            results.append(rows(result))
+    assert_rows(results[0], results[2])
+    assert_rows(results[1], results[3])
 
 
 def test_only_a_small_table_is_spread(spark):

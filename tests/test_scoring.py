@@ -53,7 +53,7 @@ def texts(spark, values):
 
 @pytest.fixture(scope="module")
 def joining_scorer(word_lists):
-    return LexiconScorer(*word_lists, max_inline_words=0)
+    return LexiconScorer(*word_lists, max_broadcast_bytes=0)
 
 
 def test_known_polarities(spark, scorer):
@@ -70,23 +70,23 @@ def test_scores_and_hits_follow_the_rule(spark, scorer, values):
     )
 
 
-def test_a_lexicon_too_large_to_inline_gives_the_same_rows(spark, scorer, joining_scorer):
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_rows(spark, scorer, joining_scorer):
     posts = texts(spark, [*POLARITIES, *POLARITIES, "very good " * 3_000])
     assert_rows(joining_scorer.score(posts), rows(scorer.score(posts)))
     assert_rows(joining_scorer.hits(posts), rows(scorer.hits(posts)))
 
 
-def test_a_lexicon_too_large_to_inline_is_refused_on_a_stream(spark, joining_scorer):
-    stream = spark.readStream.format("rate").load().select(F.col("value").cast("string").alias("text"))
-    with pytest.raises(ValueError, match="each micro-batch"):
-        joining_scorer.label(stream)
-
-
-def test_scoring_needs_no_shuffle_or_python_and_runs_once(spark, scorer):
+def test_scoring_needs_one_shuffle_and_no_python_and_splits_each_text_once(spark, scorer):
     posts = spark.range(3).select(F.col("id").cast("string").alias("text"))
     plan = physical_plan(filter_label(scorer.score(posts).where("polarity < 0.9"), POSITIVE))
-    assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("Exchange hashpartitioning(_key") <= 1 and "Python" not in plan and "SortMergeJoin" not in plan
+    assert plan.count("regexp_extract_all") <= 1
+
+
+def test_equal_rows_and_rows_that_differ_only_in_where_their_null_is_stay_apart(spark, scorer):
+    records = [("very good", "a", None)] * 3 + [("very good", None, "a"), (None, None, None), (None, None, None)]
+    scored = scorer.score(frame(spark, records, "text STRING, topic STRING, word STRING").coalesce(1))
+    assert_rows(scored, [(*row, 1, 0.9, POSITIVE) if row[0] else (*row, 0, 0.0, NEUTRAL) for row in records])
 
 
 def test_the_last_word_of_a_long_text_counts(spark, scorer):

@@ -3,6 +3,7 @@
 import json
 import logging
 import os
+import time
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -11,12 +12,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from postpulse.jobs import upkeep
 from postpulse.jobs.dashboard import read_panels
 from postpulse.operators.dashboard import figures, panels
 from postpulse.operators.recent import newest
 from postpulse.operators.scoring import FunctionScorer, LexiconScorer
 from postpulse.plans import streams
 from postpulse.schema import LOGGED_MESSAGE, NEGATIVE, NEUTRAL, POSITIVE, STORED_POST
+from postpulse.sources import files
 from postpulse.sources.channels import EARLIEST, JsonLines, MessageLog
 from postpulse.sources.keyed import KeyedTable
 from postpulse.sources.stores import ParquetStore
@@ -32,8 +35,8 @@ from tests.support import T, arrow_table, assert_rows, at, data_files, frame, ro
 class CrashingStore(ParquetStore):
     """Fails after it has saved a batch, before the stream can record that batch as done."""
 
-    def append(self, posts, batch_id):
-        super().append(posts, batch_id)
+    def append(self, posts, batch_id, origin=None):
+        super().append(posts, batch_id, origin)
         raise OSError("the disk is on fire")
 
 
@@ -132,11 +135,11 @@ def test_a_task_that_dies_in_the_middle_of_a_batch_loses_and_repeats_nothing(rig
     assert died.exists() and rig.stored() == texts
 
 
-def test_a_large_batch_in_one_file_is_spread_and_keeps_its_order(rig):
+def test_a_large_batch_in_one_file_keeps_its_order(rig):
     texts = [f"{number} {'filler ' * 100}" for number in range(4_000)]
     rig.send(*texts)
     rig.label(start=EARLIEST)
-    assert len(data_files(rig.output)) > 1 and rig.stored() == texts
+    assert rig.stored() == texts
 
 
 def test_a_batch_that_was_left_half_written_is_written_afresh(rig):
@@ -161,6 +164,56 @@ def test_a_new_checkpoint_adds_to_a_store_without_overwriting_it(rig):
     assert rig.stored() == ["first job", "second job"]
 
 
+def test_two_jobs_that_take_turns_each_store_every_post_once(rig, tmp_path):
+    (tmp_path / "other").mkdir()
+    other = Rig(rig.spark, rig.scorer, tmp_path / "other")
+    for job, text in ((rig, "a1"), (other, "b1"), (rig, "a2")):
+        job.send(text)
+        job.label(store=rig.store, start=EARLIEST)
+    rig.send("a3")
+    with pytest.raises(StreamingQueryException, match="on fire"):
+        rig.label(store=CrashingStore(rig.output))
+    other.send("b2")
+    other.label(store=rig.store)
+    rig.label()
+    assert rig.stored() == ["a1", "b1", "a2", "a3", "b2"]
+
+
+def test_a_file_that_is_a_month_older_than_the_others_is_stored(rig):
+    rig.send("new")
+    rig.label(start=EARLIEST)
+    rig.send("restored")
+    os.utime(data_files(rig.inbox)[-1], (time.time() - 30 * 86_400,) * 2)
+    rig.label()
+    assert rig.stored() == ["new", "restored"]
+
+
+def test_a_follower_counts_each_post_once_through_failed_writes_and_rewrites(rig, monkeypatch):
+    spark, store = rig.spark, ParquetStore(rig.inbox)
+    posts = frame(spark, [(1, "good", "a", T, NEUTRAL), (2, "bad", "a", T, NEUTRAL)], STORED_POST)
+
+    def followed():
+        rig.run(metrics.start_topic_matrix)
+        return rows(metrics.read_topic_matrix(spark, rig.output))
+
+    def follow_and_fail(*arguments):
+        assert len(data_files(rig.inbox)) > 1 and followed() == []
+        raise OSError("the disk is on fire")
+
+    cut_short = Path(rig.inbox) / "batch_id=0"
+    (cut_short / "_temporary").mkdir(parents=True)
+    pq.write_table(arrow_table(rows(posts), STORED_POST), cut_short / "part-0")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on fire"):
+        patch.setattr(files, "move", follow_and_fail)
+        store.append(posts, 1)
+    store.append(posts, 1)
+    assert followed() == [("a", 0, 2, 0)]
+    upkeep.compact(spark, store)
+    upkeep.relabel(spark, store, rig.scorer)
+    store.append(frame(spark, [(3, "", "a", T, POSITIVE)], STORED_POST), store.next_batch_id(spark))
+    assert followed() == [("a", 0, 2, 1)]
+
+
 def test_resends_are_recognised_across_batches_and_keep_the_lowest_offset(rig):
     message, respaced = b'{"text":"good"}', b'{"text": "good"}'
     rig.log((9, message), (4, message), (6, respaced), (7, None), (8, b"junk"))
@@ -177,10 +230,11 @@ def test_a_skipped_backlog_is_still_remembered_when_dropping_resends(rig):
     rig.send("old", "new")
     rig.label(drop_resends=True)
     assert rig.stored() == ["new"]
+    assert rig.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_labelling_works_with_a_lexicon_too_large_to_inline(rig, word_lists):
-    rig.scorer = LexiconScorer(*word_lists, max_inline_words=0)
+def test_labelling_works_with_a_lexicon_too_large_to_broadcast(rig, word_lists):
+    rig.scorer = LexiconScorer(*word_lists, max_broadcast_bytes=0)
     rig.send("good", "not good", "good")
     rig.label(start=EARLIEST)
     assert rig.stored("sentiment") == [POSITIVE, NEGATIVE, POSITIVE]
@@ -229,7 +283,6 @@ def test_late_posts_raise_update_and_withdraw_an_alert(rig):
     assert_rows(alerts_after(POSITIVE), [("a", start, 5, 80.0) for start in starts])
     assert_rows(alerts_after(NEUTRAL), [("a", start, 6, 4 / 6 * 100) for start in starts])
     assert_rows(alerts_after(NEUTRAL), [])
-    assert rig.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 @pytest.mark.parametrize("origin", [T, -86_400.0])
@@ -279,6 +332,26 @@ def test_the_dashboard_window_survives_a_failed_refresh(rig, monkeypatch):
     assert_rows(figures(tables), rows(figures(panels(newest(ParquetStore(rig.inbox).read(rig.spark), 3)))))
 
 
+def test_a_failed_feed_refresh_leaves_the_last_feed(rig, monkeypatch):
+    def run():
+        stream = JsonLines(rig.inbox).read_stream(rig.spark)
+        dashboard.start_feed(stream, rig.scorer, rig.output, rig.checkpoint, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+
+    def write_and_fail(feed, path):
+        feed.write.parquet(path)
+        raise OSError("the disk is on fire")
+
+    Path(rig.inbox, "first").write_text('{"text": "good", "timestamp": 1}')
+    run()
+    Path(rig.inbox, "second").write_text('{"text": "bad", "timestamp": 2}')
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(dashboard, "replace_table", write_and_fail)
+        run()
+    assert rows(dashboard.read_feed(rig.spark, rig.output).select("sentiment")) == [(POSITIVE,)]
+    run()
+    assert rows(dashboard.read_feed(rig.spark, rig.output).select("sentiment")) == [(NEGATIVE,), (POSITIVE,)]
+
+
 def test_topic_windows_do_not_depend_on_the_order_of_batches(spark, odd_dir, tmp_path):
     posts, results = read_table(spark, odd_dir, "stored_posts"), []
     for order, batches in (("ingest_seq", 1), (None, 3)):
@@ -302,7 +375,7 @@ def test_only_topics_with_new_posts_are_rewritten(rig):
     rig.run(dashboard.start_topic_kpis, n=2)
     tiles = [("quiet", 1, 1, 0.0, 100.0, 0.0), ("busy", 4, 0, 0.0, 0.0, 0.0)]
     assert_rows(dashboard.read_topic_kpis(rig.spark, rig.output), tiles)
-    assert rows(rig.spark.read.parquet(str(max(Path(rig.output).iterdir()))).select("topic")) == [("busy",)]
+    assert rows(rig.spark.read.parquet(f"{rig.output}/slot-1/rows").select("topic")) == [("busy",)]
 
 
 def test_a_replay_clears_its_staged_copy_away(spark, tmp_path):
