@@ -72,14 +72,12 @@ class BloomCascade:
         n_held, levels = held.count(), []
         opposed, error_rate = None, min(n_held / max(universe.count(), 1) / 2, _LATER_ERROR_RATE)
         while n_held:
-            level = BloomFilter.of(
-                held, n_held, error_rate, len(levels), max_bytes - sum(8 * len(made.words) for made in levels)
-            )
+            bytes_left = max_bytes - sum(8 * len(made.words) for made in levels)
+            level = BloomFilter.of(held, n_held, error_rate, len(levels), bytes_left)
             levels.append(level)
             if opposed is None:
-                mistaken = universe.select("key").where(level.accepts(F.col("key"))).distinct().join(
-                    held, "key", "left_anti"
-                )
+                accepted = universe.select("key").where(level.accepts(F.col("key"))).distinct()
+                mistaken = accepted.join(held, "key", "left_anti")
             else:
                 mistaken = opposed.where(level.accepts(F.col("key")))
             opposed, held, error_rate = held, save(mistaken), _LATER_ERROR_RATE

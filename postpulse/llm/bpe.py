@@ -61,9 +61,8 @@ def encode(docs: DataFrame, tokenizer_path: str, outputs: Iterable[str] = ("ids"
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     carried = carried_columns(docs, "text", "n_tokens", *outputs)
     rows = spread(docs.select(carried.alias("row"), text_or_empty().alias("text")))
-    schema = StructType(
-        [rows.schema["row"], *(StructField(name, _OUTPUTS[name]) for name in outputs)]
-    ).add("n_tokens", "long")
+    fields = [StructField(name, _OUTPUTS[name]) for name in outputs]
+    schema = StructType([rows.schema["row"], *fields]).add("n_tokens", "long")
     return rows.mapInArrow(partial(_encode_rows, definition, outputs), schema).select("row.*", "n_tokens", *outputs)
 
 
@@ -78,9 +77,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
             for part in slices_of_weight(list_lengths(batch["ids"]) + 1, _IDS_PER_CHUNK):
                 yield pa.record_batch({"row": batch["row"][part], "decoded": vocabulary.decode(batch["ids"][part])})
 
-    return rows.mapInArrow(
-        decode_rows, StructType([rows.schema["row"]]).add("decoded", "string")
-    ).select("row.*", "decoded")
+    schema = StructType([rows.schema["row"]]).add("decoded", "string")
+    return rows.mapInArrow(decode_rows, schema).select("row.*", "decoded")
 
 
 class Vocabulary:
@@ -182,9 +180,8 @@ def _parts(splitter: PreTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterato
         # A copy, since a slice would keep the texts of its whole batch in memory.
         part.append((chunk["row"].take(np.arange(len(chunk))), splitter.split(chunk["text"])))
         text_bytes += chunk["text"].nbytes
-        if text_bytes >= _TEXT_BYTES_PER_INDEX or sum(
-            split.distinct.nbytes for _, split in part
-        ) >= _DISTINCT_BYTES_PER_INDEX:
+        distinct_bytes = sum(split.distinct.nbytes for _, split in part)
+        if text_bytes >= _TEXT_BYTES_PER_INDEX or distinct_bytes >= _DISTINCT_BYTES_PER_INDEX:
             yield part
             part, text_bytes = [], 0
     if part:
@@ -195,6 +192,11 @@ def _encode_rows(definition, outputs: list[str], batches: Iterator[pa.RecordBatc
     splitter, vocabulary = PreTokenizer(definition.value), Vocabulary(definition.value)
     added_tokens = pa.array(splitter.added_ids, pa.binary())
     added_ids = pa.array([[token_id] for token_id in splitter.added_ids.values()], pa.list_(pa.int32()))
+    makers = {
+        "ids": lambda ids: ids,
+        "id_bytes": lambda ids: binary_array(ids.offsets.to_numpy(), ids.flatten().to_numpy().astype("<u4")),
+        "decoded": vocabulary.decode,
+    }
     for part in _parts(splitter, batches):
         # The added tokens come first among the distinct pre-tokens, and have their ids already.
         pre_tokens = pa.concat_arrays([added_tokens, *(split.distinct for _, split in part)]).dictionary_encode()
@@ -203,11 +205,6 @@ def _encode_rows(definition, outputs: list[str], batches: Iterator[pa.RecordBatc
         for rows, split in part:
             ids = split.joined(pieces.take(pre_tokens.indices[start : start + len(split.distinct)]))
             start += len(split.distinct)
-            makers = {
-                "ids": lambda ids: ids,
-                "id_bytes": lambda ids: binary_array(ids.offsets.to_numpy(), ids.flatten().to_numpy().astype("<u4")),
-                "decoded": vocabulary.decode,
-            }
             yield pa.record_batch(
                 {"row": rows, **{name: makers[name](ids) for name in outputs}, "n_tokens": list_lengths(ids)}
             )

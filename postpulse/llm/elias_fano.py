@@ -57,9 +57,8 @@ class EliasFano:
         count, first, low_width, n_high_bytes = struct.unpack_from(_HEADER, data, offset)
         offset += struct.calcsize(_HEADER)
         parts = []
-        for kind, n in (
-            ("u1", -(-count * low_width // 8)), ("u1", n_high_bytes), ("<u4", -(-count // ONES_PER_SAMPLE))
-        ):
+        n_low_bytes, n_samples = -(-count * low_width // 8), -(-count // ONES_PER_SAMPLE)
+        for kind, n in (("u1", n_low_bytes), ("u1", n_high_bytes), ("<u4", n_samples)):
             parts.append(np.frombuffer(data, kind, n, offset))
             offset += parts[-1].nbytes
         return cls(count, first, low_width, *parts), offset

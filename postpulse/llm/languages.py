@@ -31,17 +31,14 @@ _PROSE = (0.775, 0.16, 0.025, 0.007, 0.03, 0.003)
 _PROSE_WITH_CAPITAL_NOUNS = (0.77, 0.14, 0.05, 0.007, 0.03, 0.003)
 
 # The twenty commonest words of each written language.
+_ENGLISH = "the of and to a in is that it for was on with as by be at this are from"
+_GERMAN = "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als"
+_FRENCH = "de la le et les des en un du une que est pour qui dans par plus pas au sur"
+_SPANISH = "de la que el en y a los del se las por un para con no una su al es"
+
 REFERENCES = {
-    "en": LanguageReference(
-        _PROSE, zipf_shares("the of and to a in is that it for was on with as by be at this are from")
-    ),
-    "de": LanguageReference(
-        _PROSE_WITH_CAPITAL_NOUNS, zipf_shares(
-            "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als"
-        )
-    ),
-    "fr": LanguageReference(
-        _PROSE, zipf_shares("de la le et les des en un du une que est pour qui dans par plus pas au sur")
-    ),
-    "es": LanguageReference(_PROSE, zipf_shares("de la que el en y a los del se las por un para con no una su al es")),
+    "en": LanguageReference(_PROSE, zipf_shares(_ENGLISH)),
+    "de": LanguageReference(_PROSE_WITH_CAPITAL_NOUNS, zipf_shares(_GERMAN)),
+    "fr": LanguageReference(_PROSE, zipf_shares(_FRENCH)),
+    "es": LanguageReference(_PROSE, zipf_shares(_SPANISH)),
 }

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.corpus import WORD, one_row_per_id, quoted, text_or_empty, workspace
+from postpulse.llm.corpus import WORD, carried_columns, one_row_per_id, text_or_empty, workspace
 from postpulse.session import materialize
 from postpulse.sources.tables import spread
 
@@ -53,9 +53,8 @@ def capped_targets(weights: Sequence[float], caps: Sequence[int], total: Fractio
     """Share `total` by weight. A share stops at its cap, and the excess is shared by the rest until none is above."""
     weights = list(map(Fraction, weights))
     targets, weight_left = [Fraction(0)] * len(weights), sum(weights)
-    for entry in sorted(
-        (entry for entry, weight in enumerate(weights) if weight), key=lambda entry: caps[entry] / weights[entry]
-    ):
+    weighted = [entry for entry, weight in enumerate(weights) if weight]
+    for entry in sorted(weighted, key=lambda entry: caps[entry] / weights[entry]):
         targets[entry] = min(Fraction(caps[entry]), total * weights[entry] / weight_left)
         total, weight_left = total - targets[entry], weight_left - weights[entry]
     return targets
@@ -75,9 +74,8 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats:
     that share one count once, with the greatest text, and other columns are ignored. No documents give no rows.
     """
     spark = docs.sparkSession
-    if share < 0 or max_repeats < 1 or min(
-        weights.values() if isinstance(weights, Mapping) else weights, default=0
-    ) < 0:
+    least_weight = min(weights.values() if isinstance(weights, Mapping) else weights, default=0)
+    if share < 0 or least_weight < 0 or max_repeats < 1:
         raise ValueError("weights and share must not be negative, and max_repeats must be positive")
     rows = spread(one_row_per_id(docs.select("doc_id", "text", F.col("source").cast("string"))))
     with workspace(spark) as save:
@@ -95,9 +93,8 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats:
             .applyInArrow(_apportion_shards, "source_no LONG, shard LONG, shard_size LONG, quota LONG")
         )
         in_shard = Window.partitionBy("source_no", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-        laid_out = sharded.withColumn(
-            "offset", F.sum("size").over(in_shard) - F.col("size")
-        ).join(quotas, ["source_no", "shard"])
+        offset = F.sum("size").over(in_shard) - F.col("size")
+        laid_out = sharded.withColumn("offset", offset).join(quotas, ["source_no", "shard"])
 
         length = F.greatest("shard_size", F.lit(1))
         first_word = F.pmod(F.xxhash64("source_no", "shard", F.lit(seed)), F.ceil(length / block_words)) * block_words
@@ -119,17 +116,14 @@ def mix_documents(
     docs = one_row_per_id(docs)
     plan = plan_mix(docs, weights, share, max_repeats, seed).where(F.col("taken") > 0)
     copies = plan.select("doc_id", F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("n_copies"))
-    rows = docs.select(
-        "doc_id", F.struct(*map(quoted, docs.columns)).alias("row")
-    ).join(copies.hint("shuffle_hash"), "doc_id")
+    rows = docs.select("doc_id", carried_columns(docs).alias("row")).join(copies.hint("shuffle_hash"), "doc_id")
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), "n_copies"))).select("row.*")
 
 
 def _plan_sources(sizes: DataFrame, weights: Weights, share: Fraction, max_repeats: int) -> tuple[DataFrame, int]:
     """Each source's target, quota of blocks and number of shards, and the words in a block."""
-    found = sizes.groupBy("source").agg(
-        F.sum("size").alias("size"), F.count("*").alias("n_docs")
-    ).limit(MAX_SOURCES + 1).collect()
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n_docs"))
+    found = totals.limit(MAX_SOURCES + 1).collect()
     if len(found) > MAX_SOURCES:
         raise ValueError(f"there are over {MAX_SOURCES} sources; group them into fewer before mixing")
     found.sort(key=lambda row: (row["source"] is None, row["source"]))

@@ -102,9 +102,8 @@ class PreTokenizer:
         )
         keeps_spaces = not normalizer and not rest and first.get("use_regex") and not first.get("add_prefix_space")
         # Other tokenizers get their texts whole, which is slower and gives the same result.
-        self._may_cut = (self._drops_spaces or keeps_spaces) and all(
-            re.fullmatch(r"<\|\w+\|>", token) for token in added
-        )
+        has_plain_markers = all(re.fullmatch(r"<\|\w+\|>", token) for token in added)
+        self._may_cut = bool(self._drops_spaces or keeps_spaces) and has_plain_markers
 
     def split(self, texts: pa.Array) -> PreTokens:
         text_bounds, data = bytes_of(texts)
@@ -118,9 +117,8 @@ class PreTokenizer:
 
     def _split_segments(self, segments: pa.Array) -> pa.ListArray:
         as_text = segments.view(pa.string())
-        is_word = pc.match_substring_regex(
-            as_text, f"^ ?[{PLAIN_LETTERS}]+$"
-        ).to_numpy(zero_copy_only=False) & self._may_cut
+        is_plain = pc.match_substring_regex(as_text, f"^ ?[{PLAIN_LETTERS}]+$")
+        is_word = is_plain.to_numpy(zero_copy_only=False) & self._may_cut
         words = as_text.filter(is_word)
         if self._drops_spaces:
             words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
@@ -165,9 +163,8 @@ def _sure_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         return ((byte | 0x20) >= ord("a")) & ((byte | 0x20) <= ord("z"))
 
     # White space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
-    maybe_space = (last <= 0x20) | (
-        (last >= 0x80) & ((second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3)))
-    )
+    has_such_lead = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    maybe_space = (last <= 0x20) | ((last >= 0x80) & has_such_lead)
     after_letter = is_letter(last) | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
     ends_before = np.where(is_space[at], ~maybe_space, after_letter)
     lone_line_break = ends_before & (data[at] == 0x0A) & is_letter(following)

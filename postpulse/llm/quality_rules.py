@@ -29,6 +29,9 @@ MEASURES = (
 
 _WINDOW = 8
 
+# Most of a text is in these classes, so the others are counted in what is left without them.
+_UNMARKED = CHARACTER_CLASSES["lower"] + r"\x20"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -68,9 +71,9 @@ def judge(
         unknown_language = F.coalesce(~F.col("lang").cast("string").isin(list(references)), F.lit(False))
     text, split = F.col("text"), F.col("words")
     rows = spread(docs).select(
-        carried_columns(docs, *MEASURES).alias("row"), text_or_empty().alias("text"), unknown_language.alias(
-            "unknown_language"
-        )
+        carried_columns(docs, *MEASURES).alias("row"),
+        text_or_empty().alias("text"),
+        unknown_language.alias("unknown_language"),
     )
     rows = _computed_once(rows, words=words(text), marks=F.regexp_replace(text, f"[{_UNMARKED}]+", ""))
     rows = _computed_once(
@@ -93,17 +96,13 @@ def judge(
         )
         for shares in {tuple(known.character_shares): None for known in references.values()}
     ]
+    has_enough_chars = n_chars >= max(rules.min_chars_to_compare, 1)
+    has_enough_words = n_words >= max(rules.min_words_to_compare, 1)
     rows = _computed_once(
         rows,
         base_failed=(n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words),
-        character_distance=F.when(
-            n_chars >= max(rules.min_chars_to_compare, 1), F.array_min(F.array(*character_distances))
-        ),
-        word_distance=F.when(
-            (
-                n_words >= max(rules.min_words_to_compare, 1)
-            ) & ~F.col("unknown_language"), F.array_min(F.array(*word_distances))
-        ),
+        character_distance=F.when(has_enough_chars, F.array_min(F.array(*character_distances))),
+        word_distance=F.when(has_enough_words & ~F.col("unknown_language"), F.array_min(F.array(*word_distances))),
     )
     excess = F.greatest(
         F.col("character_distance") - rules.max_character_distance, F.col("word_distance") - rules.max_word_distance
@@ -122,10 +121,6 @@ def keep_good(
     return judge(wrapped, rules, references).where("kept").select("original.*")
 
 
-# Most of a text is in these classes, so the others are counted in what is left without them.
-_UNMARKED = CHARACTER_CLASSES["lower"] + r"\x20"
-
-
 def _computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Add columns through a generator, so that Spark does not copy their expressions into filters and lambdas."""
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
@@ -151,30 +146,28 @@ def _n_repeat_words(split: Column) -> Column:
 
         return _let(hashes, pairs)
 
-    def equal_neighbours(ordered: Column, key: Callable[[Column], Column]) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (
-                key(item) == key(F.get(ordered, i + 1))
-            )
-        )
+    def with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
+        def has_one(item: Column, i: Column) -> Column:
+            return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_one)
+
+    def window(at: Column) -> Column:
+        return F.struct(F.array_join(F.slice(split, at, _WINDOW), " ").alias("words"), at.alias("at"))
+
+    def n_covered(starts: Column) -> Column:
+        """A window adds the words up to the start of the next one, and 8 at most."""
+        added = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(_WINDOW)))
+        return F.aggregate(added, F.lit(0), lambda total, n: total + n)
 
     def covered(hashes: Column) -> Column:
+        # Half of each hash and its window's start in one number, which sorts much faster than a struct.
         by_hash = F.sort_array(F.transform(hashes, lambda value, i: F.shiftleft(value, 32).bitwiseOR(i + 1)))
-        suspects = _let(by_hash, lambda ordered: equal_neighbours(ordered, lambda item: F.shiftright(item, 32)))
-        starts = F.transform(suspects, lambda item: item.bitwiseAND(0xFFFFFFFF).cast("int"))
-        windows = F.transform(
-            starts, lambda at: F.struct(F.array_join(F.slice(split, at, _WINDOW), " ").alias("words"), at.alias("at"))
-        )
-        repeated = _let(F.sort_array(windows), lambda ordered: equal_neighbours(ordered, lambda item: item["words"]))
-        # A window adds the words up to the start of the next one, and 8 at most.
-        return _let(
-            F.sort_array(repeated["at"]),
-            lambda starts: F.aggregate(
-                F.transform(
-                    starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(_WINDOW))
-                ), F.lit(0), lambda a, b: a + b
-            ),
-        )
+        suspects = _let(by_hash, lambda ordered: with_equal_neighbour(ordered, lambda item: F.shiftright(item, 32)))
+        windows = F.transform(F.transform(suspects, lambda item: item.bitwiseAND(0xFFFFFFFF).cast("int")), window)
+        by_words = F.sort_array(windows)
+        repeated = _let(by_words, lambda ordered: with_equal_neighbour(ordered, lambda item: item["words"]))
+        return _let(F.sort_array(repeated["at"]), n_covered)
 
     window_hashes = reduce(doubled, (1, 2, 4), F.transform(split, lambda word: F.xxhash64(word)))
     count = _let(
@@ -205,17 +198,15 @@ def _common_word_counts(split: Column, references: Mapping[str, LanguageReferenc
     )
 
     def counts(ordered: Column) -> Column:
-        ends = F.filter(
-            F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i)), F.isnotnull
-        )
-        return _let(
-            ends,
-            lambda ends: F.transform(
-                ends, lambda end, i: F.struct(
-                    ordered[end].alias("word"), (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).alias("n")
-                )
-            ),
-        )
+        def runs(ends: Column) -> Column:
+            def run(end: Column, i: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
+                return F.struct(ordered[end].alias("word"), length.alias("n"))
+
+            return F.transform(ends, run)
+
+        ends_or_null = F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i))
+        return _let(F.filter(ends_or_null, F.isnotnull), runs)
 
     return _let(F.sort_array(found), counts)
 

@@ -79,6 +79,7 @@ def _assemble_sets(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Itera
         xxhash.xxh3_128_digest(shingles[start:stop]) if stop - start == size else str(doc_id).encode()
         for doc_id, size, (start, stop) in zip(doc_ids.tolist(), sizes.tolist(), pairwise(bounds.tolist()))
     ]
+    min_hashes = [np.minimum.reduceat(hashes, starts) for hashes in (shingles, mix(shingles).view(np.int64))]
     magnitudes = np.frexp(frequencies[order])[1].astype(np.int64)
     yield pa.record_batch(
         {
@@ -86,9 +87,7 @@ def _assemble_sets(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Itera
             "size": sizes,
             "shingles": list_array(bounds, shingles),
             "copy_key": pa.array(copy_keys, pa.binary()),
-            "family_key": np.minimum.reduceat(shingles, starts) ^ np.minimum.reduceat(
-                mix(shingles).view(np.int64), starts
-            ),
+            "family_key": min_hashes[0] ^ min_hashes[1],
             "typicality": (np.add.reduceat(magnitudes, starts) << 20) // sizes,
         }
     )

@@ -147,20 +147,16 @@ class PivotTable:
         longest = max(query_squares.max(), squares.max())
         # Single precision holds every partial sum of small integers exactly, and multiplies much faster.
         exact_type = np.float32 if longest < 2**24 else np.int64
-        vectors, to_pivots = self._vectors.astype(exact_type), np.stack(
-            [_distances(queries, pivot) for pivot in self._pivots]
-        )
+        vectors = self._vectors.astype(exact_type)
+        to_pivots = np.stack([_distances(queries, pivot) for pivot in self._pivots])
+        query_squares, squares = (query_squares + longest * _ROUNDING).astype(np.float32), squares.astype(np.float32)
         for start in range(0, len(queries), _QUERIES_PER_STEP):
             step = slice(start, start + _QUERIES_PER_STEP)
             lower = np.zeros((len(queries[step]), len(vectors)), np.float32)
             for query_distances, distances in zip(to_pivots[:, step], self._distances):
                 gaps = query_distances[:, None] - distances
                 np.maximum(lower, np.abs(gaps, out=gaps), out=lower)
-            upper = (
-                (
-                    query_squares[step, None] + longest * _ROUNDING
-                ).astype(np.float32) + squares.astype(np.float32) - lower**2
-            ) / 2
+            upper = (query_squares[step, None] + squares - lower**2) / 2
             for query_id, query, bounds in zip(query_ids[step], queries[step].astype(exact_type), upper):
                 ids, scores = self._best(vectors, query_id, query, bounds, k)
                 yield np.stack([np.full(len(ids), query_id), ids, scores])

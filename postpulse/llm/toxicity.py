@@ -98,17 +98,13 @@ def train(
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with workspace(docs.sparkSession) as save:
         examples = save(docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id"))
-        n_learners = math.ceil(
-            (examples.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / _TEXT_BYTES_PER_LEARNER
+        n_bytes = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+        n_learners = math.ceil(n_bytes / _TEXT_BYTES_PER_LEARNER)
+        distinct = examples.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
+        learner_number = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_learners)).cast("int")
+        shuffled = distinct.repartitionById(n_learners, learner_number).sortWithinPartitions(
+            F.xxhash64("doc_id", F.lit(2))
         )
-        dealt = examples.groupBy(
-            F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_learners)).alias("learner"), "doc_id"
-        ).agg(
-            F.max("text").alias("text"), F.max("toxic").alias("toxic")
-        )
-        shuffled = dealt.repartitionById(
-            n_learners, F.col("learner").cast("int")
-        ).sortWithinPartitions(F.xxhash64("doc_id", F.lit(2)))
         learned = shuffled.select("text", "toxic").mapInArrow(partial(_learn, learner), "coordinate INT, weight DOUBLE")
         # A decimal sum does not depend on the order of its terms, so reruns give the same model.
         mean = (F.sum(F.col("weight").cast("decimal(18, 9)")) / n_learners).cast("double")

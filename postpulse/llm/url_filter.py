@@ -28,9 +28,10 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocked_host_words: Sequence[
-        str
-    ] = BLOCKED_HOST_WORDS, max_bytes: int = MAX_BYTES
+    pages: DataFrame,
+    rules: DataFrame,
+    blocked_host_words: Sequence[str] = BLOCKED_HOST_WORDS,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Add the `host`, `path`, fitting `rule` and `verdict` of each `url`, replacing columns of those names.
 
@@ -92,9 +93,9 @@ def _key_shapes(listed: DataFrame) -> tuple[list[int], int]:
         & ~F.col("host").contains("/")
     )
     lengths, max_labels, invalid = listed.agg(
-        F.collect_set(F.when(is_valid, F.length("path"))), F.max(F.size(F.split("host", r"\."))), F.min(
-            F.when(~is_valid, F.col("key"))
-        )
+        F.collect_set(F.when(is_valid, F.length("path"))),
+        F.max(F.size(F.split("host", r"\."))),
+        F.min(F.when(~is_valid, F.col("key"))),
     ).first()
     if invalid is not None:
         raise ValueError(f"the rule {invalid[:100]} is too long, has a slash in its host, or neither allows nor blocks")
