@@ -75,7 +75,8 @@ def test_prose_stays_whatever_its_label_and_junk_goes(spark):
 
 
 def test_a_language_without_a_reference_is_judged_by_its_characters(spark):
-    text = " ".join("".join(random.Random(n).choices("абвгдежзик", k=6)) for n in range(400)).capitalize() + "."
+    latin, cyrillic = "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщ"
+    text = prose(random.Random(14), 400).translate(str.maketrans(latin + latin.upper(), cyrillic + cyrillic.upper()))
     docs = documents(
         spark, [(1, text, "ru"), (2, text, "en"), (3, text, None)], "doc_id LONG, text STRING, lang STRING"
     )
