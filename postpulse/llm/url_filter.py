@@ -2,7 +2,8 @@
 
 A rule is a host and a path prefix. The keys of a URL are all the rules that could fit it: each suffix of its
 host with each prefix of its path that is as long as some rule's. Those keys of all pages form the universe, so
-the cascade's answers are exact for these pages, and it is built anew for others.
+the cascade's answers are exact for these pages, and it is built anew for others. A list of rules whose
+cascade would be too large to send to every task is joined instead, with the same result.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.bloom_cascade import MAX_BYTES, BloomCascade
-from postpulse.llm.corpus import carried_columns, workspace
+from postpulse.functions import computed_once
+from postpulse.llm.bloom_cascade import MAX_BYTES, BloomCascade, CascadeTooLarge
+from postpulse.llm.corpus import Save, carried_columns, workspace
+from postpulse.operators.lookup import RowsByWord, WordTable
 
 RULE_SCHEMA = "verdict STRING, host STRING, path STRING"
 
@@ -62,19 +65,35 @@ def judge_urls(
     )
     words = spark.range(1).select(F.explode(F.lit(list(blocked_host_words)).cast("array<string>")).alias("key"))
     with workspace(spark) as save:
-        is_rule = BloomCascade.of(listed, keyed.select(F.explode("keys").alias("key")), save, max_bytes)
-        blocks = BloomCascade.of(listed.where(F.col("verdict") == "block"), listed, save, max_bytes)
-        is_blocked_word = BloomCascade.of(words, keyed.select(F.explode("host_words").alias("key")), save, max_bytes)
+        is_blocked_word = BloomCascade.of(words, keyed.select(F.explode("host_words").alias("key")), save)
+        try:
+            judged = _with_rule(keyed, listed, save, max_bytes)
+        except CascadeTooLarge:
+            judged = _with_joined_rule(keyed, listed)
+    has_blocked_word = F.exists("host_words", lambda word: is_blocked_word.contains(word))
+    blocked = F.when(F.col("rule").isNotNull(), F.col("rule_blocks")).otherwise(has_blocked_word)
+    return judged.select("row.*", "host", "path", "rule", F.when(blocked, "block").otherwise("allow").alias("verdict"))
 
-    def ranked(key: Column) -> Column:
-        return F.struct(F.length(key).alias("length"), F.instr(key, "/").alias("host_length"), key.alias("key"))
 
-    longest = F.array_max(F.transform(F.filter("keys", lambda key: is_rule.contains(key)), ranked))["key"]
-    judged = keyed.select("*", F.explode_outer(F.array(longest)).alias("rule"))
-    blocked = F.when(F.col("rule").isNotNull(), blocks.contains(F.col("rule"))).otherwise(
-        F.exists("host_words", lambda word: is_blocked_word.contains(word))
-    )
-    return judged.select("row.*", "host", "path", "rule", F.when(blocked, "block").otherwise("allow").alias("verdict"))
+def _ranked(key: Column) -> Column:
+    return F.struct(F.length(key).alias("length"), F.instr(key, "/").alias("host_length"), key.alias("key"))
+
+
+def _with_rule(keyed: DataFrame, listed: DataFrame, save: Save, max_bytes: int) -> DataFrame:
+    """One cascade tells the rules among the pages' keys, and a second the blocking ones among the rules."""
+    is_rule = BloomCascade.of(listed, keyed.select(F.explode("keys").alias("key")), save, max_bytes)
+    blocks = BloomCascade.of(listed.where(F.col("verdict") == "block"), listed, save, max_bytes)
+    longest = F.array_max(F.transform(F.filter("keys", lambda key: is_rule.contains(key)), _ranked))["key"]
+    return keyed.withColumn("rule", computed_once(longest)).withColumn("rule_blocks", blocks.contains(F.col("rule")))
+
+
+def _with_joined_rule(keyed: DataFrame, listed: DataFrame) -> DataFrame:
+    rules = listed.groupBy(F.col("key").alias("word")).agg(F.max(F.col("verdict") == "block").alias("blocks"))
+    by_key, is_rule = RowsByWord(keyed, F.col("keys")), F.col("entry").isNotNull()
+    fitting = by_key.keep(WordTable(rules).look_up(by_key.words, "entry"), is_rule)
+    ranked = F.when(is_rule, F.struct(_ranked(F.col("_word")).alias("rank"), "entry.blocks"))
+    longest = by_key.gather(fitting, maxima={"longest": ranked})
+    return longest.withColumns({"rule": F.col("longest.rank.key"), "rule_blocks": F.col("longest.blocks")})
 
 
 def _listed(rules: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.llm.bloom_cascade import BloomCascade, CascadeTooLarge
+from postpulse.llm.bloom_cascade import MAX_BYTES, BloomCascade, CascadeTooLarge
 from postpulse.llm.corpus import workspace
 from postpulse.llm.queries import URL_RULES
 from postpulse.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -54,7 +54,8 @@ def test_hand_worked_verdicts(spark):
     assert not re.search("Join|Python|Arrow|Exchange", physical_plan(judged))
 
 
-def test_many_rules_equal_brute_force(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_BYTES, 100])
+def test_many_rules_equal_brute_force_whether_or_not_their_cascade_fits(spark, max_bytes):
     rng = random.Random(12)
 
     def address():
@@ -71,7 +72,8 @@ def test_many_rules_equal_brute_force(spark):
         *_, verdict, rule = max(fitting, default=("allow", None))
         expected.append((page_id, rule, verdict))
     pages = frame(spark, [(page_id, f"http://{host}{path}") for page_id, (host, path) in enumerate(addresses)], PAGES)
-    assert_rows(judge_urls(pages, frame(spark, rules, RULE_SCHEMA)).select("page_id", "rule", "verdict"), expected)
+    judged = judge_urls(pages, frame(spark, rules, RULE_SCHEMA), max_bytes=max_bytes)
+    assert_rows(judged.select("page_id", "rule", "verdict"), expected)
 
 
 def test_odd_rules_and_empty_tables(spark):
