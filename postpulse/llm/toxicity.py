@@ -45,15 +45,17 @@ _SEPARATED = np.array([byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for
 class Ftrl:
     """The learning rate `alpha / (beta + sqrt(sum of squared gradients))`, the penalties and the passes.
 
-    Toxic examples are the rarer kind, and count `toxic_weight` times.
+    Toxic examples are the rarer kind, and count `toxic_weight` times. In each pass a `dropout` share of an
+    example's features is hidden, so that a short text needs no more insults than a long one has to be caught.
     """
 
     alpha: float = 3.0
     beta: float = 1.0
     l1: float = 16.0
     l2: float = 0.0
-    epochs: int = 6
+    epochs: int = 8
     toxic_weight: float = 6.0
+    dropout: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -146,7 +148,7 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     for chunk in text_chunks(batches, _BYTES_PER_CHUNK):
         owners, coordinates = _distinct(*_features(chunk["text"]))
         by_text = np.split(coordinates, bounds_of(np.bincount(owners, minlength=len(chunk)))[1:-1])
-        examples += [(np.append(at, np.int32(_BIAS)), toxic) for at, toxic in zip(by_text, chunk["toxic"].to_pylist())]
+        examples += zip(by_text, chunk["toxic"].to_pylist())
 
     # `z` sums the gradients, corrected for the moving rates, and `n` sums their squares.
     z, n = np.zeros((2, _N_COORDINATES + 1), np.float32)
@@ -154,8 +156,10 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     def weights(z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
         return (np.clip(z, -learner.l1, learner.l1) - z) / ((learner.beta + root_n) / learner.alpha + learner.l2)
 
+    draw = np.random.default_rng(0)
     for _ in range(learner.epochs):
-        for at, toxic in examples:
+        for features, toxic in examples:
+            at = np.append(features[draw.random(len(features)) >= learner.dropout], _BIAS)
             values, old_z, old_n = _values(at), z[at], n[at]
             root_n = np.sqrt(old_n)
             current = weights(old_z, root_n)
