@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.corpus import Save
+from postpulse.llm.corpus import Save, for_skewed_join
 
 _EDGES_PER_MERGE = 1_000_000
 _SCHEMA = "node LONG, parent LONG"
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame, save: Save) -> DataFrame:
         above = stars.groupBy(F.col("node").alias("parent")).agg(
             F.min("parent").alias("grandparent"), F.max("parent").alias("other")
         )
-        jumped = stars.join(above, "parent", "left")
+        jumped = stars.join(for_skewed_join(above), "parent", "left")
         chained = jumped.where(F.col("grandparent").isNotNull()).select("parent")
         forked = above.where(F.col("grandparent") != F.col("other")).select("parent")
         if chained.union(forked).isEmpty():

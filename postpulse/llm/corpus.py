@@ -54,6 +54,14 @@ def texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
 
 
+def for_skewed_join(aggregate: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined on its key with rows among which one key may be hot.
+
+    Left as it is, it would be joined where it was aggregated, and adaptive execution could not split the hot key.
+    """
+    return aggregate.hint("rebalance")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Save]:
     """Gives a function that saves a step as a table in the shared folder, where it outlives any executor.

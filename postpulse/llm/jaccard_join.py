@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import enumerate_runs, find, list_lengths
 from postpulse.llm.components import connected_components, smallest_reachable
-from postpulse.llm.corpus import one_row_per_id, texts, workspace
+from postpulse.llm.corpus import for_skewed_join, one_row_per_id, texts, workspace
 from postpulse.llm.shingle_sets import shared_shingle_sets
 from postpulse.llm.skip_index import candidate_pairs
 from postpulse.session import materialize
@@ -98,7 +98,8 @@ def _under_anchors(sets: DataFrame, min_percent: int) -> DataFrame:
         F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
     )
     most_typical = F.max_by(F.struct("doc_id", "size", "shingles"), F.struct("typicality", F.bitwise_not("doc_id")))
-    offered = distinct.join(sets.groupBy("family_key").agg(most_typical.alias("offer")), "family_key").withColumns(
+    offers = for_skewed_join(sets.groupBy("family_key").agg(most_typical.alias("offer")))
+    offered = distinct.join(offers, "family_key").withColumns(
         {"removed": F.array_except("offer.shingles", "shingles"), "added": F.array_except("shingles", "offer.shingles")}
     )
     overlap = (F.size("shingles") - F.size("added")).cast("long")
@@ -177,7 +178,9 @@ def _work_out(pairs: DataFrame, members: DataFrame, rings: DataFrame, min_percen
     """For each set with links in an open pair of tiles: their number, and a `peer` that it is connected with."""
     tiles = (
         members.join(rings, ["anchor", "ring"])
-        .groupBy("anchor", "ring", F.pmod(F.xxhash64("set_id"), "n_tiles").alias("tile"))
+        .withColumn("tile", F.pmod(F.xxhash64("set_id"), "n_tiles"))
+        .repartition("anchor", "ring", "tile")
+        .groupBy("anchor", "ring", "tile")
         .agg(F.collect_list(F.struct("set_id", "size", "copies", "removed", "added")).alias("sets"))
         .join(_anchors(members), "anchor")
     )
@@ -261,7 +264,7 @@ def _link_counts(members: DataFrame, settled: DataFrame, answers: DataFrame) ->
     )
     wholesale = towards.groupBy("anchor", "ring").agg(F.sum("n_docs").alias("n_docs"), F.max("is_own").alias("is_own"))
     own_copies = F.when(F.col("is_own"), 0).otherwise(F.col("copies"))
-    known = members.join(wholesale, ["anchor", "ring"], "left").select(
+    known = members.join(for_skewed_join(wholesale), ["anchor", "ring"], "left").select(
         "set_id", (F.coalesce("n_docs", F.lit(0)) + own_copies - 1).alias("n_links")
     )
     return known.union(answers.select("set_id", "n_links")).groupBy("set_id").agg(F.sum("n_links").alias("n_links"))

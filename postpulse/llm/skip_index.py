@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import enumerate_runs, run_bounds, slices_of_weight, whole_groups
+from postpulse.llm.corpus import for_skewed_join
 
 ENTRIES_PER_SHARE = 4_096
 
@@ -55,7 +56,7 @@ def candidate_pairs(sets: DataFrame, min_percent: int, entries_per_share: int =
 
     roles = F.when(indexed, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
     dealt = (
-        entries.join(lists, "shingle")
+        entries.join(for_skewed_join(lists), "shingle")
         .withColumn("is_indexed", F.explode(roles))
         .withColumn("index_share", shares("n_indexed", F.col("is_indexed")))
         .withColumn("probe_share", shares("n_probes", ~F.col("is_indexed")))
