@@ -19,7 +19,7 @@ from postpulse.llm.corpus import WORD, carried_columns, one_row_per_id, text_or_
 from postpulse.session import materialize
 from postpulse.sources.tables import spread
 
-# One row per source is planned on the driver, so their number is checked.
+# The plan is made from one collected row per source, so their number is checked.
 MAX_SOURCES = 200_000
 
 _MAX_BLOCK_WORDS = 2_048
