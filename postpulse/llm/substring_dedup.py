@@ -37,7 +37,8 @@ from postpulse.llm.corpus import Save, one_row_per_id, quoted, texts, workspace
 from postpulse.session import materialize
 from postpulse.sources.tables import spread
 
-_OCCURRENCE = {"edge": np.int64, "doc_id": np.int64, "start": np.int32}
+# A start travels in two halves, because the upper one is nearly always 0 and so compresses away.
+_OCCURRENCE = {"edge": np.int64, "doc_id": np.int64, "start_low": np.uint16, "start_high": np.uint16}
 _EDGE_SCHEMA = (
     "edge LONG, is_salted BOOLEAN, source_id LONG, source_start INT, from_node LONG, to_node LONG, "
     "doc_ids ARRAY<LONG>, starts ARRAY<INT>"
@@ -101,9 +102,8 @@ def _deal_edges(buckets: Buckets, hasher: Hasher, batches: Iterator[pa.RecordBat
         counts, edges = hasher(chunk["text"])
         row, start = enumerate_runs(counts)
         doc_ids = chunk["doc_id"].to_numpy()[row]
-        yield pack(
-            buckets.of_hashes(edges, doc_ids), {"edge": edges, "doc_id": doc_ids, "start": start.astype(np.int32)}
-        )
+        halves = {"start_low": start.astype(np.uint16), "start_high": (start >> 16).astype(np.uint16)}
+        yield pack(buckets.of_hashes(edges, doc_ids), {"edge": edges, "doc_id": doc_ids, **halves})
 
 
 def _repeated_edges(buckets: Buckets, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +112,8 @@ def _repeated_edges(buckets: Buckets, batches: Iterator[pa.RecordBatch]) -> Iter
     An edge names each of its two nodes by a hash of the coordinates at which it touches that node. So two
     edges give a node the same name just if all walks into it on the one leave it on the other: no branch.
     """
-    edges, doc_ids, starts = unpack(batches, _OCCURRENCE)
+    edges, doc_ids, low, high = unpack(batches, _OCCURRENCE)
+    starts = high.astype(np.int32) << 16 | low
     is_salted = buckets.hot_index(edges) >= 0
     order = np.flatnonzero((occurrences(edges) > 1) | is_salted)
     if not len(order):

@@ -22,7 +22,7 @@ def removed_positions(records, width):
 
 def repetitive_corpus():
     rng = random.Random(2)
-    passage, original, long_text = invented_words(rng, 55), invented_words(rng, 120), invented_words(rng, 30_000)
+    passage, original, long_text = invented_words(rng, 55), invented_words(rng, 120), invented_words(rng, 70_000)
     texts = [
         invented_words(rng, rng.randrange(40)) + passage[rng.randrange(10) :] + invented_words(rng, 5)
         for _ in range(60)
