@@ -53,10 +53,9 @@ def jaccard_join(
     """
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("width must be positive, and min_percent from 1 to 100")
+    corpus = texts(one_row_per_id(docs.select("doc_id", "text")))
     with workspace(docs.sparkSession) as save:
-        sizes, sets = shared_shingle_sets(
-            texts(one_row_per_id(docs.select("doc_id", "text"))), width, min_percent, save
-        )
+        sizes, sets = shared_shingle_sets(corpus, width, min_percent, save)
         members = save(_under_anchors(sets, min_percent))
         rings = save(_rings(members, min_percent, sets_per_tile))
         pairs = save(_ring_pairs(members, rings, min_percent, count_links))
@@ -239,11 +238,8 @@ def _compare_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         answers = []
         for row, (overlap, same_tile) in enumerate(zip(batch["overlap"].to_pylist(), batch["same_tile"].to_pylist())):
-            left, right = (
-                _Tile(
-                    batch[f"{side}_anchor"][row].values, batch[f"{side}_sets"][row].values
-                ) for side in ("left", "right")
-            )
+            left = _Tile(batch["left_anchor"][row].values, batch["left_sets"][row].values)
+            right = _Tile(batch["right_anchor"][row].values, batch["right_sets"][row].values)
             linked = _links(_overlaps(left, right, overlap), left.sizes[:, None] + right.sizes, min_percent)
             if same_tile:
                 linked &= left.ids[:, None] < right.ids

@@ -87,9 +87,8 @@ def remove_repeats(docs: DataFrame, width: int = 20, keep_spacing: bool = True)
     schema = rows.select("row", "text").schema.add("n_words", "long").add("n_removed", "long")
     cut = spread(rows).join(cuts.hint("shuffle_hash"), "doc_id", "left").mapInArrow(partial(_cut, keep_spacing), schema)
     kept_columns = [name for name in docs.columns if name in carried or name.lower() == "text"]
-    return cut.select("row.*", "text", "n_words", "n_removed").select(
-        *map(quoted, kept_columns), "n_words", "n_removed"
-    )
+    unpacked = cut.select("row.*", "text", "n_words", "n_removed")
+    return unpacked.select(*map(quoted, kept_columns), "n_words", "n_removed")
 
 
 def _edge_hashes(chunk: pa.Array, width: int, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,9 +147,10 @@ def _compact(edges: DataFrame) -> DataFrame:
     whole = edges.where(~F.col("is_salted")).select(*salted.columns).union(salted)
     leaving = whole.select("source_id", F.col("source_start").alias("at"), F.col("from_node").alias("node"), "edge")
     entering = whole.select(
-        "source_id", (
-            F.col("source_start") + 1
-        ).alias("at"), F.col("to_node").alias("node"), F.lit(True).alias("entered")
+        "source_id",
+        (F.col("source_start") + 1).alias("at"),
+        F.col("to_node").alias("node"),
+        F.lit(True).alias("entered"),
     )
     branches = leaving.join(entering, ["node", "source_id", "at"], "full").where(
         F.col("edge").isNull() | F.col("entered").isNull()
@@ -232,9 +232,8 @@ def _digests(spans: DataFrame, corpus: DataFrame) -> DataFrame:
 def _spans_in(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and length of every span in the chunk's lists."""
     spans = chunk["spans"].flatten()
-    return enumerate_runs(
-        list_lengths(chunk["spans"])
-    )[0], spans.field("start").to_numpy(), spans.field("length").to_numpy()
+    row, _ = enumerate_runs(list_lengths(chunk["spans"]))
+    return row, spans.field("start").to_numpy(), spans.field("length").to_numpy()
 
 
 def _digest_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
