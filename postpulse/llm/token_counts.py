@@ -18,11 +18,12 @@ from postpulse.llm.corpus import one_row_per_id, texts, workspace
 from postpulse.llm.pre_tokens import PreTokenizer, read_definition
 from postpulse.session import materialize
 
-# The pre-tokens sent to every task take at most the product of these two in bytes: 16 MB.
-N_COMMON = 500_000
+# The pre-tokens sent to every task take at most the product of these two in bytes: 8 MB.
+N_COMMON = 250_000
 _MAX_COMMON_BYTES = 32
 
-_DISTINCT_PER_FLUSH = 1_000_000
+_BYTES_PER_CHUNK = 2 << 20
+_DISTINCT_PER_FLUSH = 700_000
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, n_common: int = N_COMMON) -> DataFrame:
@@ -73,7 +74,7 @@ def _tally_pre_tokens(definition, batches: Iterator[pa.RecordBatch]) -> Iterator
         return totals.rename_columns({"n_sum": "n"}).select(["pre_token", "n"]).to_batches()
 
     splitter, tallies = PreTokenizer(definition.value), []
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _BYTES_PER_CHUNK):
         split = splitter.split(chunk["text"])
         counts = np.bincount(split.index, minlength=len(split.distinct))
         tallies.append(pa.record_batch({"pre_token": split.distinct, "n": counts}))
@@ -93,7 +94,7 @@ def _count_pieces(definition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _document_frequencies(definition, common, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with the tokens of its common pre-tokens, and a row per document and rare pre-token."""
     splitter = PreTokenizer(definition.value)
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _BYTES_PER_CHUNK):
         split = splitter.split(chunk["text"])
         found = pc.index_in(split.distinct, value_set=common.value["pre_token"])
         n_pieces = common.value["n_pieces"].take(found).fill_null(-1).to_numpy()
