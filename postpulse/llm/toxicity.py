@@ -3,6 +3,9 @@
 The learner is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (KDD 2013). Each
 coordinate has its own learning rate, and the L1 term holds most weights at exactly zero, so a model is
 small enough to send to every task.
+
+While it learns, a feature is scaled by its log count ratio (Wang and Manning, "Baselines and Bigrams", ACL 2012).
+A rare insult then gets past the L1 term, and a common word that happens to be in a few toxic texts does not.
 """
 
 import math
@@ -47,6 +50,7 @@ class Ftrl:
 
     Toxic examples are the rarer kind, and count `toxic_weight` times. In each pass a `dropout` share of an
     example's features is hidden, so that a short text needs no more insults than a long one has to be caught.
+    `smoothing` is added to both counts of a ratio, so that a few occurrences count for little.
     """
 
     alpha: float = 3.0
@@ -54,8 +58,9 @@ class Ftrl:
     l1: float = 16.0
     l2: float = 0.0
     epochs: int = 8
-    toxic_weight: float = 6.0
+    toxic_weight: float = 3.0
     dropout: float = 0.2
+    smoothing: float = 10.0
 
 
 @dataclass(frozen=True)
@@ -143,6 +148,16 @@ def _sigmoid(margin):
     return 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
 
 
+def _log_count_ratios(examples: list[tuple[np.ndarray, bool]], smoothing: float) -> np.ndarray:
+    """How far each coordinate leans to either kind of example. Its first occurrence in a kind does not count."""
+    counts = np.zeros((2, _N_COORDINATES + 1), np.float32)
+    for features, toxic in examples:
+        counts[int(toxic), features] += 1
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    clean, toxic = np.maximum(counts - 1, 0) * (totals.sum() / totals) + smoothing
+    return np.abs(np.log(toxic / clean))
+
+
 def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     examples = []
     for chunk in text_chunks(batches, _BYTES_PER_CHUNK):
@@ -150,6 +165,10 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         by_text = np.split(coordinates, bounds_of(np.bincount(owners, minlength=len(chunk)))[1:-1])
         examples += zip(by_text, chunk["toxic"].to_pylist())
 
+    scales = _log_count_ratios(examples, learner.smoothing)
+    scales[_BIAS] = 1
+    examples = [(features[scales[features] > 0], toxic) for features, toxic in examples]
+
     # `z` sums the gradients, corrected for the moving rates, and `n` sums their squares.
     z, n = np.zeros((2, _N_COORDINATES + 1), np.float32)
 
@@ -160,7 +179,7 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     for _ in range(learner.epochs):
         for features, toxic in examples:
             at = np.append(features[draw.random(len(features)) >= learner.dropout], _BIAS)
-            values, old_z, old_n = _values(at), z[at], n[at]
+            values, old_z, old_n = _values(at) * scales[at], z[at], n[at]
             root_n = np.sqrt(old_n)
             current = weights(old_z, root_n)
             error = _sigmoid(float(current @ values)) - toxic
@@ -168,9 +187,8 @@ def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             n[at] = new_n = old_n + gradient * gradient
             z[at] = old_z + gradient - (np.sqrt(new_n) - root_n) / learner.alpha * current
     kept = np.flatnonzero(np.abs(z) > learner.l1)
-    yield pa.record_batch(
-        {"coordinate": kept.astype(np.int32), "weight": weights(z[kept], np.sqrt(n[kept])).astype(float)}
-    )
+    unscaled = weights(z[kept], np.sqrt(n[kept])) * scales[kept]
+    yield pa.record_batch({"coordinate": kept.astype(np.int32), "weight": unscaled.astype(float)})
 
 
 def _score_rows(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

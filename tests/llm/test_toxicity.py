@@ -41,6 +41,13 @@ def test_several_learners_find_the_insults_and_most_weights_stay_zero(spark, mon
     assert len(model.weights) < 1_500
 
 
+def test_insults_that_each_occur_in_few_examples_are_learned(spark):
+    # Made-up insults, each of which is in about ten of the texts learned from.
+    rare = [f"insult{number}" for number in range(60)]
+    _, accuracy = held_out_accuracy(spark, labelled(1_500, lambda rng: rng.sample(rare, 3)))
+    assert accuracy >= 0.98
+
+
 @pytest.mark.parametrize("gap", [0, 1])
 def test_word_pairs_and_skip_grams_tell_what_single_words_cannot(spark, gap):
     def phrase(first, second):
