@@ -1,8 +1,8 @@
 """Looking rows and words up in a table whose size is not known in advance."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postpulse.operators.sketches import frequent_items
@@ -50,8 +50,29 @@ def _is_hot(rows: DataFrame, key: str) -> Column:
     return F.xxhash64(key).isin([key_hash for (key_hash,) in hashes])
 
 
+def _json_bytes(*columns: str) -> Column:
+    return F.sum(F.octet_length(F.to_json(F.struct(*columns))))
+
+
 def _bytes_as_json(table: DataFrame) -> int:
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return table.agg(_json_bytes("*")).first()[0] or 0
+
+
+def follow_to_roots(links: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """From the two columns child and parent of a forest, each child as `node` with the `root` of its tree.
+
+    Each pass doubles the distance covered, and measures its table while `save` writes it.
+    """
+    links, has_moved = links.toDF("node", "root").withColumn("further", F.col("root")), True
+    while has_moved:
+        written = Observation()
+        counted = links.observe(written, F.count("further").alias("n_moved"), _json_bytes("node", "root").alias("size"))
+        reached = save(counted.select("node", F.coalesce("further", "root").alias("root")))
+        has_moved = not reached.isEmpty() and written.get["n_moved"]
+        if has_moved:
+            onward = reached.toDF("root", "further")
+            links = KeyJoin(reached, onward, "root", table_bytes=written.get["size"])(reached, onward, "left")
+    return reached
 
 
 class WordTable:
