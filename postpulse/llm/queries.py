@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from postpulse.llm import bpe, toxicity
 from postpulse.llm.corpus import text_or_empty
 from postpulse.llm.jaccard_join import jaccard_join
+from postpulse.llm.lexical_search import search
 from postpulse.llm.mixing import plan_mix
+from postpulse.llm.packing import Packing, pack_documents
 from postpulse.llm.pre_tokens import tokenizer_file
 from postpulse.llm.quality_rules import MEASURES, judge
 from postpulse.llm.substring_dedup import remove_repeats
@@ -24,6 +26,7 @@ CONTEXT_TOKENS = 1_024
 END_OF_DOCUMENT = 2
 MIN_TOXIC_SCORE = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
+WINDOW_TOKENS = 4_096
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -111,3 +114,18 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
     return plan_mix(read(spark, data_dir), SOURCE_WEIGHTS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the corpus into windows of 4,096 tokens, and give each piece's place and the checksum of its ids there."""
+    packing = Packing(WINDOW_TOKENS, END_OF_DOCUMENT)
+    sequences = pack_documents(read(spark, data_dir), tokenizer_file(WORD_TOKENIZER), packing, "id_bytes")
+    in_sequence = F.substr("id_bytes", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return sequences.select("sequence_id", "id_bytes", F.inline("pieces")).select(
+        "doc_id", "start", "length", F.crc32(in_sequence).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which is where to look for leaked test data."""
+    return search(read(spark, data_dir), read(spark, data_dir, "benchmark"))

@@ -82,3 +82,23 @@ SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DE
        vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+_TERMS = rf"unnest(regexp_extract_all({_lower_ascii('text')}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+damped AS (SELECT doc_id, 10 + 90 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1))) AS BIGINT) AS w
+    FROM postings GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id, CAST(sum(w * (1000000000 * tf // (1000 * tf + 8 * m))) AS BIGINT) AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN damped USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -25,17 +25,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.arrays import bounds_of, list_array, list_lengths, slices_of_weight, text_chunks
+from postpulse.llm.arrays import bounds_of, list_array, slices_of_weight, text_chunks
 from postpulse.llm.corpus import one_row_per_id, text_or_empty, workspace
 from postpulse.llm.elias_fano import EliasFano
-from postpulse.llm.pre_tokens import PreTokenizer, read_definition
+from postpulse.llm.encoder import DocumentEncoder
+from postpulse.llm.pre_tokens import read_definition
 from postpulse.operators.ordering import OrderedRanges
 from postpulse.sources import files
 
 TOKENS_PER_SHARD = 1 << 28
 
 _MAX_DOCS_PER_SHARD = 1 << 20
-_CACHED_PRE_TOKENS = 500_000
 _IDS_PER_READ = 1 << 21
 _PARTITIONS_PER_RANGE = 1_000
 
@@ -121,34 +121,10 @@ def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
     return system, f"{path}/{name}"
 
 
-class _Encoder:
-    """Encodes with the library's model, asking it about a pre-token only once while that stays cached."""
-
-    def __init__(self, definition: str, end_id: int):
-        self._splitter, self._end_id = PreTokenizer(definition), end_id
-        self.id_type = np.dtype("<u2" if max(self._splitter.n_ids - 1, end_id) < 1 << 16 else "<u4")
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known, self._pieces = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of ids of each text, and all ids in order."""
-        if len(self._known) > _CACHED_PRE_TOKENS:
-            self._forget()
-        split, n_known = self._splitter.split(texts), len(self._known)
-        merged = pa.concat_arrays([self._known, split.distinct]).dictionary_encode()
-        new_pieces = self._splitter.pieces(merged.dictionary[n_known:])
-        self._known, self._pieces = merged.dictionary, pa.concat_arrays([self._pieces, new_pieces])
-        ids = split.joined(self._pieces.take(merged.indices[n_known:]))
-        flat = ids.flatten().to_numpy().astype(self.id_type)
-        return list_lengths(ids) + 1, np.insert(flat, ids.offsets.to_numpy()[1:], self._end_id)
-
-
 def _write_shards(
     definition, folder: str, end_id: int, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, task = _Encoder(definition.value, end_id), TaskContext.get().partitionId()
+    encoder, task = DocumentEncoder(definition.value, end_id), TaskContext.get().partitionId()
     chunks = text_chunks(batches, min(4 << 20, limit))
     for first_chunk in chunks:
         name, doc_ids, lengths = f"shard-{task:06d}-{uuid.uuid4().hex}", [], []

@@ -22,6 +22,7 @@ EQUIVALENTS = {
     queries.repeated_passages: queries_sql.WORDS_LEFT_BY_REPEATS,
     queries.page_verdicts: queries_sql.PAGE_VERDICTS,
     queries.nearest_embeddings: queries_sql.NEAREST_EMBEDDINGS,
+    queries.benchmark_matches: queries_sql.BENCHMARK_MATCHES,
 }
 
 
@@ -39,7 +40,7 @@ def encoded(sample_dir: str, tokenizer: str) -> tuple[Tokenizer, dict[int, list[
 @pytest.mark.parametrize("query", EQUIVALENTS, ids=lambda query: query.__name__)
 def test_a_query_matches_its_sql(spark, sample_dir, query):
     with duckdb.connect() as database:
-        for name in ("documents", "pages", "embeddings"):
+        for name in ("documents", "pages", "embeddings", "benchmark"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected, result = database.sql(EQUIVALENTS[query]), query(spark, sample_dir)
         assert result.columns == expected.columns
@@ -93,3 +94,17 @@ def test_the_mix_meets_its_targets(spark, sample_dir):
         taken[sources[doc_id]] += n_taken
     assert sum(targets.values()) == pytest.approx(sum(size for _, size in sizes))
     assert taken == pytest.approx(targets, rel=0.001, abs=5)
+
+
+def test_packed_pieces_cover_every_id_once_with_little_padding(spark, sample_dir):
+    ids = {doc_id: [*own, 2] for doc_id, own in encoded(sample_dir, queries.WORD_TOKENIZER)[1].items()}
+    pieces, covered, filled = rows(queries.packed_pieces(spark, sample_dir)), Counter(), Counter()
+    for doc_id, start, length, checksum, doc_tokens, _, _ in sorted(pieces):
+        assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(struct.pack(f"<{length}I", *ids[doc_id][start : start + length]))
+        covered[doc_id] += length
+    for sequence_id, offset, length in sorted((*piece[-2:], piece[2]) for piece in pieces):
+        assert offset == filled[sequence_id]
+        filled[sequence_id] += length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert max(filled.values()) <= 4_096 and filled.total() >= 0.99 * 4_096 * len(filled)
