@@ -4,6 +4,7 @@ The first level holds the listed keys. The second holds the other keys of the un
 accepts, the third the listed keys that the second wrongly accepts, and so on until a level makes no mistake
 (Larisch et al., "CRLite", IEEE S&P 2017). A key is listed if the number of levels that accept it before the
 first refusal is odd. Building and asking use only Spark's own functions, and asking needs no join.
+A long list is cut by hash into parts, each with a cascade of bounded size.
 """
 
 import json
@@ -13,12 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.corpus import Save
+from postpulse.functions import computed_once
+from postpulse.llm.corpus import Save, workspace
+from postpulse.session import new_folder
+from postpulse.sources import files
 
 # A cascade goes to every task. At about 5 bytes per listed key, this is enough for 3 million keys.
 MAX_BYTES = 16 << 20
 
 _LATER_ERROR_RATE = 1 / 64
+_BYTES_FOR_ONE_KEY = 64
 
 
 class CascadeTooLarge(ValueError):
@@ -90,3 +95,38 @@ class BloomCascade:
         for level in reversed(self.levels):
             answer = level.accepts(key) & ~answer
         return answer
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Cut the array `keys` of each row down to the strings that are a `key` of `listed`, without a join or a shuffle.
+
+    While the cascade of a part of the list would exceed `max_bytes`, that part is halved by hash. Each part is one pass
+    over the rows, which are saved in between, so that no task or plan ever holds more than one cascade.
+    """
+    if max_bytes < _BYTES_FOR_ONE_KEY:
+        raise ValueError(f"a cascade needs at least {_BYTES_FOR_ONE_KEY} bytes")
+    spark, parts, saved = rows.sparkSession, [(1, 0)], None
+    while parts:
+        n_parts, part = parts.pop()
+        try:
+            rows = _keep_listed_of_part(rows, listed, n_parts, part, max_bytes)
+        except CascadeTooLarge:
+            parts += [(2 * n_parts, part), (2 * n_parts, part + n_parts)]
+            continue
+        if parts:
+            earlier, saved = saved, new_folder(spark, "table")
+            rows.write.parquet(saved)
+            rows = spark.read.schema(rows.schema).parquet(saved)
+            if earlier:
+                files.remove_own(spark, earlier)
+    return rows
+
+
+def _keep_listed_of_part(rows: DataFrame, listed: DataFrame, n_parts: int, part: int, max_bytes: int) -> DataFrame:
+    def in_part(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(n_parts)) == part
+
+    universe = rows.select(F.explode("keys").alias("key"))
+    with workspace(rows.sparkSession) as save:
+        cascade = BloomCascade.of(*(keys.where(in_part(F.col("key"))) for keys in (listed, universe)), save, max_bytes)
+    return rows.withColumn("keys", computed_once(F.filter("keys", lambda key: ~in_part(key) | cascade.contains(key))))

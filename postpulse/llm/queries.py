@@ -17,6 +17,7 @@ from postpulse.llm.token_files import read_token_files, write_token_files
 from postpulse.llm.top_k import quantized, top_k
 from postpulse.llm.url_filter import RULE_SCHEMA, judge_urls
 from postpulse.session import new_folder
+from postpulse.sources import files
 from postpulse.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -65,11 +66,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, and by which rule."""
+    """Whether each page is allowed or blocked, and by which rule. A folder may list `blocked_hosts` for the rest."""
     rules = spark.range(1).select(
         F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)).cast(f"array<struct<{RULE_SCHEMA}>>"))
     )
-    return judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+    has_list = files.exists(spark, table_path(data_dir, "blocked_hosts"))
+    hosts = read(spark, data_dir, "blocked_hosts") if has_list else None
+    return judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules, blocked_hosts=hosts).drop("url")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:

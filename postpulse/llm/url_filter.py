@@ -1,9 +1,9 @@
 """Allowing and blocking pages by their URL, with Bloom filter cascades in place of joins.
 
-A rule is a host and a path prefix. The keys of a URL are all the rules that could fit it: each suffix of its
-host with each prefix of its path that is as long as some rule's. Those keys of all pages form the universe, so
-the cascade's answers are exact for these pages, and it is built anew for others. A list of rules whose
-cascade would be too large to send to every task is joined instead, with the same result.
+A rule is a host and a path prefix. The keys of a URL are all the list entries that could fit it: each suffix of its
+host with each prefix of its path that is as long as some rule's, each such suffix alone, and each word of its host.
+Those keys of all pages form the universe, so the cascade's answers are exact for these pages, and it is built anew
+for others.
 """
 
 from collections.abc import Sequence
@@ -11,19 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions import computed_once
-from postpulse.llm.bloom_cascade import MAX_BYTES, BloomCascade, CascadeTooLarge
-from postpulse.llm.corpus import Save, carried_columns, workspace
-from postpulse.operators.lookup import RowsByWord, WordTable
+from postpulse.llm.bloom_cascade import MAX_BYTES, keep_listed
+from postpulse.llm.corpus import carried_columns
 
 RULE_SCHEMA = "verdict STRING, host STRING, path STRING"
 
 # Words that mark a host as a gambling or adult site.
 BLOCKED_HOST_WORDS = ("bet", "bets", "betting", "casino", "casinos", "poker", "slots", "porn", "xxx")
 
-# The longest name that DNS allows, and the longest URL that browsers all accept. These bound the keys of a URL.
-MAX_HOST_LENGTH = 253
-MAX_PATH_LENGTH = 2_048
+# A key's first character says what kind of entry it is. That of blocking rules sorts after that of allowing ones.
+_ALLOWS, _BLOCKS, _HOST, _WORD = "a", "b", "h", "w"
 
 _OUTPUTS = ("host", "path", "rule", "verdict")
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
@@ -34,96 +31,80 @@ def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
     blocked_host_words: Sequence[str] = BLOCKED_HOST_WORDS,
+    blocked_hosts: DataFrame | None = None,
     max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Add the `host`, `path`, fitting `rule` and `verdict` of each `url`, replacing columns of those names.
 
     `rules` has a `verdict` (allow or block), a `host` and a `path`. A rule fits its host and all subdomains if the
     URL's path starts with its own. The longest fitting rule wins, host and path together; among equally long ones
-    that with the longer host, and block if a rule is listed both ways. A URL that no rule fits has a null `rule`,
-    and is blocked only if a word of its host is among `blocked_host_words`.
+    that with the longer host, and block if a rule is listed both ways. A URL that no rule fits has a null `rule`. It is
+    blocked if it lies at or below a `host` of `blocked_hosts`, or if a word of its host is among `blocked_host_words`.
+    Both tables may have any number of rows, of any length.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased, and the path follows it up to `?`
     or `#`. Both are empty for a null URL or one without `://`, which is allowed. Every row is judged on its own,
-    however long its URL, so repeated rows and null ids pass through. Rules without a host or verdict are ignored,
+    however long its URL, so repeated rows and null ids pass through. Entries without a host or verdict are ignored,
     a null rule path is `/`, and a rule path gets a leading `/` if it lacks one. No pages give no rows.
     """
-    spark = pages.sparkSession
     url = F.coalesce(F.col("url"), F.lit(""))
     parsed = pages.select(
         carried_columns(pages, *_OUTPUTS).alias("row"),
         F.translate(F.regexp_extract(url, _URL_PARTS, 1), _UPPER, _LOWER).alias("host"),
         F.regexp_extract(url, _URL_PARTS, 2).alias("path"),
     )
-    listed = _listed(rules)
-    path_lengths, max_labels = _key_shapes(listed)
-    keyed = parsed.withColumns(
-        {
-            "keys": _keys(F.col("host"), F.col("path"), path_lengths, max_labels),
-            "host_words": F.split("host", "[^a-z]+"),
-        }
-    )
-    words = spark.range(1).select(F.explode(F.lit(list(blocked_host_words)).cast("array<string>")).alias("key"))
-    with workspace(spark) as save:
-        is_blocked_word = BloomCascade.of(words, keyed.select(F.explode("host_words").alias("key")), save)
-        try:
-            judged = _with_rule(keyed, listed, save, max_bytes)
-        except CascadeTooLarge:
-            judged = _with_joined_rule(keyed, listed)
-    has_blocked_word = F.exists("host_words", lambda word: is_blocked_word.contains(word))
-    blocked = F.when(F.col("rule").isNotNull(), F.col("rule_blocks")).otherwise(has_blocked_word)
-    return judged.select("row.*", "host", "path", "rule", F.when(blocked, "block").otherwise("allow").alias("verdict"))
+    entries = _entries(rules, blocked_hosts)
+    words = F.explode(F.lit([_WORD + word for word in blocked_host_words]).cast("array<string>"))
+    listed = entries.select("key").union(pages.sparkSession.range(1, numPartitions=1).select(words))
+    fitting = keep_listed(parsed.withColumn("keys", _keys(*_key_shapes(entries))), listed, max_bytes)
+
+    fitting_rules = F.filter("keys", lambda key: F.left(key, F.lit(1)).isin(_ALLOWS, _BLOCKS))
+    judged = fitting.withColumn("rule", F.array_max(F.transform(fitting_rules, _ranked))["key"])
+    verdict = F.when(F.coalesce(F.col("rule").startswith(_BLOCKS), F.size("keys") > 0), "block").otherwise("allow")
+    return judged.select("row.*", "host", "path", F.substr("rule", F.lit(2)).alias("rule"), verdict.alias("verdict"))
 
 
 def _ranked(key: Column) -> Column:
     return F.struct(F.length(key).alias("length"), F.instr(key, "/").alias("host_length"), key.alias("key"))
 
 
-def _with_rule(keyed: DataFrame, listed: DataFrame, save: Save, max_bytes: int) -> DataFrame:
-    """One cascade tells the rules among the pages' keys, and a second the blocking ones among the rules."""
-    is_rule = BloomCascade.of(listed, keyed.select(F.explode("keys").alias("key")), save, max_bytes)
-    blocks = BloomCascade.of(listed.where(F.col("verdict") == "block"), listed, save, max_bytes)
-    longest = F.array_max(F.transform(F.filter("keys", lambda key: is_rule.contains(key)), _ranked))["key"]
-    return keyed.withColumn("rule", computed_once(longest)).withColumn("rule_blocks", blocks.contains(F.col("rule")))
-
-
-def _with_joined_rule(keyed: DataFrame, listed: DataFrame) -> DataFrame:
-    rules = listed.groupBy(F.col("key").alias("word")).agg(F.max(F.col("verdict") == "block").alias("blocks"))
-    by_key, is_rule = RowsByWord(keyed, F.col("keys")), F.col("entry").isNotNull()
-    fitting = by_key.keep(WordTable(rules).look_up(by_key.words, "entry"), is_rule)
-    ranked = F.when(is_rule, F.struct(_ranked(F.col("_word")).alias("rank"), "entry.blocks"))
-    longest = by_key.gather(fitting, maxima={"longest": ranked})
-    return longest.withColumns({"rule": F.col("longest.rank.key"), "rule_blocks": F.col("longest.blocks")})
-
-
-def _listed(rules: DataFrame) -> DataFrame:
-    path = F.regexp_replace(F.coalesce("path", F.lit("")), "^/?", "/")
-    usable = rules.where((F.length("host") > 0) & F.col("verdict").isNotNull())
-    named = usable.select("verdict", F.translate("host", _UPPER, _LOWER).alias("host"), path.alias("path"))
-    return named.withColumn("key", F.concat("host", "path"))
-
-
-def _key_shapes(listed: DataFrame) -> tuple[list[int], int]:
-    """The distinct lengths of the rules' paths, and the most labels in a rule's host."""
-    is_valid = (
-        F.col("verdict").isin("allow", "block")
-        & (F.length("host") <= MAX_HOST_LENGTH)
-        & (F.length("path") <= MAX_PATH_LENGTH)
-        & ~F.col("host").contains("/")
+def _entries(rules: DataFrame, blocked_hosts: DataFrame | None) -> DataFrame:
+    """Rules and hosts as one list of `kind`, `host`, `path` and `key`. A rule with an unknown verdict has no kind."""
+    verdict = F.col("verdict")
+    entries = rules.where(verdict.isNotNull()).select(
+        F.when(verdict == "allow", _ALLOWS).when(verdict == "block", _BLOCKS).alias("kind"),
+        "host",
+        F.regexp_replace(F.coalesce("path", F.lit("")), "^/?", "/").alias("path"),
     )
-    lengths, max_labels, invalid = listed.agg(
-        F.collect_set(F.when(is_valid, F.length("path"))),
-        F.max(F.size(F.split("host", r"\."))),
-        F.min(F.when(~is_valid, F.col("key"))),
+    if blocked_hosts is not None:
+        entries = entries.union(blocked_hosts.select(F.lit(_HOST), "host", F.lit("")))
+    named = entries.where(F.length("host") > 0).withColumn("host", F.translate("host", _UPPER, _LOWER))
+    return named.withColumn("key", F.concat("kind", "host", "path"))
+
+
+def _key_shapes(entries: DataFrame) -> tuple[list[int], list[int]]:
+    """The distinct numbers of labels in hosts, and lengths of paths. Listing n of them takes n² / 2 bytes."""
+    is_invalid = F.col("kind").isNull() | F.col("host").contains("/")
+    label_counts, path_lengths, invalid = entries.agg(
+        F.collect_set(F.size(F.split("host", r"\."))),
+        F.collect_set(F.nullif(F.length("path"), F.lit(0))),
+        F.min(F.when(is_invalid, F.concat("host", "path"))),
     ).first()
     if invalid is not None:
-        raise ValueError(f"the rule {invalid[:100]} is too long, has a slash in its host, or neither allows nor blocks")
-    return sorted(lengths), max_labels or 1
+        raise ValueError(f"the rule {invalid[:100]} has a slash in its host, or neither allows nor blocks")
+    return sorted(label_counts), sorted(path_lengths)
 
 
-def _keys(host: Column, path: Column, path_lengths: list[int], max_labels: int) -> Column:
-    suffixes = F.array_distinct(F.array(*(F.substring_index(host, ".", -n) for n in range(1, max_labels + 1))))
-    lengths = F.filter(F.lit(path_lengths).cast("array<int>"), lambda length: length <= F.length(path))
-    return F.flatten(
-        F.transform(suffixes, lambda suffix: F.transform(lengths, lambda n: F.concat(suffix, F.left(path, n))))
-    )
+def _keys(label_counts: list[int], path_lengths: list[int]) -> Column:
+    host, path = F.col("host"), F.col("path")
+    counts, lengths = (F.lit(numbers).cast("array<int>") for numbers in (label_counts, path_lengths))
+    suffixes = F.array_distinct(F.transform(counts, lambda n: F.call_function("substring_index", host, F.lit("."), -n)))
+    prefixes = F.transform(F.filter(lengths, lambda n: n <= F.length(path)), lambda n: F.left(path, n))
+    by_suffix = F.transform(suffixes, lambda suffix: F.transform(prefixes, lambda prefix: F.concat(suffix, prefix)))
+    rules = F.flatten(by_suffix)
+
+    def of_kind(kind: str, names: Column) -> Column:
+        return F.transform(names, lambda name: F.concat(F.lit(kind), name))
+
+    words = F.split(host, "[^a-z]+")
+    return F.concat(of_kind(_ALLOWS, rules), of_kind(_BLOCKS, rules), of_kind(_HOST, suffixes), of_kind(_WORD, words))

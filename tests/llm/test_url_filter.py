@@ -74,6 +74,19 @@ def test_many_rules_equal_brute_force_whether_or_not_their_cascade_fits(spark, m
     pages = frame(spark, [(page_id, f"http://{host}{path}") for page_id, (host, path) in enumerate(addresses)], PAGES)
     judged = judge_urls(pages, frame(spark, rules, RULE_SCHEMA), max_bytes=max_bytes)
     assert_rows(judged.select("page_id", "rule", "verdict"), expected)
+    assert not re.search("Join|Python|Arrow|Exchange", physical_plan(judged))
+
+
+def test_listed_hosts_decide_where_no_rule_fits_and_rules_may_be_long(spark):
+    # Made-up addresses.
+    long_host, long_path = "a." * 300 + "example", "/" + "p" * 5_000
+    rules = frame(spark, [("allow", "site3.example", "/open"), ("block", long_host, long_path)], RULE_SCHEMA)
+    hosts = spark.range(0, 30_000, 3).selectExpr("concat('SITE', id, '.example') AS host")
+    expected = {f"http://www.site{n}.example": "allow" if n % 3 else "block" for n in range(2_000)}
+    expected |= {"http://site3.example/open": "allow", "http://asite3.example/": "allow"}
+    expected |= {f"http://{long_host}{long_path}/": "block", f"http://{long_host}{long_path[:-1]}": "allow"}
+    judged = judge_urls(frame(spark, enumerate(expected), PAGES), rules, blocked_hosts=hosts)
+    assert_rows(judged.select("url", "verdict"), expected.items())
 
 
 def test_odd_rules_and_empty_tables(spark):
