@@ -1,50 +1,53 @@
-"""Exact top-k search by inner product, with candidates eliminated through a pivot table.
+"""Exact top-k search by inner product, with candidates eliminated through pivots at two levels.
 
-The method is LAESA (Micó, Oncina and Vidal, 1994). Every block of candidates stores its distances to some
-pivots. By the triangle inequality, the largest gap between a query's and a candidate's distance to a pivot is a
-lower bound L on their distance, so their inner product is at most (|q|² + |x|² - L²) / 2. Candidates are scored
-in the order of that bound, until it falls below the k-th best score.
+Shared pivots cut the candidates into cells, and a cell is stored in blocks of bounded size, each with its own table of
+distances (`pivot_table`). A query first searches one block of its most promising cell, which gives it a score to beat.
+It then goes only to the cells whose bound reaches that score, so most tiles of clustered vectors are never formed.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import enumerate_runs, list_array, list_lengths
-from postpulse.llm.corpus import one_row_per_id, workspace
+from postpulse.llm.corpus import Save, one_row_per_id, workspace
+from postpulse.llm.pivot_table import LOWEST, ROUNDING, PivotTable, farthest_first, squared_lengths
 from postpulse.session import materialize
 
 N_PIVOTS = 16
 CANDIDATES_PER_BLOCK = 8_192
 QUERIES_PER_BLOCK = 1_024
 
-# No inner product of vectors up to this squared length overflows 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+# The shared pivots go to every task. They are picked from a sample of the size of one block at most.
+_MAX_CELLS = 1_024
+_SAMPLE_PER_CELL = 16
 
 _COMPONENTS_PER_BLOCK = 1 << 21
-_QUERIES_PER_STEP = 16
-_FIRST_ROUND = 256
+_ROWS_PER_STEP = 256
 
-# Bounds are computed in single precision, and raised by this share of the squared lengths to cover its rounding.
-_ROUNDING = 1e-5
+_VECTORS = "vec_id LONG, vector ARRAY<DOUBLE>"
 
 
 def quantized(vectors: DataFrame, scale: int = 64, column: str = "embedding") -> DataFrame:
-    """Give `vec_id` and `vector`, the integers floor(scale * x).
+    """Give `vec_id` and `vector`, the whole numbers floor(scale * x) as doubles, which hold them at any size.
 
-    A vector is left out if it is null, holds a null or non-finite component, or is so long that a score could
-    overflow 64 bits. So are rows without `vec_id`; of rows that share one, the greatest vector counts.
+    A vector is left out if it is null or holds a null or non-finite component. So are rows without `vec_id`; of rows
+    that share one, the greatest vector counts.
     """
-    scaled = F.transform(column, lambda x: x.cast("double") * scale)
-    # Null, NaN and infinite components all make this comparison fail.
-    usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) <= _MAX_SQUARED_LENGTH
-    rows = one_row_per_id(vectors.select("vec_id", column), "vec_id", column).where(usable)
-    return rows.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+
+    def rounded_down(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    is_finite = F.forall(column, lambda component: F.abs(component) < math.inf)
+    rows = one_row_per_id(vectors.select("vec_id", column), "vec_id", column).where(is_finite)
+    return rows.select(F.col("vec_id").cast("long"), F.transform(column, rounded_down).alias("vector"))
 
 
 def top_k(
@@ -59,61 +62,132 @@ def top_k(
 
     Both inputs are as `quantized` gives them; other columns are ignored. A query never finds its own `vec_id`.
     Ties go to the smaller `vec_id`, a shorter vector is padded with zeros, and with fewer than `k` candidates
-    all are given. If either input is empty, so is the result. Every block of queries meets every block of
-    candidates in a task of bounded size.
+    all are given. If either input is empty, so is the result. The job fails only if a score that belongs in the
+    result does not fit in 64 bits.
     """
     if min(k, n_pivots) < 1:
         raise ValueError("k and n_pivots must be positive")
+    columns = F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")
     with workspace(queries.sparkSession) as save:
-        candidate_blocks, n_candidate_blocks = _blocks(candidates, candidates_per_block)
-        query_blocks, n_query_blocks = _blocks(queries, queries_per_block)
-        schema = f"{candidate_blocks.schema.toDDL()}, pivots ARRAY<INT>, distances ARRAY<FLOAT>"
-        tables = save(candidate_blocks.mapInArrow(partial(_add_pivot_tables, n_pivots), schema))
-
-        def tiles(rows: DataFrame, own_step: int, n_others: int, other_step: int) -> DataFrame:
-            tile = F.col("block") * own_step + F.col("other") * other_step
-            copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_others - 1))))
-            return copies.withColumn("tile", tile).drop("block", "other").groupBy("tile")
-
-        best = (
-            tiles(query_blocks, n_candidate_blocks, n_candidate_blocks, 1)
-            .cogroup(tiles(tables, 1, n_query_blocks, n_candidate_blocks))
-            .applyInArrow(lambda asked, table: _search_tile(k, asked, table), "query_id LONG, vec_id LONG, score LONG")
-        )
+        index = CellIndex.of(save(candidates.select(*columns)), n_pivots, candidates_per_block, save)
+        asked = save(queries.select(*columns))
+        width = asked.agg(F.max(F.size("vector"))).first()[0]
+        search = partial(index.search, k=k, rows_per_block=_rows_per_block(queries_per_block, width), save=save)
+
+        first = search(index.routed(asked), first_blocks_only=True).groupBy(F.col("query_id").alias("vec_id"))
+        needed = first.agg(F.when(F.count("*") == k, F.min("score")).alias("needed"))
+        best = search(index.routed(asked.join(needed, "vec_id", "left")))
+
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return materialize(best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        too_low = F.when(F.col("score") == LOWEST, F.raise_error("a negative score does not fit in 64 bits"))
+        return materialize(ranked.withColumn("score", too_low.otherwise(F.col("score"))))
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Each cell's pivot, radius and number of blocks, and a row per block with its `members` and their pivot table."""
+
+    pivots: np.ndarray
+    radii: np.ndarray
+    n_blocks: np.ndarray
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, candidates: DataFrame, n_pivots: int, candidates_per_block: int, save: Save) -> "CellIndex":
+        n_rows, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+        rows_per_block = _rows_per_block(candidates_per_block, width)
+        n_cells = min(_MAX_CELLS, math.ceil(n_rows / rows_per_block))
+        n_drawn = _rows_per_block(_SAMPLE_PER_CELL * n_cells, width)
+        sample = candidates.orderBy(F.xxhash64("vec_id")).limit(n_drawn).toArrow()["vector"].combine_chunks()
+        drawn = _matrix(sample, width) if n_rows else np.zeros((1, 0))
+        pivots = drawn[farthest_first(drawn, max(n_cells, 1))[0]]
+
+        placed = save(candidates.mapInArrow(partial(_place, pivots), f"{_VECTORS}, cell LONG, radius DOUBLE"))
+        radii, n_blocks = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
+        for cell, radius, size in placed.groupBy("cell").agg(F.max("radius"), F.count("*")).collect():
+            radii[cell], n_blocks[cell] = radius, math.ceil(size / rows_per_block)
+        blocks = _in_blocks(placed.drop("radius"), n_blocks, "block")
+        schema = f"{blocks.schema.toDDL()}, pivots ARRAY<INT>, distances ARRAY<DOUBLE>"
+        return cls(pivots, radii, n_blocks, save(blocks.mapInArrow(partial(_add_pivot_tables, n_pivots), schema)))
+
+    def routed(self, queries: DataFrame) -> DataFrame:
+        """Each query with every `cell` that may hold its `needed` score; without that column, with its likeliest."""
+        return queries.mapInArrow(partial(_route, self.pivots, self.radii), f"{_VECTORS}, needed LONG, cell LONG")
+
+    def search(
+        self, routed: DataFrame, k: int, rows_per_block: int, save: Save, first_blocks_only: bool = False
+    ) -> DataFrame:
+        """The `k` best of each query in each block of its cells. A tile is a block of queries and one of candidates."""
+        routed, n_asking = save(routed), np.zeros_like(self.n_blocks)
+        for cell, size in routed.groupBy("cell").count().collect():
+            n_asking[cell] = math.ceil(size / rows_per_block)
+        n_searched = np.minimum(self.n_blocks, 1) if first_blocks_only else self.n_blocks
+
+        def tiles(blocks: DataFrame, other: str, n_others: np.ndarray):
+            wanted = blocks.where(_of_cell(n_others) > 0)
+            copies = wanted.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), _of_cell(n_others) - 1)))
+            return copies.groupBy("cell", "block", "query_block")
+
+        asking = tiles(_in_blocks(routed, n_asking, "query_block"), "block", n_searched)
+        searched = tiles(self.blocks.where(F.col("block") < _of_cell(n_searched)), "query_block", n_asking)
+        schema = "query_id LONG, vec_id LONG, score LONG"
+        return asking.cogroup(searched).applyInArrow(lambda asked, table: _search_tile(k, asked, table), schema)
+
+
+def _rows_per_block(wanted: int, width: int | None) -> int:
+    return max(1, min(wanted, _COMPONENTS_PER_BLOCK // (width or 1)))
+
+
+def _of_cell(numbers: np.ndarray) -> Column:
+    return F.get(F.lit(numbers), F.col("cell").cast("int"))
+
+
+def _in_blocks(rows: DataFrame, n_blocks: np.ndarray, name: str) -> DataFrame:
+    """A row per block with its `members`. A cell's blocks are drawn by id, so a crowd of equal vectors spreads out."""
+    block = F.pmod(F.xxhash64("vec_id"), _of_cell(n_blocks)).alias(name)
+    return rows.groupBy("cell", block).agg(F.collect_list(F.struct(*rows.drop("cell").columns)).alias("members"))
+
+
+def _matrix(vectors: pa.ListArray, width: int = 0) -> np.ndarray:
+    lengths = list_lengths(vectors)
+    matrix = np.zeros((len(vectors), max(width, lengths.max())))
+    matrix[enumerate_runs(lengths)] = vectors.flatten().to_numpy()
+    return matrix
 
 
-def _blocks(vectors: DataFrame, rows_per_block: int) -> tuple[DataFrame, int]:
-    """A row per `block` with its `members`. Blocks are drawn by id, so a crowd of equal vectors spreads over all."""
-    n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_blocks = max(1, math.ceil(max(n_rows / rows_per_block, n_rows * (width or 0) / _COMPONENTS_PER_BLOCK)))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("block")
-    return vectors.groupBy(block).agg(F.collect_list(F.struct("vec_id", "vector")).alias("members")), n_blocks
+def _steps(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch[start : start + size] for batch in batches for start in range(0, len(batch), size))
 
 
-def _matrix(members: pa.StructArray, width: int = 0) -> np.ndarray:
-    lengths = list_lengths(members.field("vector"))
-    matrix = np.zeros((len(members), max(width, lengths.max())), np.int64)
-    matrix[enumerate_runs(lengths)] = members.field("vector").flatten().to_numpy()
-    return matrix
+def _place(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _steps(batches, _ROWS_PER_STEP):
+        vectors = _matrix(rows["vector"], pivots.shape[1])
+        cell = (2 * vectors @ pivots.T - squared_lengths(pivots)).argmax(axis=1)
+        radius = np.sqrt(squared_lengths(vectors - pivots[cell]))
+        yield pa.record_batch({"vec_id": rows["vec_id"], "vector": rows["vector"], "cell": cell, "radius": radius})
 
 
-def _distances(vectors: np.ndarray, pivot: np.ndarray) -> np.ndarray:
-    differences = (vectors - pivot).astype(float)
-    return np.sqrt(np.einsum("ij,ij->i", differences, differences)).astype(np.float32)
+def _route(pivots: np.ndarray, radii: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """No candidate within the radius r of a pivot p scores above q·p + |q| r."""
+    reach = radii + (radii + np.sqrt(squared_lengths(pivots))) * ROUNDING
+    for rows in _steps(batches, _rows_per_block(_ROWS_PER_STEP, pivots.size)):
+        queries = _matrix(rows["vector"], pivots.shape[1])[:, : pivots.shape[1]]
+        at_pivots = queries @ pivots.T
+        if "needed" in rows.column_names:
+            needed = rows["needed"].fill_null(LOWEST).to_numpy()
+            bounds = np.maximum(at_pivots + np.outer(np.sqrt(squared_lengths(queries)), reach), LOWEST)
+            query, cell = np.nonzero(~(bounds < needed[:, None]))
+        else:
+            needed, query, cell = np.full(len(rows), LOWEST), np.arange(len(rows)), at_pivots.argmax(axis=1)
+        copies = {name: rows[name].take(query) for name in ("vec_id", "vector")}
+        yield pa.record_batch({**copies, "needed": needed[query], "cell": np.ascontiguousarray(cell)})
 
 
 def _add_pivot_tables(n_pivots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pivots are picked farthest first: each is the member that is farthest from those before it."""
-    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        vectors = _matrix(block["members"].flatten())
-        pivots, table, nearest = [], [], _distances(vectors, vectors[0])
-        for _ in range(min(n_pivots, len(vectors))):
-            pivots.append(nearest.argmax())
-            table.append(_distances(vectors, vectors[pivots[-1]]))
-            nearest = np.minimum(nearest, table[-1])
-        for name, values in (("pivots", np.int32(pivots)), ("distances", np.concatenate(table))):
+    for block in _steps(batches, 1):
+        pivots, distances = farthest_first(_matrix(block["members"].flatten().field("vector")), n_pivots)
+        for name, values in (("pivots", pivots), ("distances", distances.ravel())):
             block = block.append_column(name, list_array([0, len(values)], values))
         yield block
 
@@ -122,60 +196,12 @@ def _search_tile(k: int, asked: pa.Table, table: pa.Table) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(asked) and len(table):
         askers, members = asked["members"][0].values, table["members"][0].values
-        queries = _matrix(askers, list_lengths(members.field("vector")).max())
+        queries = _matrix(askers.field("vector"), list_lengths(members.field("vector")).max())
         index = PivotTable(
             members.field("vec_id").to_numpy(),
-            _matrix(members, queries.shape[1]),
+            _matrix(members.field("vector"), queries.shape[1]),
             table["pivots"][0].values.to_numpy(),
             table["distances"][0].values.to_numpy(),
         )
-        found += index.search(askers.field("vec_id").to_numpy(), queries, k)
+        found += index.search(askers.field("vec_id").to_numpy(), queries, k, askers.field("needed").to_numpy())
     return pa.table(list(np.ascontiguousarray(np.hstack(found))), ["query_id", "vec_id", "score"])
-
-
-class PivotTable:
-    """Candidates with their distances to some of them. `n_scored` counts the inner products computed so far."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, distances: np.ndarray):
-        self._ids, self._vectors, self._pivots = ids, vectors, vectors[pivots]
-        self._distances = distances.reshape(len(pivots), -1)
-        self.n_scored = 0
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
-        """For each query, three rows: its id, and the ids and scores of its `k` best candidates."""
-        query_squares, squares = ((rows.astype(float) ** 2).sum(axis=1) for rows in (queries, self._vectors))
-        longest = max(query_squares.max(), squares.max())
-        # Single precision holds every partial sum of small integers exactly, and multiplies much faster.
-        exact_type = np.float32 if longest < 2**24 else np.int64
-        vectors = self._vectors.astype(exact_type)
-        to_pivots = np.stack([_distances(queries, pivot) for pivot in self._pivots])
-        query_squares, squares = (query_squares + longest * _ROUNDING).astype(np.float32), squares.astype(np.float32)
-        for start in range(0, len(queries), _QUERIES_PER_STEP):
-            step = slice(start, start + _QUERIES_PER_STEP)
-            lower = np.zeros((len(queries[step]), len(vectors)), np.float32)
-            for query_distances, distances in zip(to_pivots[:, step], self._distances):
-                gaps = query_distances[:, None] - distances
-                np.maximum(lower, np.abs(gaps, out=gaps), out=lower)
-            upper = (query_squares[step, None] + squares - lower**2) / 2
-            for query_id, query, bounds in zip(query_ids[step], queries[step].astype(exact_type), upper):
-                ids, scores = self._best(vectors, query_id, query, bounds, k)
-                yield np.stack([np.full(len(ids), query_id), ids, scores])
-
-    def _best(self, vectors: np.ndarray, query_id: int, query: np.ndarray, bounds: np.ndarray, k: int):
-        """Score in rounds of growing size, each taking the highest bounds left. A bound that ties must be scored."""
-        waiting, round_size = np.flatnonzero(self._ids != query_id), max(_FIRST_ROUND, k)
-        ids, scores = np.empty((2, 0), np.int64)
-        while len(waiting):
-            if len(waiting) > round_size:
-                waiting = waiting[np.argpartition(-bounds[waiting], round_size)]
-            taken, waiting = waiting[:round_size], waiting[round_size:]
-            self.n_scored += len(taken)
-            ids = np.concatenate([ids, self._ids[taken]])
-            scores = np.concatenate([scores, (vectors.take(taken, axis=0) @ query).astype(np.int64)])
-            if len(scores) >= k:
-                kth_best = np.partition(scores, -k)[-k]
-                ids, scores = ids[scores >= kth_best], scores[scores >= kth_best]
-                waiting = waiting[bounds[waiting] >= kth_best]
-            round_size *= 4
-        order = np.lexsort((ids, -scores))[:k]
-        return ids[order], scores[order]

@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from postpulse.llm.top_k import PivotTable, quantized, top_k
+from postpulse.llm.pivot_table import PivotTable
+from postpulse.llm.top_k import CellIndex, quantized, top_k
 from tests.llm.support import with_clutter
 from tests.support import assert_rows, frame, rows
 
@@ -47,8 +48,8 @@ def test_pivots_spare_most_candidates_of_clustered_vectors():
 
 
 def test_odd_rows_have_their_stated_result(spark):
-    usable = [(0, [1.0, -0.01]), (1, [0.5]), (2, []), (3, [2.0, 1.0, 9.0]), (5, [0.0, 0.0])]
-    unusable = [(10, None), (11, [1.0, None]), (15, [math.nan]), (12, [-math.inf]), (13, [1e30]), (None, [1.0])]
+    usable = [(0, [1.0, -0.01]), (1, [0.5]), (2, []), (3, [2.0, 1.0, 9.0]), (5, [0.0, 0.0]), (13, [0.0, 0.0, 1e30])]
+    unusable = [(10, None), (11, [1.0, None]), (15, [math.nan]), (12, [-math.inf]), (None, [1.0])]
     embeddings = frame(spark, [*usable, *unusable, usable[0], (3, [1.0])], EMBEDDINGS)
     assert_rows(search(with_clutter(embeddings, "vector", "block", "score"), 20), brute_force(usable, 20))
 
@@ -56,3 +57,28 @@ def test_odd_rows_have_their_stated_result(spark):
 @pytest.mark.parametrize("records", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
 def test_without_queries_or_other_candidates_there_are_no_rows(spark, records):
     assert rows(search(frame(spark, records, EMBEDDINGS), 20)) == []
+
+
+def test_most_cells_of_clustered_vectors_are_never_searched(spark, monkeypatch):
+    rng, routed, sent = np.random.default_rng(1), CellIndex.routed, []
+
+    def counting(index, queries):
+        found = routed(index, queries)
+        sent.append(sum(index.n_blocks[cell] for (cell,) in rows(found.select("cell"))) / index.n_blocks.sum())
+        return found
+
+    monkeypatch.setattr(CellIndex, "routed", counting)
+    vectors = rng.normal(0, 1, (20, 24))[rng.integers(20, size=2_000)] + rng.normal(0, 0.03, (2_000, 24))
+    records = list(enumerate(vectors.tolist()))
+    found = search(frame(spark, records, EMBEDDINGS), 10, candidates_per_block=90, queries_per_block=15)
+    assert_rows(found, brute_force(records, 10))
+    assert sum(sent) < 0.2 * len(records) / 5
+
+
+def test_very_long_vectors_take_part_and_only_a_score_in_the_result_may_not_overflow(spark):
+    records = [(0, [1.0, 0.0, 1.0]), (1, [4e7, 0.0]), (2, [1.0, 1e30]), (3, [1e30, 0.0, -1e30]), (4, [-1e30])]
+    assert_rows(search(frame(spark, records, EMBEDDINGS), 3), brute_force(records, 3))
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        search(frame(spark, records, EMBEDDINGS), 4)
+    with pytest.raises(OverflowError):
+        list(PivotTable(np.array([1]), np.array([[1e30]]), np.array([0]), np.zeros(1)).search([0], np.ones((1, 1)), 1))
