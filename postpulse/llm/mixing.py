@@ -4,60 +4,82 @@
 2. The blocks of the mix go to the sources by highest quotients, and a source's blocks to its shards likewise.
 3. A shard lays its documents out in a seeded order and takes its quota of consecutive blocks, starting at a
    seeded one and going round again if the quota is larger than the shard.
+
+Every step is a Spark job, so there may be any number of sources.
 """
 
-import heapq
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.corpus import WORD, carried_columns, one_row_per_id, text_or_empty, workspace
+from postpulse.functions.ratios import zero_fill
+from postpulse.llm.corpus import WORD, Save, carried_columns, one_row_per_id, text_or_empty, workspace
+from postpulse.operators.lookup import KeyJoin
+from postpulse.operators.ordering import OrderedRanges
 from postpulse.session import materialize
 from postpulse.sources.tables import spread
 
-# The plan is made from one collected row per source, so their number is checked.
-MAX_SOURCES = 200_000
-
 _MAX_BLOCK_WORDS = 2_048
 _MIN_BLOCKS = 100_000
+_MIN_BLOCKS_PER_SOURCE = 100
 _SHARDS_WANTED = 1_024
 _DOCS_PER_SHARD = (64, 1_000_000)
+_SEATS_PER_ARRAY = 1 << 16
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
-def sainte_lague(votes: Sequence[Fraction | int], n_seats: int) -> list[int]:
-    """Give each seat to the highest quotient votes / (2 * seats + 1), ties to the earlier entry.
+def sainte_lague(entries: DataFrame, by: str | None = None) -> DataFrame:
+    """Each `entry`'s `seats`. A seat goes to the highest quotient votes / (2 * seats + 1), ties to the lower entry.
+
+    A row has its `votes`, and the `n_seats`, `n_entries` and `total_votes` of its election, which `by` names if there
+    are several. Two common divisors bracket the result. Only the seats between them, about two per entry, are put in
+    order, so billions of seats cost no more. A single election is ranked by all tasks together.
+    """
+    votes, seat, sure, possible = map(F.col, ("votes", "seat", "sure", "possible"))
+    election, slack = [by] if by else [], F.col("n_entries") / 2 + 1
+
+    def seats_among(n_seats: Column) -> Column:
+        return F.floor(zero_fill(F.try_divide(votes * F.greatest(n_seats, F.lit(0)), "total_votes")) + 0.5)
+
+    bounds = {"sure": seats_among(F.col("n_seats") - slack), "possible": seats_among(F.col("n_seats") + slack)}
+    run_starts = F.sequence(sure, possible, F.lit(_SEATS_PER_ARRAY))
+    in_run = F.sequence(seat, F.least(possible, seat + _SEATS_PER_ARRAY - 1))
+    runs = entries.withColumns(bounds).withColumn("seat", F.explode(run_starts))
+    # An entry's first row claims all its sure seats, and comes before any contested one.
+    claims = runs.withColumn("seat", F.explode(in_run)).select(
+        *election,
+        "entry",
+        "n_seats",
+        F.when(seat == sure, 0.0).otherwise((2 * seat - 1) / votes).alias("inverse_quotient"),
+        F.when(seat == sure, sure).otherwise(1).alias("claimed"),
+    )
+    order = ("inverse_quotient", "entry")
+    if by:
+        ranked = claims.withColumn("given", F.sum("claimed").over(Window.partitionBy(by).orderBy(*order)))
+    else:
+        ranked = OrderedRanges.by_sample(claims, *order).with_running_sums({"given": F.col("claimed")})
+    won = F.when(F.col("given") <= F.col("n_seats"), F.col("claimed")).otherwise(0)
+    return ranked.groupBy(*election, "entry").agg(F.sum(won).alias("seats"))
+
+
+def capped_target(sources: DataFrame, total: float) -> Column:
+    """A source's share of `total` by `weight`. It stops at its `cap`, and the excess is shared until none is above.
 
-    A common divisor hands out all but at most one seat per entry at once, so billions of seats cost no more.
+    Each pass is one aggregate, which caps all the sources that are above at once.
     """
-    total = sum(votes)
-    if not total:
-        return [0] * len(votes)
-    seats_per_vote = Fraction(max(2 * n_seats - len(votes), 0), 2 * total)
-    seats = [int(vote * seats_per_vote + Fraction(1, 2)) for vote in votes]
-    queue = [(-Fraction(vote, 2 * held + 1), entry) for entry, (vote, held) in enumerate(zip(votes, seats))]
-    heapq.heapify(queue)
-    for _ in range(n_seats - sum(seats)):
-        entry = queue[0][1]
-        seats[entry] += 1
-        heapq.heapreplace(queue, (-Fraction(votes[entry], 2 * seats[entry] + 1), entry))
-    return seats
-
-
-def capped_targets(weights: Sequence[float], caps: Sequence[int], total: Fraction | int) -> list[Fraction]:
-    """Share `total` by weight. A share stops at its cap, and the excess is shared by the rest until none is above."""
-    weights = list(map(Fraction, weights))
-    targets, weight_left = [Fraction(0)] * len(weights), sum(weights)
-    weighted = [entry for entry, weight in enumerate(weights) if weight]
-    for entry in sorted(weighted, key=lambda entry: caps[entry] / weights[entry]):
-        targets[entry] = min(Fraction(caps[entry]), total * weights[entry] / weight_left)
-        total, weight_left = total - targets[entry], weight_left - weights[entry]
-    return targets
+    weight, cap = F.col("weight"), F.col("cap")
+    target, weight_left = F.lit(0.0), float("inf")
+    while True:
+        is_capped = (weight > 0) & (target >= cap)
+        # A decimal sum does not depend on the order of its terms, so reruns agree.
+        free_weight = F.sum(F.when(~is_capped, weight).cast("decimal(38, 18)")).cast("double")
+        used, still_free = sources.agg(zero_fill(F.sum(F.when(is_capped, cap))), free_weight).first()
+        if not still_free or still_free >= weight_left:
+            return target
+        target, weight_left = F.least(cap.cast("double"), weight * float(total - used) / still_free), still_free
 
 
 def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
@@ -67,8 +89,8 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats:
     code point order, null last. No source or document is taken over `max_repeats` times. Gives `doc_id`,
     `size` (words), `source_size`, `target` (the source's) and `taken` (words, repeats counted).
 
-    A source's taken words are its target to about one block: 2,048 words, and fewer in a small corpus. Blocks
-    ignore where documents end, so two documents per shard may be taken in part. The result depends on `seed`
+    A source's taken words are its target to about one block: 2,048 words, or as few as one if some target is small.
+    Blocks ignore where documents end, so two documents per shard may be taken in part. The result depends on `seed`
     and on the rows, not on their order or partitioning. A null source is a source like any other. A null or
     blank text has size 0, and one of any length is counted whole. Rows without `doc_id` are left out, rows
     that share one count once, with the greatest text, and other columns are ignored. No documents give no rows.
@@ -79,22 +101,15 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats:
         raise ValueError("weights and share must not be negative, and max_repeats must be positive")
     rows = spread(one_row_per_id(docs.select("doc_id", "text", F.col("source").cast("string"))))
     with workspace(spark) as save:
-        sizes = save(
-            rows.select("doc_id", "source", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"))
-        )
-        sources, block_words = _plan_sources(sizes, weights, Fraction(share), max_repeats)
-        sharded = sizes.join(sources, sizes["source"].eqNullSafe(sources["name"])).withColumn(
-            "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit("shard")), "n_shards")
-        )
-        quotas = (
-            sharded.groupBy("source_no", "shard", "source_quota")
-            .agg(F.sum("size").alias("shard_size"))
-            .groupBy("source_no")
-            .applyInArrow(_apportion_shards, "source_no LONG, shard LONG, shard_size LONG, quota LONG")
-        )
+        size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+        sizes = save(rows.select("doc_id", _in_source_order(F.col("source")).alias("source"), size.alias("size")))
+        sources, block_words = _plan_sources(sizes, weights, share, max_repeats, save)
+        shard = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit("shard")), "n_shards")
+        sharded = KeyJoin(sizes, sources, "source")(sizes, sources).withColumn("shard", shard)
+        shards = save(sharded.groupBy("source_no", "shard", "n_seats").agg(F.sum("size").alias("votes")))
         in_shard = Window.partitionBy("source_no", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
         offset = F.sum("size").over(in_shard) - F.col("size")
-        laid_out = sharded.withColumn("offset", offset).join(quotas, ["source_no", "shard"])
+        laid_out = sharded.withColumn("offset", offset).join(_apportion_shards(shards), ["source_no", "shard"])
 
         length = F.greatest("shard_size", F.lit(1))
         first_word = F.pmod(F.xxhash64("source_no", "shard", F.lit(seed)), F.ceil(length / block_words)) * block_words
@@ -120,36 +135,49 @@ def mix_documents(
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), "n_copies"))).select("row.*")
 
 
-def _plan_sources(sizes: DataFrame, weights: Weights, share: Fraction, max_repeats: int) -> tuple[DataFrame, int]:
-    """Each source's target, quota of blocks and number of shards, and the words in a block."""
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n_docs"))
-    found = totals.limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"there are over {MAX_SOURCES} sources; group them into fewer before mixing")
-    found.sort(key=lambda row: (row["source"] is None, row["source"]))
-    if isinstance(weights, Mapping):
-        source_weights = [weights.get(row["source"], 0) for row in found]
-    else:
-        source_weights = [weight for weight, _ in zip(cycle(weights or [0]), found)]
-    targets = capped_targets(
-        source_weights, [max_repeats * row["size"] for row in found], share * sum(row["size"] for row in found)
-    )
-    block_words = min(max(int(sum(targets)) // _MIN_BLOCKS, 1), _MAX_BLOCK_WORDS)
-    quotas = sainte_lague(targets, round(sum(targets) / block_words))
+def _in_source_order(source: Column) -> Column:
+    """A key that is never null, and sorts sources by code point with null last."""
+    return F.coalesce(F.concat(F.lit("0"), source), F.lit("1"))
+
+
+def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:
+    if not isinstance(weights, Mapping):
+        pattern = [float(weight) for weight in weights] or [0.0]
+        turn = ((F.col("source_no") - 1) % len(pattern)).cast("int")
+        return sources.withColumn("weight", F.get(F.lit(pattern), turn))
+    table = pa.table({"name": pa.array(list(weights), pa.string()), "weight": pa.array(weights.values(), pa.float64())})
+    key = _in_source_order(F.col("name")).alias("source")
+    named = sources.sparkSession.createDataFrame(table).select(key, "weight")
+    return sources.join(named, "source", "left").fillna({"weight": 0.0})
+
+
+def _plan_sources(
+    sizes: DataFrame, weights: Weights, share: float, max_repeats: int, save: Save
+) -> tuple[DataFrame, int]:
+    """Each source's target, its quota of blocks as `n_seats` and its number of shards, and the words in a block."""
+    totals = save(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
+    numbered = OrderedRanges.by_sample(totals, "source").with_position("source_no")
+    sources = save(_with_weight(numbered, weights).withColumn("cap", F.col("source_size") * max_repeats))
+    n_words, n_docs = sources.agg(zero_fill(F.sum("source_size")), zero_fill(F.sum("n_docs"))).first()
+    sources, target = sources.withColumn("target", capped_target(sources, share * n_words)), F.col("target")
+    n_sources, smallest, most_words = sources.where(target > 0).agg(F.count("*"), F.min(target), F.sum("cap")).first()
+
+    mix_words = min(share * n_words, most_words or 0)
+    block_words = max(1, int(min(mix_words / _MIN_BLOCKS, (smallest or 0) / _MIN_BLOCKS_PER_SOURCE, _MAX_BLOCK_WORDS)))
+    election = {"n_seats": round(mix_words / block_words), "n_entries": n_sources, "total_votes": mix_words}
+    entries = sources.select(F.col("source_no").alias("entry"), target.alias("votes"))
+    quotas = sainte_lague(entries.withColumns({name: F.lit(value) for name, value in election.items()}))
+
     fewest, most = _DOCS_PER_SHARD
-    docs_per_shard = min(max(sum(row["n_docs"] for row in found) // _SHARDS_WANTED, fewest), most)
-    columns = {
-        "name": pa.array([row["source"] for row in found], pa.string()),
-        "source_no": pa.array(range(len(found)), pa.int64()),
-        "source_size": pa.array([row["size"] for row in found], pa.int64()),
-        "target": pa.array(map(float, targets), pa.float64()),
-        "source_quota": pa.array(quotas, pa.int64()),
-        "n_shards": pa.array([-(-row["n_docs"] // docs_per_shard) for row in found], pa.int64()),
-    }
-    return sizes.sparkSession.createDataFrame(pa.table(columns)), block_words
-
-
-def _apportion_shards(shards: pa.Table) -> pa.Table:
-    shards = shards.sort_by("shard")
-    quotas = sainte_lague(shards["shard_size"].to_pylist(), shards["source_quota"][0].as_py())
-    return shards.select(["source_no", "shard", "shard_size"]).append_column("quota", pa.array(quotas, pa.int64()))
+    n_shards = F.ceil(F.col("n_docs") / min(max(n_docs // _SHARDS_WANTED, fewest), most)).alias("n_shards")
+    planned = sources.join(quotas.toDF("source_no", "n_seats"), "source_no")
+    return save(planned.select("source", "source_no", "source_size", "target", "n_seats", n_shards)), block_words
+
+
+def _apportion_shards(shards: DataFrame) -> DataFrame:
+    """Each shard's size and `quota`. A source has a shard per million documents, or at most some thousand in all."""
+    in_source = Window.partitionBy("source_no")
+    election = {"n_entries": F.count("*").over(in_source), "total_votes": F.sum("votes").over(in_source)}
+    quotas = sainte_lague(shards.withColumnRenamed("shard", "entry").withColumns(election), by="source_no")
+    sizes = shards.select("source_no", "shard", F.col("votes").alias("shard_size"))
+    return sizes.join(quotas.toDF("source_no", "shard", "quota"), ["source_no", "shard"])

@@ -1,15 +1,15 @@
+import heapq
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postpulse.llm import mixing
-from postpulse.llm.mixing import capped_targets, mix_documents, plan_mix, sainte_lague
+from postpulse.llm.mixing import capped_target, mix_documents, plan_mix, sainte_lague
 from tests.llm.support import documents, with_clutter
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, frame, rows
 
 SOURCED = "doc_id LONG, text STRING, source STRING"
 
@@ -21,19 +21,84 @@ def corpus():
     return [*records, (-1, "w " * 30_000, "a"), (-2, None, "empty")]
 
 
-@given(st.lists(st.integers(0, 30), min_size=1, max_size=8).filter(any), st.integers(0, 60))
-def test_apportionment_equals_giving_out_the_seats_one_by_one(votes, n_seats):
-    seats = [0] * len(votes)
-    for _ in range(n_seats):
-        seats[max(range(len(votes)), key=lambda entry: (Fraction(votes[entry], 2 * seats[entry] + 1), -entry))] += 1
-    assert sainte_lague(votes, n_seats) == seats
+def seats_one_by_one(votes, n_seats):
+    seats, queue = [0] * len(votes), [(-Fraction(vote), entry) for entry, vote in enumerate(votes)]
+    heapq.heapify(queue)
+    for _ in range(n_seats if any(votes) else 0):
+        entry = queue[0][1]
+        seats[entry] += 1
+        heapq.heapreplace(queue, (-Fraction(votes[entry]) / (2 * seats[entry] + 1), entry))
+    return seats
 
 
-def test_hand_worked_seats_and_targets():
-    assert sainte_lague([53_000, 24_000, 23_000], 7) == [3, 2, 2]
-    assert sainte_lague([5, 2, 1], 8 * 10**12) == [5 * 10**12, 2 * 10**12, 10**12]
+def capped_targets(weights, caps, total):
+    """Share by weight, cap the first entry that is above, and share again."""
+    capped = set()
+    while True:
+        free = sum(weight for entry, weight in enumerate(weights) if entry not in capped)
+        level = Fraction(total - sum(caps[entry] for entry in capped), free or 1)
+        targets = [cap if entry in capped else level * weights[entry] for entry, cap in enumerate(caps)]
+        above = [entry for entry, cap in enumerate(caps) if targets[entry] > cap]
+        if not above:
+            return targets
+        capped.add(above[0])
+
+
+def ballots(spark, *elections):
+    records = [
+        (number, entry, vote, n_seats, len(votes), sum(votes))
+        for number, (votes, n_seats) in enumerate(elections)
+        for entry, vote in enumerate(votes)
+    ]
+    return frame(spark, records, "election INT, entry INT, votes LONG, n_seats LONG, n_entries INT, total_votes LONG")
+
+
+def test_apportionment_equals_giving_out_the_seats_one_by_one(spark):
+    rng = random.Random(3)
+    elections = [([rng.randrange(31) for _ in range(rng.randrange(1, 9))], rng.randrange(61)) for _ in range(1_000)]
+    expected = [(number, *won) for number, own in enumerate(elections) for won in enumerate(seats_one_by_one(*own))]
+    assert_rows(sainte_lague(ballots(spark, *elections), by="election"), expected)
+    crowded = [100_000, *(rng.randrange(5) for _ in range(3_000))], 20_000
+    assert_rows(sainte_lague(ballots(spark, crowded)), enumerate(seats_one_by_one(*crowded)))
+
+
+def test_hand_worked_seats_and_targets(spark):
+    seats = sainte_lague(ballots(spark, ([53_000, 24_000, 23_000], 7), ([5, 2, 1], 8 * 10**12)), by="election")
+    assert [won for *_, won in sorted(rows(seats))] == [3, 2, 2, 5 * 10**12, 2 * 10**12, 10**12]
     # The first cap frees 40, which lifts the second entry over its own cap.
-    assert capped_targets([5, 2, 1, 0], [10, 30, 900, 900], 80) == [10, 30, 40, 0]
+    sources = frame(spark, zip([5.0, 2.0, 1.0, 0.0], [10, 30, 900, 900]), "weight DOUBLE, cap LONG")
+    assert rows(sources.select(capped_target(sources, 80))) == [(10.0,), (30.0,), (40.0,), (0.0,)]
+    assert rows(sources.select(capped_target(sources, 8_000))) == [(10.0,), (30.0,), (900.0,), (0.0,)]
+
+
+def test_each_document_is_taken_as_by_a_walk_round_its_shard(spark):
+    rng = random.Random(4)
+    records = [(doc_id, "w " * rng.randrange(9), rng.choice("abbbbbbbbbccc")) for doc_id in range(400)]
+    docs, size = documents(spark, records, SOURCED), {doc_id: len(text.split()) for doc_id, text, _ in records}
+    # The seeded draws are Spark's hashes: one for a document's shard, one for its place there, and one per shard.
+    drawn = rows(docs.selectExpr("xxhash64(doc_id, 0)", "xxhash64(doc_id, 0, 'shard')", "doc_id", "source"))
+    numbers = spark.range(40).selectExpr("id div 10 AS source", "id % 10 AS shard")
+    starts = {row[:2]: row[2] for row in rows(numbers.withColumn("draw", F.xxhash64("source", "shard", F.lit(0))))}
+
+    members = [[row[:3] for row in sorted(drawn) if row[3] == source] for source in "abc"]
+    totals = [sum(size[doc_id] for *_, doc_id in own) for own in members]
+    quotas = seats_one_by_one(capped_targets([5, 2, 1], [3 * total for total in totals], sum(totals)), sum(totals))
+    taken = Counter()
+    for source, (own, quota) in enumerate(zip(members, quotas), 1):
+        words = defaultdict(list)
+        for _, shard, doc_id in own:
+            words[shard % -(-len(own) // 64)] += [doc_id] * size[doc_id]
+        shards = sorted(words.items())
+        for (shard, laid_out), n_words in zip(shards, seats_one_by_one([len(own) for _, own in shards], quota)):
+            taken.update(laid_out[(starts[source, shard] + step) % len(laid_out)] for step in range(n_words))
+    assert_rows(plan_mix(docs, (5, 2, 1)).select("doc_id", "taken"), [(doc_id, taken[doc_id]) for doc_id in size])
+
+
+def test_each_of_very_many_small_sources_comes_near_its_target(spark):
+    docs = spark.range(250_000).selectExpr("id AS doc_id", "repeat('w ', 20) AS text", "CAST(id AS STRING) AS source")
+    summary = plan_mix(docs, (5, 2, 1)).selectExpr("count(*)", "sum(taken)", "min(target)", "max(abs(taken - target))")
+    n_rows, n_taken, smallest, worst = summary.first()
+    assert (n_rows, n_taken) == (250_000, 5_000_000) and smallest == pytest.approx(7.5, 1e-4) and worst < 1
 
 
 @pytest.mark.parametrize("min_blocks", [100_000, 1_000])
