@@ -6,12 +6,14 @@ small enough to send to every task.
 
 While it learns, a feature is scaled by its log count ratio (Wang and Manning, "Baselines and Bigrams", ACL 2012).
 A rare insult then gets past the L1 term, and a common word that happens to be in a few toxic texts does not.
+Features that have no prospect of getting past it are screened out first (Tibshirani et al., "Strong Rules", 2012).
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postpulse.llm.arrays import ODD, Words, binary_array, bounds_of, bytes_of, enumerate_runs, run_bounds, text_chunks
-from postpulse.llm.corpus import carried_columns, text_or_empty, workspace
+from postpulse.llm.arrays import (
+    ODD,
+    Words,
+    binary_array,
+    bounds_of,
+    bytes_of,
+    enumerate_runs,
+    run_bounds,
+    slices_of_weight,
+    text_chunks,
+)
+from postpulse.llm.buckets import pack
+from postpulse.llm.corpus import carried_columns, one_row_per_id, text_or_empty, workspace
 from postpulse.sources.tables import spread
 
 MAX_EXAMPLES = 50_000
@@ -39,6 +52,11 @@ _PAIR_VALUE = 0.25
 
 _TEXT_BYTES_PER_LEARNER = 12 << 20
 _BYTES_PER_CHUNK = 2 << 20
+_FEATURES_PER_CHUNK = 4 << 20
+_COORDINATES_PER_BUCKET = 1 << 16
+
+_EXAMPLES = "draw LONG, toxic BOOLEAN, size LONG, features BINARY"
+_PROGRESS = "index LONG, absorbed DOUBLE, squares DOUBLE, weight DOUBLE"
 
 # ASCII characters other than letters and digits separate words.
 _SEPARATED = np.array([byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8)
@@ -62,6 +80,17 @@ class Ftrl:
     dropout: float = 0.2
     smoothing: float = 10.0
 
+    def inertia(self, n: np.ndarray) -> np.ndarray:
+        """The inverse of the learning rate after squared gradients that sum to `n`, with the L2 term."""
+        return (self.beta + np.sqrt(n)) / self.alpha + self.l2
+
+    def absorbed(self, z: np.ndarray) -> np.ndarray:
+        """The part of the summed gradients `z` that the L1 term takes up."""
+        return np.minimum(np.maximum(z, -self.l1), self.l1)
+
+    def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return (self.absorbed(z) - z) / self.inertia(n)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -96,26 +125,36 @@ def train(
 ) -> ToxicityModel:
     """Learn `labels.toxic` (0 or 1) from the texts of at most `max_examples` labelled documents, chosen by hash.
 
-    The examples are dealt to learners of bounded size, which run in parallel, and their weights are averaged.
-    Labels that are null or have no document are ignored, and of several for one `doc_id` the highest counts.
-    Null texts are empty, and repeated rows of `docs` count once. Without examples every score is 0.5.
+    The examples are dealt to learners of bounded size, which run in parallel. They share the counts of all examples,
+    and their states are merged after each pass, so evidence that is spread over several learners adds up.
+
+    Labels that are null or have no document are ignored and take no place among the examples; of several for one
+    `doc_id` the highest counts. Null texts are empty, and long ones are read whole, with each feature counting once.
+    Rows of `docs` that share an id count once, with the greatest text. Without examples every score is 0.5.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
+    known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with workspace(docs.sparkSession) as save:
-        examples = save(docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id"))
-        n_bytes = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-        n_learners = math.ceil(n_bytes / _TEXT_BYTES_PER_LEARNER)
-        distinct = examples.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
-        learner_number = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_learners)).cast("int")
-        shuffled = distinct.repartitionById(n_learners, learner_number).sortWithinPartitions(
-            F.xxhash64("doc_id", F.lit(2))
-        )
-        learned = shuffled.select("text", "toxic").mapInArrow(partial(_learn, learner), "coordinate INT, weight DOUBLE")
-        # A decimal sum does not depend on the order of its terms, so reruns give the same model.
-        mean = (F.sum(F.col("weight").cast("decimal(18, 9)")) / n_learners).cast("double")
-        return ToxicityModel.from_table(learned.groupBy("coordinate").agg(mean.alias("weight")))
+        labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(save(sample)), "doc_id")
+        drawn = one_row_per_id(labelled).select(F.xxhash64("doc_id", F.lit(1)).alias("draw"), "toxic", "text")
+        examples = save(drawn.mapInArrow(_with_features, _EXAMPLES))
+        by_kind = examples.groupBy("toxic").agg(F.count("*"), F.sum(F.length("features")) / 4, F.sum("size"))
+        totals = np.zeros((2, 3))
+        for toxic, *sums in by_kind.collect():
+            totals[int(toxic)] = sums
+        n_examples, n_features, n_bytes = totals.T
+        coordinates, scales = _screened(examples, learner, n_examples, n_features)
+
+        n_learners = max(1, math.ceil(n_bytes.sum() / _TEXT_BYTES_PER_LEARNER))
+        narrowed = save(examples.mapInArrow(partial(_narrow, coordinates), _EXAMPLES))
+        dealt = narrowed.repartitionById(n_learners, F.pmod("draw", F.lit(n_learners)).cast("int"))
+        state = np.zeros((2, len(coordinates)))
+        for epoch in range(learner.epochs):
+            learn = partial(_learn, learner, _values(coordinates) * scales, state, epoch)
+            state = _merged(dealt.sortWithinPartitions("draw").mapInArrow(learn, _PROGRESS), state, learner)
+    weights = learner.weights(*state) * scales
+    return ToxicityModel(coordinates[weights != 0], weights[weights != 0].astype(np.float32))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,47 +187,104 @@ def _sigmoid(margin):
     return 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
 
 
-def _log_count_ratios(examples: list[tuple[np.ndarray, bool]], smoothing: float) -> np.ndarray:
+def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, _BYTES_PER_CHUNK):
+        owners, coordinates = _distinct(*_features(chunk["text"]))
+        features = binary_array(bounds_of(np.bincount(owners, minlength=len(chunk))), coordinates)
+        size = np.diff(bytes_of(chunk["text"])[0]) + 1
+        yield pa.record_batch({"draw": chunk["draw"], "toxic": chunk["toxic"], "size": size, "features": features})
+
+
+def _feature_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Examples in chunks of bounded size, each with the bounds of its examples' features and all those features."""
+    for batch in batches:
+        for rows in slices_of_weight(pc.binary_length(batch["features"]).to_numpy() // 4 + 1, _FEATURES_PER_CHUNK):
+            bounds, data = bytes_of(batch["features"][rows])
+            yield batch[rows], bounds // 4, data.view(np.int32)
+
+
+def _screened(
+    examples: DataFrame, learner: Ftrl, n_examples: np.ndarray, n_features: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The coordinates that take part in learning, ascending and with the bias last, and the scale of each."""
+
+    def screen(bucket: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, counts = bucket[0].as_py() * _COORDINATES_PER_BUCKET, np.zeros((_COORDINATES_PER_BUCKET, 2))
+        for batch in batches:
+            cells, found = (bytes_of(batch[name])[1].view(np.int32) for name in ("cell", "count"))
+            counts += np.bincount(cells - 2 * first, found, counts.size).reshape(-1, 2)
+        scales = _log_count_ratios(counts, n_features, learner.smoothing)
+        # The gradients that all passes would sum up if the model stayed at the best bias alone.
+        shares = n_examples[::-1] * learner.toxic_weight / (n_examples @ [1, learner.toxic_weight])
+        coordinates = first + np.arange(len(counts), dtype=np.int32)
+        pull = learner.epochs * _values(coordinates) * scales * np.abs(counts @ (shares * [1, -1]))
+        yield pa.record_batch({"coordinate": coordinates[pull > learner.l1], "scale": scales[pull > learner.l1]})
+
+    counted = examples.mapInArrow(_count_features, "bucket INT, cell BINARY, count BINARY")
+    screened = counted.groupBy("bucket").applyInArrow(screen, "coordinate INT, scale DOUBLE")
+    found = screened.toArrow().sort_by("coordinate")
+    return np.append(found["coordinate"].to_numpy(), np.int32(_BIAS)), np.append(found["scale"].to_numpy(), 1)
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's examples have each feature. A cell is twice the coordinate, plus one for toxic examples."""
+    counts = np.zeros(2 * _N_COORDINATES, np.int32)
+    for chunk, bounds, coordinates in _feature_chunks(batches):
+        is_toxic = np.repeat(chunk["toxic"].to_numpy(zero_copy_only=False), np.diff(bounds))
+        np.add.at(counts, 2 * coordinates + is_toxic, np.int32(1))
+    cells = np.flatnonzero(counts).astype(np.int32)
+    yield pack(cells // (2 * _COORDINATES_PER_BUCKET), {"cell": cells, "count": counts[cells]})
+
+
+def _log_count_ratios(counts: np.ndarray, n_features: np.ndarray, smoothing: float) -> np.ndarray:
     """How far each coordinate leans to either kind of example. Its first occurrence in a kind does not count."""
-    counts = np.zeros((2, _N_COORDINATES + 1), np.float32)
-    for features, toxic in examples:
-        counts[int(toxic), features] += 1
-    totals = counts.sum(axis=1, keepdims=True) + 1
-    clean, toxic = np.maximum(counts - 1, 0) * (totals.sum() / totals) + smoothing
+    clean, toxic = (np.maximum(counts - 1, 0) * ((n_features + 1).sum() / (n_features + 1)) + smoothing).T
     return np.abs(np.log(toxic / clean))
 
 
-def _learn(learner: Ftrl, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    examples = []
-    for chunk in text_chunks(batches, _BYTES_PER_CHUNK):
-        owners, coordinates = _distinct(*_features(chunk["text"]))
-        by_text = np.split(coordinates, bounds_of(np.bincount(owners, minlength=len(chunk)))[1:-1])
-        examples += zip(by_text, chunk["toxic"].to_pylist())
-
-    scales = _log_count_ratios(examples, learner.smoothing)
-    scales[_BIAS] = 1
-    examples = [(features[scales[features] > 0], toxic) for features, toxic in examples]
-
-    # `z` sums the gradients, corrected for the moving rates, and `n` sums their squares.
-    z, n = np.zeros((2, _N_COORDINATES + 1), np.float32)
-
-    def weights(z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
-        return (np.clip(z, -learner.l1, learner.l1) - z) / ((learner.beta + root_n) / learner.alpha + learner.l2)
-
-    draw = np.random.default_rng(0)
-    for _ in range(learner.epochs):
-        for features, toxic in examples:
-            at = np.append(features[draw.random(len(features)) >= learner.dropout], _BIAS)
-            values, old_z, old_n = _values(at) * scales[at], z[at], n[at]
-            root_n = np.sqrt(old_n)
-            current = weights(old_z, root_n)
-            error = _sigmoid(float(current @ values)) - toxic
-            gradient = np.float32(error * learner.toxic_weight if toxic else error) * values
+def _narrow(coordinates: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the features among `coordinates`, each as its index there."""
+    index_of = np.full(_N_COORDINATES + 1, -1, np.int32)
+    index_of[coordinates] = np.arange(len(coordinates))
+    for chunk, bounds, features in _feature_chunks(batches):
+        index = index_of[features]
+        kept = binary_array(bounds_of(index >= 0)[bounds], index[index >= 0])
+        yield chunk.drop_columns("features").append_column("features", kept)
+
+
+def _learn(
+    learner: Ftrl, values: np.ndarray, state: np.ndarray, epoch: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One learner's pass. `z` sums the gradients, corrected for the moving rates, and `n` sums their squares."""
+    (z, n), draw = state.copy(), np.random.default_rng(epoch)
+    for chunk, bounds, features in _feature_chunks(batches):
+        for (start, stop), toxic in zip(pairwise(bounds.tolist()), chunk["toxic"].to_pylist()):
+            at = np.append(features[start:stop][draw.random(stop - start) >= learner.dropout], len(values) - 1)
+            old_z, old_n = z[at], n[at]
+            current = learner.weights(old_z, old_n)
+            error = _sigmoid(current @ values[at]) - toxic
+            gradient = (error * learner.toxic_weight if toxic else error) * values[at]
             n[at] = new_n = old_n + gradient * gradient
-            z[at] = old_z + gradient - (np.sqrt(new_n) - root_n) / learner.alpha * current
-    kept = np.flatnonzero(np.abs(z) > learner.l1)
-    unscaled = weights(z[kept], np.sqrt(n[kept])) * scales[kept]
-    yield pa.record_batch({"coordinate": kept.astype(np.int32), "weight": unscaled.astype(float)})
+            z[at] = old_z + gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / learner.alpha * current
+    at = np.flatnonzero(z != state[0])
+    gained = {"absorbed": learner.absorbed(z[at]) - learner.absorbed(state[0, at]), "squares": n[at] - state[1, at]}
+    yield pa.record_batch({"index": at, **gained, "weight": learner.weights(z[at], n[at])})
+
+
+def _merged(progress: DataFrame, state: np.ndarray, learner: Ftrl) -> np.ndarray:
+    """The state after all learners' passes; with one learner, just its own.
+
+    What the learners gained against the L1 term is summed, as are their squared gradients. Their weights are averaged,
+    since each has made the whole step on its own.
+    """
+    # A decimal sum does not depend on the order of its terms, so reruns give the same model.
+    sums = (F.sum(F.col(name).cast("decimal(38, 18)")).cast("double") for name in ("absorbed", "squares", "weight"))
+    merged = progress.groupBy("index").agg(*sums, F.count("*")).toArrow()
+    at, absorbed, squares, weight, n_learners = (column.to_numpy() for column in merged.columns)
+    z, n = state.copy()
+    n[at] += squares
+    z[at] = learner.absorbed(learner.absorbed(z[at]) + absorbed) - weight / n_learners * learner.inertia(n[at])
+    return np.stack([z, n])
 
 
 def _score_rows(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,9 @@
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postpulse.llm import toxicity
@@ -33,6 +36,45 @@ def held_out_accuracy(spark, records, **options):
     return model, np.mean([(scores[doc_id] >= 0.7) == toxic for doc_id, _, toxic in records if doc_id % 3 == 0])
 
 
+def plain_ftrl(examples, learner):
+    """The non-zero weights by the algorithm as its paper gives it, one feature at a time and with none screened out."""
+    features = [set(toxicity._features(pa.array([text]))[1].tolist()) for text, _ in examples]
+    pairs = [(i, toxic) for own, (_, toxic) in zip(features, examples) for i in own]
+    counts = [Counter(i for i, toxic in pairs if toxic == kind) for kind in (0, 1)]
+    totals = [count.total() + 1 for count in counts]
+    scale, z, n = {toxicity._BIAS: 1.0}, defaultdict(float), defaultdict(float)
+    for i in counts[0] | counts[1]:
+        clean, toxic = (max(c[i] - 1, 0) * sum(totals) / total + learner.smoothing for c, total in zip(counts, totals))
+        scale[i] = abs(math.log(toxic / clean))
+
+    def weight(i):
+        shrunk = math.copysign(max(abs(z[i]) - learner.l1, 0), -z[i])
+        return shrunk / ((learner.beta + math.sqrt(n[i])) / learner.alpha + learner.l2)
+
+    for _ in range(learner.epochs):
+        for own, (_, toxic) in zip(features, examples):
+            x = {i: scale[i] * (0.25 if i >> 21 == 1 else 1) for i in [*own, toxicity._BIAS]}
+            w = {i: weight(i) for i in x}
+            error = 1 / (1 + math.exp(-sum(w[i] * x[i] for i in x))) - toxic
+            for i in x:
+                gradient = error * x[i] * (learner.toxic_weight if toxic else 1)
+                z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / learner.alpha * w[i]
+                n[i] += gradient**2
+    return {i: weight(i) * scale[i] for i in z if weight(i)}
+
+
+def test_the_weights_are_those_of_plain_ftrl_however_many_labels_have_no_document(spark):
+    records, learner = labelled(300, lambda rng: rng.sample(INSULTS, 2)), Ftrl(dropout=0, epochs=3, l2=0.5)
+    records[5] = (5, f"{records[5][1]} " * 3_000 + "last", 1)
+    docs = documents(spark, [record[:2] for record in records])
+    labels = frame(spark, [(doc_id, toxic) for doc_id, _, toxic in records], LABELS)
+    model = train(docs, labels.union(spark.range(300, 200_000).selectExpr("id", "0")), 300, learner)
+    in_order = [records[doc_id][1:] for _, doc_id in sorted(rows(docs.selectExpr("xxhash64(doc_id, 1)", "doc_id")))]
+    expected = plain_ftrl(in_order, learner)
+    assert len(expected) > len(INSULTS)
+    assert dict(zip(model.coordinates.tolist(), model.weights.tolist())) == pytest.approx(expected, rel=1e-5)
+
+
 def test_several_learners_find_the_insults_and_most_weights_stay_zero(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "_TEXT_BYTES_PER_LEARNER", 150_000)
     records = labelled(1_500, lambda rng: [f"{word.upper()}!" for word in rng.sample(INSULTS, 2)])
@@ -41,7 +83,9 @@ def test_several_learners_find_the_insults_and_most_weights_stay_zero(spark, mon
     assert len(model.weights) < 1_500
 
 
-def test_insults_that_each_occur_in_few_examples_are_learned(spark):
+@pytest.mark.parametrize("bytes_per_learner", [12 << 20, 27_500], ids=["one learner", "fourteen"])
+def test_insults_that_each_occur_in_few_examples_are_learned(spark, monkeypatch, bytes_per_learner):
+    monkeypatch.setattr(toxicity, "_TEXT_BYTES_PER_LEARNER", bytes_per_learner)
     # Made-up insults, each of which is in about ten of the texts learned from.
     rare = [f"insult{number}" for number in range(60)]
     _, accuracy = held_out_accuracy(spark, labelled(1_500, lambda rng: rng.sample(rare, 3)))
