@@ -60,7 +60,8 @@ def judge(
     - `n_repeat_words`: words in a window of 8 words that the text has twice or more.
     - `base_failed`: too few words, or too many of them in such windows.
     - `character_distance`, `word_distance`: from the nearest reference, since `lang` is often wrong. Null below
-      the minimum length; the second also where `lang` names a language without a reference.
+      the minimum length; the second also where `lang` names a language without a reference. "EN" and "en-US"
+      name the same language as "en".
     - `kept`: the base rules passed and neither distance is over its limit.
 
     Every row is judged on its own and whole, so repeated rows and null ids pass through. A null or blank text has
@@ -68,7 +69,8 @@ def judge(
     """
     unknown_language = F.lit(False)
     if "lang" in docs.columns:
-        unknown_language = F.coalesce(~F.col("lang").cast("string").isin(list(references)), F.lit(False))
+        language = F.lower(F.regexp_substr(F.col("lang").cast("string"), F.lit("[A-Za-z]+")))
+        unknown_language = F.coalesce(~language.isin(list(references)), F.lit(False))
     text, split = F.col("text"), F.col("words")
     rows = spread(docs).select(
         carried_columns(docs, *MEASURES).alias("row"),

@@ -77,10 +77,9 @@ def test_prose_stays_whatever_its_label_and_junk_goes(spark):
 def test_a_language_without_a_reference_is_judged_by_its_characters(spark):
     latin, cyrillic = "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщ"
     text = prose(random.Random(14), 400).translate(str.maketrans(latin + latin.upper(), cyrillic + cyrillic.upper()))
-    docs = documents(
-        spark, [(1, text, "ru"), (2, text, "en"), (3, text, None)], "doc_id LONG, text STRING, lang STRING"
-    )
-    assert_rows(judge(docs).select("doc_id", "kept"), [(1, True), (2, False), (3, False)])
+    is_kept = {"ru": True, "RU-ru": True, "en": False, "EN": False, "en-US": False, " en_GB": False, None: False}
+    docs = documents(spark, [(1, text, tag) for tag in is_kept], "doc_id LONG, text STRING, lang STRING")
+    assert_rows(judge(docs).select("lang", "kept"), is_kept.items())
 
 
 def test_odd_rows_pass_through_and_no_python_or_shuffle_is_planned(spark):
