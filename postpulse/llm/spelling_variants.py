@@ -4,7 +4,7 @@ One edit changes a word's letter multiset in at most two dimensions, so near wor
 Words are joined on their signatures and length, and each pair that meets is verified by its edit distance.
 
 Anagrams share all signatures, so some groups are crowded. An edit leaves one half of a word as it was, and so a crowded
-group is split by its words' first halves and, again, by their second halves, until the groups are small. No pair is lost.
+group is split once by its words' first halves and once by their second, until the groups are small. No pair is lost.
 """
 
 from collections.abc import Iterator
@@ -139,7 +139,8 @@ def _in_small_groups(entries: DataFrame, max_group: int, save: Save) -> DataFram
     """Split the crowded groups. Each pass halves their open letters, and with one left the alphabet bounds a group."""
     settled = []
     while True:
-        groups = entries.where(_n_open() > 1).groupBy("key").agg(F.count("*").alias("size"), F.max(_n_open()).alias("open"))
+        splittable = entries.where(_n_open() > 1)
+        groups = splittable.groupBy("key").agg(F.count("*").alias("size"), F.max(_n_open()).alias("open"))
         limit = F.when(F.col("open") > _MAX_LETTERS_COMPARED, 1).otherwise(max_group)
         crowded = save(groups.where(F.col("size") > limit).select("key", F.lit(True).alias("is_crowded")))
         n_crowded = crowded.count()

@@ -31,7 +31,8 @@ def plain_search(docs, items, k=10, k1=8, b=90):
         wanted, scores = set(terms_of(text)), []
         for doc_id, own in counts.items():
             damping = k1 * (100 - b + b * own.total() * n_docs // n_terms)
-            impacts = (weight[term] * (10**9 * own[term] // (1000 * own[term] + damping)) for term in wanted & own.keys())
+            shared = wanted & own.keys()
+            impacts = (weight[term] * (10**9 * own[term] // (1000 * own[term] + damping)) for term in shared)
             scores.append((-sum(impacts), doc_id))
         for rank, (score, doc_id) in enumerate(sorted(scores)[:k], 1):
             if score:

@@ -46,6 +46,16 @@ def test_deduplication_leaves_texts_without_words_alone(spark, stage):
     assert_rows(stage(spark, documents(spark, records, FULL_DOCUMENTS), ""), records)
 
 
+def test_the_last_two_stages_on_texts_that_earlier_stages_would_have_removed(spark):
+    texts = [None, "", " ", "word " * 50_000]
+    records = [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(texts), (3, texts[3]), (None, "word")]]
+    docs = with_clutter(documents(spark, records, FULL_DOCUMENTS), "taken", "ids", "n_tokens")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.dtypes == docs.dtypes and [row[:5] for row in rows(mixed)] == [records[3]]
+    encoded = corpus_pipeline.encode_texts(spark, docs, "").selectExpr("doc_id", "size(ids)")
+    assert_rows(encoded, [(0, 0), (1, 0), (2, 0), (3, 50_000), (3, 50_000), (None, 1)])
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     documents(spark, [], FULL_DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -2,7 +2,6 @@
 
 import os
 import random
-from collections import Counter
 from itertools import permutations
 
 import pyarrow as pa
@@ -78,7 +77,7 @@ def test_ties_the_ratio_and_chains_of_forms(spark):
     counts = {"aaaaaaa": 2, "aaaaaab": 20, "aaaaabb": 200, "aaaabbb": 2_000, "aaaabbbb": 20_000}
     counts |= {"tiedword": 2, "tiedwordé": 20, "ziedword": 20, "closely": 2, "clasely": 19}
     found = group_variants(occurrences(spark, counts)).where("n = 2").select("word", "form", "root")
-    expected = [("aaaaaaa", "aaaaaab", "aaaabbbb"), ("tiedword", "tiedwordé", "tiedwordé"), ("closely", None, "closely")]
+    expected = [("aaaaaaa", "aaaaaab", "aaaabbbb"), ("tiedword", *["tiedwordé"] * 2), ("closely", None, "closely")]
     assert_rows(found, expected)
 
 
@@ -103,5 +102,5 @@ def test_no_words_give_no_rows(spark):
 def test_letter_runs(spark):
     records = [(1, "ÉCOLE's a×b x1yz Ājc"), (2, None), (3, ""), (None, "no id"), *[(4, "x " * 100_000 + "end")] * 2]
     found = letter_runs(with_clutter(documents(spark, records), "word"), min_length=2)
-    expected = {(1, "École"): 1, (1, "a×b"): 1, (1, "yz"): 1, (1, "jc"): 1, (None, "no"): 1, (None, "id"): 1, (4, "end"): 2}
-    assert_rows(found, Counter(expected).elements())
+    expected = [(1, "École"), (1, "a×b"), (1, "yz"), (1, "jc"), (None, "no"), (None, "id"), (4, "end"), (4, "end")]
+    assert_rows(found, expected)
