@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse import english
 from postpulse.functions.ratios import COUNT_COLUMNS, label_counts, zero_fill
 from postpulse.functions.text import fold_case
-from postpulse.operators.lookup import MAX_BROADCAST_BYTES, RowsByWord, WordTable
+from postpulse.operators.lookup import MAX_DICTIONARY_BYTES, WordTable
 from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE, require_columns
 from postpulse.sources.tables import replace_table
 
@@ -47,7 +47,7 @@ def train_sentiment_model(posts: DataFrame, path: str) -> None:
 class SentimentModel:
     """A saved model, loaded as a scorer. A text with no word that it knows, the empty one included, is neutral."""
 
-    def __init__(self, spark: SparkSession, path: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_broadcast_bytes: int = MAX_DICTIONARY_BYTES) -> None:
         counts = spark.read.schema(_MODEL_SCHEMA).parquet(path)
         is_word = F.col("word") != _EVERY_POST
 
@@ -69,13 +69,16 @@ class SentimentModel:
     def label(self, posts: DataFrame) -> DataFrame:
         """Set `sentiment` to the likeliest label for `text`."""
         require_columns(posts, "text")
-        by_word = RowsByWord(posts, _features())
-        known = by_word.keep(self._words.look_up(by_word.words, "_entry"), F.col("_entry").isNotNull())
-        sums = {f"_{side}": F.col(f"_entry.{side}") for side in _SIDES}
-        positive, negative = (F.col(f"_{side}") + self._priors[side] for side in _SIDES)
-        sentiment = (
-            F.when(positive.isNull() | (F.greatest(positive, negative) <= 0), NEUTRAL)
-            .when(positive >= negative, POSITIVE)
-            .otherwise(NEGATIVE)
-        )
-        return by_word.gather(known, sums).withColumn("sentiment", sentiment).drop(*sums)
+        return self._words.with_columns(posts, _features(), self._likeliest)
+
+    def _likeliest(self, entries: Column) -> Column:
+        def add(odds: Column, entry: Column) -> Column:
+            return F.struct(*((odds[side] + entry[side]).alias(side) for side in _SIDES), F.lit(True).alias("is_known"))
+
+        def decide(odds: Column) -> Column:
+            is_neutral = ~odds["is_known"] | (F.greatest(odds["positive"], odds["negative"]) <= 0)
+            sentiment = F.when(is_neutral, NEUTRAL).when(odds["positive"] >= odds["negative"], POSITIVE)
+            return F.struct(sentiment.otherwise(NEGATIVE).alias("sentiment"))
+
+        priors = (F.lit(self._priors[side]).cast("long").alias(side) for side in _SIDES)
+        return F.aggregate(F.array_compact(entries), F.struct(*priors, F.lit(False).alias("is_known")), add, decide)

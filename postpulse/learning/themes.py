@@ -7,13 +7,13 @@ and a tree is a theme, named by the word at its root.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import english
 from postpulse.functions.ratios import label_counts, label_percentages, percent, summed_label_counts
 from postpulse.functions.text import tokens
-from postpulse.operators.lookup import KeyJoin, RowsByWord, WordTable
+from postpulse.operators.lookup import KeyJoin, WordTable, follow_to_roots
 from postpulse.operators.ordering import top_per_group
 from postpulse.session import materialize, scratch_tables
 
@@ -29,7 +29,7 @@ _MIN_TOGETHER = 3
 _LINKS_AND_MENTIONS = r"(?i)https?://\S+|@\w+"
 
 
-def _content_words() -> Column:
+def content_words() -> Column:
     """The distinct words of `text` in order, without links, mentions and function words."""
     ignored = sorted({*english.FUNCTION_WORDS.split(), *english.NEGATORS, *english.INTENSIFIERS})
     words = F.array_distinct(tokens(F.regexp_replace("text", _LINKS_AND_MENTIONS, " ")))
@@ -44,12 +44,12 @@ def describe_themes(posts: DataFrame, min_words: int = 3, n_shown_words: int = 1
     """
     with scratch_tables(posts.sparkSession) as save:
         # Each text is split once, and a slogan counts once per topic however often it was posted.
-        texts = save(posts.groupBy(_content_words().alias("words"), "topic").agg(*label_counts()))
+        texts = save(posts.groupBy(content_words().alias("words"), "topic").agg(*label_counts()))
         members = save(_theme_words(texts, min_words, save))
-        by_word = RowsByWord(texts, F.col("words"))
-        in_themes = WordTable(members.select("word", "n_texts", "theme")).look_up(by_word.words, "member")
-        placed = by_word.gather(by_word.keep(in_themes, F.col("member").isNotNull()), maxima={"top": F.col("member")})
-        per_topic = placed.groupBy(F.col("top.theme").alias("theme"), "topic").agg(*summed_label_counts())
+        placed = WordTable(members.select("word", "n_texts", "theme")).with_columns(
+            texts, F.col("words"), lambda held: F.struct(F.array_max(held)["theme"].alias("theme"))
+        )
+        per_topic = placed.groupBy("theme", "topic").agg(*summed_label_counts())
         main = F.max(F.when(F.col("topic").isNotNull(), F.struct("n_posts", "topic")))
         themes = per_topic.groupBy("theme").agg(*summed_label_counts(), main.alias("main"))
 
@@ -74,7 +74,8 @@ def _theme_words(texts: DataFrame, min_words: int, save: Callable[[DataFrame], D
     in_topics = save(_word_counts(places))
     words = save(in_topics.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n_texts", "n_neighbours"))))
     pairs = save(_pairs_beyond_topics(places, in_topics, save))
-    roots = _follow_to_roots(_strongest_links(pairs, words), save)
+    # A link always leads to a commoner word, so there are no cycles.
+    roots = follow_to_roots(_strongest_links(pairs, words), save).toDF("word", "theme")
     themes = roots.groupBy("theme").count().where(F.col("count") >= min_words - 1).select("theme")
     members = KeyJoin(roots, themes, "theme")(roots, themes).unionByName(themes.withColumn("word", F.col("theme")))
     return members.join(words, "word").select("theme", "word", "n_texts")
@@ -128,17 +129,3 @@ def _strongest_links(pairs: DataFrame, words: DataFrame) -> DataFrame:
     sureness = together * F.log(together / expected) - together + expected
     real = judged.where((together >= expected * _MIN_LIFT) & (sureness >= _MIN_LOG_LIKELIHOOD_RATIO))
     return real.groupBy("word").agg(F.max(F.struct(sureness, "theme"))["theme"].alias("theme"))
-
-
-def _follow_to_roots(links: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Point every word at the root of its tree. Each pass doubles the distance covered.
-
-    A link always leads to a commoner word, so there are no cycles and the passes come to an end.
-    """
-    links = save(links)
-    while True:
-        onward, jumps = links.select(F.col("word").alias("theme"), F.col("theme").alias("further")), Observation()
-        followed = KeyJoin(links, onward, "theme")(links, onward, "left").observe(jumps, F.count("further").alias("n"))
-        links = save(followed.select("word", F.coalesce("further", "theme").alias("theme")))
-        if not jumps.get["n"]:
-            return links

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import distinct_tokens
-from postpulse.operators.lookup import MAX_BROADCAST_BYTES, RowsByWord, WordTable
+from postpulse.operators.lookup import MAX_DICTIONARY_BYTES, WordTable
 from postpulse.operators.metrics import drop_null_topic
 from postpulse.session import materialize
 
@@ -23,7 +23,7 @@ class TopicModel:
     weigh a post against every topic.
     """
 
-    def __init__(self, posts: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+    def __init__(self, posts: DataFrame, max_broadcast_bytes: int = MAX_DICTIONARY_BYTES) -> None:
         """Learn from the `text` and `topic` of the posts that have a topic."""
         words = drop_null_topic(posts).select("topic", F.explode(_clues()).alias("word"))
         counts = words.groupBy("word", "topic").count()
@@ -36,6 +36,6 @@ class TopicModel:
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add `predicted_topic`, which is null only if there was nothing to learn from."""
-        by_word = RowsByWord(posts, _clues())
-        surest = by_word.gather(self._rules.look_up(by_word.words, "_rule"), maxima={"_surest": F.col("_rule")})
-        return surest.withColumn("predicted_topic", F.col("_surest.topic")).drop("_surest")
+        return self._rules.with_columns(
+            posts, _clues(), lambda rules: F.struct(F.array_max(rules)["topic"].alias("predicted_topic"))
+        )

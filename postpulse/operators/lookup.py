@@ -1,19 +1,27 @@
 """Looking rows and words up in a table whose size is not known in advance."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from postpulse.functions import computed_once
 from postpulse.operators.sketches import frequent_items
+from postpulse.schema import spare_name
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+# Lower, because each running task holds a copy of its own. It is enough for half a million words.
+MAX_DICTIONARY_BYTES = 32 << 20
+
+_BYTES_PER_ROW = 32
 _HOT_SHARE = 0.0005
 _SALTS = 256
-
-# The two halves of a row's fingerprint, and the task that read it.
-_ROW_KEY = ("_key", "_other_key", "_task")
+_SHARES_PER_TASK = 64
+_WORDS_PER_BUCKET = 2
 
 
 class KeyJoin:
@@ -45,7 +53,12 @@ class KeyJoin:
 
 
 def _is_hot(rows: DataFrame, key: str) -> Column:
-    """Whether a key holds about `_HOT_SHARE` of `rows` or more, which only some 1 / `_HOT_SHARE` keys can."""
+    """Whether a key holds about `_HOT_SHARE` of `rows` or more, which only some 1 / `_HOT_SHARE` keys can.
+
+    A stream cannot be measured beforehand, so there it is left to adaptive execution to split a hot key.
+    """
+    if rows.isStreaming:
+        return F.lit(False)
     hashes = frequent_items(rows, F.xxhash64(key), _HOT_SHARE).select("item").collect()
     return F.xxhash64(key).isin([key_hash for (key_hash,) in hashes])
 
@@ -63,71 +76,94 @@ def follow_to_roots(links: DataFrame, save: Callable[[DataFrame], DataFrame]) ->
 
     Each pass doubles the distance covered, and measures its table while `save` writes it.
     """
-    links, has_moved = links.toDF("node", "root").withColumn("further", F.col("root")), True
-    while has_moved:
+    links = links.toDF("node", "root").withColumn("further", F.col("root"))
+    size = F.sum(F.octet_length(F.concat_ws("", "node", "root", "further")) + _BYTES_PER_ROW)
+    while True:
         written = Observation()
-        counted = links.observe(written, F.count("further").alias("n_moved"), _json_bytes("node", "root").alias("size"))
+        counted = links.observe(written, F.count("further").alias("n_moved"), size.alias("size"))
         reached = save(counted.select("node", F.coalesce("further", "root").alias("root")))
-        has_moved = not reached.isEmpty() and written.get["n_moved"]
-        if has_moved:
-            onward = reached.toDF("root", "further")
-            links = KeyJoin(reached, onward, "root", table_bytes=written.get["size"])(reached, onward, "left")
-    return reached
+        if not written.get["n_moved"]:
+            return reached
+        onward = reached.toDF("root", "further")
+        links = KeyJoin(reached, onward, "root", table_bytes=written.get["size"])(reached, onward, "left")
 
 
 class WordTable:
-    """A table of any size with one row per `word`. Its size decides only between a broadcast and a shuffle."""
-
-    def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
-        self._table = table.select("word", F.struct(*table.drop("word").columns).alias("entry"))
-        self._sizes = max_broadcast_bytes, _bytes_as_json(table)
-
-    def look_up(self, words: DataFrame, name: str, column: str = "_word") -> DataFrame:
-        """Add `name`: a struct of the table's row for the word in `column`, or null."""
-        table = self._table.toDF(column, name)
-        return KeyJoin(words, table, column, *self._sizes)(words, table, "left")
-
-
-class RowsByWord:
-    """Rows taken apart into one row per word, to be joined with word tables and then put together again.
+    """A table of any size with one row per `word`, in which the words of other rows are looked up.
 
-    A row travels only with its first word, and is found again by a fingerprint of its content. Unlike a
-    running number, that is the same when a task is retried. The rows are scanned once and shuffled once.
+    The table is measured once. Below `max_broadcast_bytes` it becomes a hash table that goes to every task, and a
+    lookup is a projection in the JVM: rows are neither moved nor reordered. A larger one is joined with the words,
+    which gives the same rows after a shuffle. Both ways serve tables and streams, and keep no state.
     """
 
-    def __init__(self, rows: DataFrame, words: Column, n_earlier: int = 0) -> None:
-        """`self.words` has each `_word`, and the `n_earlier` words before it as `_back_1` and so on."""
-        self._columns = rows.columns
-        content = [part for name in self._columns for part in (rows[name].isNull(), rows[name])]
-        keys = [F.xxhash64(F.lit(0), *content), F.xxhash64(F.lit(1), *content), F.spark_partition_id()]
-        keyed = rows.select("*", words.alias("_words"), *(key.alias(name) for key, name in zip(keys, _ROW_KEY)))
-        placed = keyed.select("*", F.posexplode_outer("_words").alias("_place", "_word"))
-        is_first = F.coalesce("_place", F.lit(0)) == 0
-        self.words = placed.select(
-            *_ROW_KEY,
-            is_first.alias("_is_first"),
-            *(F.when(is_first, placed[name]).alias(name) for name in self._columns),
-            "_word",
-            *(F.get("_words", F.col("_place") - back).alias(f"_back_{back}") for back in range(1, n_earlier + 1)),
-        )
-
-    @staticmethod
-    def keep(words: DataFrame, condition: Column) -> DataFrame:
-        """Drop the words that do not matter, without losing the row of any text."""
-        return words.where(condition | F.col("_is_first"))
-
-    def gather(
-        self, words: DataFrame, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
-    ) -> DataFrame:
-        """The original rows with sums and maxima over their words. Sums are doubles; both are null without values."""
-        sums, maxima = sums or {}, maxima or {}
-        # Equal rows of one task share a key, so each sum is divided among them.
-        copies = F.count_if("_is_first")
-        gathered = words.groupBy(*_ROW_KEY).agg(
-            *(F.first(name, ignorenulls=True).alias(name) for name in self._columns),
-            *((F.sum(value) / copies).alias(name) for name, value in sums.items()),
-            *(F.max(value).alias(name) for name, value in maxima.items()),
-            copies.cast("int").alias("_copies"),
-        )
-        repeated = gathered.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), "_copies")))
-        return repeated.select(*self._columns, *sums, *maxima)
+    def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_DICTIONARY_BYTES) -> None:
+        entry = F.struct(*table.drop("word").columns).alias("entry")
+        self._table = table.where(F.col("word").isNotNull()).select("word", entry)
+        n_words, n_bytes = self._table.agg(F.count("*"), _json_bytes("*")).first()
+        self._n_buckets = n_words // _WORDS_PER_BUCKET + 1
+        self._dictionary = self._hashed() if (n_bytes or 0) < max_broadcast_bytes else None
+
+    def with_columns(self, rows: DataFrame, words: Column, compute: Callable[[Column], Column]) -> DataFrame:
+        """Set the fields of the struct that `compute` gives as columns. All other columns stay as they are.
+
+        `compute` gets an array with a struct of the table's other columns for each of the row's `words`, or with
+        null where the table lacks the word.
+        """
+        name = spare_name(rows)
+        if self._dictionary is None:
+            looked_up = self._joined(rows, words).toDF(*rows.columns, name)
+        else:
+            # A lambda may not name a subquery. It names this column, which the optimizer replaces by the subquery.
+            entries = F.transform(words, lambda word: F.get(name, self._bucket(word))[word])
+            looked_up = rows.withColumn(name, self._dictionary.scalar()).withColumn(name, entries)
+        computed = looked_up.withColumn(name, computed_once(compute(F.col(name))))
+        fields = computed.schema[name].dataType.fieldNames()
+        return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+    def _bucket(self, word: Column) -> Column:
+        return F.pmod(F.hash(word), F.lit(self._n_buckets))
+
+    def _hashed(self) -> DataFrame:
+        """The table as one value: an array of small maps, since Spark searches a map from end to end."""
+        entries = self._table.withColumn("bucket", self._bucket(F.col("word"))).toArrow().sort_by("bucket")
+        bounds = np.searchsorted(entries["bucket"].to_numpy(), np.arange(self._n_buckets + 1)).astype(np.int32)
+        buckets = pa.MapArray.from_arrays(bounds, entries["word"].combine_chunks(), entries["entry"].combine_chunks())
+        whole = pa.ListArray.from_arrays([0, self._n_buckets], buckets)
+        return self._table.sparkSession.createDataFrame(pa.table({"buckets": whole}))
+
+    def _joined(self, rows: DataFrame, words: Column) -> DataFrame:
+        """The columns of `rows` and then their entries. A row travels once, as one struct beside its first word."""
+        names = [f"column_{number}" for number in range(len(rows.columns))]
+        packed = rows.select("*", words).toDF(*names, "words").select(F.struct(*names).alias("row"), "words")
+        if rows.isStreaming:
+            keyed = packed.withColumns({"row_id": F.uuid(), "task": F.spark_partition_id()})
+        else:
+            # Sorted, a retried task gives the same words the same ids, in whatever order its rows come.
+            keyed = packed.sortWithinPartitions("words").withColumn("row_id", F.monotonically_increasing_id())
+        placed = keyed.select("*", F.posexplode_outer("words").alias("place", "word")).drop("words")
+        placed = placed.withColumn("row", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("row")))
+        found = KeyJoin(placed, self._table, "word", 0, 0)(placed, self._table.hint("merge"), "left").drop("word")
+        return (_gathered_in_stream if rows.isStreaming else _gathered)(found).select("row.*", "entries")
+
+
+def _gathered(words: DataFrame) -> DataFrame:
+    """Each `row` with the `entries` of its own words in order."""
+    in_order = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "entry"))))
+    row = F.first("row", ignorenulls=True)
+    return words.groupBy("row_id").agg(row.alias("row"), in_order["entry"].alias("entries"))
+
+
+def _gathered_in_stream(words: DataFrame) -> DataFrame:
+    """As `_gathered`, whose aggregate would keep every row as state. A group is a share of one task's rows."""
+    schema = words.select("row", F.array("entry").alias("entries")).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def gather(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("row_id", "ascending"), ("place", "ascending")])
+        is_first, is_word = (group[name].is_valid().to_numpy() for name in ("row", "place"))
+        bounds = np.append((np.cumsum(is_word) - is_word)[is_first], is_word.sum()).astype(np.int32)
+        entries = pa.ListArray.from_arrays(bounds, group["entry"].filter(is_word).combine_chunks())
+        return pa.table({"row": group["row"].filter(is_first), "entries": entries}).cast(arrow_schema)
+
+    shared_out = words.withColumn("share", F.pmod(F.hash("row_id"), F.lit(_SHARES_PER_TASK)))
+    return shared_out.groupBy("task", "share").applyInArrow(gather, schema)

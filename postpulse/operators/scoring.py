@@ -11,16 +11,16 @@ from typing import Protocol
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse import english
 from postpulse.functions import computed_once
 from postpulse.functions.polarity import INTENSIFIER, NEGATOR, label, mean_polarity, word_score
-from postpulse.functions.ratios import count_label, percent, zero_fill
+from postpulse.functions.ratios import count_label, percent
 from postpulse.functions.text import tokens
-from postpulse.operators.lookup import MAX_BROADCAST_BYTES, RowsByWord, WordTable
-from postpulse.schema import LABELS, require_columns, require_label
+from postpulse.operators.lookup import MAX_DICTIONARY_BYTES, WordTable
+from postpulse.schema import LABELS, require_columns, require_label, spare_name
 
 
 class Scorer(Protocol):
@@ -36,54 +36,63 @@ def label_source(scorer: Scorer | None) -> str:
 class LexiconScorer:
     """Scores texts with a lexicon of `word` and `weight`, and modifiers of `word` and `kind`.
 
-    Weights are integers from -100 to 100, and a kind is "negator" or "intensifier". The words of the
-    texts are joined with both tables, in the JVM. A stream is scored one micro-batch at a time.
+    Weights are integers from -100 to 100, and a kind is "negator" or "intensifier". Scoring runs in the JVM, on
+    tables and streams alike. It moves no row unless the lexicon is too large to send to every task.
     """
 
     def __init__(
-        self, lexicon: DataFrame, modifiers: DataFrame | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+        self, lexicon: DataFrame, modifiers: DataFrame | None = None, max_broadcast_bytes: int = MAX_DICTIONARY_BYTES
     ) -> None:
         require_columns(lexicon, "word", "weight")
         modifiers = english_modifiers(lexicon.sparkSession) if modifiers is None else modifiers
         require_columns(modifiers, "word", "kind")
-
-        def by_word(table: DataFrame, value: str) -> WordTable:
-            entries = table.dropna(subset=["word", value]).groupBy("word").agg(F.max(value).alias(value))
-            return WordTable(entries, max_broadcast_bytes)
-
-        self._weights, self._kinds = by_word(lexicon, "weight"), by_word(modifiers, "kind")
+        both = lexicon.select("word", "weight").unionByName(modifiers.select("word", "kind"), allowMissingColumns=True)
+        entries = both.groupBy("word").agg(F.max("weight").alias("weight"), F.max("kind").alias("kind"))
+        self._words = WordTable(entries.withColumn("spelling", F.col("word")), max_broadcast_bytes)
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Add `hits`, the number of words with a weight, `polarity` in [-1, 1], and `sentiment`."""
-        hits, total = zero_fill("_hits").cast("long"), F.col("_total")
-        scores = {"hits": hits, "polarity": mean_polarity(total, hits), "sentiment": label(total)}
-        return self._with_totals(posts).withColumns(scores).drop("_hits", "_total")
+
+        def scores(sums: Column) -> Column:
+            polarity = mean_polarity(sums["total"], sums["hits"]).alias("polarity")
+            return F.struct(sums["hits"].alias("hits"), polarity, label(sums["total"]).alias("sentiment"))
+
+        return self._from_sums(posts, scores)
 
     def label(self, posts: DataFrame) -> DataFrame:
-        return self._with_totals(posts).withColumn("sentiment", label("_total")).drop("_hits", "_total")
+        return self._from_sums(posts, lambda sums: F.struct(label(sums["total"]).alias("sentiment")))
 
     def hits(self, posts: DataFrame) -> DataFrame:
         """Replace `text` with one row per weighted word in it: the `word` and its `score` there."""
         require_columns(posts, "text")
-        others = posts.drop("text").columns
-        placed = posts.withColumn("_words", tokens()).select("*", F.posexplode("_words").alias("_place", "_word"))
-        earlier = (F.get("_words", F.col("_place") - back).alias(f"_back_{back}") for back in (1, 2))
-        weighted = self._weights.look_up(placed.select(*others, "_word", *earlier), "_entry")
-        scored = self._with_score(weighted.where(F.col("_entry").isNotNull()))
-        return scored.select(*others, F.col("_word").alias("word"), F.col("_score").alias("score"))
-
-    def _with_totals(self, posts: DataFrame) -> DataFrame:
+
+        def in_place_of_text(entries: Column) -> Column:
+            scored = F.arrays_zip(entries["spelling"].alias("word"), _word_scores(entries).alias("score"))
+            return F.struct(F.filter(scored, lambda word: word["score"].isNotNull()).alias("text"))
+
+        return self._words.with_columns(posts, tokens(), in_place_of_text).select("*", F.inline("text")).drop("text")
+
+    def _from_sums(self, posts: DataFrame, finish: Callable[[Column], Column]) -> DataFrame:
+        """Set the columns that `finish` makes of each text's number of `hits` and their `total` score."""
         require_columns(posts, "text")
-        by_word = RowsByWord(posts, tokens(), n_earlier=2)
-        is_hit = F.col("_entry").isNotNull()
-        scored = self._with_score(by_word.keep(self._weights.look_up(by_word.words, "_entry"), is_hit))
-        return by_word.gather(scored, sums={"_hits": is_hit.cast("int"), "_total": F.col("_score")})
+        nothing = F.struct(F.lit(0).cast("long").alias("hits"), F.lit(0.0).alias("total"))
 
-    def _with_score(self, weighted: DataFrame) -> DataFrame:
-        for back in (1, 2):
-            weighted = self._kinds.look_up(weighted, f"_modifier_{back}", f"_back_{back}")
-        score = word_score(F.col("_entry.weight"), F.col("_modifier_1.kind"), F.col("_modifier_2.kind"))
-        return weighted.withColumn("_score", score)
+        def add(sums: Column, score: Column) -> Column:
+            return F.struct((sums["hits"] + 1).alias("hits"), (sums["total"] + score).alias("total"))
+
+        def summed(entries: Column) -> Column:
+            return F.aggregate(F.array_compact(_word_scores(entries)), nothing, add, finish)
+
+        return self._words.with_columns(posts, tokens(), summed)
+
+
+def _word_scores(entries: Column) -> Column:
+    """The score of each word of a text, from their entries in order; null for a word without a weight."""
+
+    def score(entry: Column, place: Column) -> Column:
+        return word_score(entry["weight"], *(F.get(entries, place - back)["kind"] for back in (1, 2)))
+
+    return F.transform(entries, score)
 
 
 class FunctionScorer:
@@ -109,13 +118,16 @@ class FunctionScorer:
     def score(self, posts: DataFrame) -> DataFrame:
         """Add `polarity`, `failed` and `sentiment`."""
         require_columns(posts, "text")
+        name = spare_name(posts)
         # Arrow hands NaN back as null.
-        result = F.col("_result")
+        result = F.col(name)
         scores = {"polarity": F.coalesce(result, F.lit(0.0)), "failed": result.isNull(), "sentiment": label(result)}
-        return posts.withColumn("_result", computed_once(self._polarity("text"))).withColumns(scores).drop("_result")
+        return posts.withColumn(name, computed_once(self._polarity("text"))).withColumns(scores).drop(name)
 
     def label(self, posts: DataFrame) -> DataFrame:
-        return self.score(posts).drop("polarity", "failed")
+        require_columns(posts, "text")
+        scored = posts.withColumn("sentiment", computed_once(self._polarity("text")))
+        return scored.withColumn("sentiment", label("sentiment"))
 
 
 def emoticon_scorer() -> FunctionScorer:

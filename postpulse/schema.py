@@ -1,9 +1,14 @@
 """The sentiment labels and the shapes a post takes between its sender and the store."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -33,15 +38,43 @@ STORED_POST = StructType(
     [StructField("ingest_seq", LongType()), *POST.fields, StructField("sentiment", StringType())]
 )
 
-# A raw message with the position and time at which the log took it.
-LOGGED_MESSAGE = StructType(
+_LOG_OFFSET = StructField("log_offset", LongType())
+_LOG_PARTITION = StructField("log_partition", IntegerType())
+
+# Where a post's message lies: the log, the partition if the log has several, and the offset there.
+LOG_PLACE = StructType([StructField("log_name", StringType()), _LOG_PARTITION, _LOG_OFFSET])
+
+# All that a folder store keeps of a post. The added columns are null where they do not apply.
+TRACED_POST = StructType(
     [
-        StructField("log_offset", LongType()),
-        StructField("log_time", TimestampType()),
-        StructField("value", BinaryType()),
+        *STORED_POST.fields,
+        *LOG_PLACE.fields,
+        StructField("previous_sentiment", StringType()),
+        StructField("recovered", BooleanType()),
     ]
 )
 
+_RAW_MESSAGE = [StructField("log_time", TimestampType()), StructField("value", BinaryType())]
+
+# A raw message with the position and time at which the log took it.
+LOGGED_MESSAGE = StructType([_LOG_OFFSET, *_RAW_MESSAGE])
+
+# The same in a log whose offsets count in each partition on their own, as Kafka's do.
+PARTITIONED_MESSAGE = StructType([_LOG_PARTITION, StructField("partition_offset", LongType()), *_RAW_MESSAGE])
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns of `schema`, in its types, with null for those that `rows` lacks."""
+    present = set(rows.columns)
+    columns = (F.col(field.name) if field.name in present else F.lit(None) for field in schema)
+    return rows.select(*(column.cast(field.dataType).alias(field.name) for column, field in zip(columns, schema)))
+
+
+def spare_name(rows: DataFrame) -> str:
+    """A name for a working column that no column of `rows` has."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for number in count() if (name := f"_spare_{number}") not in taken)
+
 
 def require_columns(rows: DataFrame, *names: str) -> None:
     """Raise a ValueError that names every needed column which `rows` lacks."""

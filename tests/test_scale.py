@@ -106,7 +106,7 @@ def test_a_salted_join_spreads_identical_rows_over_tasks(spark):
     assert max(partition_sizes(KeyJoin(copies, keys, "id", max_broadcast_bytes=0)(copies, keys))) <= 10_000
 
 
-def test_the_models_scan_the_posts_once_and_gather_no_words_however_large_they_are(spark, odd_dir, tmp_path):
+def test_the_models_scan_the_posts_once_and_move_them_only_if_too_large_to_send(spark, odd_dir, tmp_path):
     posts, results = read_table(spark, odd_dir, "stored_posts"), []
     train_sentiment_model(posts, str(tmp_path))
     for max_bytes in (MAX_BROADCAST_BYTES, 0):
@@ -114,7 +114,8 @@ def test_the_models_scan_the_posts_once_and_gather_no_words_however_large_they_a
         for result in (labelled, TopicModel(posts, max_bytes).predict(posts)):
             plan = physical_plan(result)
             assert sum("FileScan" in line and "ingest_seq" in line for line in plan.splitlines()) == 1
-            assert "collect_list" not in plan and ("_salt" in plan) == (max_bytes == 0)
+            assert ("Exchange" in plan) == ("_salt" in plan) == (max_bytes == 0)
+            assert all("row_id" in line for line in plan.splitlines() if "collect_list" in line)
             results.append(rows(result))
     assert_rows(results[0], results[2])
     assert_rows(results[1], results[3])

@@ -1,3 +1,4 @@
+import re
 import sys
 from types import ModuleType, SimpleNamespace
 
@@ -76,11 +77,12 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_rows(spark, scorer, joi
     assert_rows(joining_scorer.hits(posts), rows(scorer.hits(posts)))
 
 
-def test_scoring_needs_one_shuffle_and_no_python_and_splits_each_text_once(spark, scorer):
+def test_scoring_needs_no_shuffle_sort_join_or_python_and_splits_each_text_once(spark, scorer):
     posts = spark.range(3).select(F.col("id").cast("string").alias("text"))
     plan = physical_plan(filter_label(scorer.score(posts).where("polarity < 0.9"), POSITIVE))
-    assert plan.count("Exchange hashpartitioning(_key") <= 1 and "Python" not in plan and "SortMergeJoin" not in plan
-    assert plan.count("regexp_extract_all") <= 1
+    assert not re.search("Exchange|Sort|Join|Python", plan) and plan.count("regexp_extract_all") == 1
+    # The dictionary is looked up where it lies, and is not copied into the rows as a column.
+    assert "lambdafunction(Subquery" in plan
 
 
 def test_equal_rows_and_rows_that_differ_only_in_where_their_null_is_stay_apart(spark, scorer):
