@@ -11,6 +11,7 @@ from postpulse.learning.lexicon import learn_weights
 from postpulse.learning.sentiment import SentimentModel, train_sentiment_model
 from postpulse.learning.themes import describe_themes
 from postpulse.learning.topics import TopicModel
+from postpulse.learning.word_clusters import coherent_themes
 from postpulse.plans.inputs import stored_posts, stored_texts
 from postpulse.session import new_folder
 from postpulse.sources.tables import read_table, replace_table, spread
@@ -53,10 +54,10 @@ def forecast_topic_volume(spark: SparkSession, data_dir: str, day: date = date(2
 
 
 def discover_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes that the senders' topics do not explain, with their typical words, volume and label percentages."""
-    return describe_themes(stored_texts(spark, data_dir))
+    """Themes that run across the senders' topics in both stores, with their words, volume and label percentages."""
+    return coherent_themes(spread(stored_posts(spark, data_dir).union(read_table(spark, data_dir, "story_posts"))))
 
 
 def discover_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stories that run across topics in the later store, with their words, volume and label percentages."""
+    """Each post of the later store under one story or none, with each story's words, volume and label percentages."""
     return describe_themes(spread(read_table(spark, data_dir, "story_posts")))

@@ -1,10 +1,12 @@
 """The learned jobs, judged on held-out posts, on planted structure, or against a plain version."""
 
 import logging
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import product
+from itertools import combinations, product
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from postpulse.learning.themes import describe_themes
 from postpulse.learning.topics import TopicModel
 from postpulse.operators.scoring import LexiconScorer
 from postpulse.plans import authors, labelling, learning, streams
-from postpulse.plans.inputs_sql import LABELLED_MESSAGES, TIMED_POSTS, bucket
+from postpulse.plans.inputs_sql import LABELLED_MESSAGES, TIMED_POSTS, TOKENS, bucket
 from postpulse.plans.streams_sql import LABELLED_LOG
 from postpulse.schema import LABELS, NEGATIVE, NEUTRAL, POSITIVE
 from postpulse.sources.tables import read_table
@@ -233,10 +235,36 @@ def test_planted_themes_are_found_and_noise_and_slogans_are_not(spark):
     assert_rows(found.select(F.sort_array(F.split("words", " ")), "n_posts", "pos_pct", "neg_pct"), expected)
 
 
-def test_themes_account_for_every_post_once(spark, data_dir):
-    themes = rows(learning.discover_themes(spark, data_dir).select("theme", "n_posts"))
+def test_stories_account_for_every_post_once(spark, data_dir):
+    themes = rows(learning.discover_stories(spark, data_dir).select("theme", "n_posts"))
     assert len(dict(themes)) == len(themes)
-    assert [(sum(n_posts for _, n_posts in themes),)] == run_sql("SELECT count(*) FROM stored_posts", data_dir)[1]
+    assert [(sum(n_posts for _, n_posts in themes),)] == run_sql("SELECT count(*) FROM story_posts", data_dir)[1]
+
+
+def test_themes_are_coherent_span_topics_and_are_measured_on_all_posts(spark, data_dir, sample_dir):
+    tables = (f"SELECT {TOKENS}, topic, sentiment, '{name}' FROM {name}" for name in ("stored_posts", "story_posts"))
+    posts, holders = run_sql(" UNION ALL ".join(tables), data_dir)[1], defaultdict(set)
+    for number, (words, *_) in enumerate(posts):
+        for word in words:
+            holders[word].add(number)
+
+    def npmi(one, other):
+        a, b, both = (len(own) / len(posts) for own in (holders[one], holders[other], holders[one] & holders[other]))
+        return math.log(a * b / both) / math.log(both) if both else -1
+
+    themes, covered = sorted(rows(learning.discover_themes(spark, data_dir))), set()
+    assert [theme for theme, *_ in themes] == list(range(1, len(themes) + 1))
+    assert set(Counter(word for _, words, *_ in themes for word in words).values()) <= {1}
+    for _, words, n_posts, *shares in themes:
+        own = [number for number, n in Counter(n for word in words for n in holders[word]).items() if n >= 2]
+        topics, labels = (Counter(posts[number][column] for number in own) for column in (1, 2))
+        assert 5 <= len(words) <= 15 and fmean(npmi(*pair) for pair in combinations(words, 2)) >= 0.4
+        assert n_posts == len(own) and all(2 * n <= n_posts for topic, n in topics.items() if topic is not None)
+        assert shares == pytest.approx([labels[label] / n_posts * 100 for label in (POSITIVE, NEGATIVE, NEUTRAL)])
+        covered |= set(own)
+    if data_dir == sample_dir:
+        assert 30 <= len(themes) <= 70
+        assert share(number in covered for number, post in enumerate(posts) if post[3] == "story_posts") >= 0.4
 
 
 @pytest.mark.parametrize(
