@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.learning.segments import mood_segments
 from postpulse.operators import authors
 from postpulse.operators.messages import decode_posts
+from postpulse.operators.waves import copied_waves
 from postpulse.plans.inputs import lexicon_scorer, messages
 from postpulse.schema import SENT_POST
 
@@ -31,3 +32,8 @@ def approx_topic_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_authors_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular authors in four segments: mostly negative, neutral or positive, and mixed."""
     return mood_segments(_labelled_posts(spark, data_dir))
+
+
+def copied_post_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waves in which two or more accounts post the same words with at most an hour between them."""
+    return copied_waves(decode_posts(messages(spark, data_dir), SENT_POST), lexicon_scorer(spark, data_dir))

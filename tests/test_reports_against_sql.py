@@ -65,6 +65,7 @@ EQUIVALENTS = {
     exports.combined_store_report: exports_sql.BOTH_STORES_BY_DAY,
     authors.author_sentiment_profile: authors_sql.AUTHOR_PROFILES,
     authors.author_balanced_share: authors_sql.BALANCED_POSITIVE_SHARE,
+    authors.copied_post_waves: authors_sql.COPIED_WAVES,
     words.topic_sentiment_drivers: words_sql.STRONGEST_WORDS,
     words.hashtag_sentiment: words_sql.HASHTAG_KPIS,
     words.lexicon_gaps: words_sql.UNKNOWN_WORDS,
