@@ -2,6 +2,9 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. Its result is written
 as Parquet in the shared folder and read again, so a lost executor costs part of one stage at most.
+
+Every stage reads texts of any length whole and gives no rows for no rows. All but the last return the columns that they
+get, extra ones included, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,10 @@ from postpulse.session import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that pass the quality rules, unchanged. Null and blank texts do not; other nulls do not matter."""
+    """The rows that pass the quality rules, unchanged. Null and blank texts do not; other nulls do not matter.
+
+    Each row is judged on its own and whole, so repeated rows stay or go together. Extra columns pass through.
+    """
     return keep_good(docs)
 
 
@@ -25,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Of each group of near duplicates, the document with the smallest id, unchanged.
 
     Texts without words belong to no group and stay. From here on, rows without `doc_id` are left out and rows
-    that share one count once.
+    that share one count once, with the greatest text. Long texts are compared whole, and extra columns pass through.
     """
     docs = one_row_per_id(docs)
     duplicates = jaccard_join(docs, count_links=False).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
@@ -35,7 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the 20-word windows seen earlier. One that loses all its words goes.
 
-    Where words were removed, `n_chars` is brought up to date. Texts without words stay as they are.
+    Where words were removed, `n_chars` is brought up to date. Null texts and those without words stay as they are,
+    and long ones are searched whole. Of equal passages, that in the smaller `doc_id` stays. Rows without `doc_id` are
+    left out, rows that share one count once, and extra columns pass through.
     """
     cut = remove_repeats(docs.select("doc_id", "text", carried_columns(docs).dropFields("text").alias("others")))
     was_cut = F.col("n_removed") > 0
@@ -49,13 +57,18 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, each zero to three times, so that the sources weigh 5, 2 and 1 in turn.
 
-    A null source is a source of its own, and texts without words are not taken.
+    A null source is a source of its own, null texts and those without words are not taken, and long ones count whole.
+    Rows without `doc_id` are left out, rows that share one count once, and extra columns pass through.
     """
     return mix_documents(docs, SOURCE_WEIGHTS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per row of the mix, with its token `ids`, their number, and digests of them and of their decoding."""
+    """A row per row of the mix, with its token `ids`, their number, and digests of them and of their decoding.
+
+    A null or empty text has no ids, and a long one is encoded whole. Repeated rows and null ids pass through. Of the
+    input's columns only `doc_id` is kept, so no extra column can clash with the results.
+    """
     return round_trip_digests(docs, "ids")
 
 

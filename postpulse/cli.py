@@ -6,13 +6,14 @@ import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.jobs import exports, messages, upkeep
+from postpulse.jobs import counts, exports, messages, reconciling, upkeep
 from postpulse.jobs.dashboard import read_panels, refresh_dashboard
 from postpulse.learning.forecast import forecast_day
 from postpulse.learning.sentiment import SentimentModel, train_sentiment_model
@@ -24,7 +25,16 @@ from postpulse.plans import authors, dashboard, history, labelling, learning, qu
 from postpulse.plans import exports as export_reports
 from postpulse.schema import LABELS, SENT_POST
 from postpulse.session import build_session, new_folder
-from postpulse.sources.channels import EARLIEST, LATEST, JsonLines, KafkaTopic, MessageLog, MessageSource
+from postpulse.sources.channels import (
+    EARLIEST,
+    LATEST,
+    JsonLines,
+    KafkaTopic,
+    MessageLog,
+    MessageSource,
+    PartitionedLog,
+    traced,
+)
 from postpulse.sources.stores import FILE_BYTES, DocumentStore, ExportedStore, ParquetStore, PostStore
 from postpulse.sources.tables import replace_table, stream_files
 from postpulse.streaming import dashboard as live_windows
@@ -54,7 +64,9 @@ _LIVE_COUNTS = {
     "topic-kpis": (live_windows.start_topic_kpis, live_windows.read_topic_kpis),
 }
 
-_CHANNEL_HELP = "a folder of JSON lines, log:FOLDER for a Parquet log, or kafka://HOST:PORT/TOPIC[?OPTION=VALUE&...]"
+_PARQUET_LOGS = {"log": MessageLog, "partitioned-log": PartitionedLog}
+
+_CHANNEL_HELP = "a folder of JSON lines, [partitioned-]log:FOLDER, or kafka://HOST:PORT/TOPIC[?OPTION=VALUE&...]"
 _CHECKPOINT_HELP = "the folder in which this job keeps its progress"
 _STORE_HELP = "a folder, or mongodb://HOST:PORT/DATABASE.COLLECTION"
 
@@ -66,7 +78,8 @@ def parse_channel(location: str) -> MessageSource:
         if not parts.netloc or not topic:
             raise argparse.ArgumentTypeError("expected kafka://HOST:PORT/TOPIC")
         return KafkaTopic(parts.netloc, topic, dict(parse_qsl(parts.query)))
-    return MessageLog(location.removeprefix("log:")) if location.startswith("log:") else JsonLines(location)
+    kind, _, folder = location.partition(":")
+    return _PARQUET_LOGS[kind](folder) if folder and kind in _PARQUET_LOGS else JsonLines(location)
 
 
 def parse_store(location: str) -> PostStore:
@@ -107,6 +120,10 @@ def _scorer(spark: SparkSession, arguments: Arguments) -> scoring.Scorer:
     return scoring.LexiconScorer(lexicon, modifiers)
 
 
+def _named_log(arguments: Arguments) -> MessageSource:
+    return replace(arguments.source, name=arguments.log_name)
+
+
 def _trigger(arguments: Arguments) -> Trigger:
     return UNTIL_CAUGHT_UP if arguments.until_caught_up else every(arguments.every)
 
@@ -124,7 +141,7 @@ def _label(spark: SparkSession, arguments: Arguments) -> None:
     """Label messages as they arrive and append the posts to a store, until stopped."""
     start_labelling(
         spark,
-        arguments.source,
+        _named_log(arguments),
         arguments.store,
         _scorer(spark, arguments),
         arguments.checkpoint,
@@ -146,16 +163,20 @@ def _export_dashboard(spark: SparkSession, arguments: Arguments) -> None:
 
 def _panel(spark: SparkSession, arguments: Arguments) -> None:
     """Print the first rows of one table of the newest complete dashboard refresh or feed."""
-    layout = {arguments.name: PANELS[arguments.name]}
-    read_panels(spark, arguments.table, layout)[arguments.name].show(arguments.rows, truncate=80)
+    name, output = arguments.name, arguments.table
+    if name == "history":
+        table = live_windows.read_history(spark, output)
+    else:
+        table = read_panels(spark, output, {name: PANELS[name]}, arguments.start, arguments.end)[name]
+    table.show(arguments.rows, truncate=80)
 
 
 def _live_dashboard(spark: SparkSession, arguments: Arguments) -> None:
-    """Keep the dashboard's tables current as posts reach a store, until stopped."""
+    """Keep the dashboard's tables, and a folder store's history counts, current until stopped."""
     store, output, n = arguments.store, arguments.output, arguments.window
     if isinstance(store, ParquetStore):
-        posts, trigger = store.read_stream(spark), _trigger(arguments)
-        live_windows.start_dashboard(posts, output, arguments.checkpoint, n=n, trigger=trigger).awaitTermination()
+        checkpoint, trigger = arguments.checkpoint, _trigger(arguments)
+        live_windows.start_store_dashboard(spark, store, output, checkpoint, n=n, trigger=trigger).awaitTermination()
         return
     # A database is not read as a stream. It finds its newest posts by index, so asking again is cheap.
     refresh_dashboard(spark, store, output, n)
@@ -166,7 +187,7 @@ def _live_dashboard(spark: SparkSession, arguments: Arguments) -> None:
 
 def _live_feed(spark: SparkSession, arguments: Arguments) -> None:
     """Keep the feed of the latest posts current straight from the messages, until stopped."""
-    stream, scorer = arguments.source.read_stream(spark), _scorer(spark, arguments)
+    stream, scorer = traced(arguments.source.read_stream(spark), arguments.source), _scorer(spark, arguments)
     query = live_windows.start_feed(stream, scorer, arguments.output, arguments.checkpoint, trigger=_trigger(arguments))
     query.awaitTermination()
 
@@ -252,14 +273,20 @@ def _expire(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
-    """List the folders of a store that compact, expire or relabel have made dispensable."""
+    """List the folders of a store that compact, expire, relabel or erase have made dispensable."""
     for folder in arguments.store.superseded_folders(spark):
         print(folder)
 
 
 def _recover(spark: SparkSession, arguments: Arguments) -> None:
-    """Label the logged posts that a plain table of posts has lost, and append them to it."""
-    upkeep.recover_posts(arguments.source.read(spark), arguments.table, _scorer(spark, arguments))
+    """Label the logged posts that a store has lost, and append them to it."""
+    reconciling.recover_posts(spark, _named_log(arguments), arguments.store, _scorer(spark, arguments))
+
+
+def _erase(spark: SparkSession, arguments: Arguments) -> None:
+    """Take the listed authors' posts out of a store and its daily counts, and keep them out from then on."""
+    requests = spark.read.parquet(arguments.requests)
+    reconciling.erase_authors(requests, _named_log(arguments), arguments.store, arguments.table)
 
 
 def _merge_export(spark: SparkSession, arguments: Arguments) -> None:
@@ -269,7 +296,7 @@ def _merge_export(spark: SparkSession, arguments: Arguments) -> None:
 
 def _daily_counts(spark: SparkSession, arguments: Arguments) -> None:
     """Add the posts stored since the last run to a table of counts by day, topic and label."""
-    upkeep.update_daily_counts(arguments.store.read(spark), arguments.table)
+    counts.update_daily_counts(arguments.store.snapshot(spark), arguments.table)
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
@@ -330,6 +357,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     source = _option("--from", dest="source", type=parse_channel, required=True, help=_CHANNEL_HELP)
+    log_name = _option("--log-name", help="the name under which the store knows this log (default: its location)")
     store = _option("--store", type=parse_store, required=True, help=_STORE_HELP)
     folder_store = _option("--store", type=ParquetStore, required=True, help="the store's folder")
     output = _option("--output", required=True, help="the folder to write to")
@@ -345,14 +373,17 @@ def build_parser() -> argparse.ArgumentParser:
     publish.add_argument("--posts", required=True, help="Parquet table of text, author, topic and timestamp")
     publish.add_argument("--to", type=_destination, required=True, help="a folder, or kafka://HOST:PORT/TOPIC")
 
-    label = command(_label, source, store, checkpoint, scorer, at_once)
+    label = command(_label, source, log_name, store, checkpoint, scorer, at_once)
     label.add_argument("--start", choices=(LATEST, EARLIEST), default=LATEST, help="where a first start begins")
     label.add_argument("--drop-resends", action="store_true", help="drop messages whose bytes came before")
 
     command(_dashboard, store, output, window)
     export_dashboard = command(_export_dashboard, output, window)
     export_dashboard.add_argument("--export", type=ExportedStore, required=True, help="Parquet table with store_id")
-    command(_panel, table, rows).add_argument("name", choices=PANELS)
+    panel = command(_panel, table, rows)
+    panel.add_argument("name", choices=[*PANELS, "history"])
+    for bound in ("--start", "--end"):
+        panel.add_argument(bound, type=_moment, help="of a series: ISO time, UTC by default")
     live_dashboard = command(_live_dashboard, store, output, checkpoint, paced)
     live_dashboard.add_argument("--window", type=int, default=WINDOW_POSTS, help="newest posts to use")
     command(_live_feed, source, output, checkpoint, scorer, paced)
@@ -375,7 +406,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--before", type=_moment, required=True, help="ISO time, UTC by default"
     )
     command(_superseded, folder_store)
-    command(_recover, source, table, scorer)
+    command(_recover, source, log_name, folder_store, scorer)
+    erase = command(_erase, source, log_name, folder_store)
+    erase.add_argument("--requests", required=True, help="Parquet table with the column author")
+    erase.add_argument("--table", help="the folder of the store's daily counts")
     command(_merge_export, table).add_argument("--load", required=True, help="Parquet table with times as text")
     command(_daily_counts, folder_store, table)
     command(_train, store, output)

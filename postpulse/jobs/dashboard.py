@@ -3,12 +3,14 @@
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
-from postpulse.operators.dashboard import PANELS, Panel, panels
-from postpulse.operators.recent import WINDOW_POSTS
+from postpulse.operators.dashboard import PANELS, Panel
+from postpulse.operators.recent import WINDOW_POSTS, drop_invalid_time
+from postpulse.operators.series import expand_empty_intervals, with_empty_intervals
 from postpulse.sources.slots import Slots, Version
 from postpulse.sources.stores import ExportedStore, PostStore
 from postpulse.sources.tables import replace_table
@@ -44,34 +46,56 @@ def refresh_dashboard(
     n: int | None = WINDOW_POSTS,
     layout: Mapping[str, Panel] = PANELS,
 ) -> dict[str, DataFrame]:
-    """Publish the tables for the store's newest `n` posts under `output`, and return them.
-
-    The window is saved first, as the table "window", so every panel sees the same posts while the
-    store goes on growing. With `n=None` the panels cover the whole store.
-    """
+    """Publish the tables for the store's newest `n` posts under `output`, and return them. None means all posts."""
     posts = store.read_newest(spark, n)
+    if n is not None:
+        return publish_window(posts, output, layout)
     with new_refresh(spark, output) as folder:
-        if n is not None:
-            # The window has at most n rows. In one partition, the panels need no shuffle.
-            posts = replace_table(posts, f"{folder}/window").coalesce(1)
         return write_panels(posts, folder, layout)
 
 
+def publish_window(window: DataFrame, output: str, layout: Mapping[str, Panel] = PANELS) -> dict[str, DataFrame]:
+    """Publish the tables for a window of posts. It is saved first, as the table "window", so all panels agree."""
+    with new_refresh(window.sparkSession, output) as folder:
+        # A window has a fixed number of rows. In one partition, the panels need no shuffle.
+        return write_panels(replace_table(window, f"{folder}/window").coalesce(1), folder, layout)
+
+
 def write_panels(posts: DataFrame, folder: str, layout: Mapping[str, Panel] = PANELS) -> dict[str, DataFrame]:
-    """Write each panel to a table of its name in `folder`. The jobs are small, so they run side by side."""
+    """Write each panel to a table of its name in `folder`. The jobs are small, so they run side by side.
 
-    @inheritable_thread_target(posts.sparkSession)
+    A series is stored with its empty buckets as intervals, so a post with a stray time costs one row.
+    """
+    spark, timed = posts.sparkSession, drop_invalid_time(posts)
+
+    @inheritable_thread_target(spark)
     def write(name: str) -> DataFrame:
-        return replace_table(panels(posts, {name: layout[name]})[name], f"{folder}/{name}")
+        panel, path = layout[name], f"{folder}/{name}"
+        table = panel.compute(timed)
+        if panel.width is None:
+            return replace_table(table, path)
+        return expand_empty_intervals(replace_table(with_empty_intervals(table, panel.width), path), panel.width)
 
     with ThreadPoolExecutor(len(layout)) as pool:
         return dict(zip(layout, pool.map(write, layout)))
 
 
-def read_panels(spark: SparkSession, output: str, layout: Mapping[str, Panel] = PANELS) -> dict[str, DataFrame]:
-    """The tables of the newest complete refresh under `output`, all from one window; empty before the first."""
+def read_panels(
+    spark: SparkSession,
+    output: str,
+    layout: Mapping[str, Panel] = PANELS,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> dict[str, DataFrame]:
+    """The tables of the newest complete refresh under `output`, all from one window; empty before the first.
+
+    The series have every bucket, or with `start` and `end` those of the span that a chart shows.
+    """
     folder = current_refresh(spark, output)
-    return {
-        name: spark.read.schema(panel.schema).parquet(*([f"{folder}/{name}"] if folder else []))
-        for name, panel in layout.items()
-    }
+
+    def read(name: str, panel: Panel) -> DataFrame:
+        schema = f"{panel.schema}, empty_from TIMESTAMP" if panel.width else panel.schema
+        table = spark.read.schema(schema).parquet(*([f"{folder}/{name}"] if folder else []))
+        return expand_empty_intervals(table, panel.width, start, end) if panel.width else table
+
+    return {name: read(name, panel) for name, panel in layout.items()}

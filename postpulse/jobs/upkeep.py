@@ -1,123 +1,96 @@
-"""Jobs that change a lasting table in steps: compaction, expiry, new labels, lost posts, loads, daily counts."""
+"""Jobs that change a lasting table in steps: compaction, expiry, new labels and loads of an older store.
+
+Each rewrites only the folders that it changes. Readers switch to the result once it is whole, jobs that follow the
+store do not notice, and labelling may go on appending.
+"""
 
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postpulse.functions.times import is_valid_time, utc_day
+from postpulse.functions.times import is_valid_time
+from postpulse.jobs.counts import DAILY_KEY, as_counts, summed
 from postpulse.operators.legacy import typed_posts
-from postpulse.operators.messages import decode_posts
-from postpulse.operators.metrics import daily_counts
 from postpulse.operators.scoring import Scorer
-from postpulse.schema import POST
+from postpulse.operators.series import side_by_side
+from postpulse.schema import STORED_POST, TRACED_POST
 from postpulse.session import scratch_tables
-from postpulse.sources import files
-from postpulse.sources.keyed import KeyedTable
-from postpulse.sources.stores import FILE_BYTES, RELABELLED_POST, ParquetStore
+from postpulse.sources.snapshots import BATCH, folders_holding
+from postpulse.sources.stores import FILE_BYTES, ParquetStore
 from postpulse.sources.tables import read_result, spread
 
 logger = logging.getLogger(__name__)
 
-RECOVERED_POST = "text STRING, topic STRING, timestamp DOUBLE, sentiment STRING, recovered BOOLEAN"
 MERGED_POST = "store_id STRING, text STRING, topic STRING, timestamp DOUBLE, sentiment STRING"
 
-_DAILY_KEY = ("day", "topic", "sentiment")
-
 
 def compact(spark: SparkSession, store: ParquetStore, file_bytes: int = FILE_BYTES) -> None:
-    """Copy the small batches into files of about `file_bytes`, in order of arrival. Full files are not copied again.
+    """Copy the batches into files of about `file_bytes`, in order of arrival. Files of half that size stay."""
+    snapshot = store.snapshot(spark)
+    batches = [part.folder for part in snapshot.parts if part.folder.startswith(BATCH)]
+    folders = {*batches, *(part.folder for part in snapshot.parts if 2 * part.n_bytes < file_bytes)}
+    if batches or len(folders) > 1:
+        store.revise(snapshot, folders, snapshot.read_folders(folders), file_bytes=file_bytes)
 
-    Readers switch to the copy once it is whole, streams that follow the store do not notice it, and
-    the labelling job may go on appending.
-    """
-    store.rewrite(spark, lambda posts: (posts, None), file_bytes, keep_full_files=True)
+
+def is_older_than(seconds: float | None) -> Column:
+    """Whether a post has a valid time before this one; never null."""
+    return F.col("timestamp").isNotNull() & is_valid_time() & (seconds is not None and F.col("timestamp") < seconds)
 
 
 def expire(spark: SparkSession, store: ParquetStore, cutoff: datetime) -> None:
     """Take the posts with a valid time before `cutoff` out of the store, and keep their daily counts.
 
-    The remaining posts and the counts appear together, so a run that is repeated or interrupted neither
-    loses a post's count nor counts it twice.
+    The cutoff reaches the scan, which finds the folders with such posts from their times alone. What is left of them
+    appears together with the counts, so a run that is repeated or interrupted neither loses a count nor doubles it.
     """
     if cutoff.tzinfo is None:
         raise ValueError("the cutoff needs a time zone")
-    is_old = F.coalesce(is_valid_time() & (F.col("timestamp") < cutoff.timestamp()), F.lit(False))
-
-    def without_old(posts: DataFrame) -> tuple[DataFrame, DataFrame] | None:
-        old = posts.where(is_old)
-        return None if old.isEmpty() else (posts.where(~is_old), _counts_by_day(old))
-
-    store.rewrite(spark, without_old)
+    snapshot, is_old = store.snapshot(spark), is_older_than(cutoff.timestamp())
+    if folders := folders_holding(snapshot.located().where(is_old)):
+        posts = snapshot.read_folders(folders)
+        expired = summed(as_counts(posts.where(is_old)))
+        store.revise(snapshot, folders, posts.where(~is_old), expired=expired, expired_before=cutoff.timestamp())
 
 
 def retention_counts(spark: SparkSession, store: ParquetStore) -> DataFrame:
     """Per UTC day, topic and label, nulls included: the posts that have expired and those still stored."""
-    expired = store.read_expired(spark).withColumn("is_kept", F.lit(False))
-    both = expired.unionByName(_counts_by_day(store.read(spark)).withColumn("is_kept", F.lit(True)))
-    sums = {"n_expired": ~F.col("is_kept"), "n_kept": F.col("is_kept")}
-    return both.groupBy(*_DAILY_KEY).agg(
-        *(F.sum(F.when(holds, F.col("n_posts")).otherwise(0)).alias(name) for name, holds in sums.items())
-    )
-
-
-def _counts_by_day(posts: DataFrame) -> DataFrame:
-    return posts.groupBy(utc_day().alias("day"), "topic", "sentiment").agg(F.count("*").alias("n_posts"))
+    snapshot = store.snapshot(spark)
+    kept = as_counts(snapshot.read()).select(*DAILY_KEY, F.col("n_posts").alias("n_kept"))
+    return side_by_side(DAILY_KEY, snapshot.expired().withColumnRenamed("n_posts", "n_expired"), kept)
 
 
 def relabel(spark: SparkSession, store: ParquetStore, scorer: Scorer) -> int:
     """Rescore the store and update the labels that differ. Returns how many posts changed.
 
-    A changed post keeps its old label as `previous_sentiment`. The new labels are written beside the old
-    ones and take their place at once, so a failure loses nothing. Without a change nothing is written.
+    A changed post keeps its old label as `previous_sentiment`. Without a change nothing is written.
     """
-    n_changed = 0
-    differs = ~F.col("sentiment").eqNullSafe(F.col("stored_label"))
+    snapshot = store.snapshot(spark)
+    rescored = scorer.label(spread(snapshot.located()).withColumn("stored_label", F.col("sentiment")))
+    differing = rescored.where(~F.col("sentiment").eqNullSafe(F.col("stored_label")))
     with scratch_tables(spark) as save:
-
-        def with_new_labels(posts: DataFrame) -> tuple[DataFrame, None] | None:
-            nonlocal n_changed
-            rescored = save(scorer.label(spread(posts).withColumn("stored_label", F.col("sentiment"))))
-            n_changed = rescored.where(differs).count()
-            previous = F.when(differs, F.col("stored_label")).otherwise(F.col("previous_sentiment"))
-            return (rescored.withColumn("previous_sentiment", previous), None) if n_changed else None
-
-        store.rewrite(spark, with_new_labels)
+        changed = save(differing.select("file", "ingest_seq", "topic", "timestamp", "sentiment", "stored_label"))
+        n_changed = changed.count()
+        if n_changed:
+            folders, is_changed = folders_holding(changed), F.col("new_label").isNotNull()
+            new_labels = changed.select("ingest_seq", F.col("sentiment").alias("new_label"))
+            labels = {
+                "previous_sentiment": F.when(is_changed, F.col("sentiment")).otherwise(F.col("previous_sentiment")),
+                "sentiment": F.coalesce("new_label", "sentiment"),
+            }
+            posts = snapshot.read_folders(folders).join(new_labels, "ingest_seq", "left").withColumns(labels)
+            withdrawn = as_counts(changed.withColumn("sentiment", F.col("stored_label")), -1)
+            store.revise(snapshot, folders, posts, corrections=withdrawn.union(as_counts(changed)))
     logger.info("relabelled %d posts", n_changed)
     return n_changed
 
 
 def read_relabelled(spark: SparkSession, store: ParquetStore) -> DataFrame:
     """The store's posts with `previous_sentiment`, which is null for those that never changed."""
-    return store.read(spark, RELABELLED_POST)
-
-
-def recover_posts(messages: DataFrame, table: str, scorer: Scorer) -> int:
-    """Label the posts of a message log that `table` has lost, and append them as `recovered`. Returns how many.
-
-    The table is a plain one of text, topic, timestamp and sentiment, as a job without checkpoints leaves
-    it. Posts match by content, and one logged n times and stored m times is added n - m times. So a run
-    that is repeated, or that was cut short, adds just what is still missing.
-    """
-    spark = messages.sparkSession
-    if any("=" in name for name in files.names_in(spark, table)):
-        raise ValueError(f"{table} is laid out in partition folders, not as a plain table")
-    content = POST.fieldNames()
-    lost = decode_posts(messages).select(*content).exceptAll(read_recovered(spark, table).select(*content))
-    with scratch_tables(spark) as save:
-        lost = save(lost)
-        n_lost = lost.count()
-        if n_lost:
-            scorer.label(lost).withColumn("recovered", F.lit(True)).write.mode("append").parquet(table)
-    logger.info("recovered %d posts into %s", n_lost, table)
-    return n_lost
-
-
-def read_recovered(spark: SparkSession, table: str) -> DataFrame:
-    """The table that `recover_posts` repairs, with `recovered` false for the posts that it always held."""
-    return read_result(spark, table, RECOVERED_POST).fillna({"recovered": False})
+    return store.read(spark, TRACED_POST).select(*STORED_POST.fieldNames(), "previous_sentiment")
 
 
 def merge_export(load: DataFrame, table: str) -> int:
@@ -142,29 +115,3 @@ def merge_export(load: DataFrame, table: str) -> int:
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The table that `merge_export` fills; empty before the first load."""
     return read_result(spark, table, MERGED_POST)
-
-
-def _daily_table(path: str) -> KeyedTable:
-    return KeyedTable(path, "day DATE, topic STRING, sentiment STRING, n_posts BIGINT", _DAILY_KEY)
-
-
-def update_daily_counts(posts: DataFrame, table: str) -> int | None:
-    """Add the posts stored since the last run to the daily counts. Returns the `ingest_seq` reached.
-
-    That number is the table's version, so the new counts and the record of how far they go are
-    committed as one. A run that is repeated or interrupted therefore counts no post twice.
-    """
-    spark, counts = posts.sparkSession, _daily_table(table)
-    counted_up_to = counts.latest_version(spark)
-    fresh = posts if counted_up_to is None else posts.where(F.col("ingest_seq") > counted_up_to)
-    reached = fresh.agg(F.max("ingest_seq")).first()[0]
-    if reached is None:
-        return counted_up_to
-    counts.add(daily_counts(fresh.where(F.col("ingest_seq") <= reached)), reached)
-    logger.info("daily counts now cover the store up to ingest_seq %d", reached)
-    return reached
-
-
-def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The table that `update_daily_counts` keeps."""
-    return _daily_table(table).read(spark)

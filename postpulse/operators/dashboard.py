@@ -14,11 +14,15 @@ _FIGURE_KEYS = {"topic": "STRING", "sentiment": "STRING", "datetime": "TIMESTAMP
 
 
 class Panel(NamedTuple):
-    """How a table is computed from the window, its schema, and the column that holds its figure, if any."""
+    """How a table is computed from the window, its schema, and the column that holds its figure, if any.
+
+    A gap-free series has the `width` of its buckets, and computes only those that have posts.
+    """
 
     compute: Callable[[DataFrame], DataFrame]
     schema: str
     figure: str | None
+    width: int | None = None
 
 
 def _total(window: DataFrame) -> DataFrame:
@@ -45,24 +49,23 @@ PANELS = {
     ),
     "matrix": Panel(metrics.heatmap_cells, "topic STRING, sentiment STRING, n_posts BIGINT", "n_posts"),
     "volume": Panel(
-        lambda window: series.volume_series(_with_time_column(window)), "datetime TIMESTAMP, n_posts BIGINT", "n_posts"
+        lambda window: series.volume_counts(_with_time_column(window)),
+        "datetime TIMESTAMP, n_posts BIGINT",
+        "n_posts",
+        series.VOLUME_WIDTH,
     ),
     "positive_share": Panel(
-        lambda window: series.positive_share_series(_with_time_column(window)),
+        lambda window: series.with_positive_share(series.positive_counts(_with_time_column(window))),
         "datetime TIMESTAMP, n_posts BIGINT, n_positive BIGINT, pos_pct DOUBLE",
         "pos_pct",
+        series.SHARE_WIDTH,
     ),
     "feed": Panel(latest_posts, "position INT, datetime TIMESTAMP, topic STRING, sentiment STRING, text STRING", None),
 }
 
 
 # The two series without their empty buckets, for a store in which stray times stretch them over decades.
-SPARSE_PANELS = PANELS | {
-    "volume": PANELS["volume"]._replace(compute=series.volume_counts),
-    "positive_share": PANELS["positive_share"]._replace(
-        compute=lambda window: series.with_positive_share(series.positive_counts(window))
-    ),
-}
+SPARSE_PANELS = {name: panel._replace(width=None) for name, panel in PANELS.items()}
 
 
 def panels(posts: DataFrame, layout: Mapping[str, Panel] = PANELS) -> dict[str, DataFrame]:
@@ -72,7 +75,10 @@ def panels(posts: DataFrame, layout: Mapping[str, Panel] = PANELS) -> dict[str,
     the two series are empty.
     """
     window = drop_invalid_time(posts)
-    return {name: panel.compute(window) for name, panel in layout.items()}
+    return {
+        name: series.fill_gaps(panel.compute(window), panel.width) if panel.width else panel.compute(window)
+        for name, panel in layout.items()
+    }
 
 
 def figures(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ A series has one row per bucket, named by its start in `datetime`. Widths are in
 post counts in its own bucket, and posts without a valid time count nowhere.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.ratios import count_label, label_counts, label_percentages, percent, zero_fill
-from postpulse.functions.times import HOUR, MINUTE, bucket_start
+from postpulse.functions.times import DAY, HOUR, MINUTE, bucket_start
 from postpulse.operators.metrics import drop_null_topic
+from postpulse.operators.ordering import OrderedRanges
 from postpulse.operators.recent import drop_invalid_time
 from postpulse.schema import POSITIVE, require_columns
 
@@ -40,13 +42,17 @@ def positive_counts(posts: DataFrame, width: int = SHARE_WIDTH) -> DataFrame:
     return bucket_counts(posts, width, [F.count("*").alias("n_posts"), count_label(POSITIVE).alias("n_positive")])
 
 
-def align_buckets(*series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Put series of counts side by side on every bucket that any of them has, with 0 where one has none."""
-    keys = [*by, "datetime"]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), series)
+def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """The counts of several tables for every key that any of them has, nulls included, with 0 where one has none."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
     return stacked.groupBy(*keys).agg(*(zero_fill(F.sum(name)).alias(name) for name in stacked.drop(*keys).columns))
 
 
+def align_buckets(*series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Put series of counts side by side on every bucket that any of them has."""
+    return side_by_side([*by, "datetime"], *series)
+
+
 def fill_gaps(
     counts: DataFrame,
     width: int,
@@ -95,6 +101,42 @@ def _empty_buckets(buckets: DataFrame, width: int, by: Sequence[str]) -> DataFra
     return missing.select(*by, F.timestamp_seconds("second").alias("datetime"))
 
 
+def with_empty_intervals(counts: DataFrame, width: int) -> DataFrame:
+    """Add `empty_from`: the start of the empty buckets that lead up to this one, or null if there are none.
+
+    That is the whole gap-free series in one row per bucket with posts, however far apart those lie.
+    """
+    second, after_last = F.unix_seconds("datetime"), F.col("empty_from")
+    weeks = OrderedRanges.by_column(counts, F.floor(second / (7 * DAY)), "datetime")
+    marked = weeks.with_earlier_max("empty_from", second + width)
+    return marked.withColumn("empty_from", F.timestamp_seconds(F.when(after_last < second, after_last)))
+
+
+def expand_empty_intervals(
+    marked: DataFrame, width: int, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """The gap-free series that `with_empty_intervals` stands for, or its buckets from `start` to before `end`.
+
+    An interval is cut to that span before it is expanded, and a long one is dealt over the cluster in chunks.
+    """
+    first, last = F.unix_seconds("empty_from"), F.unix_seconds("datetime") - width
+    counted = marked.drop("empty_from")
+    if start is not None:
+        first = F.greatest(first, F.lit(math.ceil(start.timestamp() / width) * width))
+        counted = counted.where(F.col("datetime") >= start)
+    if end is not None:
+        last = F.least(last, F.lit(math.ceil(end.timestamp() / width) * width - width))
+        counted = counted.where(F.col("datetime") < end)
+    intervals = marked.where(F.col("empty_from").isNotNull() & (first <= last))
+    step, chunk_width = F.lit(width).cast("long"), F.lit(width * _BUCKETS_PER_CHUNK).cast("long")
+    chunks = intervals.select(F.explode(F.sequence(first, last, chunk_width)).alias("first"), last.alias("last"))
+    seconds = F.sequence("first", F.least("last", F.col("first") + chunk_width - step), step)
+    n_tasks = marked.sparkSession.sparkContext.defaultParallelism
+    empty = chunks.repartition(n_tasks).select(F.explode(seconds).alias("at"))
+    zeros = (F.lit(0).alias(name) for name in counted.drop("datetime").columns)
+    return counted.unionByName(empty.select(F.timestamp_seconds("at").alias("datetime"), *zeros))
+
+
 def with_positive_share(counts: DataFrame) -> DataFrame:
     """Add `pos_pct` to `n_posts` and `n_positive`. It is 0 for an empty bucket."""
     return counts.withColumn("pos_pct", percent("n_positive", "n_posts"))

@@ -11,7 +11,7 @@ from postpulse.operators.metrics import drop_null_topic, sentiment_kpis
 from postpulse.operators.recent import drop_invalid_time
 from postpulse.operators.scoring import Scorer
 from postpulse.plans.inputs import lexicon_scorer, messages, stored_posts, stored_texts
-from postpulse.schema import SENT_POST
+from postpulse.schema import POST, SENT_POST, TRACED_POST
 from postpulse.session import new_folder
 from postpulse.sources.channels import EARLIEST, JsonLines, MessageLog
 from postpulse.sources.stores import ParquetStore
@@ -31,8 +31,8 @@ def job_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def posts_by_offset(spark: SparkSession, store: ParquetStore) -> DataFrame:
-    """A store that was filled from a message log, where the order of arrival is the log's offset."""
-    return store.read(spark).withColumnRenamed("ingest_seq", "log_offset")
+    """A store that was filled from a message log, with each post's offset there."""
+    return store.read(spark, TRACED_POST).select("log_offset", *POST.fieldNames(), "sentiment")
 
 
 def _label_log(spark: SparkSession, data_dir: str, scorer: Scorer, drop_resends: bool = False) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Where messages travel. Whatever the channel, a message's bytes are in the column `value`."""
+"""Where messages travel. Whatever the channel, a message's bytes are in the column `value`.
+
+A log's `name` is stored with its posts. By default it is the log's location, so name a log that may move.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -7,8 +10,10 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from postpulse.schema import LOGGED_MESSAGE
+from postpulse.schema import LOGGED_MESSAGE, PARTITIONED_MESSAGE
+from postpulse.sources import files
 from postpulse.sources.tables import stream_files
 
 EARLIEST = "earliest"
@@ -28,6 +33,7 @@ class JsonLines:
 
     path: str
     files_per_batch: int | None = None
+    name: str | None = None
     can_seek: ClassVar[bool] = False
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -49,13 +55,21 @@ class MessageLog:
 
     path: str
     files_per_batch: int | None = None
+    name: str | None = None
     can_seek: ClassVar[bool] = False
+    schema: ClassVar[StructType] = LOGGED_MESSAGE
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(LOGGED_MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+        return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, "parquet", LOGGED_MESSAGE, self.files_per_batch)
+        return stream_files(spark, self.path, "parquet", self.schema, self.files_per_batch)
+
+
+class PartitionedLog(MessageLog):
+    """A log in Parquet files whose messages have a `log_partition`, a `partition_offset` in it, and a `log_time`."""
+
+    schema = PARTITIONED_MESSAGE
 
 
 @dataclass(frozen=True)
@@ -70,6 +84,7 @@ class KafkaTopic:
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
+    name: str | None = None
     can_seek: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -90,10 +105,25 @@ class KafkaTopic:
         return reader_or_writer.format(self.connector).options(**settings)
 
     def _messages(self, reader, start: str) -> DataFrame:
-        # Kafka's offsets count per partition, so they cannot serve as `log_offset`.
         records = self._connect(reader).options(subscribe=self.topic, startingOffsets=start).load()
-        return records.select(F.col("timestamp").alias("log_time"), "value")
+        return records.select("partition", "offset", "timestamp", "value").toDF(*PARTITIONED_MESSAGE.fieldNames())
 
 
 MessageSource = JsonLines | MessageLog | KafkaTopic
 MessageDestination = JsonLines | KafkaTopic
+
+
+def log_name(spark: SparkSession, source: MessageSource) -> str:
+    """The name under which a store knows the posts of this source."""
+    return source.name or (source.topic if isinstance(source, KafkaTopic) else files.qualified(spark, source.path))
+
+
+def traced(messages: DataFrame, source: MessageSource) -> DataFrame:
+    """Messages just read from `source`, with its `log_name` and, if they have no offsets, with their `log_file`.
+
+    That names a split of a file, and sorts by the file's time, then its path, then the split's place in it.
+    """
+    if isinstance(source, JsonLines):
+        fields = ("file_modification_time", "file_path", "file_block_start")
+        messages = messages.withColumn("log_file", F.struct(*(f"_metadata.{name}" for name in fields)))
+    return messages.withColumn("log_name", F.lit(log_name(messages.sparkSession, source)))

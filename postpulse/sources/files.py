@@ -1,6 +1,9 @@
 """File operations through Hadoop's file system API, so that any path Spark can write to will do."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,9 +45,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in _paths(spark, system.listStatus(location))]
 
 
+def literal_glob(path: str) -> str:
+    """A glob that matches just `path`."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     """The entries below `folder` that match a glob such as "*/_SUCCESS", each as its names from there down."""
-    system, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    system, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     return [path.split("/")[-depth:] for path in _paths(spark, system.globStatus(location))]
 
@@ -79,6 +87,18 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, spark._jvm.org.apache.hadoop.fs.Path(target)):
@@ -89,3 +109,21 @@ def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself made during this run."""
     system, location = _locate(spark, folder)
     system.delete(location, True)
+
+
+@contextmanager
+def appearing_as(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Gives a hidden folder that becomes `folder` when the block ends well. Of two jobs that try, one gets an error."""
+    name = f"_staging-{uuid.uuid4().hex}"
+    # If another job gets there between the look and the move, the move puts the hidden folder inside that job's.
+    staging, misplaced = f"{folder.rpartition('/')[0]}/{name}", f"{folder}/{name}"
+    try:
+        yield staging
+        if not exists(spark, folder):
+            move(spark, staging, folder)
+        if exists(spark, staging) or exists(spark, misplaced):
+            raise FileExistsError(f"another job has written {folder} meanwhile")
+    except BaseException:
+        for own in (staging, misplaced):
+            remove_own(spark, own)
+        raise

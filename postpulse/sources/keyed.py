@@ -1,100 +1,161 @@
-"""A Parquet table whose rows can be upserted and withdrawn by key."""
+"""Parquet tables that take changes by key, at a cost that does not grow with their history."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from postpulse.functions.ratios import zero_fill
+from postpulse.sources import files
 from postpulse.sources.slots import Slots, Version
 from postpulse.sources.tables import overwriting
 
 _CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_FOLDED = "folded"
+_NOTE = "_note.json"
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
 
+_HASH_RANGES = 64
+_MAX_UNFOLDED_ROWS = 20_000
+
+# A range's folders take turns, so a reader has until the fourth fold after its own.
+_TURNS = 4
+
 
 class KeyedTable:
-    """Each upsert writes only its changed rows, as a numbered version.
+    """Each upsert writes only its changed rows, as a numbered version, and a reader takes every key's newest row.
 
-    A reader takes every key's newest row. A version counts once its write is complete, so a crash
-    leaves the table as it was, and writing the same version again changes nothing. Now and then a
-    version holds the whole table instead, which bounds the versions that a reader opens. There are
-    slots for twice that many, so a version is overwritten only long after it was superseded.
+    Every `fold_every` versions, and after a large one, the changes are folded into a table that is partitioned by
+    `key_range`. That is an integer made from the key, with at most some 100,000 values; by default a hash. Only the
+    ranges that changed are opened. A version counts once all its writes are complete, so a crash leaves the table as
+    it was, and writing it again changes nothing. Only the `writer` that began a table may go on with it.
     """
 
-    def __init__(self, path: str, schema: StructType | str, key: Sequence[str], snapshot_every: int = 20) -> None:
+    def __init__(
+        self,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        key_range: Column | None = None,
+        writer: str = "",
+        fold_every: int = 20,
+    ) -> None:
         self.path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._key = list(key)
-        self._snapshot_every = snapshot_every
-        self._slots = Slots(path, 2 * snapshot_every + 1, "rows")
+        self._key, self._writer, self._fold_every = list(key), writer, fold_every
+        key_range = F.pmod(F.xxhash64(*key), F.lit(_HASH_RANGES)) if key_range is None else key_range
+        self._range = F.coalesce(key_range.cast("string"), F.lit("none"))
+        self._slots = Slots(path, 2 * fold_every + 1, "rows")
 
     def latest_version(self, spark: SparkSession) -> int | None:
         """The number of the newest complete version; None for a new table."""
+        return self.progress(spark)[0]
+
+    def progress(self, spark: SparkSession) -> tuple[int | None, Any]:
+        """The newest version's number, and the `progress` that was saved with it."""
         versions = self._slots.versions(spark)
-        return versions[0].number if versions else None
+        return (versions[0].number, self._note(spark, versions[0])["progress"]) if versions else (None, None)
 
     def read(self, spark: SparkSession, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the version `before`. `keys` picks rows before they merge."""
-        versions = _since_snapshot(self._slots.versions(spark), before)
-        rows = self._rows_of(spark, versions)
+        """The table as it stands, or as it stood before the version `before`. `keys` picks rows, and their ranges."""
+        unfolded, turns = self._in_force(spark, self._slots.versions(spark), before)
+        if keys is not None and turns:
+            turns = {name: turns[name] for name in self._ranges_of(keys) & turns.keys()}
+        rows = self._rows_of(spark, unfolded, turns)
         if keys is not None:
             rows = rows.join(keys, self._key, "left_semi")
-        return self._merged(rows, len(versions)).select(*self._schema.fieldNames())
+        return self._visible(self._combined(rows) if len(unfolded) + bool(turns) > 1 else rows)
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """The rows that the newest version brought."""
+        return self._visible(self._rows_of(spark, self._slots.versions(spark)[:1], {}))
 
-    def upsert(self, changes: DataFrame, version: int, removed: Column | None = None) -> None:
+    def upsert(self, changes: DataFrame, version: int, removed: Column | None = None, progress: Any = None) -> None:
         """Put `changes`, one row per key, into the table. Where `removed` holds, take the key out instead."""
         spark = changes.sparkSession
         versions = self._slots.versions(spark)
-        if versions and versions[0].number > version:
-            raise RuntimeError(f"{self.path} is ahead of version {version}; was it written with another checkpoint?")
-        is_repeat = versions and versions[0].number == version
-        earlier = _since_snapshot(versions, before=version)
+        if versions and (versions[0].number > version or self._note(spark, versions[0])["writer"] != self._writer):
+            raise RuntimeError(f"{self.path} was written by a job with another checkpoint; give this one its own table")
+        if versions and versions[0].number == version:
+            return
+        unfolded, turns = self._in_force(spark, versions, None)
+        new, written = Version(version, _CHANGES, self._slots.free_slot(versions)), Observation()
         rows = changes.select(
             *self._schema.fieldNames(),
             F.lit(version).cast("long").alias("_version"),
             (F.lit(False) if removed is None else removed).alias("_removed"),
         )
-        kind = _SNAPSHOT if len(earlier) >= self._snapshot_every else _CHANGES
-        if kind == _SNAPSHOT:
-            rows = self._merged(self._rows_of(spark, earlier).union(rows), len(earlier) + 1)
-        written = Version(version, kind, versions[0].slot if is_repeat else self._slots.free_slot(versions))
-        overwriting(rows).parquet(self._folder(written))
-        self._slots.mark(spark, written)
-
-    def add(self, counts: DataFrame, version: int) -> None:
-        """Add `counts`, one row per non-null key, to what the table held before `version`. A repeat adds nothing."""
-        names = [name for name in self._schema.fieldNames() if name not in self._key]
-        held = self.read(counts.sparkSession, before=version).select(*self._key, F.struct(*names).alias("_held"))
-        sums = {name: F.col(name) + zero_fill(f"_held.{name}") for name in names}
-        self.upsert(counts.join(held, self._key, "left").withColumns(sums), version)
-
-    def changes(self, spark: SparkSession) -> DataFrame:
-        """The rows that the newest version wrote: all that it changed, and at times the others too."""
-        return self._merged(self._rows_of(spark, self._slots.versions(spark)[:1]), 1).select(*self._schema.fieldNames())
+        overwriting(rows.observe(written, F.count("*").alias("n_rows"))).parquet(self._folder(new))
+        note = {"writer": self._writer, "progress": progress}
+        if len(unfolded) >= self._fold_every or written.get["n_rows"] > _MAX_UNFOLDED_ROWS:
+            note["turns"] = self._fold(spark, [new, *unfolded], turns)
+            new = new._replace(kind=_FOLDED)
+        files.write_text(spark, f"{self._folder(new)}/{_NOTE}", json.dumps(note))
+        self._slots.mark(spark, new)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_removed")).select(*self._schema.fieldNames())
+
+    def _fold(self, spark: SparkSession, unfolded: Sequence[Version], turns: Mapping[str, int]) -> dict[str, int]:
+        """Write each range that these versions touch into its next folder. Returns the turns of all ranges."""
+        changes = self._rows_of(spark, unfolded, {})
+        touched = self._ranges_of(changes)
+        held = self._rows_of(spark, [], {name: turns[name] for name in touched & turns.keys()}).where("NOT _removed")
+        next_turns = {name: (turns.get(name, -1) + 1) % _TURNS for name in touched}
+        by_turn = {turn: [name for name in touched if next_turns[name] == turn] for turn in range(1, _TURNS)}
+        turn = F.coalesce(*(F.when(self._range.isin(names), turn) for turn, names in by_turn.items()), F.lit(0))
+        rows = self._combined(held.union(changes)).withColumn("range", F.concat_ws("_", self._range, turn))
+        writer = rows.hint("rebalance", "range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("range").parquet(f"{self.path}/ranges")
+        return {**turns, **next_turns}
+
+    def _ranges_of(self, keys: DataFrame) -> set[str]:
+        return {name for (name,) in keys.select(self._range).distinct().collect()}
+
+    def _in_force(
+        self, spark: SparkSession, versions: Sequence[Version], before: int | None
+    ) -> tuple[list[Version], dict[str, int]]:
+        """The versions below `before` that are not folded yet, and the turn of each range that the others fill."""
+        unfolded = []
+        for version in versions:
+            if before is None or version.number < before:
+                if version.kind == _FOLDED:
+                    return unfolded, self._note(spark, version)["turns"]
+                unfolded.append(version)
+        return unfolded, {}
+
+    def _rows_of(self, spark: SparkSession, versions: Sequence[Version], turns: Mapping[str, int]) -> DataFrame:
+        ranges = (f"{self.path}/ranges/range={name}_{turn}" for name, turn in turns.items())
+        schema = StructType([*self._schema.fields, *_BOOKKEEPING])
+        return spark.read.schema(schema).parquet(*map(self._folder, versions), *ranges)
 
     def _folder(self, version: Version) -> str:
         return f"{self._slots.folder(version.slot)}/{self._slots.table}"
 
-    def _rows_of(self, spark: SparkSession, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType([*self._schema.fields, *_BOOKKEEPING])
-        return spark.read.schema(schema).parquet(*map(self._folder, versions))
-
-    def _merged(self, rows: DataFrame, n_versions: int) -> DataFrame:
-        if n_versions > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return rows.where(~F.col("_removed"))
-
-
-def _since_snapshot(versions: Sequence[Version], before: int | None) -> list[Version]:
-    """The versions from the newest one below `before` back to the last snapshot."""
-    current = []
-    for version in versions:
-        if before is None or version.number < before:
-            current.append(version)
-            if version.kind == _SNAPSHOT:
-                break
-    return current
+    def _note(self, spark: SparkSession, version: Version) -> dict[str, Any]:
+        return json.loads(files.read_text(spark, f"{self._folder(version)}/{_NOTE}"))
+
+
+class CountTable(KeyedTable):
+    """A table of counts by key, nulls included. A version holds increments, so adding to it reads nothing."""
+
+    def add(self, counts: DataFrame, version: int, progress: Any = None) -> None:
+        """Add `counts`, one row per key. They may be negative, and a key whose counts are all 0 leaves the table."""
+        self.upsert(counts, version, self._is_zero(), progress)
+
+    def _counts(self) -> list[str]:
+        return [name for name in self._schema.fieldNames() if name not in self._key]
+
+    def _is_zero(self) -> Column:
+        return F.array_max(F.array(*map(F.abs, self._counts()))) == 0
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._counts())
+        summed = rows.groupBy(*self._key).agg(*sums, F.max("_version").alias("_version"))
+        return summed.withColumn("_removed", self._is_zero())

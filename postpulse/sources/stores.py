@@ -3,304 +3,216 @@
 import json
 import math
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import islice
-from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from postpulse.functions.messages import fingerprint
 from postpulse.operators.legacy import typed_posts
+from postpulse.operators.lookup import KeyJoin
 from postpulse.operators.recent import newest, with_numeric_time
-from postpulse.schema import STORED_POST, require_columns
+from postpulse.schema import LOG_PLACE, STORED_POST, TRACED_POST, conformed, require_columns
 from postpulse.sources import files
+from postpulse.sources.snapshots import (
+    BATCH,
+    BATCH_COLUMN,
+    BATCH_RECEIPT,
+    CORRECTIONS,
+    EXPIRED,
+    NOTES,
+    REVISION,
+    Origin,
+    Snapshot,
+    measure_parts,
+)
 from postpulse.sources.tables import overwriting, stream_files
 
-BATCH_COLUMN = "batch_id"
 FILE_BYTES = 256 << 20
 
-RELABELLED_POST = StructType([*STORED_POST.fields, StructField("previous_sentiment", StringType())])
-EXPIRED_COUNTS = "day DATE, topic STRING, sentiment STRING, n_posts BIGINT"
-
-_NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-_FIRST_PARTS = 4
+_BARRED = "_barred"
+_BARRED_AUTHOR = "author_digest BINARY"
 _ONE_PARTITION = "com.mongodb.spark.sql.connector.read.partitioner.SinglePartitionPartitioner"
 
-# Spark's readers and streams pass over names that begin with an underscore.
-_COPIES = "_copies"
-_EXPIRED = "_expired"
-_ORIGIN = "_origin."
-_REACH = "_reach."
-
-
-class Origin(NamedTuple):
-    """Where a batch comes from: a job, and that job's own number for it."""
-
-    writer: str
-    batch: int
-
-
-class _Copy(NamedTuple):
-    """A rewritten copy of the batches from `first` to `last`, which readers take in their place."""
 
-    generation: int
-    first: int
-    last: int
+class _NothingToStore(Exception):
+    pass
 
 
 def _counted(posts: DataFrame) -> tuple[DataFrame, Observation]:
     """The posts, and an observation that counts them while they are written."""
     written = Observation()
-    return posts.observe(written, F.count("*").alias("n_posts"), F.max("ingest_seq").alias("newest")), written
+    return posts.observe(written, F.count("*").alias("n_posts"), F.max("ingest_seq").alias("reach")), written
 
 
-def _conform(stored: DataFrame) -> DataFrame:
-    """The columns and types of `STORED_POST`. Only `timestamp` may be absent, and it may be stored as text."""
-    require_columns(stored, "ingest_seq", "text", "topic", "sentiment")
-    present = set(stored.columns)
-    return with_numeric_time(stored).to(StructType([column for column in STORED_POST if column.name in present]))
+@dataclass(frozen=True)
+class Arrivals:
+    """A folder store as the input of a streaming job: all posts so far and then new ones, each once.
 
+    The stream of `notices` only tells a job that the store has changed. The job keeps the `ingest_seq` that it has
+    reached and reads what lies beyond, in whichever folders that is by then. So it may start, stop and resume at any
+    time, also on a store that is compacted and cleaned up meanwhile.
+    """
 
-def _noted(names: list[str], prefix: str) -> str | None:
-    """What the marker file with this prefix says in its name."""
-    return next((name.removeprefix(prefix) for name in names if name.startswith(prefix)), None)
+    store: "ParquetStore"
+    notices: DataFrame
 
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """A Parquet table with one folder, `batch_id=<n>`, for each batch that was appended.
+    """Parquet folders, laid out as `snapshots` describes, that give the posts of all writers one order of arrival.
 
-    Every write goes to a hidden folder that is then renamed, so readers and followers see all of it or
-    nothing; the file system must rename folders atomically, as HDFS does. Nothing is changed in place.
-    Compacting, relabelling and expiring each add a copy of some batches, which from then on stands for them.
+    Every write goes to a hidden folder that is then renamed, so readers and followers see all of it or nothing; the
+    file system must rename folders atomically, as HDFS does. Nothing is changed in place or deleted.
     A plain Parquet table with the same columns can be read as a store too.
     """
 
     path: str
 
-    def batch_id_for(self, spark: SparkSession, origin: Origin) -> int:
-        """The number under which the store holds this batch already, or else a new one."""
-        for batch_id in reversed(self._batch_ids(spark)):
-            names = files.names_in(spark, self._folder(batch_id))
-            last_of_writer = _noted(names, f"{_ORIGIN}{origin.writer}.")
-            if last_of_writer == str(origin.batch) and not files.is_unfinished(names):
-                return batch_id
-            if last_of_writer is not None:
-                break
-        return max(self.next_batch_id(spark), origin.batch)
-
-    def next_batch_id(self, spark: SparkSession) -> int:
-        """A batch number above all in the store."""
-        return max([*self._batch_ids(spark), *(copy.last for copy in self._copies(spark))], default=-1) + 1
-
-    def append(self, posts: DataFrame, batch_id: int, origin: Origin | None = None) -> int:
-        """Save a batch under a new number and return its number of posts.
-
-        A batch that the same `origin` has saved under that number stays as it is. Any other use of a
-        number that is not new is refused, so that no batch is ever taken for the replay of another.
-        """
-        spark, folder = posts.sparkSession, self._folder(batch_id)
-        mark = f"{_ORIGIN}{origin.writer}.{origin.batch}" if origin else None
-        if mark in files.names_in(spark, folder):
-            return spark.read.schema(STORED_POST).parquet(folder).count()
-        if batch_id < self.next_batch_id(spark):
-            raise FileExistsError(f"{self.path} has a batch {batch_id} or a later one already")
-        counted, written = _counted(posts.select(*STORED_POST.fieldNames()))
-        with self._appearing_as(spark, folder) as staging:
-            overwriting(counted.sortWithinPartitions("ingest_seq")).parquet(staging)
-            self._note_reach(spark, staging, written.get["newest"])
-            if mark:
-                files.touch(spark, f"{staging}/{mark}")
-        return written.get["n_posts"]
+    def snapshot(self, spark: SparkSession) -> Snapshot:
+        return Snapshot(spark, self.path)
 
-    def rewrite(
-        self,
-        spark: SparkSession,
-        change: Callable[[DataFrame], tuple[DataFrame, DataFrame | None] | None],
-        file_bytes: int = FILE_BYTES,
-        keep_full_files: bool = False,
-    ) -> None:
-        """Replace the posts by a changed copy, in files of about `file_bytes` and in order of arrival.
+    def append(self, posts: DataFrame, origin: Origin | None = None, lowest: int | None = None) -> int:
+        """Save `posts` as the newest arrivals, and return how many were added. No posts write nothing.
 
-        `change` gets them as `RELABELLED_POST`. It returns the new posts and the `EXPIRED_COUNTS` of any that it
-        left out, which appear together, or None to leave the store alone. With `keep_full_files`, earlier copies
-        that fill a file stay as they are. Batches that are appended meanwhile are not touched.
+        Their `ingest_seq` gives their order among themselves, and is raised as far as needed to follow all that was
+        ever stored. Naming a `lowest` that none of them is below saves a pass. A batch whose `origin` the store has
+        seen adds nothing, however long ago that was. An `author` is not stored, but keeps out those who are barred.
+        If another writer gets in first, the batch is numbered and written again.
         """
-        copies, batch_ids = self._contents(spark)
-        if not copies and not batch_ids:
-            if not self.read(spark).isEmpty():
-                raise ValueError(f"{self.path} is not laid out in {BATCH_COLUMN}=<n> folders")
-            return
-        generation, first = max((copy.generation for copy in copies), default=0) + 1, 0
-        while keep_full_files and copies and files.size(spark, self._copy_folder(copies[0])) >= file_bytes:
-            first, copies = copies[0].last + 1, copies[1:]
-        folders = self._folders(copies, batch_ids)
-        changed = change(spark.read.schema(RELABELLED_POST).parquet(*folders)) if folders else None
-        if changed is None:
-            return
-        posts, newly_expired = changed
-        expired = self._expired(spark, copies)
-        n_files = max(1, math.ceil(sum(files.size(spark, folder) for folder in folders) / file_bytes))
-        copy = _Copy(generation, first, max([*batch_ids, *(copy.last for copy in copies)]))
-        files.make_folder(spark, f"{self.path}/{_COPIES}")
-        with self._appearing_as(spark, self._copy_folder(copy)) as staging:
-            in_order = posts.select(*RELABELLED_POST.fieldNames()).repartitionByRange(n_files, "ingest_seq")
-            overwriting(in_order.sortWithinPartitions("ingest_seq")).parquet(staging)
-            if newly_expired is not None or expired.inputFiles():
-                counts = expired if newly_expired is None else expired.unionByName(newly_expired)
-                summed = counts.groupBy("day", "topic", "sentiment").agg(F.sum("n_posts").alias("n_posts"))
-                summed.write.parquet(f"{staging}/{_EXPIRED}/counts")
-            self._note_reach(spark, staging)
-            if self._copies(spark) and self._copies(spark)[-1].generation >= generation:
-                raise RuntimeError(f"another job has rewritten {self.path} meanwhile")
+        require_columns(posts, *STORED_POST.fieldNames())
+        while True:
+            snapshot = self.snapshot(posts.sparkSession)
+            try:
+                return 0 if snapshot.receipt.covers(origin) else self._append_to(snapshot, posts, origin, lowest)
+            except _NothingToStore:
+                return 0
+            except FileExistsError:
+                continue
 
     def read(self, spark: SparkSession, schema: StructType = STORED_POST) -> DataFrame:
-        """All posts, by default without `previous_sentiment`. A new store is empty."""
-        folders = self._folders(*self._contents(spark))
-        if folders or self.next_batch_id(spark):
-            return spark.read.schema(schema).parquet(*folders)
-        try:
-            return _conform(spark.read.parquet(self.path))
-        except AnalysisException as error:
-            if error.getCondition() not in _NOTHING_TO_READ:
-                raise
-            return spark.read.schema(schema).parquet()
-
-    def read_expired(self, spark: SparkSession) -> DataFrame:
-        """The `EXPIRED_COUNTS` of the posts that the store no longer holds."""
-        return self._expired(spark, self._copies(spark))
+        """All posts, with the columns of `STORED_POST` or with more of `TRACED_POST`. A new store is empty."""
+        return self.snapshot(spark).read(schema)
 
     def read_newest(self, spark: SparkSession, n: int | None) -> DataFrame:
-        """The `n` posts that arrived last; all posts if `n` is None.
+        """The `n` posts that arrived last; all posts if `n` is None. Only the last few folders are opened."""
+        return self.snapshot(spark).newest(n)
 
-        Only the last few batches or files are opened. Each write notes the highest `ingest_seq` stored so
-        far, which shows when nothing earlier can belong to the window.
-        """
-        parts, opened = self._parts_from_newest(spark), []
-        while n is not None:
-            opened += islice(parts, max(_FIRST_PARTS + 1, 3 * len(opened)))
-            if len(opened) <= _FIRST_PARTS or opened[-1] is None:
-                break
-            paths, (_, reach_of_rest) = [path for path, _ in opened[:-1]], opened[-1]
-            posts, reach = spark.read.schema(STORED_POST).parquet(*paths), reach_of_rest()
-            if reach is not None and posts.where(F.col("ingest_seq") > reach).count() >= n:
-                return newest(posts, n)
-        return newest(self.read(spark), n)
-
-    def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """All posts so far, and then new ones, each once and as it was appended. Later copies are not followed."""
-        posts = stream_files(spark, self.path, "parquet", STORED_POST, files_per_batch)
-        if cut_short := self._cut_short(spark):
-            in_them = f"/{BATCH_COLUMN}=({'|'.join(map(str, cut_short))})/[^/]*$"
-            return posts.where(~F.col("_metadata.file_path").rlike(in_them))
-        return posts
+    def read_stream(self, spark: SparkSession) -> "PostStream":
+        """All posts so far and then new ones, each once, for the jobs of `postpulse.streaming`."""
+        return self.notices(spark) if self.snapshot(spark).is_plain_table else Arrivals(self, self.notices(spark))
+
+    def notices(self, spark: SparkSession) -> DataFrame:
+        """A stream that gets a micro-batch whenever the store has changed."""
+        if self.snapshot(spark).is_plain_table:
+            return stream_files(spark, self.path, "parquet", STORED_POST)
+        return spark.readStream.text(f"{files.literal_glob(self.path)}/{{{BATCH}*,{REVISION}*/{NOTES}}}")
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
-        """The folders for which a later copy stands. They can be deleted once every follower has passed them."""
-        current = self._copies(spark)
-        covered = [batch_id for batch_id in self._batch_ids(spark) if current and batch_id <= current[-1].last]
-        return self._folders([copy for copy in self._all_copies(spark) if copy not in current], covered)
+        """The folders that can be deleted once the reads that are under way have ended."""
+        return self.snapshot(spark).superseded_folders()
+
+    def revise(
+        self,
+        snapshot: Snapshot,
+        folders: Collection[str],
+        posts: DataFrame,
+        *,
+        corrections: DataFrame | None = None,
+        expired: DataFrame | None = None,
+        expired_before: float | None = None,
+        file_bytes: int = FILE_BYTES,
+    ) -> None:
+        """Let `posts` take the place of some folders of a snapshot, in arrival order and files of about `file_bytes`.
+
+        They appear together with the side tables given. The other folders are not touched, nor are batches that
+        are appended meanwhile. If another job has revised the store meanwhile, this fails and changes nothing.
+        """
+        replaced, revision = set(folders), f"{REVISION}{snapshot.revision + 1}"
+        kept = [part for part in snapshot.parts if part.folder not in replaced]
+        n_files = math.ceil(sum(part.n_bytes for part in snapshot.parts if part.folder in replaced) / file_bytes)
+        ranged = conformed(posts, TRACED_POST).repartitionByRange(max(n_files, 1), "ingest_seq")
+        numbered = ranged.withColumn("part", F.format_string("%06d", F.spark_partition_id()))
+        cutoffs = [cutoff for cutoff in (snapshot.expired_before, expired_before) if cutoff is not None]
+        with files.appearing_as(snapshot.spark, f"{self.path}/{revision}") as staging:
+            numbered.sortWithinPartitions("part", "ingest_seq").write.partitionBy("part").parquet(staging)
+            written = measure_parts(snapshot.spark.read.schema(STORED_POST).parquet(staging))
+            for name, table in ((CORRECTIONS, corrections), (EXPIRED, expired)):
+                if table is not None:
+                    table.hint("rebalance").write.parquet(f"{staging}/{name}")
+            parts = [*kept, *(part._replace(folder=f"{revision}/{part.folder}") for part in written)]
+            notes = {
+                "parts": sorted(parts, key=lambda part: part.reach),
+                "receipt": {"receipt": snapshot.receipt, "expired_before": max(cutoffs, default=None)},
+            }
+            for name, note in notes.items():
+                files.write_text(snapshot.spark, f"{staging}/{NOTES}/{name}.json", json.dumps(note))
+            if self.snapshot(snapshot.spark).revision != snapshot.revision:
+                raise FileExistsError(f"another job has revised {self.path} meanwhile")
+
+    def bar(self, authors: DataFrame) -> None:
+        """Take no more posts of each `author`, not even from a batch that is being written. Only digests are kept."""
+        require_columns(authors, "author")
+        spark = authors.sparkSession
+        digests = authors.select(fingerprint("author").alias("author_digest")).dropna().subtract(self._barred(spark))
+        self.snapshot(spark).require_batches()
+        with files.appearing_as(spark, f"{self.path}/{_BARRED}/{uuid.uuid4().hex}") as staging:
+            digests.write.parquet(staging)
+        # An empty batch takes the next number, so whoever is writing under that number starts again with the new list.
+        while True:
+            snapshot = self.snapshot(spark)
+            with suppress(FileExistsError):
+                with self._next_batch(snapshot) as staging:
+                    self._sign(snapshot, staging, None, snapshot.receipt.reach)
+                    files.touch(spark, f"{staging}/{files.SUCCESS_MARKER}")
+                return
+
+    def with_barred(self, posts: DataFrame) -> DataFrame:
+        """Add `is_barred`, which says whether a post's `author` is exactly one of those barred."""
+        barred = self._barred(posts.sparkSession)
+        if not barred.inputFiles():
+            return posts.withColumn("is_barred", F.lit(False))
+        keyed, marked = posts.withColumn("author_digest", fingerprint("author")), barred.withColumn("mark", F.lit(True))
+        # Digests do not compress, so their files are as large as they are.
+        n_bytes = files.size(posts.sparkSession, f"{self.path}/{_BARRED}")
+        joined = KeyJoin(keyed, marked, "author_digest", table_bytes=2 * n_bytes)(keyed, marked, "left")
+        return joined.withColumn("is_barred", F.col("mark").isNotNull()).drop("author_digest", "mark")
+
+    def _barred(self, spark: SparkSession) -> DataFrame:
+        lists = (name for name in files.names_in(spark, f"{self.path}/{_BARRED}") if name[0] not in "_.")
+        return spark.read.schema(_BARRED_AUTHOR).parquet(*(f"{self.path}/{_BARRED}/{name}" for name in lists))
+
+    def _append_to(self, snapshot: Snapshot, posts: DataFrame, origin: Origin | None, lowest: int | None) -> int:
+        snapshot.require_batches()
+        if (reach := snapshot.receipt.reach) is not None:
+            if lowest is None:
+                lowest = posts.agg(F.min("ingest_seq")).first()[0] or 0
+            posts = posts.withColumn("ingest_seq", F.col("ingest_seq").cast("long") + max(0, reach + 1 - lowest))
+        if "author" in posts.columns:
+            posts = self.with_barred(posts).where(~F.col("is_barred"))
+        counted, written = _counted(conformed(posts, TRACED_POST))
+        with self._next_batch(snapshot) as staging:
+            overwriting(counted).parquet(staging)
+            if not written.get["n_posts"]:
+                raise _NothingToStore
+            self._sign(snapshot, staging, origin, written.get["reach"])
+        return written.get["n_posts"]
 
     @contextmanager
-    def _appearing_as(self, spark: SparkSession, folder: str) -> Iterator[str]:
-        """Gives a hidden folder that becomes `folder` when the block ends well."""
-        name = f"_staging-{uuid.uuid4().hex}"
-        staging = f"{self.path}/{name}"
-        try:
+    def _next_batch(self, snapshot: Snapshot) -> Iterator[str]:
+        """All writers compete for the one next number, so that each batch follows from the receipt before it."""
+        with files.appearing_as(snapshot.spark, f"{self.path}/{BATCH}{snapshot.last_batch_id + 1}") as staging:
             yield staging
-            if not files.exists(spark, folder):
-                files.move(spark, staging, folder)
-            # If another job got there in between, the move has put the hidden folder inside that job's.
-            if files.exists(spark, staging) or files.exists(spark, f"{folder}/{name}"):
-                raise FileExistsError(f"another job has written {folder} meanwhile")
-        except BaseException:
-            files.remove_own(spark, staging)
-            raise
-
-    def _note_reach(self, spark: SparkSession, folder: str, newest_added: int | None = None) -> None:
-        last_part = next(self._parts_from_newest(spark))
-        reach = last_part[1]() if last_part else None
-        if last_part and reach is None:
-            reach = self.read(spark).agg(F.max("ingest_seq")).first()[0]
-        known = [seq for seq in (reach, newest_added) if seq is not None]
-        if known:
-            files.touch(spark, f"{folder}/{_REACH}{max(known)}")
-
-    def _parts_from_newest(self, spark: SparkSession) -> Iterator[tuple[str, Callable[[], int | None]] | None]:
-        """Batches and then files of copies, followed by None.
-
-        With each comes a function that gives an upper bound on `ingest_seq` in it and all earlier parts, if known.
-        """
+            # The folder alone would not tell if another writer's batch has come, been compacted and gone meanwhile.
+            if self.snapshot(snapshot.spark).last_batch_id != snapshot.last_batch_id:
+                raise FileExistsError(f"another job has appended to {self.path} meanwhile")
 
-        def noted_reach(folder: str) -> int | None:
-            reach = _noted(files.names_in(spark, folder), _REACH)
-            return None if reach is None else int(reach)
-
-        def reach_of_file(path: str, earlier: list[_Copy]) -> int | None:
-            own = spark.read.schema(STORED_POST).parquet(path).agg(F.max("ingest_seq")).first()[0]
-            bounds = [own, *(noted_reach(self._copy_folder(copy)) for copy in earlier[-1:])]
-            return None if None in bounds else max(bounds)
-
-        copies = self._copies(spark)
-        for batch_id in reversed(self._batch_ids(spark)):
-            if copies and batch_id <= copies[-1].last:
-                break
-            if not files.is_unfinished(files.names_in(spark, folder := self._folder(batch_id))):
-                yield folder, partial(noted_reach, folder)
-        while copies:
-            *copies, copy = copies
-            folder = self._copy_folder(copy)
-            for age, name in enumerate(
-                sorted((name for (name,) in files.matching(spark, folder, "part-*")), reverse=True)
-            ):
-                path = f"{folder}/{name}"
-                yield path, partial(reach_of_file, path, copies) if age else partial(noted_reach, folder)
-        yield None
-
-    def _contents(self, spark: SparkSession) -> tuple[list[_Copy], list[int]]:
-        """The copies in force, and the finished batches that they do not cover."""
-        copies, listed, cut_short = self._copies(spark), self._batch_ids(spark), set(self._cut_short(spark))
-        return copies, [n for n in listed if n not in cut_short and (not copies or n > copies[-1].last)]
-
-    def _cut_short(self, spark: SparkSession) -> list[int]:
-        """The batches that some other writer left unfinished. Their numbers are never used again."""
-        hidden = defaultdict(list)
-        for folder, name in files.matching(spark, self.path, f"{BATCH_COLUMN}=*/_*"):
-            hidden[int(folder.partition("=")[2])].append(name)
-        return [batch_id for batch_id, names in hidden.items() if files.is_unfinished(names)]
-
-    def _all_copies(self, spark: SparkSession) -> list[_Copy]:
-        return sorted(_Copy(*map(int, name.split("-"))) for name in files.names_in(spark, f"{self.path}/{_COPIES}"))
-
-    def _copies(self, spark: SparkSession) -> list[_Copy]:
-        """The copies in force, oldest first. A copy supersedes the earlier ones from its first batch on."""
-        current: list[_Copy] = []
-        for copy in self._all_copies(spark):
-            current = [*(earlier for earlier in current if earlier.last < copy.first), copy]
-        return current
-
-    def _expired(self, spark: SparkSession, copies: list[_Copy]) -> DataFrame:
-        tables = (f"{self._copy_folder(copy)}/{_EXPIRED}/counts" for copy in copies)
-        return spark.read.schema(EXPIRED_COUNTS).parquet(*(table for table in tables if files.exists(spark, table)))
-
-    def _folders(self, copies: list[_Copy], batch_ids: list[int]) -> list[str]:
-        return [*map(self._copy_folder, copies), *map(self._folder, batch_ids)]
-
-    def _copy_folder(self, copy: _Copy) -> str:
-        return f"{self.path}/{_COPIES}/{'-'.join(map(str, copy))}"
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_COLUMN}={batch_id}"
-
-    def _batch_ids(self, spark: SparkSession) -> list[int]:
-        names = (name.partition("=") for name in files.names_in(spark, self.path))
-        return sorted(int(number) for column, _, number in names if column == BATCH_COLUMN)
+    def _sign(self, snapshot: Snapshot, folder: str, origin: Origin | None, reach: int | None) -> None:
+        receipt = snapshot.receipt.followed_by(origin, reach)
+        files.write_text(snapshot.spark, f"{folder}/{BATCH_RECEIPT}", json.dumps(receipt))
 
 
 @dataclass(frozen=True)
@@ -323,7 +235,7 @@ class ExportedStore:
 class DocumentStore:
     """A MongoDB collection. Needs the MongoDB Spark connector, version 10; `options` go to it.
 
-    The database gives each post its `_id`. Writes are upserts on `writer` and `ingest_seq`, so that
+    The database gives each post its `_id`. Writes are upserts on `writer`, `batch_id` and `ingest_seq`, so that
     a retried task or a replayed batch adds nothing and no job replaces another's posts; index those fields.
     """
 
@@ -333,16 +245,14 @@ class DocumentStore:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "mongodb"
 
-    def batch_id_for(self, spark: SparkSession, origin: Origin) -> int:
-        """Each job keeps its own numbers, since the database orders the posts."""
-        return origin.batch
-
-    def append(self, posts: DataFrame, batch_id: int, origin: Origin | None = None) -> int:
-        """Save a batch and return its number of posts."""
-        written_by = F.lit(origin.writer if origin else "").alias("writer"), F.lit(batch_id).alias(BATCH_COLUMN)
-        counted, written = _counted(posts.select(*STORED_POST.fieldNames(), *written_by))
-        upserting = self._connect(counted.write).options(operationType="replace", idFieldList="writer,ingest_seq")
-        upserting.mode("append").save()
+    def append(self, posts: DataFrame, origin: Origin | None = None, lowest: int | None = None) -> int:
+        """Save a batch and return its number of posts. `lowest` plays no part, since the database orders the posts."""
+        writer, batch = origin or ("", 0)
+        kept = [name for name in (*STORED_POST.fieldNames(), *LOG_PLACE.fieldNames()) if name in posts.columns]
+        written_by = F.lit(writer).alias("writer"), F.lit(batch).alias(BATCH_COLUMN)
+        counted, written = _counted(posts.select(*kept, *written_by))
+        identity = f"writer,{BATCH_COLUMN},ingest_seq"
+        self._connect(counted.write).options(operationType="replace", idFieldList=identity).mode("append").save()
         return written.get["n_posts"]
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -368,3 +278,4 @@ class DocumentStore:
 
 
 PostStore = ParquetStore | DocumentStore
+PostStream = DataFrame | Arrivals

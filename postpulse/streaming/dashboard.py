@@ -2,7 +2,7 @@
 
 Streams have no count-based windows, so each job keeps its window as a table and, per batch, takes
 the newest posts of that table and the batch together. History is never read again, and batches may
-come in any order.
+come in any order. The dashboard of a folder store needs no such table, since the store has the window.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.ratios import COUNT_COLUMNS, label_percentages
 from postpulse.functions.times import is_valid_time
-from postpulse.jobs.dashboard import new_refresh, read_panels, write_panels
+from postpulse.jobs.counts import read_topic_counts, update_topic_counts
+from postpulse.jobs.dashboard import new_refresh, publish_window, read_panels, write_panels
+from postpulse.operators.arrival import has_one_sequence, with_ingest_seq
 from postpulse.operators.dashboard import PANELS
 from postpulse.operators.messages import decode_posts
 from postpulse.operators.metrics import drop_null_topic
 from postpulse.operators.ordering import top_per_group
 from postpulse.operators.recent import FEED_POSTS, WINDOW_POSTS, latest_posts, newest
 from postpulse.operators.scoring import Scorer, label_source
-from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE, require_columns
+from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE
 from postpulse.sources.keyed import KeyedTable
+from postpulse.sources.stores import ParquetStore, PostStream
 from postpulse.sources.tables import overwriting, replace_table
-from postpulse.streaming.labelling import with_ingest_seq
-from postpulse.streaming.running import Trigger, every, for_each_batch
+from postpulse.streaming.running import Trigger, every, for_each_batch, writer_name
 
 REFRESH_SECONDS = 3
 
@@ -30,21 +32,24 @@ _TOPIC_KPIS = "topic STRING, newest_seq BIGINT, n_posts BIGINT, pos_pct DOUBLE,
 _TOPIC_WINDOW = "posts ARRAY<STRUCT<ingest_seq: BIGINT, counted_as: STRING>>"
 
 
-def advance_window(batch: DataFrame, batch_id: int, checkpoint: str, n: int) -> DataFrame:
+def advance_window(batch: DataFrame, batch_id: int, checkpoint: str, n: int, from_zero: bool = False) -> DataFrame:
     """The newest `n` posts up to and including this batch, saved beside the checkpoint.
 
     Batches take turns between two folders. The one that a batch reads is thus untouched by it, and
-    still there if the batch has to be replayed.
+    still there if the batch has to be replayed. A batch that is numbered `from_zero` follows all earlier ones.
     """
     spark = batch.sparkSession
     previous, current = (f"{checkpoint}/window-{number % 2}" for number in (batch_id - 1, batch_id))
-    posts = batch.union(spark.read.schema(batch.schema).parquet(previous)) if batch_id else batch
-    overwriting(newest(posts, n)).parquet(current)
+    earlier = spark.read.schema(batch.schema).parquet(*([previous] if batch_id else []))
+    if from_zero:
+        reach = earlier.agg(F.max("ingest_seq")).first()[0] or 0
+        batch = batch.withColumn("ingest_seq", F.col("ingest_seq") + reach + 1)
+    overwriting(newest(batch.union(earlier), n)).parquet(current)
     return spark.read.schema(batch.schema).parquet(current).coalesce(1)
 
 
 def start_dashboard(
-    posts: DataFrame, output: str, checkpoint: str, *, n: int = WINDOW_POSTS, trigger: Trigger = every(REFRESH_SECONDS)
+    posts: PostStream, output: str, checkpoint: str, *, n: int = WINDOW_POSTS, trigger: Trigger = every(REFRESH_SECONDS)
 ) -> StreamingQuery:
     """Publish a whole refresh under `output` whenever stored posts arrive, until stopped."""
 
@@ -55,6 +60,34 @@ def start_dashboard(
     return for_each_batch(posts, refresh, checkpoint, trigger)
 
 
+def start_store_dashboard(
+    spark: SparkSession,
+    store: ParquetStore,
+    output: str,
+    checkpoint: str,
+    *,
+    n: int = WINDOW_POSTS,
+    trigger: Trigger = every(REFRESH_SECONDS),
+) -> StreamingQuery:
+    """Whenever the store changes, publish a whole refresh under `output` and bring its history counts up to date.
+
+    The job may start or resume at any time, and counts every post once, in whichever folder it lies by then. Both the
+    window and the counts follow erasure and relabelling. Only the first run reads the whole store.
+    """
+
+    def refresh(notices: DataFrame, batch_id: int) -> None:
+        snapshot = store.snapshot(notices.sparkSession)
+        update_topic_counts(snapshot, f"{output}/history")
+        publish_window(snapshot.newest(n), output)
+
+    return for_each_batch(store.notices(spark), refresh, checkpoint, trigger)
+
+
+def read_history(spark: SparkSession, output: str) -> DataFrame:
+    """The `n_posts` by topic and label that `start_store_dashboard` keeps, over all posts with a valid time."""
+    return read_topic_counts(spark, f"{output}/history")
+
+
 def start_feed(
     messages: DataFrame,
     scorer: Scorer,
@@ -71,8 +104,8 @@ def start_feed(
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        posts = decode_posts(with_ingest_seq(batch, batch_id)).select("ingest_seq", "text", "topic", "timestamp")
-        window = advance_window(posts, batch_id, checkpoint, n)
+        posts = decode_posts(with_ingest_seq(batch)).select("ingest_seq", "text", "topic", "timestamp")
+        window = advance_window(posts, batch_id, checkpoint, n, from_zero=not has_one_sequence(batch))
         feed = scorer.label(latest_posts(window.withColumn("sentiment", F.lit("")), k))
         with new_refresh(batch.sparkSession, output) as folder:
             replace_table(feed.coalesce(1).sortWithinPartitions("position"), f"{folder}/feed")
@@ -85,12 +118,12 @@ def read_feed(spark: SparkSession, output: str) -> DataFrame:
     return read_panels(spark, output, {"feed": PANELS["feed"]})["feed"]
 
 
-def _topic_kpi_table(path: str) -> KeyedTable:
-    return KeyedTable(path, f"{_TOPIC_KPIS}, {_TOPIC_WINDOW}", ["topic"])
+def _topic_kpi_table(path: str, writer: str = "") -> KeyedTable:
+    return KeyedTable(path, f"{_TOPIC_KPIS}, {_TOPIC_WINDOW}", ["topic"], writer=writer)
 
 
 def start_topic_kpis(
-    posts: DataFrame,
+    posts: PostStream,
     output: str,
     checkpoint: str,
     *,
@@ -103,19 +136,18 @@ def start_topic_kpis(
     A topic's row holds its window beside its tiles, so the two are always saved together. Posts
     without labels get them from `scorer`.
     """
-    require_columns(posts, "ingest_seq", "timestamp", label_source(scorer))
-    table = _topic_kpi_table(output)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        batch, table = drop_null_topic(batch), _topic_kpi_table(output, writer_name(batch.sparkSession, checkpoint))
         counted_as = F.when(is_valid_time(), F.col("sentiment")).alias("counted_as")
         labelled = (scorer.label(batch) if scorer else batch).select("topic", "ingest_seq", counted_as)
         windows = table.read(batch.sparkSession, before=batch_id, keys=batch.select("topic").distinct())
         table.upsert(_with_topic_kpis(_advance_topic_windows(labelled, windows, n)), batch_id)
 
-    arrivals = drop_null_topic(posts).select("topic", "ingest_seq", "timestamp", label_source(scorer))
+    columns = ["topic", "ingest_seq", "timestamp", label_source(scorer)]
     # Lets Spark cut each topic to n posts before the shuffle, which by default it does up to 1,000 only.
     early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(n)}
-    return for_each_batch(arrivals, refresh, checkpoint, trigger, early_cut)
+    return for_each_batch(posts, refresh, checkpoint, trigger, early_cut, columns)
 
 
 def read_topic_kpis(spark: SparkSession, output: str) -> DataFrame:

@@ -1,30 +1,34 @@
 """The labelling job: read messages as they arrive, label each post and append it to the store."""
 
 import logging
-import uuid
 from collections.abc import Callable
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.messages import fingerprint
+from postpulse.operators.arrival import lowest_ingest_seq, with_ingest_seq, with_line_numbers
 from postpulse.operators.messages import decode_posts
 from postpulse.operators.scoring import Scorer
-from postpulse.schema import POST
-from postpulse.sources import files
-from postpulse.sources.channels import EARLIEST, LATEST, MessageSource
-from postpulse.sources.stores import Origin, PostStore
-from postpulse.sources.tables import spread
-from postpulse.streaming.running import LARGE_STATE, UNTIL_CAUGHT_UP, WITHOUT_PAUSE, Trigger, for_each_batch
+from postpulse.schema import SENT_POST
+from postpulse.sources.channels import EARLIEST, LATEST, MessageSource, traced
+from postpulse.sources.snapshots import Origin
+from postpulse.sources.stores import PostStore
+from postpulse.streaming.running import (
+    LARGE_STATE,
+    UNTIL_CAUGHT_UP,
+    WITHOUT_PAUSE,
+    Trigger,
+    for_each_batch,
+    recorded_writer,
+    writer_name,
+)
 
 logger = logging.getLogger(__name__)
 
-_WRITER_PREFIX = "writer-"
-_WORTH_SPREADING_BYTES = 2 << 20
-_POSITION_BITS = 36
-_ROW_IN_PARTITION_MASK = (1 << 33) - 1
+# Whichever of these a message has sort it by arrival.
+_ARRIVAL_COLUMNS = ("log_offset", "log_time", "log_partition", "partition_offset", "log_file", "log_line")
 
 
 def start_labelling(
@@ -42,12 +46,12 @@ def start_labelling(
 
     `start` says whether the very first start skips the messages already there ("latest") or labels
     them ("earliest"). Every later start goes on where the last one stopped, so no message is lost
-    or stored twice, even if other jobs write to the store in between. With `drop_resends`, a
-    message is dropped if the same bytes ever came before.
+    or stored twice. Jobs for several logs may write to one store at the same time. With
+    `drop_resends`, a message is dropped if the same bytes ever came before in its log.
     """
     if start not in (EARLIEST, LATEST):
         raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")
-    messages = source.read_stream(spark, start) if source.can_seek else source.read_stream(spark)
+    messages = traced(source.read_stream(spark, start) if source.can_seek else source.read_stream(spark), source)
     stream = _with_delivery_counts(messages) if drop_resends else messages
 
     def run(handle: Callable[[DataFrame, int], None], when: Trigger) -> StreamingQuery:
@@ -55,59 +59,29 @@ def start_labelling(
             return for_each_batch(stream, _on_first_deliveries(handle), checkpoint, when, LARGE_STATE)
         return for_each_batch(stream, handle, checkpoint, when)
 
-    writer = _recorded_writer(spark, checkpoint)
-    if writer is None:
-        if start == LATEST and not source.can_seek:
-            # A file source has no "latest", but a run that ignores its batches marks the backlog as done.
-            run(lambda batch, batch_id: None, UNTIL_CAUGHT_UP).awaitTermination()
-        # Every checkpoint counts its batches from 0, so the store tells them apart by this name.
-        writer = uuid.uuid4().hex
-        files.touch(spark, f"{checkpoint}/{_WRITER_PREFIX}{writer}")
+    if start == LATEST and not source.can_seek and recorded_writer(spark, checkpoint) is None:
+        # A file source has no "latest", but a run that ignores its batches marks the backlog as done.
+        run(lambda batch, batch_id: None, UNTIL_CAUGHT_UP).awaitTermination()
+    writer = writer_name(spark, checkpoint)
     return run(lambda batch, batch_id: label_batch(batch, Origin(writer, batch_id), store, scorer), trigger)
 
 
 def label_batch(messages: DataFrame, origin: Origin, store: PostStore, scorer: Scorer) -> int:
-    """Decode, label and store one batch of messages. Returns the number of posts; none write nothing."""
-    if decode_posts(messages).isEmpty():
-        return 0
-    batch_id = store.batch_id_for(messages.sparkSession, origin)
-    posts = decode_posts(spread(with_ingest_seq(messages, batch_id), _WORTH_SPREADING_BYTES))
-    n_posts = store.append(scorer.label(posts.select("ingest_seq", *POST.fieldNames())), batch_id, origin)
-    logger.info("batch %d: %d posts saved", batch_id, n_posts)
+    """Decode, label and store one batch of messages. Returns the number of posts added; none write nothing."""
+    posts = scorer.label(decode_posts(with_ingest_seq(messages), SENT_POST))
+    n_posts = store.append(posts, origin, lowest_ingest_seq(messages))
+    if n_posts:
+        logger.info("batch %d: %d posts saved", origin.batch, n_posts)
     return n_posts
 
 
-def with_ingest_seq(messages: DataFrame, batch_id: int) -> DataFrame:
-    """Add the order of arrival: the log's own offset, or else the batch number and a place in the batch.
-
-    Places run through the batch partition by partition, which takes a count but no shuffle of the
-    messages. Order between the partitions of one batch is therefore arbitrary.
-    """
-    if "log_offset" in messages.columns:
-        return messages.withColumnRenamed("log_offset", "ingest_seq")
-    sizes = dict(messages.groupBy(F.spark_partition_id()).count().collect())
-    if sum(sizes.values()) > 1 << _POSITION_BITS:
-        raise ValueError(f"batch {batch_id} has too many messages to number; read the source in smaller batches")
-    in_order = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
-    firsts = F.lit(list(accumulate(in_order, initial=batch_id << _POSITION_BITS))).cast("array<long>")
-    place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
-    return messages.withColumn("ingest_seq", F.get(firsts, F.spark_partition_id()) + place)
-
-
-def _recorded_writer(spark: SparkSession, checkpoint: str) -> str | None:
-    """The name under which this checkpoint's job writes; None before the first start."""
-    records = [name for name in files.names_in(spark, checkpoint) if name.startswith(_WRITER_PREFIX)]
-    return records[0].removeprefix(_WRITER_PREFIX) if records else None
-
-
 def _with_delivery_counts(messages: DataFrame) -> DataFrame:
     """The messages, and beside them a row for each distinct one that says how often it has ever come.
 
     `dropDuplicates` would keep an arbitrary copy and send all copies to one task. A count is
     combined before its shuffle, and its state is just a fingerprint and a number per message.
     """
-    in_arrival_order = [name for name in ("log_offset", "log_time", "value") if name in messages.columns]
-    marked = messages.select(fingerprint("value").alias("content"), F.struct(*in_arrival_order).alias("message"))
+    marked = messages.withColumn("content", fingerprint("value"))
     counts = marked.groupBy("content").agg(F.count("*").alias("deliveries"))
     return marked.unionByName(counts, allowMissingColumns=True)
 
@@ -116,8 +90,11 @@ def _on_first_deliveries(handle: Callable[[DataFrame, int], None]) -> Callable[[
     """Hand on the earliest copy of each message whose deliveries all lie in this batch."""
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
+        batch = with_line_numbers(batch) if "log_file" in batch.columns else batch
+        in_order = F.struct(*(name for name in _ARRIVAL_COLUMNS if name in batch.columns), "log_name", "value")
+        message = F.when(F.col("deliveries").isNull(), in_order)
         contents = batch.groupBy("content").agg(
-            F.min("message").alias("message"), (F.count("message") == F.max("deliveries")).alias("is_new")
+            F.min(message).alias("message"), (F.count(message) == F.max("deliveries")).alias("is_new")
         )
         new = contents.where("is_new").select("message.*").persist()
         try:

@@ -1,63 +1,79 @@
 """Jobs that keep running counts over all history: series, the topic matrix and alerts.
 
 Each micro-batch is counted on its own, and its counts are added to a keyed table under its number,
-so a replayed batch counts once. Except for `start_closed_buckets` there is no watermark, and a post
-counts however late it is. A job that needs labels takes labelled posts, or any `scorer` to give them.
+so a replayed batch counts once. Series are kept by day, and a batch never opens a day that it does not
+touch. A table belongs to the checkpoint that began it. Except for `start_closed_buckets` there is no
+watermark, and a post counts however late it is. A job that needs labels takes labelled posts, or any
+`scorer` to give them.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions.times import MAX_SECONDS, MICROS_PER_SECOND, MINUTE
+from postpulse.functions.times import DAY, MAX_SECONDS, MICROS_PER_SECOND, MINUTE
 from postpulse.operators import series, trends
 from postpulse.operators.metrics import topic_sentiment_matrix
 from postpulse.operators.recent import drop_invalid_time
 from postpulse.operators.scoring import Scorer, label_source
-from postpulse.sources.keyed import KeyedTable
-from postpulse.sources.tables import read_result
-from postpulse.streaming.running import WITHOUT_PAUSE, Trigger, for_each_batch, start
+from postpulse.sources import files
+from postpulse.sources.keyed import CountTable, KeyedTable
+from postpulse.sources.stores import Arrivals, PostStream
+from postpulse.sources.tables import read_result, stream_files
+from postpulse.streaming.running import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, Trigger, for_each_batch, start, writer_name
 
 VOLUME_SCHEMA = "datetime TIMESTAMP, n_posts BIGINT"
 WAIT_SECONDS = 10 * MINUTE
 
+_PERIOD_KEY = ("topic", "datetime")
 
-def _volume_table(path: str) -> KeyedTable:
-    return KeyedTable(path, VOLUME_SCHEMA, ["datetime"])
 
+def _day() -> Column:
+    return F.floor(F.unix_seconds("datetime") / DAY)
 
-def _positive_table(path: str) -> KeyedTable:
-    return KeyedTable(path, f"{VOLUME_SCHEMA}, n_positive BIGINT", ["datetime"])
 
+def _volume_table(path: str, writer: str = "") -> CountTable:
+    return CountTable(path, VOLUME_SCHEMA, ["datetime"], _day(), writer)
 
-def _matrix_table(path: str) -> KeyedTable:
-    return KeyedTable(path, "topic STRING, negatif BIGINT, neutre BIGINT, positif BIGINT", ["topic"])
 
+def _positive_table(path: str, writer: str = "") -> CountTable:
+    return CountTable(path, f"{VOLUME_SCHEMA}, n_positive BIGINT", ["datetime"], _day(), writer)
 
-def _alert_table(path: str) -> KeyedTable:
-    return KeyedTable(path, "topic STRING, datetime TIMESTAMP, n_posts BIGINT, neg_pct DOUBLE", ["topic", "datetime"])
 
+def _matrix_table(path: str, writer: str = "") -> CountTable:
+    return CountTable(path, "topic STRING, negatif BIGINT, neutre BIGINT, positif BIGINT", ["topic"], writer=writer)
 
-def _period_table(path: str) -> KeyedTable:
-    schema = "topic STRING, datetime TIMESTAMP, n_posts BIGINT, n_negative BIGINT"
-    return KeyedTable(path, schema, ["topic", "datetime"])
+
+def _alert_table(path: str, writer: str = "") -> KeyedTable:
+    return KeyedTable(path, f"topic STRING, {VOLUME_SCHEMA}, neg_pct DOUBLE", _PERIOD_KEY, _day(), writer)
+
+
+def _period_table(path: str, writer: str = "") -> CountTable:
+    return CountTable(path, f"topic STRING, {VOLUME_SCHEMA}, n_negative BIGINT", _PERIOD_KEY, _day(), writer)
 
 
 def _adding_to(
-    table: KeyedTable, count: Callable[[DataFrame], DataFrame], scorer: Scorer | None = None
+    table: Callable[[str], CountTable],
+    checkpoint: str,
+    count: Callable[[DataFrame], DataFrame],
+    scorer: Scorer | None = None,
 ) -> Callable[[DataFrame, int], None]:
+    """`table` gives the table for a writer's name."""
+
     def add(batch: DataFrame, batch_id: int) -> None:
         timed = drop_invalid_time(batch)
-        table.add(count(scorer.label(timed) if scorer else timed), batch_id)
+        counts = count(scorer.label(timed) if scorer else timed)
+        table(writer_name(batch.sparkSession, checkpoint)).add(counts, batch_id)
 
     return add
 
 
 def start_volume(
-    posts: DataFrame,
+    posts: PostStream,
     output: str,
     checkpoint: str,
     *,
@@ -65,8 +81,8 @@ def start_volume(
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
     """Keep the number of posts per bucket current. The posts need no label."""
-    add = _adding_to(_volume_table(output), lambda batch: series.volume_counts(batch, width))
-    return for_each_batch(posts.select("timestamp"), add, checkpoint, trigger)
+    add = _adding_to(partial(_volume_table, output), checkpoint, partial(series.volume_counts, width=width))
+    return for_each_batch(posts, add, checkpoint, trigger, columns=["timestamp"])
 
 
 def read_volume(spark: SparkSession, output: str, width: int = series.VOLUME_WIDTH) -> DataFrame:
@@ -75,7 +91,7 @@ def read_volume(spark: SparkSession, output: str, width: int = series.VOLUME_WID
 
 
 def start_positive_share(
-    posts: DataFrame,
+    posts: PostStream,
     output: str,
     checkpoint: str,
     *,
@@ -84,8 +100,8 @@ def start_positive_share(
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
     """Keep the number of posts and of positive posts per bucket current."""
-    add = _adding_to(_positive_table(output), lambda batch: series.positive_counts(batch, width), scorer)
-    return for_each_batch(posts.select("timestamp", label_source(scorer)), add, checkpoint, trigger)
+    add = _adding_to(partial(_positive_table, output), checkpoint, partial(series.positive_counts, width=width), scorer)
+    return for_each_batch(posts, add, checkpoint, trigger, columns=["timestamp", label_source(scorer)])
 
 
 def read_positive_share(spark: SparkSession, output: str, width: int = series.SHARE_WIDTH) -> DataFrame:
@@ -94,11 +110,11 @@ def read_positive_share(spark: SparkSession, output: str, width: int = series.SH
 
 
 def start_topic_matrix(
-    posts: DataFrame, output: str, checkpoint: str, *, scorer: Scorer | None = None, trigger: Trigger = WITHOUT_PAUSE
+    posts: PostStream, output: str, checkpoint: str, *, scorer: Scorer | None = None, trigger: Trigger = WITHOUT_PAUSE
 ) -> StreamingQuery:
     """Keep the topic by label counts of the posts with a valid time current."""
-    add = _adding_to(_matrix_table(output), topic_sentiment_matrix, scorer)
-    return for_each_batch(posts.select("topic", "timestamp", label_source(scorer)), add, checkpoint, trigger)
+    add = _adding_to(partial(_matrix_table, output), checkpoint, topic_sentiment_matrix, scorer)
+    return for_each_batch(posts, add, checkpoint, trigger, columns=["topic", "timestamp", label_source(scorer)])
 
 
 def read_topic_matrix(spark: SparkSession, output: str) -> DataFrame:
@@ -107,7 +123,7 @@ def read_topic_matrix(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_negative_alerts(
-    posts: DataFrame,
+    posts: PostStream,
     output: str,
     checkpoint: str,
     *,
@@ -117,15 +133,17 @@ def start_negative_alerts(
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
     """Keep a table of the topics and hours that are mostly negative. Late posts raise or withdraw alerts."""
-    alerts, periods = _alert_table(output), _period_table(f"{checkpoint}/periods")
-    add = _adding_to(periods, trends.period_counts, scorer)
+    periods = partial(_period_table, f"{checkpoint}/periods")
+    add = _adding_to(periods, checkpoint, trends.period_counts, scorer)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         add(batch, batch_id)
-        changed = trends.negative_periods(periods.changes(batch.sparkSession), min_posts, min_share)
-        alerts.upsert(changed, batch_id, removed=~F.col("alert"))
+        totals = periods().read(spark, keys=periods().changes(spark).select(*_PERIOD_KEY))
+        judged = trends.negative_periods(totals, min_posts, min_share)
+        _alert_table(output, writer_name(spark, checkpoint)).upsert(judged, batch_id, removed=~F.col("alert"))
 
-    return for_each_batch(posts.select("topic", "timestamp", label_source(scorer)), update, checkpoint, trigger)
+    return for_each_batch(posts, update, checkpoint, trigger, columns=["topic", "timestamp", label_source(scorer)])
 
 
 def read_negative_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -134,7 +152,7 @@ def read_negative_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_closed_buckets(
-    posts: DataFrame,
+    posts: PostStream,
     output: str,
     checkpoint: str,
     *,
@@ -146,19 +164,39 @@ def start_closed_buckets(
 
     A closed bucket leaves the state and later posts for it are dropped, so the job can run for ever.
     """
+    if not isinstance(posts, Arrivals):
+        each_once = drop_invalid_time(posts).withColumn("n_posts", F.lit(1))
+        return _start_closing(each_once, output, checkpoint, wait, width, trigger)
+
+    def relay(batch: DataFrame, batch_id: int) -> None:
+        """A watermark needs a stream of Spark's own, so a store's arrivals reach it as files of bucket counts."""
+        spark, inbox = batch.sparkSession, f"{checkpoint}/counts"
+        latest = F.max("timestamp").alias("timestamp")
+        counts = series.bucket_counts(batch, width, [latest, F.count("*").alias("n_posts")])
+        if not files.exists(spark, f"{inbox}/{batch_id}"):
+            with files.appearing_as(spark, f"{inbox}/{batch_id}") as staging:
+                counts.write.parquet(staging)
+        relayed = stream_files(spark, inbox, "parquet", counts.schema)
+        _start_closing(relayed, output, f"{checkpoint}/closing", wait, width, UNTIL_CAUGHT_UP).awaitTermination()
+
+    return for_each_batch(posts, relay, checkpoint, trigger, columns=["timestamp"])
+
+
+def _start_closing(
+    counts: DataFrame, output: str, checkpoint: str, wait: int, width: int, trigger: Trigger
+) -> StreamingQuery:
     # A watermark starts at 1970 and would reject older posts outright, so all times are moved past it.
     shift = (MAX_SECONDS // width + 1) * width
     moved = F.timestamp_micros(F.floor(F.col("timestamp") * MICROS_PER_SECOND) + shift * MICROS_PER_SECOND)
     closed = (
-        drop_invalid_time(posts)
-        .select(moved.alias("moved_time"))
+        counts.select(moved.alias("moved_time"), "n_posts")
         .withWatermark("moved_time", f"{wait} seconds")
         .groupBy(F.window("moved_time", f"{width} seconds"))
-        .agg(F.count("*").alias("n_posts"))
+        .agg(F.sum("n_posts").alias("n_posts"))
         .select(F.timestamp_seconds(F.unix_seconds("window.start") - shift).alias("datetime"), "n_posts")
     )
     writer = closed.writeStream.outputMode("append").format("parquet").option("path", output)
-    return start(posts.sparkSession, writer, checkpoint, trigger)
+    return start(counts.sparkSession, writer, checkpoint, trigger)
 
 
 def read_closed_buckets(spark: SparkSession, output: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Starting a streaming job with the trigger and settings it needs."""
 
-from collections.abc import Callable, Mapping
+import json
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postpulse.schema import require_columns
 from postpulse.sources import files
+from postpulse.sources.stores import Arrivals, PostStream
 
 # The keyword argument of `DataStreamWriter.trigger`, as a mapping.
 Trigger = Mapping[str, Any]
@@ -22,6 +26,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_WRITER_PREFIX = "writer-"
+
 # On a local disk, Spark's default way of committing a checkpoint file starts several processes per file.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -62,15 +68,52 @@ def start(
 
 
 def for_each_batch(
-    stream: DataFrame,
+    stream: PostStream,
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: Trigger,
     defaults: Mapping[str, str] | None = None,
+    columns: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Call `handle` with each micro-batch and its number. An error in it stops the query.
+    """Call `handle` with each micro-batch, or just its `columns`, and its number. An error in it stops the query.
 
     After a crash the last batch is handed over again, under the same number.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    if isinstance(stream, Arrivals):
+
+        def on_notice(notices: DataFrame, batch_id: int) -> None:
+            posts = _new_arrivals(notices.sparkSession, stream, checkpoint, batch_id)
+            handle(posts.select(*columns or posts.columns), batch_id)
+
+        return for_each_batch(stream.notices, on_notice, checkpoint, trigger, defaults)
+    require_columns(stream, *columns)
+    writer = (stream.select(*columns) if columns else stream).writeStream.outputMode("update").foreachBatch(handle)
     return start(stream.sparkSession, writer, checkpoint, trigger, defaults)
+
+
+def _new_arrivals(spark: SparkSession, stream: Arrivals, checkpoint: str, batch_id: int) -> DataFrame:
+    """The posts stored since the micro-batch before. Its reach is saved first, so that a replay gets the same posts."""
+    snapshot = stream.store.snapshot(spark)
+    earlier, own = (f"{checkpoint}/reach-{number % 2}" for number in (batch_id - 1, batch_id))
+    after = json.loads(files.read_text(spark, earlier))["reach"] if batch_id else None
+    # The file is empty if the job died while writing it.
+    record = json.loads(files.exists(spark, own) and files.read_text(spark, own) or "{}")
+    if record.get("batch_id") != batch_id:
+        record = {"batch_id": batch_id, "reach": snapshot.receipt.reach}
+        files.write_text(spark, own, json.dumps(record))
+    return snapshot.arrivals(after, record["reach"])
+
+
+def recorded_writer(spark: SparkSession, checkpoint: str) -> str | None:
+    """The name that `writer_name` has given this checkpoint's job, if any."""
+    records = [name for name in files.names_in(spark, checkpoint) if name.startswith(_WRITER_PREFIX)]
+    return records[0].removeprefix(_WRITER_PREFIX) if records else None
+
+
+def writer_name(spark: SparkSession, checkpoint: str) -> str:
+    """A lasting name for this checkpoint's job. All jobs count their batches from 0, so outputs know them by it."""
+    writer = recorded_writer(spark, checkpoint)
+    if writer is None:
+        writer = uuid.uuid4().hex
+        files.touch(spark, f"{checkpoint}/{_WRITER_PREFIX}{writer}")
+    return writer

@@ -5,11 +5,11 @@ from types import SimpleNamespace
 import pytest
 
 from postpulse import cli
-from postpulse.jobs import upkeep
+from postpulse.jobs import counts, upkeep
 from postpulse.jobs.dashboard import read_panels
 from postpulse.schema import NEGATIVE, POSITIVE, SENT_POST
 from postpulse.session import shared_folder
-from postpulse.sources.channels import JsonLines, KafkaTopic, MessageLog
+from postpulse.sources.channels import JsonLines, KafkaTopic, MessageLog, PartitionedLog
 from postpulse.sources.stores import DocumentStore, ParquetStore
 from tests.support import T, assert_rows, frame
 
@@ -99,14 +99,17 @@ def test_upkeep_commands(spark, folder, tmp_path, odd_dir, capsys):
     run(f"train --store {folder}/store --output {tmp_path}/model")
     run(f"relabel {store} --model {tmp_path}/model")
     run(f"daily-counts {store} --table {tmp_path}/daily")
-    assert_rows(upkeep.read_daily_counts(spark, f"{tmp_path}/daily").select("sentiment"), [(NEGATIVE,), (POSITIVE,)])
+    assert_rows(counts.read_daily_counts(spark, f"{tmp_path}/daily").select("sentiment"), [(NEGATIVE,), (POSITIVE,)])
     run(f"merge-export --load {odd_dir}/legacy_posts.parquet --table {tmp_path}/merged")
     assert upkeep.read_merged(spark, f"{tmp_path}/merged").count() == 200
     for command in ("compact", "expire --before 2024-01-01T00:01", "superseded"):
         run(f"{command} {store}")
     assert ParquetStore(f"{tmp_path}/store").read(spark).count() == 2 and "batch_id=0" in capsys.readouterr().out
-    run(f"recover --from {tmp_path}/messages --table {tmp_path}/plain")
-    assert upkeep.read_recovered(spark, f"{tmp_path}/plain").count() == 3
+    run(f"recover --from {tmp_path}/messages --store {tmp_path}/lost")
+    assert ParquetStore(f"{tmp_path}/lost").read(spark).count() == 3
+    frame(spark, [("ann",)], "author STRING").write.parquet(f"{tmp_path}/requests")
+    run(f"erase --requests {tmp_path}/requests --from {tmp_path}/messages --store {tmp_path}/lost")
+    assert_rows(ParquetStore(f"{tmp_path}/lost").read(spark).select("text"), [("so awful",)])
 
 
 def test_the_help_says_what_every_report_does(capsys):
@@ -120,6 +123,7 @@ def test_locations_name_their_kind():
     assert cli.parse_channel("kafka://a:9092,b:9092/posts") == KafkaTopic("a:9092,b:9092", "posts")
     assert cli.parse_channel("kafka://a:1/posts?minPartitions=9") == KafkaTopic("a:1", "posts", {"minPartitions": "9"})
     assert cli.parse_channel("log:s3a://bucket/log") == MessageLog("s3a://bucket/log")
+    assert cli.parse_channel("partitioned-log:/data/log") == PartitionedLog("/data/log")
     assert cli.parse_channel("hdfs:///messages") == JsonLines("hdfs:///messages")
     assert cli.parse_store("mongodb://host:1/mood.posts?w=1") == DocumentStore("mongodb://host:1/?w=1", "mood", "posts")
     assert cli.parse_store("/data/store") == ParquetStore("/data/store")

@@ -14,9 +14,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWrite
 
 from postpulse.jobs.dashboard import refresh_dashboard
 from postpulse.jobs.messages import publish
-from postpulse.schema import NEGATIVE, POSITIVE, SENT_POST, STORED_POST
+from postpulse.schema import NEGATIVE, POSITIVE, SENT_POST, STORED_POST, TRACED_POST
 from postpulse.sources.channels import EARLIEST, LATEST, KafkaTopic
-from postpulse.sources.stores import DocumentStore, Origin
+from postpulse.sources.snapshots import Origin
+from postpulse.sources.stores import DocumentStore, ParquetStore
 from postpulse.streaming.labelling import start_labelling
 from tests.support import T, assert_rows, frame, rows
 
@@ -48,7 +49,7 @@ def stand_ins():
             return "stand_in_broker"
 
         def schema(self):
-            return "key BINARY, value BINARY, timestamp TIMESTAMP"
+            return "key BINARY, value BINARY, partition INT, offset LONG, timestamp TIMESTAMP"
 
         def _log(self, topic_option):
             assert self.options["kafka.bootstrap.servers"] == "broker.invalid:9092"
@@ -56,7 +57,7 @@ def stand_ins():
 
         def _records(self):
             lines = self._log("subscribe").read_bytes().splitlines()
-            return [(None, line, datetime.fromtimestamp(0, UTC)) for line in lines]
+            return [(None, line, n % 3, n // 3, datetime.fromtimestamp(n, UTC)) for n, line in enumerate(lines)]
 
         def writer(self, schema, overwrite):
             assert schema.names == ["value"] and not overwrite
@@ -79,11 +80,12 @@ def stand_ins():
                     return {"next": {"earliest": 0, "latest": len(records())}[start]}
 
                 def read(self, offset):
-                    log = records()
-                    return iter(log[offset["next"] :]), {"next": len(log)}
+                    end = {"next": len(records())}
+                    return self.readBetweenOffsets(offset, end), end
 
                 def readBetweenOffsets(self, first, end):
-                    return iter(records()[first["next"] : end["next"]])
+                    """One partition after the other, as the real connector hands them over."""
+                    return iter(sorted(records()[first["next"] : end["next"]], key=lambda record: record[2:4]))
 
             return Tail()
 
@@ -158,11 +160,24 @@ def test_posts_travel_from_broker_to_database_to_dashboard(spark, scorer, topic,
     assert rows(feed.select("sentiment")) == [(label,) for label in expected]
 
 
+def test_after_a_backlog_the_window_holds_the_newest_posts_of_all_partitions(spark, scorer, topic, tmp_path):
+    (tmp_path / "posts").write_text("".join(json.dumps({"text": str(n)}) + "\n" for n in range(30)))
+    store = ParquetStore(str(tmp_path / "store"))
+    query = start_labelling(spark, topic, store, scorer, str(tmp_path / "checkpoint"), start=EARLIEST)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(store.read_newest(spark, 4).select("text")) == [("29",), ("28",), ("27",), ("26",)]
+    places = store.read(spark, TRACED_POST).select("text", "log_name", "log_partition", "log_offset")
+    assert_rows(places, [(str(n), "posts", n % 3, n // 3) for n in range(30)])
+
+
 def test_a_batch_written_twice_is_held_once(spark, store):
     posts = frame(spark, [(7, "good", "tech", T + 0.5, POSITIVE)], STORED_POST)
-    assert [store.append(posts, 4), store.append(posts, 4)] == [1, 1]
+    assert [store.append(posts, Origin("a", 4)) for _ in range(2)] == [1, 1]
     assert_rows(store.read(spark).drop("ingest_seq"), [("good", "tech", T + 0.5, POSITIVE)])
-    store.append(frame(spark, [(8, "later", None, None, NEGATIVE)], STORED_POST), 5)
+    store.append(frame(spark, [(8, "later", None, None, NEGATIVE)], STORED_POST), Origin("a", 5))
     assert rows(store.read_newest(spark, 1).select("text")) == [("later",)]
 
 
@@ -171,5 +186,5 @@ def test_two_jobs_with_the_same_numbers_do_not_replace_each_others_posts(spark,
         origin, posts = Origin(writer, batch), frame(
             spark, [(batch, f"{writer}{batch}", None, T, POSITIVE)], STORED_POST
         )
-        store.append(posts, store.batch_id_for(spark, origin), origin)
+        store.append(posts, origin)
     assert_rows(store.read(spark).select("text"), [("a0",), ("b0",), ("a1",)])

@@ -1,5 +1,6 @@
 """The batch jobs: what they write, and that running them again is safe. All posts are made up for the tests."""
 
+import json
 import logging
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.jobs import exports, messages, upkeep
+from postpulse.jobs import counts, exports, messages, upkeep
 from postpulse.jobs.dashboard import read_panels, refresh_dashboard
 from postpulse.operators.dashboard import PANELS, SPARSE_PANELS, figures_and_feed
 from postpulse.operators.metrics import daily_counts
@@ -19,8 +20,9 @@ from postpulse.schema import LABELS, NEGATIVE, NEUTRAL, POSITIVE, STORED_POST
 from postpulse.session import scratch_tables
 from postpulse.sources import files
 from postpulse.sources.channels import JsonLines
-from postpulse.sources.keyed import KeyedTable
-from postpulse.sources.stores import ExportedStore, Origin, ParquetStore
+from postpulse.sources.keyed import CountTable, KeyedTable
+from postpulse.sources.snapshots import Origin
+from postpulse.sources.stores import ExportedStore, ParquetStore
 from postpulse.sources.tables import TABLE_SCHEMAS, read_table, replace_table
 from tests.support import T, arrow_table, assert_matches_sql, assert_rows, at, data_files, frame, rows
 
@@ -49,7 +51,7 @@ def fail(*arguments):
 
 
 def append(spark, store, *posts):
-    store.append(frame(spark, posts, STORED_POST), store.next_batch_id(spark))
+    store.append(frame(spark, posts, STORED_POST))
 
 
 def test_published_posts_read_back_exactly(spark, data_dir):
@@ -58,7 +60,7 @@ def test_published_posts_read_back_exactly(spark, data_dir):
 
 def test_a_refresh_replaces_the_last_one(spark, store, output):
     assert all(table.isEmpty() for table in refresh_dashboard(spark, store, output).values())
-    store.append(frame(spark, [(1, "a", "tech", T, POSITIVE), (2, "b", "sport", T, NEGATIVE)], STORED_POST), 0)
+    store.append(frame(spark, [(1, "a", "tech", T, POSITIVE), (2, "b", "sport", T, NEGATIVE)], STORED_POST))
     refresh_dashboard(spark, store, output, n=None)
     assert rows(read_panels(spark, output)["total"]) == [(2,)]
     refresh_dashboard(spark, store, output, n=1)
@@ -122,7 +124,7 @@ def test_the_newest_posts_of_a_store_are_exact_even_if_an_old_batch_holds_one(sp
 
 def test_a_batch_is_read_only_once_it_is_finished(spark, store):
     for batch_id in range(2):
-        store.append(frame(spark, [(batch_id, "", None, T, NEUTRAL)], STORED_POST), batch_id)
+        store.append(frame(spark, [(batch_id, "", None, T, NEUTRAL)], STORED_POST))
     last = Path(store.path) / "batch_id=1"
     (last / "_SUCCESS").unlink()
     (last / "_temporary").mkdir()
@@ -132,13 +134,11 @@ def test_a_batch_is_read_only_once_it_is_finished(spark, store):
     assert_rows(store.read(spark).select("ingest_seq"), [(0,), (1,)])
 
 
-def test_a_batch_number_that_another_writer_has_used_is_refused(spark, store):
+def test_a_batch_number_that_another_writer_has_used_is_no_replay(spark, store):
     posts = frame(spark, [(1, "", None, T, NEUTRAL)], STORED_POST)
-    assert [store.append(posts, 0, Origin("a", 0)) for _ in range(2)] == [1, 1]
-    for origin in (Origin("b", 0), Origin("a", 1), None):
-        with pytest.raises(FileExistsError):
-            store.append(posts, 0, origin)
-    assert store.read(spark).count() == 1
+    origins = [Origin("a", 0), Origin("a", 0), Origin("b", 0), Origin("a", 1), None, Origin("a", 0), Origin("b", 0)]
+    assert [store.append(posts, origin) for origin in origins] == [1, 0, 1, 1, 1, 0, 0]
+    assert_rows(store.read(spark).select("ingest_seq"), [(1,), (2,), (3,), (4,)])
 
 
 def test_the_window_opens_only_the_newest_of_many_batches(spark, store):
@@ -148,25 +148,25 @@ def test_the_window_opens_only_the_newest_of_many_batches(spark, store):
         folder.mkdir()
         posts = [(10 * batch_id + place, "", None, T, NEUTRAL) for place in range(10)]
         pq.write_table(arrow_table(posts, STORED_POST), folder / "part-0")
-        # The markers that `append` leaves, which would take minutes to make 1,200 batches with.
-        for marker in ("_SUCCESS", f"_reach.{posts[-1][0]}"):
-            (folder / marker).touch()
+        # What `append` leaves, which would take minutes to make 1,200 batches with.
+        (folder / "_SUCCESS").touch()
+        (folder / "_receipt.json").write_text(json.dumps([batch_id, posts[-1][0], {}]))
     window = store.read_newest(spark, 25)
     assert len(window.inputFiles()) == 4
     assert_rows(window.select("ingest_seq"), [(seq,) for seq in range(11_975, 12_000)])
 
 
-def test_the_window_is_exact_when_appended_batches_are_out_of_order(spark, store):
+def test_the_window_holds_the_last_arrivals_whatever_numbers_they_came_with(spark, store):
     for seq in (100, 1, 2, 3, 4, 5, 6):
-        append(spark, store, (seq, "", None, T, NEUTRAL))
-    assert_rows(store.read_newest(spark, 2).select("ingest_seq"), [(100,), (6,)])
+        append(spark, store, (seq, str(seq), None, T, NEUTRAL))
+    assert_rows(store.read_newest(spark, 2).select("ingest_seq", "text"), [(105, "5"), (106, "6")])
 
 
 def test_compaction_survives_a_failure_keeps_every_row_and_leaves_full_files_alone(
     spark, store, odd_posts, monkeypatch
 ):
     for batch_id in range(3):
-        store.append(odd_posts.where(F.pmod("ingest_seq", F.lit(3)) == batch_id), batch_id)
+        store.append(odd_posts.where(F.floor((F.col("ingest_seq") + 200_000) / 400_000) == batch_id))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on fire"):
         patch.setattr(files, "move", fail)
         upkeep.compact(spark, store)
@@ -204,14 +204,6 @@ def test_expiry_keeps_each_posts_count_once_through_failures_repeats_and_compact
     assert_rows(upkeep.retention_counts(spark, store).select("day", "n_expired", "n_kept"), expected)
 
 
-def test_recovery_adds_the_missing_copies_and_a_rerun_nothing(spark, scorer, output):
-    frame(spark, [("good", None, None, NEUTRAL)], STORED_POST[1:]).write.parquet(output)
-    log = frame(spark, [(b'{"text":"good"}',)] * 3 + [(b'{"text":"good","topic":""}',), (b"junk",)], "value BINARY")
-    assert [upkeep.recover_posts(log, output, scorer) for _ in range(2)] == [3, 0]
-    expected = [(None, NEUTRAL, False), (None, POSITIVE, True), (None, POSITIVE, True), ("", POSITIVE, True)]
-    assert_rows(upkeep.read_recovered(spark, output).select("topic", "sentiment", "recovered"), expected)
-
-
 def test_scratch_tables_are_cleared_away_even_after_an_error(spark):
     with pytest.raises(ZeroDivisionError), scratch_tables(spark) as save:
         saved = [Path(urlsplit(file).path) for _ in range(2) for file in save(spark.range(3)).inputFiles()]
@@ -270,8 +262,8 @@ def test_a_folder_with_foreign_content_is_not_replaced(spark, tmp_path):
 def test_relabelling_survives_a_failed_commit_and_a_rerun_writes_nothing(spark, scorer, store, caplog, monkeypatch):
     caplog.set_level(logging.INFO, "postpulse")
     nan = float("nan")
-    store.append(frame(spark, [(1, "good", "tech", T, POSITIVE)], STORED_POST), 0)
-    store.append(frame(spark, [(2, "bad", None, nan, POSITIVE), (3, "", "", None, NEUTRAL)], STORED_POST), 1)
+    store.append(frame(spark, [(1, "good", "tech", T, POSITIVE)], STORED_POST))
+    store.append(frame(spark, [(2, "bad", None, nan, POSITIVE), (3, "", "", None, NEUTRAL)], STORED_POST))
     untouched, before = data_files(store.path), rows(store.read(spark))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on fire"):
         patch.setattr(files, "move", fail)
@@ -313,28 +305,29 @@ def test_loads_merge_by_id_and_a_repeated_one_changes_nothing(spark, output):
 
 def test_daily_counts_survive_repeated_and_interrupted_runs(spark, odd_posts, output):
     def run(up_to):
-        return upkeep.update_daily_counts(odd_posts.where(F.col("ingest_seq") <= up_to), output)
+        return counts.update_daily_counts(odd_posts.where(F.col("ingest_seq") <= up_to), output)
 
     assert run(-(10**9)) is None
     assert run(-100_000) == run(-100_000)
-    reached = run(400_000)
-    next(Path(output).rglob(f"_version.{reached}.*")).unlink()
+    run(400_000)
+    next(Path(output).rglob("_version.1.*")).unlink()
     run(10**9)
-    assert_rows(upkeep.read_daily_counts(spark, output), rows(daily_counts(odd_posts)))
+    assert_rows(counts.read_daily_counts(spark, output), rows(daily_counts(odd_posts)))
 
 
 def test_separate_runs_leave_a_bounded_number_of_folders(spark, output):
     for version in range(12):
-        table = KeyedTable(output, "key STRING, n BIGINT", ["key"], snapshot_every=2)
+        table = CountTable(output, "key STRING, n BIGINT", ["key"], fold_every=2)
         table.add(frame(spark, [("a", 1)], "key STRING, n BIGINT"), version)
-    assert rows(table.read(spark)) == [("a", 12)] and len(folders_in(output)) == 5
+    assert rows(table.read(spark)) == [("a", 12)]
+    assert len(folders_in(output)) == 5 + 1 and len(folders_in(f"{output}/ranges")) == 4
 
 
-def test_a_keyed_table_follows_upserts_and_removals_through_its_snapshots(spark, output):
+def test_a_keyed_table_follows_upserts_and_removals_through_its_folds(spark, output):
     def upsert(table, version, changes):
         table.upsert(frame(spark, changes.items(), "key STRING, n INT"), version, removed=F.col("n") < 0)
 
-    earlier_run, table = (KeyedTable(output, "key STRING, n INT", ["key"], snapshot_every=2) for _ in range(2))
+    earlier_run, table = (KeyedTable(output, "key STRING, n INT", ["key"], fold_every=2) for _ in range(2))
     assert table.latest_version(spark) is None and table.read(spark).isEmpty()
     upsert(earlier_run, 0, {"kept": 0, None: 0})
     expected = {"kept": 0, None: 0}

@@ -10,10 +10,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from postpulse.jobs import upkeep
 from postpulse.jobs.dashboard import read_panels
+from postpulse.operators.arrival import with_ingest_seq
 from postpulse.operators.dashboard import figures, panels
 from postpulse.operators.recent import newest
 from postpulse.operators.scoring import FunctionScorer, LexiconScorer
@@ -25,7 +25,7 @@ from postpulse.sources.keyed import KeyedTable
 from postpulse.sources.stores import ParquetStore
 from postpulse.sources.tables import read_table
 from postpulse.streaming import dashboard, metrics
-from postpulse.streaming.labelling import start_labelling, with_ingest_seq
+from postpulse.streaming.labelling import start_labelling
 from postpulse.streaming.replay import replay
 from postpulse.streaming.running import UNTIL_CAUGHT_UP, WITHOUT_PAUSE
 from tests.support import T, arrow_table, assert_rows, at, data_files, frame, rows, run_sql
@@ -35,8 +35,8 @@ from tests.support import T, arrow_table, assert_rows, at, data_files, frame, ro
 class CrashingStore(ParquetStore):
     """Fails after it has saved a batch, before the stream can record that batch as done."""
 
-    def append(self, posts, batch_id, origin=None):
-        super().append(posts, batch_id, origin)
+    def append(self, *arguments):
+        super().append(*arguments)
         raise OSError("the disk is on fire")
 
 
@@ -90,7 +90,7 @@ def test_each_batch_with_posts_is_saved_and_logged(rig, caplog):
         rig.label(start=EARLIEST)
     assert rig.stored("sentiment") == [POSITIVE, NEUTRAL, NEGATIVE]
     assert caplog.messages == ["batch 0: 2 posts saved", "batch 2: 1 posts saved"]
-    assert sorted(path.name for path in Path(rig.output).iterdir()) == ["batch_id=0", "batch_id=2"]
+    assert sorted(path.name for path in Path(rig.output).iterdir()) == ["batch_id=0", "batch_id=1"]
 
 
 @pytest.mark.parametrize("backlog", [["old"], []])
@@ -205,12 +205,12 @@ def test_a_follower_counts_each_post_once_through_failed_writes_and_rewrites(rig
     pq.write_table(arrow_table(rows(posts), STORED_POST), cut_short / "part-0")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on fire"):
         patch.setattr(files, "move", follow_and_fail)
-        store.append(posts, 1)
-    store.append(posts, 1)
+        store.append(posts)
+    store.append(posts)
     assert followed() == [("a", 0, 2, 0)]
     upkeep.compact(spark, store)
     upkeep.relabel(spark, store, rig.scorer)
-    store.append(frame(spark, [(3, "", "a", T, POSITIVE)], STORED_POST), store.next_batch_id(spark))
+    store.append(frame(spark, [(3, "", "a", T, POSITIVE)], STORED_POST))
     assert followed() == [("a", 0, 2, 1)]
 
 
@@ -242,9 +242,7 @@ def test_labelling_works_with_a_lexicon_too_large_to_broadcast(rig, word_lists):
 
 def test_messages_without_offsets_are_numbered_through_the_batch(spark):
     batch = spark.range(0, 100, 1, 10).where("id % 50 >= 20")
-    numbers = [number for (number,) in rows(with_ingest_seq(batch, 3).select("ingest_seq"))]
-    assert numbers == list(range(numbers[0], numbers[0] + 60))
-    assert with_ingest_seq(batch, 4).agg(F.min("ingest_seq")).first()[0] > numbers[-1]
+    assert [number for (number,) in rows(with_ingest_seq(batch).select("ingest_seq"))] == list(range(60))
 
 
 def test_a_late_post_raises_its_own_bucket_after_a_restart(rig):
@@ -258,8 +256,8 @@ def test_a_late_post_raises_its_own_bucket_after_a_restart(rig):
 def test_a_replayed_batch_counts_once_in_the_matrix(rig, monkeypatch):
     upsert = KeyedTable.upsert
 
-    def upsert_and_crash(table, changes, version):
-        upsert(table, changes, version)
+    def upsert_and_crash(*arguments):
+        upsert(*arguments)
         raise OSError("the disk is on fire")
 
     rig.arrive((1, "a", T, POSITIVE), (2, "b", T, NEGATIVE))
