@@ -5,6 +5,10 @@ shingle leaves a set `remaining` shingles, their overlap is at most that, which
 set may be. This limit is the entry's `reach`, and it falls as the position rises. Each list is cut into
 blocks by set size, and each block is sorted by reach. A probe skips the blocks beyond its own reach, and
 skips the rest of a block from the first entry that does not reach the probe's size.
+
+Boilerplate makes lists long. The shingles of one passage mostly have the same list, which is then read only once.
+And the entries of a long list carry bitmaps of their shingles, whose differing bits bound the overlap exactly
+(Sandes et al., "Bitmap Filter", 2017), so that sets with just a passage in common never leave the task as a pair.
 """
 
 from collections.abc import Iterator
@@ -14,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.arrays import enumerate_runs, run_bounds, slices_of_weight, whole_groups
+from postpulse.llm.arrays import enumerate_runs, list_array, list_lengths, run_bounds, slices_of_weight, whole_groups
 from postpulse.llm.corpus import for_skewed_join
 
 ENTRIES_PER_SHARE = 4_096
@@ -24,6 +28,11 @@ _BLOCKS_PER_DOUBLING = 8
 _BLOCK_BITS = 10
 _REACH_BITS = 40
 
+# A bitmap fills up at a few thousand shingles. It then rules less out, and never a similar pair.
+_BITMAP_WORDS = 32
+_BITMAPS_PER_STEP = 8_192
+_MIN_LIST_FOR_BITMAPS = 8
+
 
 def candidate_pairs(sets: DataFrame, min_percent: int, entries_per_share: int = ENTRIES_PER_SHARE) -> DataFrame:
     """The pairs `left` < `right` of anchors under which there may be two similar sets.
@@ -45,9 +54,18 @@ def candidate_pairs(sets: DataFrame, min_percent: int, entries_per_share: int =
     indexed = F.col("reach") >= F.col("size")
     lists = (
         entries.groupBy("shingle")
-        .agg(F.count("*").alias("n_probes"), F.count_if(indexed).alias("n_indexed"))
+        .agg(
+            F.count("*").alias("n_probes"),
+            F.count_if(indexed).alias("n_indexed"),
+            F.bit_xor(F.xxhash64("anchor", indexed)).alias("members"),
+        )
         .where((F.col("n_probes") > 1) & (F.col("n_indexed") > 0))
     )
+    # Should two different lists collide here, they are read together, which loses no pair.
+    in_lists = entries.join(for_skewed_join(lists), "shingle").groupBy("members", "n_probes", "n_indexed", "anchor")
+    merged = in_lists.agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    key = F.xxhash64("members", "n_probes", "n_indexed", "index_share", "probe_share")
+    bitmaps = F.when(F.col("n_probes") >= _MIN_LIST_FOR_BITMAPS, F.col("bitmaps"))
 
     def shares(count: str, takes_part: Column) -> Column:
         n_shares = F.ceil(F.col(count) / entries_per_share)
@@ -56,18 +74,56 @@ def candidate_pairs(sets: DataFrame, min_percent: int, entries_per_share: int =
 
     roles = F.when(indexed, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
     dealt = (
-        entries.join(for_skewed_join(lists), "shingle")
+        merged.join(_bitmaps(sets, min_percent), "anchor")
         .withColumn("is_indexed", F.explode(roles))
         .withColumn("index_share", shares("n_indexed", F.col("is_indexed")))
         .withColumn("probe_share", shares("n_probes", ~F.col("is_indexed")))
-        .select(
-            F.xxhash64("shingle", "index_share", "probe_share").alias("list"), "is_indexed", "anchor", "size", "reach"
-        )
+        .select(key.alias("list"), "is_indexed", "anchor", "size", "reach", "slack", bitmaps.alias("bitmaps"))
     )
     found = dealt.repartition("list").sortWithinPartitions("list").mapInArrow(_probe_lists, "left LONG, right LONG")
     return found.distinct()
 
 
+def _bitmaps(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Per anchor, as `bitmaps`, the bits that all its sets have and then those that any has.
+
+    Two similar sets differ in no more shared shingles than the `slack` of their anchors adds up to.
+    """
+    slack = F.ceil(F.col("size") * (100 - min_percent) / (100 + min_percent)) - F.col("size") + F.size("shingles")
+    hashed = sets.select("anchor", slack.alias("slack"), "shingles")
+    hashed = hashed.mapInArrow(_hash_to_bits, "anchor LONG, slack LONG, bits ARRAY<LONG>")
+    words = (merge(F.col("bits")[word]) for merge in (F.bit_and, F.bit_or) for word in range(_BITMAP_WORDS))
+    return hashed.groupBy("anchor").agg(F.max("slack").alias("slack"), F.array(*words).alias("bitmaps"))
+
+
+def _hash_to_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for sets in (batch[start : start + _BITMAPS_PER_STEP] for start in range(0, len(batch), _BITMAPS_PER_STEP)):
+            bits = np.zeros((len(sets), 64 * _BITMAP_WORDS), bool)
+            owner = enumerate_runs(list_lengths(sets["shingles"]))[0]
+            bits[owner, sets["shingles"].flatten().to_numpy() % bits.shape[1]] = True
+            words = list_array(np.arange(len(sets) + 1) * _BITMAP_WORDS, np.packbits(bits).view(np.int64))
+            yield pa.record_batch({"anchor": sets["anchor"], "slack": sets["slack"], "bits": words})
+
+
+def _bitmaps_of_anchors(entries: pa.Table, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bitmaps that came with these entries and a last one that rules nothing out, and each anchor's among them."""
+    sent = entries["bitmaps"].combine_chunks()
+    bitmaps = np.append(sent.flatten().to_numpy(), np.repeat([0, -1], _BITMAP_WORDS)).view(np.uint64)
+    senders, bitmap_of = anchor[list_lengths(sent) > 0], np.full(anchor.max() + 1, -1)
+    bitmap_of[senders] = np.arange(len(senders))
+    return bitmaps.reshape(-1, 2, _BITMAP_WORDS), bitmap_of
+
+
+def _may_be_similar(bitmaps: np.ndarray, slack: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A bit that all sets on one side have and none on the other stands for a shingle in which any two differ."""
+    n_differing = np.empty(len(left), np.int64)
+    for step in (slice(start, start + _BITMAPS_PER_STEP) for start in range(0, len(left), _BITMAPS_PER_STEP)):
+        one, other = bitmaps[left[step]], bitmaps[right[step]]
+        n_differing[step] = np.bitwise_count(one[:, 0] & ~other[:, 1] | other[:, 0] & ~one[:, 1]).sum(axis=1)
+    return n_differing <= slack
+
+
 def _size_block(size: np.ndarray) -> np.ndarray:
     return (np.log2(np.maximum(size, 1)) * _BLOCKS_PER_DOUBLING).astype(np.int64)
 
@@ -75,7 +131,8 @@ def _size_block(size: np.ndarray) -> np.ndarray:
 def _probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "list"):
         size, reach, is_indexed = (table[name].to_numpy() for name in ("size", "reach", "is_indexed"))
-        anchors, anchor = np.unique(table["anchor"].to_numpy(), return_inverse=True)
+        anchors, an_entry, anchor = np.unique(table["anchor"].to_numpy(), return_index=True, return_inverse=True)
+        slack, (bitmaps, bitmap_of) = table["slack"].to_numpy()[an_entry], _bitmaps_of_anchors(table, anchor)
         list_start = enumerate_runs(np.diff(run_bounds(table["list"].to_numpy())))[0] << _BLOCK_BITS
 
         index = np.flatnonzero(is_indexed)
@@ -97,4 +154,5 @@ def _probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             passed = (size[entry] <= reach[probe]) & (anchor[entry] != anchor[probe])
             ends = anchor[probe[passed]], anchor[entry[passed]]
             left, right = np.divmod(np.unique(np.minimum(*ends) * len(anchors) + np.maximum(*ends)), len(anchors))
-            yield pa.record_batch({"left": anchors[left], "right": anchors[right]})
+            kept = _may_be_similar(bitmaps, slack[left] + slack[right], bitmap_of[left], bitmap_of[right])
+            yield pa.record_batch({"left": anchors[left[kept]], "right": anchors[right[kept]]})

@@ -1,3 +1,4 @@
+import math
 import random
 import string
 from itertools import combinations
@@ -9,6 +10,7 @@ from postpulse.llm.components import connected_components
 from postpulse.llm.corpus import workspace
 from postpulse.llm.jaccard_join import jaccard_join
 from postpulse.llm.skip_index import candidate_pairs
+from postpulse.session import materialize
 from tests.llm.support import ODD_TEXTS, documents, edited, invented_words, numbered, with_clutter, words_of
 from tests.support import assert_rows, frame, rows
 
@@ -59,7 +61,25 @@ def test_groups_and_link_counts_equal_brute_force(spark, monkeypatch, width, min
     assert_rows(result, brute_force(records, width, min_percent))
 
 
-def test_groups_are_the_same_without_link_counts(spark):
+def test_documents_made_of_shared_passages_give_few_candidates_and_lose_no_link(spark, monkeypatch):
+    rng, n_candidates = random.Random(2), []
+
+    def counting(*arguments):
+        pairs = materialize(candidate_pairs(*arguments))
+        n_candidates.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr("postpulse.llm.jaccard_join.candidate_pairs", counting)
+    passages = [" ".join(invented_words(rng, 50)) for _ in range(24)]
+    chosen = [rng.sample(passages, 6) for _ in range(560)]
+    records = numbered([" ".join(own) for own in chosen + [rng.sample(own, 6) for own in chosen[:40]]])
+    assert_rows(jaccard_join(documents(spark, records)), brute_force(records))
+    assert n_candidates[0] < math.comb(len(records), 2) / 100
+
+
+def test_groups_are_the_same_without_link_counts_and_with_more_hot_shingles_than_are_listed(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "MIN_HOT_COUNT", 20)
+    monkeypatch.setattr(buckets, "MAX_HOT_HASHES", 5)
     records = tangled_corpus()
     assert_rows(jaccard_join(documents(spark, records), count_links=False), [row[:3] for row in brute_force(records)])
 
