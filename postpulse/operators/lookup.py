@@ -110,12 +110,7 @@ class WordTable:
         null where the table lacks the word.
         """
         name = spare_name(rows)
-        if self._dictionary is None:
-            looked_up = self._joined(rows, words).toDF(*rows.columns, name)
-        else:
-            # A lambda may not name a subquery. It names this column, which the optimizer replaces by the subquery.
-            entries = F.transform(words, lambda word: F.get(name, self._bucket(word))[word])
-            looked_up = rows.withColumn(name, self._dictionary.scalar()).withColumn(name, entries)
+        looked_up = self._joined(rows, words, name) if self._dictionary is None else self._in_place(rows, words, name)
         computed = looked_up.withColumn(name, computed_once(compute(F.col(name))))
         fields = computed.schema[name].dataType.fieldNames()
         return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -131,8 +126,20 @@ class WordTable:
         whole = pa.ListArray.from_arrays([0, self._n_buckets], buckets)
         return self._table.sparkSession.createDataFrame(pa.table({"buckets": whole}))
 
-    def _joined(self, rows: DataFrame, words: Column) -> DataFrame:
-        """The columns of `rows` and then their entries. A row travels once, as one struct beside its first word."""
+    def _in_place(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
+        """Add the entries as `name`.
+
+        A lambda may not hold a subquery, so it names a column that the optimizer then replaces by the subquery.
+        `computed_once` keeps that column from being merged into an earlier projection and copied into every row.
+        """
+        split = rows.withColumn(name, computed_once(words))
+        buckets = spare_name(split)
+        entries = F.transform(name, lambda word: F.get(buckets, self._bucket(word))[word])
+        looked_up = split.withColumn(buckets, self._dictionary.scalar()).withColumn(buckets, entries)
+        return looked_up.drop(name).withColumnRenamed(buckets, name)
+
+    def _joined(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
+        """Add the entries as `name`. A row travels once, as one struct beside its first word."""
         names = [f"column_{number}" for number in range(len(rows.columns))]
         packed = rows.select("*", words).toDF(*names, "words").select(F.struct(*names).alias("row"), "words")
         if rows.isStreaming:
@@ -143,7 +150,8 @@ class WordTable:
         placed = keyed.select("*", F.posexplode_outer("words").alias("place", "word")).drop("words")
         placed = placed.withColumn("row", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("row")))
         found = KeyJoin(placed, self._table, "word", 0, 0)(placed, self._table.hint("merge"), "left").drop("word")
-        return (_gathered_in_stream if rows.isStreaming else _gathered)(found).select("row.*", "entries")
+        gathered = _gathered_in_stream(found) if rows.isStreaming else _gathered(found)
+        return gathered.select("row.*", "entries").toDF(*rows.columns, name)
 
 
 def _gathered(words: DataFrame) -> DataFrame:

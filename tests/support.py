@@ -86,6 +86,13 @@ def data_files(folder: Path | str) -> list[Path]:
 
 
 def physical_plan(result: DataFrame) -> str:
-    """The plan that `result` really ran with."""
+    """The plan that `result` really ran with, without the first drafts of it and of its subqueries."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, draft_depth = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0].splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if draft_depth is None or depth < draft_depth:
+            draft_depth = depth if "== Initial Plan ==" in line else None
+        if draft_depth is None:
+            kept.append(line)
+    return "\n".join(kept)

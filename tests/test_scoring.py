@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postpulse.functions.polarity import label
+from postpulse.operators.messages import decode_posts
 from postpulse.operators.scoring import (
     FunctionScorer,
     LexiconScorer,
@@ -81,8 +82,20 @@ def test_scoring_needs_no_shuffle_sort_join_or_python_and_splits_each_text_once(
     posts = spark.range(3).select(F.col("id").cast("string").alias("text"))
     plan = physical_plan(filter_label(scorer.score(posts).where("polarity < 0.9"), POSITIVE))
     assert not re.search("Exchange|Sort|Join|Python", plan) and plan.count("regexp_extract_all") == 1
-    # The dictionary is looked up where it lies, and is not copied into the rows as a column.
-    assert "lambdafunction(Subquery" in plan
+
+
+def test_the_dictionary_is_never_copied_into_the_rows_whatever_comes_before_or_after(spark, scorer):
+    messages = spark.range(3).select("id", F.to_json(F.struct(F.col("id").alias("text"))).alias("value"))
+    inputs = [
+        decode_posts(messages),
+        messages.withColumns({"text": F.upper("value"), "draw": F.rand(0)}),
+        messages.groupBy("id").agg(F.upper(F.max("value")).alias("text")),
+        scorer.label(decode_posts(messages)).limit(2),
+    ]
+    for posts in inputs:
+        plan = physical_plan(scorer.score(posts).where("id >= 0 AND hits < 9").limit(5))
+        steps = [line for line in plan.splitlines() if "Subquery" in line and "- Subquery" not in line]
+        assert steps and all("lambdafunction(" in line for line in steps if "- ReusedSubquery" not in line)
 
 
 def test_equal_rows_and_rows_that_differ_only_in_where_their_null_is_stay_apart(spark, scorer):
