@@ -43,7 +43,8 @@ def summed(counts: DataFrame, key: Sequence[str] = DAILY_KEY) -> DataFrame:
 def update_daily_counts(stored: Snapshot | DataFrame, table: str) -> int | None:
     """Bring the counts by day, topic and label up to date with a store. Returns the `ingest_seq` reached.
 
-    Given a snapshot, the table also follows erasure and relabelling. Posts that expire stay counted.
+    Given a snapshot, the table also follows erasure and relabelling. Posts that expire stay counted, and a new table
+    starts from the counts of those that have. An existing one misses a post that arrives and expires between two runs.
     """
     counts = _daily_table(table)
     version, changes, progress = _changes(counts, stored)
@@ -86,7 +87,9 @@ def _in_snapshot(snapshot: Snapshot, reach: int | None, revision: int) -> tuple[
     if snapshot.revision < revision or (reach is not None and (new_reach is None or new_reach < reach)):
         raise ValueError("the table has counted more than this store holds; does it belong to another store?")
     changes = as_counts(snapshot.arrivals(reach, new_reach))
-    if reach is not None:
+    if reach is None:
+        changes = changes.unionByName(snapshot.expired(), allowMissingColumns=True)
+    else:
         # Later posts are read as they are now, so they need no correction.
         changes = changes.unionByName(snapshot.corrections(revision).where(F.col("ingest_seq") <= reach))
     return changes, {"reach": new_reach, "revision": snapshot.revision}

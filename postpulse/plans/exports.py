@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.jobs.exports import export_in_time_order, export_label
-from postpulse.operators import legacy
+from postpulse.operators import legacy, series
 from postpulse.operators.recent import with_event_time
 from postpulse.plans.inputs import stored_posts
 from postpulse.schema import POSITIVE
@@ -31,3 +31,9 @@ def convert_legacy_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and label percentages across the older and the current store."""
     return legacy.daily_report(read_table(spark, data_dir, "legacy_posts"), stored_posts(spark, data_dir))
+
+
+def legacy_volume_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older store's gap-free posts per minute. Stray times stretch it over decades, so gaps are intervals."""
+    posts = legacy.typed_posts(read_table(spark, data_dir, "legacy_posts").drop("text"))
+    return series.with_empty_intervals(series.volume_counts(posts), series.VOLUME_WIDTH)

@@ -8,6 +8,7 @@ from postpulse.plans.inputs_sql import (
     VALID_TIME,
     in_time_order,
     label_percentages,
+    sparse_series,
 )
 
 STORE_IN_TIME_ORDER = in_time_order(TIMED_POSTS)
@@ -29,3 +30,8 @@ FROM (SELECT timestamp, sentiment, true AS is_legacy FROM ({LEGACY_POSTS})
       UNION ALL SELECT timestamp, sentiment, false FROM stored_posts)
 WHERE {VALID_TIME} GROUP BY day
 """
+
+LEGACY_VOLUME_INTERVALS = f"""
+SELECT datetime, n_posts, nullif(lag(datetime) OVER (ORDER BY datetime) + INTERVAL 1 MINUTE, datetime) AS empty_from
+FROM ({sparse_series(LEGACY_POSTS, 60)})
+"""

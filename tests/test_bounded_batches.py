@@ -90,7 +90,8 @@ def test_a_post_stamped_zero_costs_one_stored_row_and_readers_get_every_bucket(s
     layout = {name: PANELS[name] for name in ("volume", "positive_share", "feed")}
     refresh_dashboard(spark, store, output, layout=layout)
     for name, width in (("volume", 60), ("positive_share", 300)):
+        whole = read_panels(spark, output, layout)[name]
         assert pq.read_table(Path(current_refresh(spark, output), name)).num_rows == 2
-        assert read_panels(spark, output)[name].agg(F.count("*"), F.sum("n_posts")).first() == (T // width + 1, 2)
-    shown = read_panels(spark, output, start=moment(T - 600))["positive_share"]
+        assert whole.agg(F.count("*"), F.sum("n_posts")).first() == (T // width + 1, 2)
+    shown = read_panels(spark, output, layout, start=moment(T - 600))["positive_share"]
     assert_rows(shown, [(at(T - 600), 0, 0, 0.0), (at(T - 300), 0, 0, 0.0), (at(T), 1, 1, 100.0)])

@@ -182,7 +182,9 @@ def test_compaction_survives_a_failure_keeps_every_row_and_leaves_full_files_alo
     for post in later:
         append(spark, store, post)
         upkeep.compact(spark, store, file_bytes=8_000)
-    assert set(compacted) < set(store.read(spark).inputFiles()) and len(store.superseded_folders(spark)) == 6
+    assert set(compacted) < set(store.read(spark).inputFiles())
+    superseded = [folder.removeprefix(f"{store.path}/") for folder in store.superseded_folders(spark)]
+    assert superseded == [*(f"batch_id={n}" for n in range(5)), "_revision-1/notes", "_revision-2"]
     assert_rows(store.read(spark), rows(odd_posts) + later)
     window = store.read_newest(spark, 30)
     assert len(window.inputFiles()) == 4

@@ -62,6 +62,7 @@ EQUIVALENTS = {
     exports.chronological_export: exports_sql.STORE_IN_TIME_ORDER,
     exports.export_positive_posts: exports_sql.POSITIVE_POSTS,
     exports.convert_legacy_times: exports_sql.LEGACY_EVENT_TIMES,
+    exports.legacy_volume_intervals: exports_sql.LEGACY_VOLUME_INTERVALS,
     exports.combined_store_report: exports_sql.BOTH_STORES_BY_DAY,
     authors.author_sentiment_profile: authors_sql.AUTHOR_PROFILES,
     authors.author_balanced_share: authors_sql.BALANCED_POSITIVE_SHARE,
