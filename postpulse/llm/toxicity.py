@@ -137,7 +137,7 @@ def train(
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with workspace(docs.sparkSession) as save:
         labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(save(sample)), "doc_id")
-        drawn = one_row_per_id(labelled).select(F.xxhash64("doc_id", F.lit(1)).alias("draw"), "toxic", "text")
+        drawn = one_row_per_id(labelled).select(F.xxhash64("doc_id", F.lit(2)).alias("draw"), "toxic", "text")
         examples = save(drawn.mapInArrow(_with_features, _EXAMPLES))
         by_kind = examples.groupBy("toxic").agg(F.count("*"), F.sum(F.length("features")) / 4, F.sum("size"))
         totals = np.zeros((2, 3))

@@ -69,7 +69,7 @@ def test_the_weights_are_those_of_plain_ftrl_however_many_labels_have_no_documen
     docs = documents(spark, [record[:2] for record in records])
     labels = frame(spark, [(doc_id, toxic) for doc_id, _, toxic in records], LABELS)
     model = train(docs, labels.union(spark.range(300, 200_000).selectExpr("id", "0")), 300, learner)
-    in_order = [records[doc_id][1:] for _, doc_id in sorted(rows(docs.selectExpr("xxhash64(doc_id, 1)", "doc_id")))]
+    in_order = [records[doc_id][1:] for _, doc_id in sorted(rows(docs.selectExpr("xxhash64(doc_id, 2)", "doc_id")))]
     expected = plain_ftrl(in_order, learner)
     assert len(expected) > len(INSULTS)
     assert dict(zip(model.coordinates.tolist(), model.weights.tolist())) == pytest.approx(expected, rel=1e-5)
