@@ -100,7 +100,7 @@ def near_pairs(words: DataFrame, scheme: PartEnum, max_group: int, save: Save) -
         & F.startswith(F.col("a.ends"), F.col("b.ends"))
         & (F.levenshtein("a.middle", "b.middle", 1) == 1)
     )
-    # Both sides read the one shuffle above.
+    # Within a key all `ends` are equally long. Compared by prefix they are no join key, so both sides read one shuffle.
     met = described.alias("a").join(described.alias("b").hint("merge"), (F.col("a.key") == F.col("b.key")) & is_near)
     return met.select(F.col("a.entry").alias("a"), F.col("b.entry").alias("b")).distinct()
 
