@@ -14,7 +14,7 @@ from postpulse.functions.messages import fingerprint
 from postpulse.functions.ratios import zero_fill
 from postpulse.jobs.counts import DAILY_KEY, as_counts, read_daily_counts, update_daily_counts
 from postpulse.jobs.upkeep import is_older_than
-from postpulse.operators.arrival import with_ingest_seq
+from postpulse.operators.arrival import with_ingest_seq, with_log_offset
 from postpulse.operators.messages import decode_posts
 from postpulse.operators.scoring import Scorer
 from postpulse.operators.series import side_by_side
@@ -41,7 +41,8 @@ def recover_posts(spark: SparkSession, log: MessageSource, store: ParquetStore,
     """
     snapshot = store.snapshot(spark)
     stored = _of_log(snapshot.read(TRACED_POST), log)
-    logged = _logged_posts(spark, log, store).where(~F.col("is_barred") & ~is_older_than(snapshot.expired_before))
+    logged = store.with_barred(snapshot, _logged_posts(with_ingest_seq(traced(log.read(spark), log))))
+    logged = logged.where(~F.col("is_barred") & ~is_older_than(snapshot.expired_before))
     with scratch_tables(spark) as save:
         unplaced = save(logged.join(stored.where(_has_place()), "place", "left_anti").withColumn("content", _content()))
         lost = _surplus(unplaced, stored.where(~_has_place()).select(_content().alias("content")))
@@ -60,8 +61,11 @@ def erase_authors(requests: DataFrame, log: MessageSource, store: ParquetStore,
     spark = requests.sparkSession
     store.bar(requests)
     snapshot = store.snapshot(spark)
+    # The messages need numbers but no order, which spares a partitioned log its sort.
+    messages = with_log_offset(traced(log.read(spark), log)).withColumn("ingest_seq", F.monotonically_increasing_id())
     with scratch_tables(spark) as save:
-        logged = save(_logged_posts(spark, log, store).select("place", _content().alias("content"), "is_barred"))
+        logged = store.with_barred(snapshot, _logged_posts(messages))
+        logged = save(logged.select("place", _content().alias("content"), "is_barred"))
         erased = save(_by_barred_authors(_of_log(snapshot.located(), log), logged))
         n_erased = erased.count()
         if n_erased:
@@ -96,9 +100,8 @@ def _content() -> Column:
     return fingerprint(F.to_json(F.struct("text", "topic", (F.col("timestamp") + 0.0).alias("timestamp"))))
 
 
-def _logged_posts(spark: SparkSession, log: MessageSource, store: ParquetStore) -> DataFrame:
-    posts = decode_posts(with_ingest_seq(traced(log.read(spark), log)), SENT_POST)
-    return store.with_barred(_with_place(conformed(posts, _LOGGED_POST)))
+def _logged_posts(messages: DataFrame) -> DataFrame:
+    return _with_place(conformed(decode_posts(messages, SENT_POST), _LOGGED_POST))
 
 
 def _of_log(stored: DataFrame, log: MessageSource) -> DataFrame:

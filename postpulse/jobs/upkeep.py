@@ -44,16 +44,16 @@ def is_older_than(seconds: float | None) -> Column:
 def expire(spark: SparkSession, store: ParquetStore, cutoff: datetime) -> None:
     """Take the posts with a valid time before `cutoff` out of the store, and keep their daily counts.
 
-    The cutoff reaches the scan, which finds the folders with such posts from their times alone. What is left of them
+    Of the compacted folders, only those whose earliest time is before the cutoff are opened. What is left of them
     appears together with the counts, so a run that is repeated or interrupted neither loses a count nor doubles it.
     """
     if cutoff.tzinfo is None:
         raise ValueError("the cutoff needs a time zone")
-    snapshot, is_old = store.snapshot(spark), is_older_than(cutoff.timestamp())
-    if folders := folders_holding(snapshot.located().where(is_old)):
-        posts = snapshot.read_folders(folders)
+    snapshot, seconds = store.snapshot(spark), cutoff.timestamp()
+    if folders := [part.folder for part in snapshot.parts if part.earliest is not None and part.earliest < seconds]:
+        posts, is_old = snapshot.read_folders(folders), is_older_than(seconds)
         expired = summed(as_counts(posts.where(is_old)))
-        store.revise(snapshot, folders, posts.where(~is_old), expired=expired, expired_before=cutoff.timestamp())
+        store.revise(snapshot, folders, posts.where(~is_old), expired=expired, expired_before=seconds)
 
 
 def retention_counts(spark: SparkSession, store: ParquetStore) -> DataFrame:

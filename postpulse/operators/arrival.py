@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.sources.tables import spread
 
 _WORTH_SPREADING_BYTES = 2 << 20
+_ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
 
 def has_one_sequence(messages: DataFrame) -> bool:
@@ -28,11 +29,18 @@ def with_ingest_seq(messages: DataFrame) -> DataFrame:
     if "partition_offset" in messages.columns:
         order = ("log_time", "log_partition", "partition_offset")
         merged = messages.repartitionByRange(*order).sortWithinPartitions(*order)
-        numbered = merged.withColumn("ingest_seq", F.monotonically_increasing_id())
-        return numbered.withColumnRenamed("partition_offset", "log_offset")
+        # Spark's own ids lie 2^33 apart between ranges, which would use up a busy store's numbers within months.
+        in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
+        numbered = merged.withColumn("ingest_seq", F.spark_partition_id().cast("long") * messages.count() + in_range)
+        return with_log_offset(numbered)
     return _through_files(with_line_numbers(messages))
 
 
+def with_log_offset(messages: DataFrame) -> DataFrame:
+    """Name an offset within a partition as a store does."""
+    return messages.withColumnRenamed("partition_offset", "log_offset")
+
+
 def lowest_ingest_seq(messages: DataFrame) -> int:
     """A number that `with_ingest_seq` goes no lower than."""
     return (messages.agg(F.min("log_offset")).first()[0] or 0) if has_one_sequence(messages) else 0

@@ -5,6 +5,7 @@
     _revision-2/notes/           the receipt of the last batch that it covers, and the folders in force up to there
     _revision-2/expired/         daily counts of the posts that it let expire
     _revision-2/corrections/     what it changed for tables that had counted the posts already
+    _barred/9-<name>/            digests of the authors whose posts are kept out from batch 9 on
 
 The posts are those of the folders that the newest revision names, and of all later batches. Spark's readers pass over
 names that begin with an underscore.
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postpulse.functions.times import is_valid_time
 from postpulse.operators.recent import newest, with_numeric_time
 from postpulse.schema import STORED_POST, TRACED_POST, conformed, require_columns
 from postpulse.sources import files
@@ -29,6 +31,7 @@ from postpulse.sources import files
 BATCH_COLUMN = "batch_id"
 BATCH = f"{BATCH_COLUMN}="
 REVISION = "_revision-"
+BARRED = "_barred"
 BATCH_RECEIPT = "_receipt.json"
 NOTES, EXPIRED, CORRECTIONS = "notes", "expired", "corrections"
 
@@ -46,7 +49,7 @@ class Origin(NamedTuple):
 
 
 class Receipt(NamedTuple):
-    """All that a store had taken in up to a batch: the highest `ingest_seq`, and each writer's last number.
+    """Where a store stood after a batch: its highest `ingest_seq`, each writer's last number, and its `barred` list.
 
     Every batch and every revision carries it forward, so it outlives the folders that it speaks of.
     """
@@ -54,19 +57,21 @@ class Receipt(NamedTuple):
     batch_id: int
     reach: int | None
     writers: Mapping[str, int]
+    barred: str | None = None
 
     def covers(self, origin: Origin | None) -> bool:
         return origin is not None and origin.batch <= self.writers.get(origin.writer, origin.batch - 1)
 
     def followed_by(self, origin: Origin | None, reach: int | None) -> "Receipt":
-        return Receipt(self.batch_id + 1, reach, {**self.writers, **dict([origin] if origin else [])})
+        return Receipt(self.batch_id + 1, reach, {**self.writers, **dict([origin] if origin else [])}, self.barred)
 
 
 class Part(NamedTuple):
-    """A folder of posts, named from the store's own, with its highest `ingest_seq` and its size."""
+    """A folder of posts, named from the store's own, with its highest `ingest_seq`, earliest valid time and size."""
 
     folder: str
     reach: int
+    earliest: float | None
     n_bytes: int
 
 
@@ -81,8 +86,10 @@ def folders_holding(located: DataFrame) -> list[str]:
 
 def measure_parts(posts: DataFrame) -> list[Part]:
     """The folders that `posts` are read from, in order of arrival. This fetches a row per folder, as a listing does."""
-    per_file = posts.groupBy("_metadata.file_path", "_metadata.file_size").agg(F.max("ingest_seq").alias("reach"))
-    per_folder = per_file.groupBy(_folder_of("file_path")).agg(F.max("reach"), F.sum("file_size"))
+    per_file = posts.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+        F.max("ingest_seq").alias("reach"), F.min(F.when(is_valid_time(), F.col("timestamp"))).alias("earliest")
+    )
+    per_folder = per_file.groupBy(_folder_of("file_path")).agg(F.max("reach"), F.min("earliest"), F.sum("file_size"))
     return sorted((Part(*row) for row in per_folder.collect()), key=lambda part: part.reach)
 
 
@@ -116,7 +123,7 @@ class Snapshot:
         if foreign or self.is_plain_table:
             reaches += (self.read_folders(foreign) if foreign else self.read()).agg(F.max("ingest_seq")).first()
         reach = max((seq for seq in reaches if seq is not None), default=None)
-        return Receipt(self.last_batch_id, reach, found.writers)
+        return found._replace(batch_id=self.last_batch_id, reach=reach)
 
     @cached_property
     def parts(self) -> list[Part]:
@@ -184,6 +191,10 @@ class Snapshot:
             names = files.names_in(self.spark, f"{self._path}/{revision}")
             inside = [f"{revision}/{name}" for name in sorted(names) if name[0] not in "_."]
             folders += [revision] if needed.isdisjoint(inside) else inside
+        if in_force := self.receipt.barred:
+            needed.add(in_force)
+            lists = files.names_in(self.spark, f"{self._path}/{BARRED}")
+            folders += [f"{BARRED}/{name}" for name in sorted(lists) if int(name.split("-")[0]) <= self.last_batch_id]
         return [f"{self._path}/{folder}" for folder in folders if folder not in needed]
 
     @cached_property

@@ -18,6 +18,7 @@ from postpulse.operators.recent import newest, with_numeric_time
 from postpulse.schema import LOG_PLACE, STORED_POST, TRACED_POST, conformed, require_columns
 from postpulse.sources import files
 from postpulse.sources.snapshots import (
+    BARRED,
     BATCH,
     BATCH_COLUMN,
     BATCH_RECEIPT,
@@ -26,6 +27,7 @@ from postpulse.sources.snapshots import (
     NOTES,
     REVISION,
     Origin,
+    Receipt,
     Snapshot,
     measure_parts,
 )
@@ -33,8 +35,6 @@ from postpulse.sources.tables import overwriting, stream_files
 
 FILE_BYTES = 256 << 20
 
-_BARRED = "_barred"
-_BARRED_AUTHOR = "author_digest BINARY"
 _ONE_PARTITION = "com.mongodb.spark.sql.connector.read.partitioner.SinglePartitionPartitioner"
 
 
@@ -48,6 +48,10 @@ def _counted(posts: DataFrame) -> tuple[DataFrame, Observation]:
     return posts.observe(written, F.count("*").alias("n_posts"), F.max("ingest_seq").alias("reach")), written
 
 
+def _barred(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read_folders(filter(None, [snapshot.receipt.barred]), "author_digest BINARY")
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """A folder store as the input of a streaming job: all posts so far and then new ones, each once.
@@ -154,65 +158,61 @@ class ParquetStore:
                 raise FileExistsError(f"another job has revised {self.path} meanwhile")
 
     def bar(self, authors: DataFrame) -> None:
-        """Take no more posts of each `author`, not even from a batch that is being written. Only digests are kept."""
+        """Take no more posts of each `author`, not even from a batch that is being written. Only digests are kept.
+
+        The new list comes into force with an empty batch, so whoever is writing under that number starts again.
+        """
         require_columns(authors, "author")
-        spark = authors.sparkSession
-        digests = authors.select(fingerprint("author").alias("author_digest")).dropna().subtract(self._barred(spark))
-        self.snapshot(spark).require_batches()
-        with files.appearing_as(spark, f"{self.path}/{_BARRED}/{uuid.uuid4().hex}") as staging:
-            digests.write.parquet(staging)
-        # An empty batch takes the next number, so whoever is writing under that number starts again with the new list.
+        digests = authors.select(fingerprint("author").alias("author_digest")).dropna()
         while True:
-            snapshot = self.snapshot(spark)
+            snapshot = self.snapshot(authors.sparkSession)
+            barred = f"{BARRED}/{snapshot.last_batch_id + 1}-{uuid.uuid4().hex}"
             with suppress(FileExistsError):
                 with self._next_batch(snapshot) as staging:
-                    self._sign(snapshot, staging, None, snapshot.receipt.reach)
-                    files.touch(spark, f"{staging}/{files.SUCCESS_MARKER}")
+                    digests.union(_barred(snapshot)).distinct().write.parquet(f"{self.path}/{barred}")
+                    receipt = snapshot.receipt.followed_by(None, snapshot.receipt.reach)
+                    self._sign(snapshot.spark, staging, receipt._replace(barred=barred))
+                    files.touch(snapshot.spark, f"{staging}/{files.SUCCESS_MARKER}")
                 return
 
-    def with_barred(self, posts: DataFrame) -> DataFrame:
+    def with_barred(self, snapshot: Snapshot, posts: DataFrame) -> DataFrame:
         """Add `is_barred`, which says whether a post's `author` is exactly one of those barred."""
-        barred = self._barred(posts.sparkSession)
-        if not barred.inputFiles():
+        if snapshot.receipt.barred is None:
             return posts.withColumn("is_barred", F.lit(False))
-        keyed, marked = posts.withColumn("author_digest", fingerprint("author")), barred.withColumn("mark", F.lit(True))
-        # Digests do not compress, so their files are as large as they are.
-        n_bytes = files.size(posts.sparkSession, f"{self.path}/{_BARRED}")
-        joined = KeyJoin(keyed, marked, "author_digest", table_bytes=2 * n_bytes)(keyed, marked, "left")
+        keyed = posts.withColumn("author_digest", fingerprint("author"))
+        marked = _barred(snapshot).withColumn("mark", F.lit(True))
+        # Digests do not compress, so their files tell their size in memory.
+        n_bytes = 2 * files.size(snapshot.spark, f"{self.path}/{snapshot.receipt.barred}")
+        joined = KeyJoin(keyed, marked, "author_digest", table_bytes=n_bytes)(keyed, marked, "left")
         return joined.withColumn("is_barred", F.col("mark").isNotNull()).drop("author_digest", "mark")
 
-    def _barred(self, spark: SparkSession) -> DataFrame:
-        lists = (name for name in files.names_in(spark, f"{self.path}/{_BARRED}") if name[0] not in "_.")
-        return spark.read.schema(_BARRED_AUTHOR).parquet(*(f"{self.path}/{_BARRED}/{name}" for name in lists))
-
     def _append_to(self, snapshot: Snapshot, posts: DataFrame, origin: Origin | None, lowest: int | None) -> int:
-        snapshot.require_batches()
         if (reach := snapshot.receipt.reach) is not None:
             if lowest is None:
                 lowest = posts.agg(F.min("ingest_seq")).first()[0] or 0
             posts = posts.withColumn("ingest_seq", F.col("ingest_seq").cast("long") + max(0, reach + 1 - lowest))
         if "author" in posts.columns:
-            posts = self.with_barred(posts).where(~F.col("is_barred"))
+            posts = self.with_barred(snapshot, posts).where(~F.col("is_barred"))
         counted, written = _counted(conformed(posts, TRACED_POST))
         with self._next_batch(snapshot) as staging:
             overwriting(counted).parquet(staging)
             if not written.get["n_posts"]:
                 raise _NothingToStore
-            self._sign(snapshot, staging, origin, written.get["reach"])
+            self._sign(snapshot.spark, staging, snapshot.receipt.followed_by(origin, written.get["reach"]))
         return written.get["n_posts"]
 
     @contextmanager
     def _next_batch(self, snapshot: Snapshot) -> Iterator[str]:
         """All writers compete for the one next number, so that each batch follows from the receipt before it."""
+        snapshot.require_batches()
         with files.appearing_as(snapshot.spark, f"{self.path}/{BATCH}{snapshot.last_batch_id + 1}") as staging:
             yield staging
             # The folder alone would not tell if another writer's batch has come, been compacted and gone meanwhile.
             if self.snapshot(snapshot.spark).last_batch_id != snapshot.last_batch_id:
                 raise FileExistsError(f"another job has appended to {self.path} meanwhile")
 
-    def _sign(self, snapshot: Snapshot, folder: str, origin: Origin | None, reach: int | None) -> None:
-        receipt = snapshot.receipt.followed_by(origin, reach)
-        files.write_text(snapshot.spark, f"{folder}/{BATCH_RECEIPT}", json.dumps(receipt))
+    def _sign(self, spark: SparkSession, folder: str, receipt: Receipt) -> None:
+        files.write_text(spark, f"{folder}/{BATCH_RECEIPT}", json.dumps(receipt))
 
 
 @dataclass(frozen=True)
@@ -235,8 +235,9 @@ class ExportedStore:
 class DocumentStore:
     """A MongoDB collection. Needs the MongoDB Spark connector, version 10; `options` go to it.
 
-    The database gives each post its `_id`. Writes are upserts on `writer`, `batch_id` and `ingest_seq`, so that
-    a retried task or a replayed batch adds nothing and no job replaces another's posts; index those fields.
+    The database gives each post its `_id`. Writes are upserts on `writer` and the post's `log_partition` and
+    `log_offset`, or for a log without offsets its `batch_id` and `ingest_seq`. So a retried task or a replayed batch
+    adds nothing and no job replaces another's posts; index those fields.
     """
 
     uri: str
@@ -251,7 +252,8 @@ class DocumentStore:
         kept = [name for name in (*STORED_POST.fieldNames(), *LOG_PLACE.fieldNames()) if name in posts.columns]
         written_by = F.lit(writer).alias("writer"), F.lit(batch).alias(BATCH_COLUMN)
         counted, written = _counted(posts.select(*kept, *written_by))
-        identity = f"writer,{BATCH_COLUMN},ingest_seq"
+        place = [name for name in ("log_partition", "log_offset") if name in kept]
+        identity = ",".join(["writer", *(place or [BATCH_COLUMN, "ingest_seq"])])
         self._connect(counted.write).options(operationType="replace", idFieldList=identity).mode("append").save()
         return written.get["n_posts"]
 

@@ -181,6 +181,13 @@ def test_a_batch_written_twice_is_held_once(spark, store):
     assert rows(store.read_newest(spark, 1).select("text")) == [("later",)]
 
 
+def test_a_replayed_batch_of_a_partitioned_log_is_held_once_even_if_it_is_numbered_differently(spark, store):
+    for seq in (0, 9):
+        post = (seq, "good", None, T, POSITIVE, "posts", 2, 41, None, None)
+        store.append(frame(spark, [post], TRACED_POST), Origin("a", 0))
+    assert store.read(spark).count() == 1
+
+
 def test_two_jobs_with_the_same_numbers_do_not_replace_each_others_posts(spark, store):
     for writer, batch in (("a", 0), ("b", 0), ("a", 1), ("b", 0)):
         origin, posts = Origin(writer, batch), frame(
