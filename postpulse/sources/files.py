@@ -112,18 +112,32 @@ def remove_own(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def appearing_as(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Gives a hidden folder that becomes `folder` when the block ends well. Of two jobs that try, one gets an error."""
-    name = f"_staging-{uuid.uuid4().hex}"
-    # If another job gets there between the look and the move, the move puts the hidden folder inside that job's.
-    staging, misplaced = f"{folder.rpartition('/')[0]}/{name}", f"{folder}/{name}"
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Gives the path of a new hidden folder, which is cleared away when the block ends unless it was published."""
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     try:
         yield staging
-        if not exists(spark, folder):
-            move(spark, staging, folder)
-        if exists(spark, staging) or exists(spark, misplaced):
+    finally:
+        remove_own(spark, staging)
+
+
+def publish(spark: SparkSession, staging: str, folder: str) -> bool:
+    """Rename a staging folder to `folder`. Of several jobs that try, all but one get False and keep theirs."""
+    if exists(spark, folder):
+        return False
+    move(spark, staging, folder)
+    # If another job got there between the look and the move, the move has put this folder inside that job's.
+    misplaced = f"{folder}/{staging.rpartition('/')[2]}"
+    if exists(spark, misplaced):
+        move(spark, misplaced, staging)
+        return False
+    return True
+
+
+@contextmanager
+def appearing_as(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Gives a hidden folder that becomes `folder` when the block ends well, unless another job has made that."""
+    with staging_folder(spark, folder.rpartition("/")[0]) as staging:
+        yield staging
+        if not publish(spark, staging, folder):
             raise FileExistsError(f"another job has written {folder} meanwhile")
-    except BaseException:
-        for own in (staging, misplaced):
-            remove_own(spark, own)
-        raise

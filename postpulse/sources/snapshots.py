@@ -5,7 +5,7 @@
     _revision-2/notes/           the receipt of the last batch that it covers, and the folders in force up to there
     _revision-2/expired/         daily counts of the posts that it let expire
     _revision-2/corrections/     what it changed for tables that had counted the posts already
-    _barred/9-<name>/            digests of the authors whose posts are kept out from batch 9 on
+    _barred/3-<name>/            the third list of digests of the authors whose posts are kept out
 
 The posts are those of the folders that the newest revision names, and of all later batches. Spark's readers pass over
 names that begin with an underscore.
@@ -75,6 +75,11 @@ class Part(NamedTuple):
     n_bytes: int
 
 
+def list_number(barred: str | None) -> int:
+    """How many lists of barred authors there have been up to this one."""
+    return int(barred.removeprefix(f"{BARRED}/").partition("-")[0]) if barred else 0
+
+
 def _folder_of(file: str) -> Column:
     return F.regexp_extract(file, rf"/((?:{REVISION}\d+/)?[^/]+)/[^/]+$", 1)
 
@@ -194,7 +199,7 @@ class Snapshot:
         if in_force := self.receipt.barred:
             needed.add(in_force)
             lists = files.names_in(self.spark, f"{self._path}/{BARRED}")
-            folders += [f"{BARRED}/{name}" for name in sorted(lists) if int(name.split("-")[0]) <= self.last_batch_id]
+            folders += [f"{BARRED}/{name}" for name in sorted(lists) if list_number(name) <= list_number(in_force)]
         return [f"{self._path}/{folder}" for folder in folders if folder not in needed]
 
     @cached_property

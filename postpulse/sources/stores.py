@@ -3,9 +3,9 @@
 import json
 import math
 import uuid
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,23 +29,23 @@ from postpulse.sources.snapshots import (
     Origin,
     Receipt,
     Snapshot,
+    list_number,
     measure_parts,
 )
 from postpulse.sources.tables import overwriting, stream_files
 
 FILE_BYTES = 256 << 20
 
-_ONE_PARTITION = "com.mongodb.spark.sql.connector.read.partitioner.SinglePartitionPartitioner"
-
+# How many numbers a batch leaves free for other writers, at its first attempt and at each later one.
+_GAPS = (0, 1 << 26, 1 << 31, 1 << 36, 1 << 41)
 
-class _NothingToStore(Exception):
-    pass
+_ONE_PARTITION = "com.mongodb.spark.sql.connector.read.partitioner.SinglePartitionPartitioner"
 
 
 def _counted(posts: DataFrame) -> tuple[DataFrame, Observation]:
     """The posts, and an observation that counts them while they are written."""
-    written = Observation()
-    return posts.observe(written, F.count("*").alias("n_posts"), F.max("ingest_seq").alias("reach")), written
+    written, span = Observation(), (F.min("ingest_seq").alias("lowest"), F.max("ingest_seq").alias("reach"))
+    return posts.observe(written, F.count("*").alias("n_posts"), *span), written
 
 
 def _barred(snapshot: Snapshot) -> DataFrame:
@@ -85,17 +85,22 @@ class ParquetStore:
         Their `ingest_seq` gives their order among themselves, and is raised as far as needed to follow all that was
         ever stored. Naming a `lowest` that none of them is below saves a pass. A batch whose `origin` the store has
         seen adds nothing, however long ago that was. An `author` is not stored, but keeps out those who are barred.
-        If another writer gets in first, the batch is numbered and written again.
+
+        If other writers take the batch's numbers meanwhile, it is written again above a gap. They go on below that gap,
+        so a slow writer gets through however busy the store is.
         """
         require_columns(posts, *STORED_POST.fieldNames())
-        while True:
-            snapshot = self.snapshot(posts.sparkSession)
-            try:
-                return 0 if snapshot.receipt.covers(origin) else self._append_to(snapshot, posts, origin, lowest)
-            except _NothingToStore:
+        for gap in chain(_GAPS, repeat(_GAPS[-1])):
+            snapshot, shift = self.snapshot(posts.sparkSession), 0
+            if snapshot.receipt.covers(origin):
                 return 0
-            except FileExistsError:
-                continue
+            if snapshot.receipt.reach is not None:
+                if lowest is None:
+                    lowest = posts.agg(F.min("ingest_seq")).first()[0] or 0
+                shift = max(0, snapshot.receipt.reach + 1 + gap - lowest)
+            numbered = posts.withColumn("ingest_seq", F.col("ingest_seq").cast("long") + shift)
+            if (n_posts := self._try_to_append(snapshot, numbered, origin)) is not None:
+                return n_posts
 
     def read(self, spark: SparkSession, schema: StructType = STORED_POST) -> DataFrame:
         """All posts, with the columns of `STORED_POST` or with more of `TRACED_POST`. A new store is empty."""
@@ -160,20 +165,12 @@ class ParquetStore:
     def bar(self, authors: DataFrame) -> None:
         """Take no more posts of each `author`, not even from a batch that is being written. Only digests are kept.
 
-        The new list comes into force with an empty batch, so whoever is writing under that number starts again.
+        The new list comes into force with an empty batch. A batch that was filtered by the old one is written again.
         """
         require_columns(authors, "author")
         digests = authors.select(fingerprint("author").alias("author_digest")).dropna()
-        while True:
-            snapshot = self.snapshot(authors.sparkSession)
-            barred = f"{BARRED}/{snapshot.last_batch_id + 1}-{uuid.uuid4().hex}"
-            with suppress(FileExistsError):
-                with self._next_batch(snapshot) as staging:
-                    digests.union(_barred(snapshot)).distinct().write.parquet(f"{self.path}/{barred}")
-                    receipt = snapshot.receipt.followed_by(None, snapshot.receipt.reach)
-                    self._sign(snapshot.spark, staging, receipt._replace(barred=barred))
-                    files.touch(snapshot.spark, f"{staging}/{files.SUCCESS_MARKER}")
-                return
+        while not self._try_to_bar(self.snapshot(authors.sparkSession), digests):
+            continue
 
     def with_barred(self, snapshot: Snapshot, posts: DataFrame) -> DataFrame:
         """Add `is_barred`, which says whether a post's `author` is exactly one of those barred."""
@@ -186,33 +183,46 @@ class ParquetStore:
         joined = KeyJoin(keyed, marked, "author_digest", table_bytes=n_bytes)(keyed, marked, "left")
         return joined.withColumn("is_barred", F.col("mark").isNotNull()).drop("author_digest", "mark")
 
-    def _append_to(self, snapshot: Snapshot, posts: DataFrame, origin: Origin | None, lowest: int | None) -> int:
-        if (reach := snapshot.receipt.reach) is not None:
-            if lowest is None:
-                lowest = posts.agg(F.min("ingest_seq")).first()[0] or 0
-            posts = posts.withColumn("ingest_seq", F.col("ingest_seq").cast("long") + max(0, reach + 1 - lowest))
+    def _try_to_append(self, snapshot: Snapshot, posts: DataFrame, origin: Origin | None) -> int | None:
+        """The number of posts added, or None if what has happened since the snapshot means writing them again."""
+        snapshot.require_batches()
         if "author" in posts.columns:
             posts = self.with_barred(snapshot, posts).where(~F.col("is_barred"))
         counted, written = _counted(conformed(posts, TRACED_POST))
-        with self._next_batch(snapshot) as staging:
+
+        def after(last: Receipt) -> Receipt | None:
+            is_newest = last.reach is None or last.reach < written.get["lowest"]
+            still_fits = is_newest and last.barred == snapshot.receipt.barred and not last.covers(origin)
+            return last.followed_by(origin, written.get["reach"]) if still_fits else None
+
+        with files.staging_folder(snapshot.spark, self.path) as staging:
             overwriting(counted).parquet(staging)
-            if not written.get["n_posts"]:
-                raise _NothingToStore
-            self._sign(snapshot.spark, staging, snapshot.receipt.followed_by(origin, written.get["reach"]))
-        return written.get["n_posts"]
+            n_posts = written.get["n_posts"]
+            return n_posts if not n_posts or self._commit(snapshot.spark, staging, after) else None
 
-    @contextmanager
-    def _next_batch(self, snapshot: Snapshot) -> Iterator[str]:
-        """All writers compete for the one next number, so that each batch follows from the receipt before it."""
+    def _try_to_bar(self, snapshot: Snapshot, digests: DataFrame) -> bool:
         snapshot.require_batches()
-        with files.appearing_as(snapshot.spark, f"{self.path}/{BATCH}{snapshot.last_batch_id + 1}") as staging:
-            yield staging
-            # The folder alone would not tell if another writer's batch has come, been compacted and gone meanwhile.
-            if self.snapshot(snapshot.spark).last_batch_id != snapshot.last_batch_id:
-                raise FileExistsError(f"another job has appended to {self.path} meanwhile")
-
-    def _sign(self, spark: SparkSession, folder: str, receipt: Receipt) -> None:
-        files.write_text(spark, f"{folder}/{BATCH_RECEIPT}", json.dumps(receipt))
+        barred = f"{BARRED}/{list_number(snapshot.receipt.barred) + 1}-{uuid.uuid4().hex}"
+        digests.union(_barred(snapshot)).distinct().write.parquet(f"{self.path}/{barred}")
+
+        def after(last: Receipt) -> Receipt | None:
+            is_complete = last.barred == snapshot.receipt.barred
+            return last.followed_by(None, last.reach)._replace(barred=barred) if is_complete else None
+
+        with files.staging_folder(snapshot.spark, self.path) as staging:
+            files.touch(snapshot.spark, f"{staging}/{files.SUCCESS_MARKER}")
+            return self._commit(snapshot.spark, staging, after)
+
+    def _commit(self, spark: SparkSession, staging: str, after: Callable[[Receipt], Receipt | None]) -> bool:
+        """Make a folder the next batch, with the receipt that `after` makes of the last one; False if it makes none.
+
+        All writers compete for the one next number, so each receipt follows from the one before it.
+        """
+        while receipt := after(self.snapshot(spark).receipt):
+            files.write_text(spark, f"{staging}/{BATCH_RECEIPT}", json.dumps(receipt))
+            if files.publish(spark, staging, f"{self.path}/{BATCH}{receipt.batch_id}"):
+                return True
+        return False
 
 
 @dataclass(frozen=True)
