@@ -105,9 +105,15 @@ def _logged_posts(messages: DataFrame) -> DataFrame:
 
 
 def _of_log(stored: DataFrame, log: MessageSource) -> DataFrame:
-    """The posts that came from this log or may have."""
-    name = F.col("log_name")
-    return _with_place(stored.where(name.isNull() | (name == log_name(stored.sparkSession, log))))
+    """The posts that came from this log or may have.
+
+    Under a wrong name, recovery would add the whole log again and erasure would find nothing, so that is refused.
+    """
+    name = log_name(stored.sparkSession, log)
+    own = stored.where(F.col("log_name").isNull() | (F.col("log_name") == name))
+    if own.isEmpty() and (other := stored.select("log_name").first()):
+        raise ValueError(f"the store has no posts of a log named {name}, but some of {other[0]}")
+    return _with_place(own)
 
 
 def _by_barred_authors(stored: DataFrame, logged: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ def copied_waves(posts: DataFrame, scorer: Scorer, max_gap: float = HOUR, min_au
     `max_gap` seconds between neighbours. Posts without words or a valid time are left out. Null authors and topics
     add to `n_posts` only. The label is that of the phrase.
 
-    Time is cut into cells so short that no wave can end inside one. Only the cells are put in order, so a phrase
-    that makes up a third of all posts is never sorted by one task.
+    Time is cut into cells of `max_gap`, inside which no wave can end. Only a phrase's cells are put in order by one
+    task, not its posts, which may be a third of all.
     """
     require_columns(posts, *SENT_POST.fieldNames())
     if max_gap < 0:
