@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from postpulse.llm import token_files
+from postpulse.llm import encoder, token_files
 from postpulse.llm.elias_fano import EliasFano
 from postpulse.llm.pre_tokens import tokenizer_file
 from postpulse.llm.queries import WORD_TOKENIZER
@@ -55,7 +55,7 @@ def test_boundaries_take_close_to_the_least_space_and_single_ones_can_be_read():
 
 @pytest.mark.parametrize("end_id, bytes_per_id", [(2, 2), (70_000, 4)])
 def test_the_files_hold_the_librarys_ids_in_document_order(spark, monkeypatch, tmp_path, end_id, bytes_per_id):
-    monkeypatch.setattr(token_files, "_CACHED_PRE_TOKENS", 300)
+    monkeypatch.setattr(encoder, "_CACHED_PRE_TOKENS", 300)
     rng, folder = random.Random(5), str(tmp_path / "token files")
     records = numbered([*ODD_TEXTS * 2, prose(rng, 40_000), *(prose(rng, rng.randrange(60)) for _ in range(400))])
     write_token_files(documents(spark, records), folder, tokenizer_file(WORD_TOKENIZER), end_id, tokens_per_shard=5_000)
