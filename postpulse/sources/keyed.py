@@ -18,7 +18,7 @@ _NOTE = "_note.json"
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
 
 _HASH_RANGES = 64
-_MAX_UNFOLDED_ROWS = 20_000
+_MAX_UNFOLDED_ROWS = 200_000
 
 # A range's folders take turns, so a reader has until the fourth fold after its own.
 _TURNS = 4

@@ -140,7 +140,8 @@ def start_negative_alerts(
         spark = batch.sparkSession
         add(batch, batch_id)
         totals = periods().read(spark, keys=periods().changes(spark).select(*_PERIOD_KEY))
-        judged = trends.negative_periods(totals, min_posts, min_share)
+        # Counts only grow, so a period with too few posts has never had an alert to withdraw.
+        judged = trends.negative_periods(totals.where(F.col("n_posts") >= min_posts), min_posts, min_share)
         _alert_table(output, writer_name(spark, checkpoint)).upsert(judged, batch_id, removed=~F.col("alert"))
 
     return for_each_batch(posts, update, checkpoint, trigger, columns=["topic", "timestamp", label_source(scorer)])

@@ -30,7 +30,8 @@ def moment(seconds):
     return datetime.fromtimestamp(seconds, UTC)
 
 
-def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path):
+def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("postpulse.sources.keyed._MAX_UNFOLDED_ROWS", 20_000)
     table, one_post = minute_table(tmp_path), frame(spark, [(3_000, 1)], MINUTES)
     table.add(spark.range(40 * 1_440).selectExpr("id AS minute", "1L AS n"), 0)
     others = {file: file.read_bytes() for file in data_files(tmp_path) if not file.parent.name.startswith("range=2_")}
