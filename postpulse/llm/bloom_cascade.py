@@ -45,7 +45,8 @@ class BloomFilter:
         bits = keys.select(F.explode(F.array(*_bits(F.col("key"), n_words, n_hashes, salt))).alias("bit"))
         set_bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int")))
         words = [0] * n_words
-        for index, word in bits.groupBy(F.shiftright("bit", 6)).agg(set_bits).toLocalIterator(prefetchPartitions=True):
+        # At most `n_words` rows. A lazy iterator would still be reading when the workspace releases the shuffle.
+        for index, word in bits.groupBy(F.shiftright("bit", 6)).agg(set_bits).collect():
             words[index] = word
         return cls(tuple(words), n_hashes, salt)
 
