@@ -63,6 +63,7 @@ _LIVE_COUNTS = {
     "closed-minutes": (live_counts.start_closed_buckets, live_counts.read_closed_buckets),
     "topic-kpis": (live_windows.start_topic_kpis, live_windows.read_topic_kpis),
 }
+_LIVE_SERIES = ("volume", "positive-share")
 
 _PARQUET_LOGS = {"log": MessageLog, "partitioned-log": PartitionedLog}
 
@@ -224,7 +225,10 @@ def _start_metric(
 def _show(spark: SparkSession, arguments: Arguments) -> None:
     """Print the first rows of a metric table that `live` keeps."""
     _, read = _LIVE_COUNTS[arguments.metric]
-    read(spark, arguments.table).show(arguments.rows, truncate=80)
+    span = {bound: moment for bound in ("start", "end") if (moment := getattr(arguments, bound))}
+    if span and arguments.metric not in _LIVE_SERIES:
+        raise ValueError(f"--start and --end apply only to {' and '.join(_LIVE_SERIES)}")
+    read(spark, arguments.table, **span).show(arguments.rows, truncate=80)
 
 
 def _topic_shares(spark: SparkSession, arguments: Arguments) -> None:
@@ -367,6 +371,7 @@ def build_parser() -> argparse.ArgumentParser:
     window = _option("--window", type=_window_size, default=WINDOW_POSTS, help="newest posts to use, or 'all'")
     metric = _option("metric", choices=_LIVE_COUNTS)
     rows = _option("--rows", type=int, default=20, help="rows to print")
+    span = [_option(name, type=_moment, help="of a series: ISO time, UTC by default") for name in ("--start", "--end")]
     scorer, at_once, paced = _scorer_options(), _pace_options(0), _pace_options(live_windows.REFRESH_SECONDS)
 
     publish = command(_publish, optional_checkpoint, at_once)
@@ -380,10 +385,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_dashboard, store, output, window)
     export_dashboard = command(_export_dashboard, output, window)
     export_dashboard.add_argument("--export", type=ExportedStore, required=True, help="Parquet table with store_id")
-    panel = command(_panel, table, rows)
+    panel = command(_panel, table, rows, *span)
     panel.add_argument("name", choices=[*PANELS, "history"])
-    for bound in ("--start", "--end"):
-        panel.add_argument(bound, type=_moment, help="of a series: ISO time, UTC by default")
     live_dashboard = command(_live_dashboard, store, output, checkpoint, paced)
     live_dashboard.add_argument("--window", type=int, default=WINDOW_POSTS, help="newest posts to use")
     command(_live_feed, source, output, checkpoint, scorer, paced)
@@ -394,7 +397,7 @@ def build_parser() -> argparse.ArgumentParser:
     posts_from.add_argument("--store", type=ParquetStore, help="the store's folder")
     posts_from.add_argument("--from", dest="source", type=parse_channel, help=_CHANNEL_HELP)
     command(_replay, metric, folder_store, output, wait).add_argument("--batches", type=int, default=REPLAY_BATCHES)
-    command(_show, metric, table, rows)
+    command(_show, metric, table, rows, *span)
 
     command(_topic_shares, source, store, checkpoint, output, window, scorer)
     command(_backfill, source, output, scorer)

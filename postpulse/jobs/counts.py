@@ -5,12 +5,13 @@ counts a post twice nor subtracts one twice.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.times import utc_day
+from postpulse.functions.times import DAY, utc_day
+from postpulse.sources.changes import Changes, next_step
 from postpulse.sources.keyed import CountTable
 from postpulse.sources.snapshots import DAILY_COUNTS, Snapshot
 
@@ -18,40 +19,40 @@ logger = logging.getLogger(__name__)
 
 DAILY_KEY = ("day", "topic", "sentiment")
 
-_TOPIC_KEY = ("topic", "sentiment")
-_NOTHING_COUNTED = {"reach": None, "revision": 0}
-
 
 def _daily_table(path: str) -> CountTable:
     return CountTable(path, DAILY_COUNTS, DAILY_KEY, F.unix_date("day"))
 
 
-def _topic_table(path: str) -> CountTable:
-    return CountTable(path, "topic STRING, sentiment STRING, n_posts BIGINT", _TOPIC_KEY)
-
-
-def as_counts(posts: DataFrame, n_posts: int = 1) -> DataFrame:
-    """Each post as `COUNT_CORRECTIONS` has it: what it adds to the count of its UTC day, topic and label."""
-    weight = F.lit(n_posts).cast("long").alias("n_posts")
-    return posts.select("ingest_seq", utc_day().alias("day"), "topic", "sentiment", weight)
+def as_counts(posts: DataFrame) -> DataFrame:
+    """Each post as a row of `DAILY_COUNTS`: 1 for its UTC day, topic and label."""
+    return posts.select(utc_day().alias("day"), "topic", "sentiment", F.lit(1).cast("long").alias("n_posts"))
 
 
 def summed(counts: DataFrame, key: Sequence[str] = DAILY_KEY) -> DataFrame:
     return counts.groupBy(*key).agg(F.sum("n_posts").alias("n_posts"))
 
 
+def update_counts(snapshot: Snapshot, table: CountTable, count: Callable[[DataFrame], DataFrame]) -> bool:
+    """Bring any table of counts up to date with new, erased and relabelled posts. False if it already was.
+
+    `count` gives the table's rows for some posts, of which it may read `topic`, `timestamp` and `sentiment`.
+    Posts that expire stay counted. Those that expired before the table saw them never count.
+    """
+    if changes := Changes(snapshot, table):
+        table.add(_increments(changes, table, count), changes.version, changes.progress)
+    return bool(changes)
+
+
 def update_daily_counts(stored: Snapshot | DataFrame, table: str) -> int | None:
     """Bring the counts by day, topic and label up to date with a store. Returns the `ingest_seq` reached.
 
-    Given a snapshot, the table also follows erasure and relabelling. Posts that expire stay counted, and a new table
-    starts from the counts of those that have. An existing one misses a post that arrives and expires between two runs.
+    Given a snapshot, the table also follows erasure and relabelling, and counts every expired post: also one that
+    expired before the table began, or that arrived and expired between two runs.
     """
-    counts = _daily_table(table)
-    version, changes, progress = _changes(counts, stored)
-    if changes is not None:
-        counts.add(summed(changes), version, progress)
-        logger.info("daily counts now cover the store up to ingest_seq %s", progress["reach"])
-    return progress["reach"]
+    reach = (_follow_store if isinstance(stored, Snapshot) else _follow_posts)(stored, _daily_table(table))
+    logger.info("daily counts cover the store up to ingest_seq %s", reach)
+    return reach
 
 
 def read_daily_counts(spark: SparkSession, table: str, with_unplaced: bool = False) -> DataFrame:
@@ -60,43 +61,45 @@ def read_daily_counts(spark: SparkSession, table: str, with_unplaced: bool = Fal
     return counts if with_unplaced else counts.dropna(subset=["day", "topic"])
 
 
-def update_topic_counts(stored: Snapshot | DataFrame, table: str) -> None:
-    """As `update_daily_counts`, by topic and label alone, for the posts that have a topic and a valid time."""
-    counts = _topic_table(table)
-    version, changes, progress = _changes(counts, stored)
-    if changes is not None:
-        counts.add(summed(changes.dropna(subset=["day", "topic"]), _TOPIC_KEY), version, progress)
+def _by_day(posts: DataFrame) -> DataFrame:
+    return summed(as_counts(posts))
+
+
+def _increments(changes: Changes, table: CountTable, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    arrived, corrections = count(changes.arrivals()), changes.corrections()
+    if corrections is None:
+        return arrived
+    restated, withdrawn = (count(corrections.where(F.col("n_posts") == sign)) for sign in (1, -1))
+    return table.difference(arrived.unionByName(restated), withdrawn)
 
 
-def read_topic_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The table that `update_topic_counts` keeps."""
-    return _topic_table(table).read(spark)
+def _follow_store(snapshot: Snapshot, table: CountTable) -> int | None:
+    if changes := Changes(snapshot, table):
+        increments = _increments(changes, table, _by_day)
+        if changes.may_hide_expired_posts():
+            increments = _with_expired_days_restated(increments, snapshot, table)
+        table.add(increments, changes.version, changes.progress)
+    return changes.until.reach
 
 
-def _changes(table: CountTable, stored: Snapshot | DataFrame) -> tuple[int, DataFrame | None, dict]:
-    """The table's next version, what that must add if anything, and how far it will then have counted."""
-    is_snapshot = isinstance(stored, Snapshot)
-    version, counted = table.progress(stored.spark if is_snapshot else stored.sparkSession)
-    counted = counted or _NOTHING_COUNTED
-    changes, progress = (_in_snapshot if is_snapshot else _in_posts)(stored, **counted)
-    return 0 if version is None else version + 1, None if progress == counted else changes, progress
+def _with_expired_days_restated(increments: DataFrame, snapshot: Snapshot, table: CountTable) -> DataFrame:
+    """Up to the cutoff's day, let the increments be the store's totals less what the table holds.
+
+    The counts of expired posts do not say which of them the table has seen. But few posts of those days are left,
+    so their totals cost only those counts and the folders that reach back so far.
+    """
+    first_whole_day = int(snapshot.expired_before // DAY) + 1
+    is_old = F.coalesce(F.unix_date("day") < first_whole_day, F.lit(False))
+    remaining = as_counts(snapshot.read_folders(snapshot.folders_before(first_whole_day * DAY)))
+    totals = snapshot.expired().unionByName(remaining.where(is_old))
+    return table.difference(increments.where(~is_old).unionByName(totals), table.read(snapshot.spark).where(is_old))
 
 
-def _in_snapshot(snapshot: Snapshot, reach: int | None, revision: int) -> tuple[DataFrame, dict]:
-    new_reach = snapshot.receipt.reach
-    if snapshot.revision < revision or (reach is not None and (new_reach is None or new_reach < reach)):
-        raise ValueError("the table has counted more than this store holds; does it belong to another store?")
-    changes = as_counts(snapshot.arrivals(reach, new_reach))
+def _follow_posts(posts: DataFrame, table: CountTable) -> int | None:
+    version, since = next_step(posts.sparkSession, table)
+    fresh = posts if since.reach is None else posts.where(F.col("ingest_seq") > since.reach)
+    (reach,) = fresh.agg(F.max("ingest_seq")).first()
     if reach is None:
-        changes = changes.unionByName(snapshot.expired(), allowMissingColumns=True)
-    else:
-        # Later posts are read as they are now, so they need no correction.
-        changes = changes.unionByName(snapshot.corrections(revision).where(F.col("ingest_seq") <= reach))
-    return changes, {"reach": new_reach, "revision": snapshot.revision}
-
-
-def _in_posts(posts: DataFrame, reach: int | None, revision: int) -> tuple[DataFrame, dict]:
-    fresh = posts if reach is None else posts.where(F.col("ingest_seq") > reach)
-    (newest,) = fresh.agg(F.max("ingest_seq")).first()
-    changes = as_counts(fresh.where(F.col("ingest_seq") <= F.lit(newest)))
-    return changes, {"reach": reach if newest is None else newest, "revision": revision}
+        return since.reach
+    table.add(_by_day(fresh.where(F.col("ingest_seq") <= reach)), version, since._replace(reach=reach)._asdict())
+    return reach

@@ -20,6 +20,7 @@ from postpulse.operators.scoring import Scorer
 from postpulse.operators.series import side_by_side
 from postpulse.schema import LOG_PLACE, SENT_POST, TRACED_POST, conformed
 from postpulse.session import scratch_tables
+from postpulse.sources.changes import as_corrections
 from postpulse.sources.channels import MessageSource, log_name, traced
 from postpulse.sources.snapshots import folders_holding
 from postpulse.sources.stores import ParquetStore
@@ -71,7 +72,7 @@ def erase_authors(requests: DataFrame, log: MessageSource, store: ParquetStore,
         if n_erased:
             folders = folders_holding(erased)
             kept = snapshot.read_folders(folders).join(erased.select("ingest_seq"), "ingest_seq", "left_anti")
-            store.revise(snapshot, folders, kept, corrections=as_counts(erased, -1))
+            store.revise(snapshot, folders, kept, corrections=as_corrections(erased, -1))
     logger.info("erased %d posts from %s", n_erased, store.path)
     if counts is not None:
         update_daily_counts(store.snapshot(spark), counts)

@@ -18,6 +18,7 @@ from postpulse.operators.scoring import Scorer
 from postpulse.operators.series import side_by_side
 from postpulse.schema import STORED_POST, TRACED_POST
 from postpulse.session import scratch_tables
+from postpulse.sources.changes import as_corrections
 from postpulse.sources.snapshots import BATCH, folders_holding
 from postpulse.sources.stores import FILE_BYTES, ParquetStore
 from postpulse.sources.tables import read_result, spread
@@ -50,7 +51,7 @@ def expire(spark: SparkSession, store: ParquetStore, cutoff: datetime) -> None:
     if cutoff.tzinfo is None:
         raise ValueError("the cutoff needs a time zone")
     snapshot, seconds = store.snapshot(spark), cutoff.timestamp()
-    if folders := [part.folder for part in snapshot.parts if part.earliest is not None and part.earliest < seconds]:
+    if folders := snapshot.folders_before(seconds):
         posts, is_old = snapshot.read_folders(folders), is_older_than(seconds)
         expired = summed(as_counts(posts.where(is_old)))
         store.revise(snapshot, folders, posts.where(~is_old), expired=expired, expired_before=seconds)
@@ -82,8 +83,8 @@ def relabel(spark: SparkSession, store: ParquetStore, scorer: Scorer) -> int:
                 "sentiment": F.coalesce("new_label", "sentiment"),
             }
             posts = snapshot.read_folders(folders).join(new_labels, "ingest_seq", "left").withColumns(labels)
-            withdrawn = as_counts(changed.withColumn("sentiment", F.col("stored_label")), -1)
-            store.revise(snapshot, folders, posts, corrections=withdrawn.union(as_counts(changed)))
+            withdrawn = as_corrections(changed.withColumn("sentiment", F.col("stored_label")), -1)
+            store.revise(snapshot, folders, posts, corrections=withdrawn.union(as_corrections(changed, 1)))
     logger.info("relabelled %d posts", n_changed)
     return n_changed
 

@@ -5,7 +5,6 @@ from postpulse.plans.inputs_sql import (
     LABELLED_MESSAGES,
     LABELLED_WINDOW,
     SENDABLE_POSTS,
-    TIMED_POSTS,
     VALID_TIME,
     bucket,
     count_of,
@@ -29,12 +28,27 @@ FROM ({scored("FROM outgoing_posts")}) WHERE text IS NOT NULL AND topic IS NOT N
 
 MESSAGE_FEED = feed(LABELLED_WINDOW)
 
-TOPIC_WINDOW_KPIS = f"""
-SELECT topic, max(ingest_seq) AS newest_seq, count(sentiment) AS n_posts, {label_percentages()}
-FROM (SELECT topic, ingest_seq, CASE WHEN {VALID_TIME} THEN sentiment END AS sentiment FROM stored_posts
-      WHERE topic IS NOT NULL QUALIFY row_number() OVER (PARTITION BY topic ORDER BY ingest_seq DESC) <= 2000)
-GROUP BY topic
-"""
+
+def topic_window_kpis(posts: str) -> str:
+    return f"""
+    SELECT topic, max(ingest_seq) AS newest_seq, count(sentiment) AS n_posts, {label_percentages()}
+    FROM (SELECT topic, ingest_seq, CASE WHEN {VALID_TIME} THEN sentiment END AS sentiment FROM ({posts})
+          WHERE topic IS NOT NULL QUALIFY row_number() OVER (PARTITION BY topic ORDER BY ingest_seq DESC) <= 2000)
+    GROUP BY topic
+    """
+
+
+def negative_alerts(posts: str) -> str:
+    return f"""
+    SELECT topic, make_timestamp(start * 1000000) AS datetime, count(*) AS n_posts,
+           {count_of("NEGATIF")} / count(*) * 100 AS neg_pct
+    FROM (SELECT topic, sentiment, {bucket(900)} - unnest([0, 900, 1800, 2700]) AS start
+          FROM ({posts}) WHERE {VALID_TIME})
+    WHERE topic IS NOT NULL GROUP BY topic, start HAVING count(*) >= 5 AND 3 * {count_of("NEGATIF")} >= 2 * count(*)
+    """
+
+
+TOPIC_WINDOW_KPIS = topic_window_kpis("FROM stored_posts")
 
 _UNLABELLED_MESSAGES = f"SELECT timestamp, '' AS sentiment FROM ({DECODED_POSTS})"
 
@@ -44,9 +58,4 @@ MESSAGE_POSITIVE_SHARE = f"SELECT datetime, n_posts, pos_pct FROM ({gap_free_ser
 
 MESSAGE_TOPIC_MATRIX = topic_matrix(LABELLED_MESSAGES)
 
-NEGATIVE_ALERTS = f"""
-SELECT topic, make_timestamp(start * 1000000) AS datetime, count(*) AS n_posts,
-       {count_of("NEGATIF")} / count(*) * 100 AS neg_pct
-FROM (SELECT topic, sentiment, {bucket(900)} - unnest([0, 900, 1800, 2700]) AS start FROM ({TIMED_POSTS}))
-WHERE topic IS NOT NULL GROUP BY topic, start HAVING count(*) >= 5 AND 3 * {count_of("NEGATIF")} >= 2 * count(*)
-"""
+NEGATIVE_ALERTS = negative_alerts("FROM stored_posts")

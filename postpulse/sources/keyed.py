@@ -1,6 +1,7 @@
 """Parquet tables that take changes by key, at a cost that does not grow with their history."""
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -15,6 +16,7 @@ from postpulse.sources.tables import overwriting
 _CHANGES = "changes"
 _FOLDED = "folded"
 _NOTE = "_note.json"
+_NO_RANGE = "none"
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
 
 _HASH_RANGES = 64
@@ -46,16 +48,16 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key, self._writer, self._fold_every = list(key), writer, fold_every
         key_range = F.pmod(F.xxhash64(*key), F.lit(_HASH_RANGES)) if key_range is None else key_range
-        self._range = F.coalesce(key_range.cast("string"), F.lit("none"))
+        self._range = F.coalesce(key_range.cast("string"), F.lit(_NO_RANGE))
         self._slots = Slots(path, 2 * fold_every + 1, "rows")
 
     def latest_version(self, spark: SparkSession) -> int | None:
         """The number of the newest complete version; None for a new table."""
-        return self.progress(spark)[0]
+        return max((version.number for version in self._slots.versions(spark)), default=None)
 
     def progress(self, spark: SparkSession) -> tuple[int | None, Any]:
-        """The newest version's number, and the `progress` that was saved with it."""
-        versions = self._slots.versions(spark)
+        """For the table's writer: the newest version's number, and the `progress` that was saved with it."""
+        versions = self._own_versions(spark)
         return (versions[0].number, self._note(spark, versions[0])["progress"]) if versions else (None, None)
 
     def read(self, spark: SparkSession, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
@@ -68,6 +70,13 @@ class KeyedTable:
             rows = rows.join(keys, self._key, "left_semi")
         return self._visible(self._combined(rows) if len(unfolded) + bool(turns) > 1 else rows)
 
+    def read_ranges(self, spark: SparkSession, ranges: range) -> DataFrame:
+        """The rows whose `key_range` lies in `ranges`. No other range's folder is opened."""
+        unfolded, turns = self._in_force(spark, self._slots.versions(spark), None)
+        turns = {name: turn for name, turn in turns.items() if name != _NO_RANGE and int(name) in ranges}
+        is_wanted = self._range.try_cast("long").between(ranges.start, ranges.stop - 1)
+        return self._visible(self._combined(self._rows_of(spark, unfolded, turns).where(is_wanted)))
+
     def changes(self, spark: SparkSession) -> DataFrame:
         """The rows that the newest version brought."""
         return self._visible(self._rows_of(spark, self._slots.versions(spark)[:1], {}))
@@ -75,9 +84,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, version: int, removed: Column | None = None, progress: Any = None) -> None:
         """Put `changes`, one row per key, into the table. Where `removed` holds, take the key out instead."""
         spark = changes.sparkSession
-        versions = self._slots.versions(spark)
-        if versions and (versions[0].number > version or self._note(spark, versions[0])["writer"] != self._writer):
-            raise RuntimeError(f"{self.path} was written by a job with another checkpoint; give this one its own table")
+        versions = self._own_versions(spark, up_to=version)
         if versions and versions[0].number == version:
             return
         unfolded, turns = self._in_force(spark, versions, None)
@@ -95,6 +102,12 @@ class KeyedTable:
         files.write_text(spark, f"{self._folder(new)}/{_NOTE}", json.dumps(note))
         self._slots.mark(spark, new)
 
+    def _own_versions(self, spark: SparkSession, up_to: float = math.inf) -> list[Version]:
+        versions = self._slots.versions(spark)
+        if versions and (versions[0].number > up_to or self._note(spark, versions[0])["writer"] != self._writer):
+            raise RuntimeError(f"{self.path} was written by a job with another checkpoint; give this one its own table")
+        return versions
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
@@ -149,6 +162,12 @@ class CountTable(KeyedTable):
         """Add `counts`, one row per key. They may be negative, and a key whose counts are all 0 leaves the table."""
         self.upsert(counts, version, self._is_zero(), progress)
 
+    def difference(self, gained: DataFrame, lost: DataFrame) -> DataFrame:
+        """The counts `gained` less those `lost`, in one row for each key that they change."""
+        negated = lost.select(*self._key, *((-F.col(name)).alias(name) for name in self._counts()))
+        sums = (F.sum(name).alias(name) for name in self._counts())
+        return gained.unionByName(negated).groupBy(*self._key).agg(*sums).where(~self._is_zero())
+
     def _counts(self) -> list[str]:
         return [name for name in self._schema.fieldNames() if name not in self._key]
 

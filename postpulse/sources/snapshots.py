@@ -36,7 +36,7 @@ BATCH_RECEIPT = "_receipt.json"
 NOTES, EXPIRED, CORRECTIONS = "notes", "expired", "corrections"
 
 DAILY_COUNTS = "day DATE, topic STRING, sentiment STRING, n_posts BIGINT"
-COUNT_CORRECTIONS = f"ingest_seq BIGINT, {DAILY_COUNTS}"
+COUNT_CORRECTIONS = "ingest_seq BIGINT, topic STRING, timestamp DOUBLE, sentiment STRING, n_posts BIGINT"
 
 _FIRST_FOLDERS = 4
 
@@ -181,11 +181,20 @@ class Snapshot:
 
     def expired(self) -> DataFrame:
         """The `DAILY_COUNTS` of the posts that have expired. A key has a row for each run that expired some."""
-        return self._side_tables(EXPIRED, DAILY_COUNTS, 0)
+        return self.read_folders(self.side_folders(EXPIRED, 0), DAILY_COUNTS)
 
     def corrections(self, after_revision: int) -> DataFrame:
         """`COUNT_CORRECTIONS` of later revisions: -1 for each post erased, and -1 and 1 for each relabelled."""
-        return self._side_tables(CORRECTIONS, COUNT_CORRECTIONS, after_revision)
+        return self.read_folders(self.side_folders(CORRECTIONS, after_revision), COUNT_CORRECTIONS)
+
+    def side_folders(self, name: str, after_revision: int) -> list[str]:
+        """The `EXPIRED` or `CORRECTIONS` tables that later revisions have written."""
+        folders = (f"{REVISION}{number}/{name}" for number in self._revisions if number > after_revision)
+        return [folder for folder in folders if files.exists(self.spark, f"{self._path}/{folder}")]
+
+    def folders_before(self, seconds: float) -> list[str]:
+        """The folders in force that hold a post with a valid time before this one."""
+        return [part.folder for part in self.parts if part.earliest is not None and part.earliest < seconds]
 
     def superseded_folders(self) -> list[str]:
         """The folders that no reader, writer or follower that starts from now on needs."""
@@ -229,10 +238,6 @@ class Snapshot:
         if with_revised:
             yield from ((part.folder, part.reach) for part in reversed(self._revised_parts))
 
-    def _side_tables(self, name: str, schema: str, after_revision: int) -> DataFrame:
-        folders = (f"{REVISION}{number}/{name}" for number in self._revisions if number > after_revision)
-        return self.read_folders((path for path in folders if files.exists(self.spark, f"{self._path}/{path}")), schema)
-
     def _read_plain_table(self, schema: StructType) -> DataFrame:
         """Of the columns of `STORED_POST` only `timestamp` may be absent, and it may be stored as text."""
         try:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.ratios import COUNT_COLUMNS, label_percentages
 from postpulse.functions.times import is_valid_time
-from postpulse.jobs.counts import read_topic_counts, update_topic_counts
+from postpulse.jobs.counts import read_daily_counts, summed, update_daily_counts
 from postpulse.jobs.dashboard import new_refresh, publish_window, read_panels, write_panels
 from postpulse.operators.arrival import has_one_sequence, with_ingest_seq
 from postpulse.operators.dashboard import PANELS
@@ -21,10 +21,13 @@ from postpulse.operators.ordering import top_per_group
 from postpulse.operators.recent import FEED_POSTS, WINDOW_POSTS, latest_posts, newest
 from postpulse.operators.scoring import Scorer, label_source
 from postpulse.schema import NEGATIVE, NEUTRAL, POSITIVE
+from postpulse.session import scratch_tables
+from postpulse.sources.changes import Changes
 from postpulse.sources.keyed import KeyedTable
-from postpulse.sources.stores import ParquetStore, PostStream
+from postpulse.sources.snapshots import Snapshot
+from postpulse.sources.stores import Arrivals, ParquetStore, PostStream
 from postpulse.sources.tables import overwriting, replace_table
-from postpulse.streaming.running import Trigger, every, for_each_batch, writer_name
+from postpulse.streaming.running import Trigger, every, for_each_batch, for_each_snapshot, writer_name
 
 REFRESH_SECONDS = 3
 
@@ -72,12 +75,13 @@ def start_store_dashboard(
     """Whenever the store changes, publish a whole refresh under `output` and bring its history counts up to date.
 
     The job may start or resume at any time, and counts every post once, in whichever folder it lies by then. Both the
-    window and the counts follow erasure and relabelling. Only the first run reads the whole store.
+    window and the counts follow erasure and relabelling, and the counts include all expired posts. Only the first run
+    reads the whole store.
     """
 
     def refresh(notices: DataFrame, batch_id: int) -> None:
         snapshot = store.snapshot(notices.sparkSession)
-        update_topic_counts(snapshot, f"{output}/history")
+        update_daily_counts(snapshot, f"{output}/history")
         publish_window(snapshot.newest(n), output)
 
     return for_each_batch(store.notices(spark), refresh, checkpoint, trigger)
@@ -85,7 +89,7 @@ def start_store_dashboard(
 
 def read_history(spark: SparkSession, output: str) -> DataFrame:
     """The `n_posts` by topic and label that `start_store_dashboard` keeps, over all posts with a valid time."""
-    return read_topic_counts(spark, f"{output}/history")
+    return summed(read_daily_counts(spark, f"{output}/history"), ["topic", "sentiment"])
 
 
 def start_feed(
@@ -134,19 +138,24 @@ def start_topic_kpis(
     """Keep each topic's tiles current over its own newest `n` posts. Only topics with new posts are redone.
 
     A topic's row holds its window beside its tiles, so the two are always saved together. Posts
-    without labels get them from `scorer`.
+    without labels get them from `scorer`. Given a folder store and no scorer, a window with an erased
+    or relabelled post is filled again from the store, and a topic that has no posts left goes.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch, table = drop_null_topic(batch), _topic_kpi_table(output, writer_name(batch.sparkSession, checkpoint))
-        counted_as = F.when(is_valid_time(), F.col("sentiment")).alias("counted_as")
-        labelled = (scorer.label(batch) if scorer else batch).select("topic", "ingest_seq", counted_as)
+        labelled = _as_window_posts(scorer.label(batch) if scorer else batch)
         windows = table.read(batch.sparkSession, before=batch_id, keys=batch.select("topic").distinct())
         table.upsert(_with_topic_kpis(_advance_topic_windows(labelled, windows, n)), batch_id)
 
+    def follow(snapshot: Snapshot) -> None:
+        _follow_topic_windows(snapshot, _topic_kpi_table(output, writer_name(snapshot.spark, checkpoint)), n)
+
     columns = ["topic", "ingest_seq", "timestamp", label_source(scorer)]
     # Lets Spark cut each topic to n posts before the shuffle, which by default it does up to 1,000 only.
     early_cut = {"spark.sql.optimizer.windowGroupLimitThreshold": str(n)}
+    if isinstance(posts, Arrivals) and scorer is None:
+        return for_each_snapshot(posts, follow, checkpoint, trigger, early_cut)
     return for_each_batch(posts, refresh, checkpoint, trigger, early_cut, columns)
 
 
@@ -155,11 +164,40 @@ def read_topic_kpis(spark: SparkSession, output: str) -> DataFrame:
     return _topic_kpi_table(output).read(spark).drop("posts")
 
 
+def _as_window_posts(posts: DataFrame) -> DataFrame:
+    counted_as = F.when(is_valid_time(), F.col("sentiment")).alias("counted_as")
+    return drop_null_topic(posts).select("topic", "ingest_seq", counted_as)
+
+
+def _follow_topic_windows(snapshot: Snapshot, table: KeyedTable, n: int) -> None:
+    """Take a store's changes into the windows. Older posts are read only if a corrected one lies in a window."""
+    if not (changes := Changes(snapshot, table)):
+        return
+    arrived, corrections = _as_window_posts(changes.arrivals()), changes.corrections()
+    windows = _advance_topic_windows(arrived, table.read(snapshot.spark, keys=arrived.select("topic").distinct()), n)
+    with scratch_tables(snapshot.spark) as save:
+        if corrections is not None and not (stale := save(_stale_topics(table, corrections))).isEmpty():
+            # The topics are picked after the cut to n posts, since a join before it would shuffle the whole store.
+            refilled = _topic_windows(_as_window_posts(snapshot.read()), n)
+            windows = windows.join(stale, "topic", "left_anti").unionByName(stale.join(refilled, "topic", "left"))
+        table.upsert(_with_topic_kpis(windows), changes.version, F.col("posts").isNull(), changes.progress)
+
+
+def _stale_topics(table: KeyedTable, corrections: DataFrame) -> DataFrame:
+    """Each `topic` whose window reaches back to a corrected post."""
+    corrected = drop_null_topic(corrections).groupBy("topic").agg(F.max("ingest_seq").alias("last_corrected"))
+    windows = table.read(corrections.sparkSession, keys=corrected.select("topic")).join(corrected, "topic")
+    return windows.where(F.array_min("posts.ingest_seq") <= F.col("last_corrected")).select("topic")
+
+
+def _topic_windows(posts: DataFrame, n: int) -> DataFrame:
+    newest_posts = top_per_group(posts, "topic", [F.desc("ingest_seq")], n)
+    return newest_posts.groupBy("topic").agg(F.collect_list(F.struct("ingest_seq", "counted_as")).alias("posts"))
+
+
 def _advance_topic_windows(batch: DataFrame, windows: DataFrame, n: int) -> DataFrame:
     """The new window, as an array of at most `n` posts, of each topic in the batch."""
-    kept = windows.select("topic", F.inline("posts"))
-    newest_posts = top_per_group(batch.unionByName(kept), "topic", [F.desc("ingest_seq")], n)
-    return newest_posts.groupBy("topic").agg(F.collect_list(F.struct("ingest_seq", "counted_as")).alias("posts"))
+    return _topic_windows(batch.unionByName(windows.select("topic", F.inline("posts"))), n)
 
 
 def _with_topic_kpis(windows: DataFrame) -> DataFrame:

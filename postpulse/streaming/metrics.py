@@ -5,9 +5,13 @@ so a replayed batch counts once. Series are kept by day, and a batch never opens
 touch. A table belongs to the checkpoint that began it. Except for `start_closed_buckets` there is no
 watermark, and a post counts however late it is. A job that needs labels takes labelled posts, or any
 `scorer` to give them.
+
+Given a folder store and no scorer, the series, the matrix and the alerts also follow erasure and relabelling:
+they take back what the store's corrections withdraw, and read no older post again.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from fractions import Fraction
 from functools import partial
 
@@ -16,15 +20,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.times import DAY, MAX_SECONDS, MICROS_PER_SECOND, MINUTE
+from postpulse.jobs.counts import update_counts
 from postpulse.operators import series, trends
 from postpulse.operators.metrics import topic_sentiment_matrix
 from postpulse.operators.recent import drop_invalid_time
 from postpulse.operators.scoring import Scorer, label_source
 from postpulse.sources import files
 from postpulse.sources.keyed import CountTable, KeyedTable
+from postpulse.sources.snapshots import Snapshot
 from postpulse.sources.stores import Arrivals, PostStream
 from postpulse.sources.tables import read_result, stream_files
-from postpulse.streaming.running import UNTIL_CAUGHT_UP, WITHOUT_PAUSE, Trigger, for_each_batch, start, writer_name
+from postpulse.streaming.running import (
+    UNTIL_CAUGHT_UP,
+    WITHOUT_PAUSE,
+    Trigger,
+    for_each_batch,
+    for_each_snapshot,
+    start,
+    writer_name,
+)
 
 VOLUME_SCHEMA = "datetime TIMESTAMP, n_posts BIGINT"
 WAIT_SECONDS = 10 * MINUTE
@@ -72,6 +86,32 @@ def _adding_to(
     return add
 
 
+def _start_counting(
+    posts: PostStream,
+    table: Callable[[str], CountTable],
+    count: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+    trigger: Trigger,
+    columns: list[str],
+    scorer: Scorer | None = None,
+) -> StreamingQuery:
+    def follow(snapshot: Snapshot) -> None:
+        own_table = table(writer_name(snapshot.spark, checkpoint))
+        update_counts(snapshot, own_table, lambda changed: count(drop_invalid_time(changed)))
+
+    if isinstance(posts, Arrivals) and scorer is None:
+        return for_each_snapshot(posts, follow, checkpoint, trigger)
+    return for_each_batch(posts, _adding_to(table, checkpoint, count, scorer), checkpoint, trigger, columns=columns)
+
+
+def _read_series(
+    spark: SparkSession, table: CountTable, width: int, start: datetime | None, end: datetime | None
+) -> DataFrame:
+    first, last = start.timestamp() if start else -MAX_SECONDS - width, end.timestamp() if end else MAX_SECONDS
+    days = range(int(first // DAY), int(last // DAY) + 1)
+    return series.fill_gaps(table.read_ranges(spark, days), width, start=start, end=end)
+
+
 def start_volume(
     posts: PostStream,
     output: str,
@@ -81,13 +121,23 @@ def start_volume(
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
     """Keep the number of posts per bucket current. The posts need no label."""
-    add = _adding_to(partial(_volume_table, output), checkpoint, partial(series.volume_counts, width=width))
-    return for_each_batch(posts, add, checkpoint, trigger, columns=["timestamp"])
+    count = partial(series.volume_counts, width=width)
+    return _start_counting(posts, partial(_volume_table, output), count, checkpoint, trigger, ["timestamp"])
+
 
+def read_volume(
+    spark: SparkSession,
+    output: str,
+    width: int = series.VOLUME_WIDTH,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The gap-free series that `start_volume` keeps.
 
-def read_volume(spark: SparkSession, output: str, width: int = series.VOLUME_WIDTH) -> DataFrame:
-    """The gap-free series that `start_volume` keeps."""
-    return series.fill_gaps(_volume_table(output).read(spark), width)
+    Given a `start` or an `end`, only the days of that span are opened, and the series runs from its first to its last
+    bucket with posts.
+    """
+    return _read_series(spark, _volume_table(output), width, start, end)
 
 
 def start_positive_share(
@@ -100,21 +150,27 @@ def start_positive_share(
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
     """Keep the number of posts and of positive posts per bucket current."""
-    add = _adding_to(partial(_positive_table, output), checkpoint, partial(series.positive_counts, width=width), scorer)
-    return for_each_batch(posts, add, checkpoint, trigger, columns=["timestamp", label_source(scorer)])
+    count, columns = partial(series.positive_counts, width=width), ["timestamp", label_source(scorer)]
+    return _start_counting(posts, partial(_positive_table, output), count, checkpoint, trigger, columns, scorer)
 
 
-def read_positive_share(spark: SparkSession, output: str, width: int = series.SHARE_WIDTH) -> DataFrame:
-    """The gap-free series that `start_positive_share` keeps, with `pos_pct`."""
-    return series.with_positive_share(series.fill_gaps(_positive_table(output).read(spark), width))
+def read_positive_share(
+    spark: SparkSession,
+    output: str,
+    width: int = series.SHARE_WIDTH,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The gap-free series that `start_positive_share` keeps, with `pos_pct`. A span is read as in `read_volume`."""
+    return series.with_positive_share(_read_series(spark, _positive_table(output), width, start, end))
 
 
 def start_topic_matrix(
     posts: PostStream, output: str, checkpoint: str, *, scorer: Scorer | None = None, trigger: Trigger = WITHOUT_PAUSE
 ) -> StreamingQuery:
     """Keep the topic by label counts of the posts with a valid time current."""
-    add = _adding_to(partial(_matrix_table, output), checkpoint, topic_sentiment_matrix, scorer)
-    return for_each_batch(posts, add, checkpoint, trigger, columns=["topic", "timestamp", label_source(scorer)])
+    table, columns = partial(_matrix_table, output), ["topic", "timestamp", label_source(scorer)]
+    return _start_counting(posts, table, topic_sentiment_matrix, checkpoint, trigger, columns, scorer)
 
 
 def read_topic_matrix(spark: SparkSession, output: str) -> DataFrame:
@@ -132,18 +188,37 @@ def start_negative_alerts(
     min_share: Fraction = trends.ALERT_NEGATIVE_SHARE,
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
-    """Keep a table of the topics and hours that are mostly negative. Late posts raise or withdraw alerts."""
+    """Keep a table of the topics and hours that are mostly negative.
+
+    Late posts raise or withdraw alerts, and so do erasure and relabelling in a store that the job follows.
+    """
     periods = partial(_period_table, f"{checkpoint}/periods")
     add = _adding_to(periods, checkpoint, trends.period_counts, scorer)
+    follows_store = isinstance(posts, Arrivals) and scorer is None
+
+    def judge_changed_periods(spark: SparkSession) -> None:
+        changed = periods().changes(spark)
+        judged = trends.negative_periods(periods().read(spark, keys=changed.select(*_PERIOD_KEY)), min_posts, min_share)
+        if follows_store:
+            # A period with too few posts can have an alert to withdraw only if it has just lost some.
+            judged = judged.join(changed.where(F.col("n_posts") < 0).select(*_PERIOD_KEY), list(_PERIOD_KEY), "full")
+        alerts = _alert_table(output, writer_name(spark, checkpoint))
+        alerts.upsert(judged, periods().latest_version(spark), removed=~F.col("alert").eqNullSafe(True))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         add(batch, batch_id)
-        totals = periods().read(spark, keys=periods().changes(spark).select(*_PERIOD_KEY))
-        # Counts only grow, so a period with too few posts has never had an alert to withdraw.
-        judged = trends.negative_periods(totals.where(F.col("n_posts") >= min_posts), min_posts, min_share)
-        _alert_table(output, writer_name(spark, checkpoint)).upsert(judged, batch_id, removed=~F.col("alert"))
-
+        judge_changed_periods(batch.sparkSession)
+
+    def follow(snapshot: Snapshot) -> None:
+        spark = snapshot.spark
+        # A run that failed between its two tables has left periods that are counted but not judged.
+        if periods().latest_version(spark) not in (None, _alert_table(output).latest_version(spark)):
+            judge_changed_periods(spark)
+        if update_counts(snapshot, periods(writer_name(spark, checkpoint)), trends.period_counts):
+            judge_changed_periods(spark)
+
+    if follows_store:
+        return for_each_snapshot(posts, follow, checkpoint, trigger)
     return for_each_batch(posts, update, checkpoint, trigger, columns=["topic", "timestamp", label_source(scorer)])
 
 

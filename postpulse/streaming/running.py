@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postpulse.schema import require_columns
 from postpulse.sources import files
+from postpulse.sources.snapshots import Snapshot
 from postpulse.sources.stores import Arrivals, PostStream
 
 # The keyword argument of `DataStreamWriter.trigger`, as a mapping.
@@ -91,6 +92,21 @@ def for_each_batch(
     return start(stream.sparkSession, writer, checkpoint, trigger, defaults)
 
 
+def for_each_snapshot(
+    stream: Arrivals,
+    handle: Callable[[Snapshot], object],
+    checkpoint: str,
+    trigger: Trigger,
+    defaults: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Call `handle` with a snapshot whenever the store has changed, for a job whose table keeps its own position."""
+
+    def on_notice(notices: DataFrame, batch_id: int) -> None:
+        handle(stream.store.snapshot(notices.sparkSession))
+
+    return for_each_batch(stream.notices, on_notice, checkpoint, trigger, defaults)
+
+
 def _new_arrivals(spark: SparkSession, stream: Arrivals, checkpoint: str, batch_id: int) -> DataFrame:
     """The posts stored since the micro-batch before. Its reach is saved first, so that a replay gets the same posts."""
     snapshot = stream.store.snapshot(spark)

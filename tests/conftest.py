@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from postpulse.operators.scoring import LexiconScorer
 from postpulse.session import build_session
 from tests.odd_data import LEXICON, MODIFIERS, odd_tables, write_tables
+from tests.store_site import Site
 from tests.support import frame
 
 
@@ -53,3 +54,8 @@ def word_lists(spark):
 @pytest.fixture(scope="session")
 def scorer(word_lists) -> LexiconScorer:
     return LexiconScorer(*word_lists)
+
+
+@pytest.fixture
+def site(spark, scorer, tmp_path) -> Site:
+    return Site(spark, scorer, tmp_path)
