@@ -1,9 +1,9 @@
 """Quality rules that compare a document's characters and common words with those of ordinary prose.
 
-Everything here is a projection built from Spark's own functions: no shuffle and no Python on the executors.
+Judging is a projection built from Spark's own functions: no shuffle and no Python on the executors.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.corpus import carried_columns, text_or_empty, words
 from postpulse.llm.languages import CHARACTER_CLASSES, REFERENCES, LanguageReference
+from postpulse.operators.ordering import top_per_group
 from postpulse.sources.tables import spread
 
 MEASURES = (
@@ -32,6 +33,9 @@ _WINDOW = 8
 # Most of a text is in these classes, so the others are counted in what is left without them.
 _UNMARKED = CHARACTER_CLASSES["lower"] + r"\x20"
 
+# The spellings under which a common word is counted: plain or capitalised, and perhaps before a comma or full stop.
+_COMMON_WORD = r"\A(\p{L}[\p{Ll}\p{Lo}\p{Lm}\p{M}]*)[,.]?\z"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -69,8 +73,7 @@ def judge(
     """
     unknown_language = F.lit(False)
     if "lang" in docs.columns:
-        language = F.lower(F.regexp_substr(F.col("lang").cast("string"), F.lit("[A-Za-z]+")))
-        unknown_language = F.coalesce(~language.isin(list(references)), F.lit(False))
+        unknown_language = F.coalesce(~_language().isin(list(references)), F.lit(False))
     text, split = F.col("text"), F.col("words")
     rows = spread(docs).select(
         carried_columns(docs, *MEASURES).alias("row"),
@@ -123,6 +126,38 @@ def keep_good(
     return judge(wrapped, rules, references).where("kept").select("original.*")
 
 
+def fit_references(trusted: DataFrame, languages: Collection[str], n_common: int = 20) -> dict[str, LanguageReference]:
+    """References for `judge`, measured on all the `trusted` documents whose `lang` names one of `languages`.
+
+    A language's common words are its `n_common` most frequent ones, with ties going to the first in code point order.
+    Only those and one row of totals per language are fetched. Texts are read whole, repeated rows each count, and
+    other columns are ignored. Null and empty texts add nothing, and a language without a word gets no reference.
+    """
+    texts = spread(trusted.select(_language().alias("language"), text_or_empty().alias("text")))
+    texts, text = texts.where(F.col("language").isin([name.lower() for name in languages])), F.col("text")
+    spelt = texts.select("language", F.explode(words(text)).alias("spelling")).groupBy("language", "spelling").count()
+    word = F.lower(F.regexp_extract("spelling", _COMMON_WORD, 1)).alias("word")
+    counted = spelt.groupBy("language", word).agg(F.sum("count").alias("n")).where(F.col("word") != "")
+    common: dict[str, dict[str, int]] = {}
+    for row in sorted(top_per_group(counted, "language", [F.desc("n"), F.col("word")], n_common).collect()):
+        common.setdefault(row["language"], {})[row["word"]] = row["n"]
+
+    marked = _computed_once(texts, marks=F.regexp_replace(text, f"[{_UNMARKED}]+", ""))
+    measured = _computed_once(marked, n_words=F.size(words(text)), characters=_character_counts(text, F.col("marks")))
+    per_class = (F.sum(F.col("characters")[i]) for i in range(len(CHARACTER_CLASSES) + 1))
+    return {
+        language: LanguageReference(
+            tuple(n / sum(characters) for n in characters), {word: n / n_words for word, n in common[language].items()}
+        )
+        for language, n_words, *characters in measured.groupBy("language").agg(F.sum("n_words"), *per_class).collect()
+        if language in common
+    }
+
+
+def _language() -> Column:
+    return F.lower(F.regexp_substr(F.col("lang").cast("string"), F.lit("[A-Za-z]+")))
+
+
 def _computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Add columns through a generator, so that Spark does not copy their expressions into filters and lambdas."""
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))

@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from postpulse.llm.languages import CHARACTER_CLASSES, REFERENCES
-from postpulse.llm.quality_rules import MEASURES, judge, keep_good
+from postpulse.llm.quality_rules import MEASURES, fit_references, judge, keep_good
 from tests.llm.support import ODD_TEXTS, documents, invented_words, numbered, prose, with_clutter, words_of
 from tests.support import assert_rows, physical_plan, rows
 
@@ -90,3 +90,31 @@ def test_odd_rows_pass_through_and_no_python_or_shuffle_is_planned(spark):
     assert rows(judge(documents(spark, []))) == []
     plan = physical_plan(keep_good(spark.range(0, 64, 1, 64).selectExpr("string(id) AS text")))
     assert not re.search("Python|Arrow|Exchange", plan) and plan.count("regexp_extract_all") == 1
+
+
+def test_fitted_references_equal_plain_counts(spark):
+    rng = random.Random(15)
+    texts = [*ODD_TEXTS, *[prose(rng, 70)] * 2, prose(rng, 20_000)]
+    records = [(None, text, rng.choice(["en", "EN-us"])) for text in texts]
+    records += [(1, "b a. C, 7", "nl"), (2, "12 34", "fi"), (3, None, "sv"), (4, "not asked", "de"), (5, "none", None)]
+    docs = with_clutter(documents(spark, records, "doc_id LONG, text STRING, lang STRING"), "language", "marks")
+    fitted = fit_references(docs, ["EN", "nl", "fi", "sv"], n_common=2)
+    whole, spellings = "".join(filter(None, texts)), [word for text in texts for word in words_of(text)]
+    counts = [len(regex.findall(f"[{members}]", whole)) for members in CHARACTER_CLASSES.values()]
+    common = Counter(word.lower().removesuffix(".") for word in spellings).most_common(2)
+    assert fitted.keys() == {"en", "nl"} and fitted["nl"].word_shares == {"a": 0.25, "b": 0.25}
+    assert fitted["en"].word_shares == {word: n / len(spellings) for word, n in common}
+    assert fitted["en"].character_shares == tuple(n / len(whole) for n in [*counts, len(whole) - sum(counts)])
+    assert fit_references(docs.limit(0), ["en"]) == {}
+
+
+def test_a_fitted_reference_tells_a_new_language_from_its_word_salad(spark):
+    rng, latin, cyrillic = random.Random(16), "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщ"
+    letters = str.maketrans(latin + latin.upper(), cyrillic + cyrillic.upper())
+    salad = " ".join(word for word in prose(rng, 900).split() if len(word) > 4)
+    texts = [salad, *(prose(rng, n_words) for n_words in (60, 400, 3_000, *[500] * 20))]
+    records = [(n, text.translate(letters), "ru") for n, text in enumerate(texts)]
+    docs = documents(spark, records, "doc_id LONG, text STRING, lang STRING")
+    held_out, fitted = docs.where("doc_id < 4"), fit_references(docs.where("doc_id >= 4"), ["ru"])
+    assert keep_good(held_out).count() == 4
+    assert_rows(keep_good(held_out, references=REFERENCES | fitted).select("doc_id"), [(1,), (2,), (3,)])
