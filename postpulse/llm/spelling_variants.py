@@ -9,6 +9,8 @@ group is split once by its words' first halves and once by their second, until t
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ _MAX_LETTERS_COMPARED = 2_000
 
 _BYTES_PER_KEY = 32
 
+_OUTSIDE_QUARTERS = [f"outside_quarter_{number}" for number in range(4)]
+
 
 def letter_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
     """`doc_id` and `word` for every whole run of at least `min_length` Latin-1 `LETTERS`, with A-Z lower-cased.
@@ -93,9 +97,11 @@ def near_pairs(words: DataFrame, scheme: PartEnum, max_group: int, save: Save) -
         F.struct("word", "n").alias("entry"),
         F.concat(F.left(word, head), F.right(word, tail)).alias("ends"),
         F.substr(word, head + 1, F.length(word) - head - tail).alias("middle"),
+        *_hashes_outside_quarters(),
     )
     is_near = (
-        (F.col("a.entry.word") < F.col("b.entry.word"))
+        reduce(or_, (F.col(f"a.{name}") == F.col(f"b.{name}") for name in _OUTSIDE_QUARTERS))
+        & (F.col("a.entry.word") < F.col("b.entry.word"))
         & ~(F.col("a.is_longer") & F.col("b.is_longer"))
         & F.startswith(F.col("a.ends"), F.col("b.ends"))
         & (F.levenshtein("a.middle", "b.middle", 1) == 1)
@@ -105,6 +111,19 @@ def near_pairs(words: DataFrame, scheme: PartEnum, max_group: int, save: Save) -
     return met.select(F.col("a.entry").alias("a"), F.col("b.entry").alias("b")).distinct()
 
 
+def _hashes_outside_quarters() -> list[Column]:
+    """For each quarter of the open letters, a hash of all the rest of the word.
+
+    An edit lies in one quarter, so near words agree in one of these. That spares most other pairs their edit distance.
+    """
+    word, head, tail = F.col("word"), F.col("head"), F.col("tail")
+    cuts = (F.shiftright(_n_open() * number, 2) for number in range(5))
+    return [
+        F.hash(F.left(word, head + start), F.right(word, tail + _n_open() - stop)).alias(name)
+        for name, (start, stop) in zip(_OUTSIDE_QUARTERS, pairwise(cuts))
+    ]
+
+
 def _sign(scheme: PartEnum, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         signatures = scheme.signatures(batch["word"])
