@@ -15,6 +15,7 @@ from postpulse.jobs import upkeep
 from postpulse.jobs.dashboard import read_panels
 from postpulse.operators.arrival import with_ingest_seq
 from postpulse.operators.dashboard import figures, panels
+from postpulse.operators.metrics import topic_sentiment_matrix
 from postpulse.operators.recent import newest
 from postpulse.operators.scoring import FunctionScorer, LexiconScorer
 from postpulse.plans import streams
@@ -211,7 +212,7 @@ def test_a_follower_counts_each_post_once_through_failed_writes_and_rewrites(rig
     upkeep.compact(spark, store)
     upkeep.relabel(spark, store, rig.scorer)
     store.append(frame(spark, [(3, "", "a", T, POSITIVE)], STORED_POST))
-    assert followed() == [("a", 0, 2, 1)]
+    assert followed() == rows(topic_sentiment_matrix(store.read(spark))) == [("a", 1, 0, 2)]
 
 
 def test_resends_are_recognised_across_batches_and_keep_the_lowest_offset(rig):
